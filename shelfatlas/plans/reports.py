@@ -12,6 +12,7 @@ from shelfatlas.operators.correlation import INCOME_DECIMALS, METRIC_DECIMALS
 from shelfatlas.operators.joins import join_lookup
 from shelfatlas.operators.ordering import first_in_order, ordered_values
 from shelfatlas.operators.prices import ITEM, PRICE_GROUP
+from shelfatlas.operators.profiles import correlate_bundles
 from shelfatlas.operators.sampling import stratified_sample
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
@@ -69,6 +70,11 @@ def zone_price_extremes(spark: SparkSession, inputs: Inputs, k: int = 10, min_pr
     )
 
 
+def bundle_pair_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The correlation matrix of the bundles: are ZIPs that are dear in one also dear in another?"""
+    return correlate_bundles(Study(spark, inputs).price_index)
+
+
 def regional_price_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each bundle's relative prices rolled up from cities to states to the whole area, with exact counts."""
     study = Study(spark, inputs)
