@@ -42,13 +42,20 @@ def with_tokens(centroids: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFra
 
 def position(decimals: int = TOKEN_DECIMALS) -> list[Column]:
     """An observation's coordinate texts without the digits that no token of this precision can reach."""
-    surplus = rf"(\.\d{{{decimals}}})\d++(?!\.)"
     return [
-        F.regexp_replace("loc_lat", surplus, "$1").alias("lat_text"),
-        F.regexp_replace("loc_long", surplus, "$1").alias("lon_text"),
+        F.expr(
+            rf"""CASE WHEN {_has_one_point(text)} THEN left({text}, instr({text}, '.') + {decimals})
+                 ELSE regexp_replace({text}, r'(\.\d{{{decimals}}})\d++(?!\.)', '$1') END"""
+        ).alias(name)
+        for text, name in zip(("loc_lat", "loc_long"), POSITION)
     ]
 
 
+def _has_one_point(text: str) -> str:
+    """SQL for whether the text has a single decimal point. Nearly all do, and they are much cheaper to handle."""
+    return f"contains({text}, '.') AND substring_index({text}, '.', 2) = {text}"
+
+
 def token_matches(positions: DataFrame, centroids: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFrame:
     """Pair each row of ``positions`` with every pair of tokens that occurs in it, at least once.
 
@@ -77,8 +84,10 @@ def _token_blocks(token: str, depth: int) -> Column:
 
 def _text_blocks(text: str, depth: int) -> Column:
     """The blocks around every decimal point of the text; a single one for a plain number at depth 1."""
-    patterns = (rf"(?=((?:[-\d]|(?<![-\d]))\d\.\d{{{digits}}}))" for digits in range(1, depth + 1))
-    return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns)))
+    depths = range(1, depth + 1)
+    only = ", ".join(rf"regexp_extract({text}, r'[-\d]?\d\.\d{{{n}}}', 0)" for n in depths)
+    every = ", ".join(rf"regexp_extract_all({text}, r'(?=((?:[-\d]|(?<![-\d]))\d\.\d{{{n}}}))')" for n in depths)
+    return F.expr(f"if({_has_one_point(text)}, array({only}), array_distinct(concat({every})))")
 
 
 def aggregate_by_position(rows: DataFrame, centroids: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

@@ -8,14 +8,23 @@ from pyspark.sql import SparkSession
 
 from shelfatlas.session import build_session
 from shelfatlas.settings import BLOCK_LINES, BROADCAST_BYTES, TASK_ROWS
-from tests.helpers import settings
+from tests.helpers import settings, write_tables
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Tests are many short queries, which end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            # No result may depend on the session's time zone.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -37,6 +46,12 @@ def large_sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_sample(small_sample, tmp_path_factory) -> str:
+    """The small sample with the hand-made odd rows added."""
+    return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS, on_top_of=small_sample)
+
+
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Make every join take the way it takes when neither side is small."""

@@ -3,12 +3,17 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS, SCHEMAS
 
+_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -79,7 +84,27 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     """An input table with the given rows."""
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return frame(spark, SCHEMAS[name], rows)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of flat rows."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))})
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def write_tables(folder: Path, rows: Mapping[str, Iterable[tuple]], on_top_of: str | None = None) -> str:
+    """Write all input tables: the given rows, after those of the folder ``on_top_of`` if there is one."""
+    for name, schema in SCHEMAS.items():
+        content = arrow_table(schema, rows.get(name, []))
+        if on_top_of:
+            content = pa.concat_tables([pq.read_table(f"{on_top_of}/{name}.parquet", schema=content.schema), content])
+        pq.write_table(content, folder / f"{name}.parquet")
+    return str(folder)
 
 
 def numbered(files: Mapping[str, Iterable[str]]) -> list[tuple[str, int, str]]:
@@ -91,3 +116,28 @@ def observation(obs_id: int, **values) -> tuple:
     """A row of the observations table; columns that are not given are null."""
     assert values.keys() <= OBSERVATION_COLUMNS.keys()
     return tuple({"obs_id": obs_id, **values}.get(name) for name in OBSERVATION_COLUMNS)
+
+
+def sheet(stem: str, polygons: Iterable[tuple]) -> dict[str, list[tuple]]:
+    """The rows of both boundary tables for polygons given as ``(name, outer ring, hole, ...)``, with ids from 1."""
+    names, outlines = [], []
+    for polygon_id, (name, *rings) in enumerate(polygons, start=1):
+        names += [str(polygon_id), "", f'"{name}"', "", "", ""]
+        for ring_no, ring in enumerate(rings):
+            outlines += ["-99999" if ring_no else f"{polygon_id} 0 0", *(f"{lon} {lat}" for lon, lat in ring), "END"]
+    return {"boundary_name_lines": numbered({stem: names}), "boundary_ring_lines": numbered({stem: outlines})}
+
+
+def box(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
+    """A closed rectangular ring."""
+    return [(west, south), (east, south), (east, north), (west, north), (west, south)]
+
+
+def inputs_of(spark: SparkSession, rows: Mapping[str, Iterable[tuple]]) -> dict[str, DataFrame]:
+    return {name: table(spark, name, content) for name, content in rows.items()}
+
+
+def points_of(spark: SparkSession, bundles: Mapping[str, tuple[Iterable, Iterable]]) -> DataFrame:
+    """The points of bundles given as their incomes and their food metrics, with ZIPs numbered from 0."""
+    rows = [(name, n, float(x), float(y)) for name, series in bundles.items() for n, (x, y) in enumerate(zip(*series))]
+    return frame(spark, "bundle string, zipcode bigint, weighted_agi double, food_metric double", rows)

@@ -6,9 +6,12 @@ from shelfatlas.catalog import JOBS
 from shelfatlas.definitions import defined_names, definition
 from tests.helpers import assert_matches_sql
 
-DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
+def test_job_matches_its_definition(spark, odd_sample, name):
+    assert_matches_sql(JOBS[name](spark, odd_sample), odd_sample, definition(name))
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_the_sample(spark, small_sample, name):
-    assert_matches_sql(JOBS[name](spark, small_sample), small_sample, definition(name))
+
+@pytest.mark.parametrize("name", ["price_income_correlation", "assign_zone", "zone_value_map", "observation_csv_load"])
+def test_job_matches_its_definition_when_nothing_can_be_broadcast(spark, sample, no_broadcast, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, definition(name))
