@@ -89,7 +89,7 @@ def zone_income_model(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_
     """
     study = Study(spark, inputs, state)
     held_out = F.col("zipcode") % _HELD_OUT_DIVISOR == 0
-    incomes = checkpoint(study.zone_income.selectExpr("zipcode", "ln(sum_agi / sum_returns) AS log_income"))
+    incomes = checkpoint(study.state_income.selectExpr("zipcode", "ln(sum_agi / sum_returns) AS log_income"))
     estimates = estimate_log_income(study.price_index, incomes.where(~held_out))
     row_kind = F.when(F.isnull("log_income"), "new").when(held_out, "test").otherwise("train")
     return estimates.join(incomes, "zipcode", "left").select(

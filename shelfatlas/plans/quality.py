@@ -77,7 +77,7 @@ def _with_outcome(study: Study) -> DataFrame:
     rows = text_match.assign_zone(observations, study.centroids)
     rows = join_lookup(rows, products, ["spec_uuid"], "left")
     rows = join_lookup(rows, units, [UNIT], "left")
-    rows = join_lookup(rows, study.zone_income.select("zipcode", "n_records"), ["zipcode"], "left")
+    rows = join_lookup(rows, study.state_income.select("zipcode", "n_records"), ["zipcode"], "left")
     later_outcome = F.expr(f"""
         CASE WHEN loc_lat IS NULL OR loc_long IS NULL THEN 'no_coordinates'
              WHEN zipcode IS NULL THEN 'no_zone'
@@ -122,7 +122,7 @@ def zone_coverage(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STAT
     )
     index = checkpoint(study.price_index)
     zones = (
-        study.centroids.join(study.zone_income, "zipcode", "left")
+        study.centroids.join(study.state_income, "zipcode", "left")
         .join(observed, "zipcode", "left")
         .join(index.groupBy("zipcode").agg(F.count("*").alias("n_bundles")), "zipcode", "left")
     )

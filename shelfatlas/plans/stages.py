@@ -49,10 +49,15 @@ class Study:
         """The usable income records of the state."""
         return income.usable_records(self.income_records, self.state)
 
+    @cached_property
+    def state_income(self) -> DataFrame:
+        """The income figures of each ZIP of the state."""
+        return income.weighted_income(self.state_records)
+
     @cached_property
     def zone_income(self) -> DataFrame:
         """The income figures of each listed ZIP of the state."""
-        return income.restrict_to_zones(income.weighted_income(self.state_records), self.listed_zones)
+        return income.restrict_to_zones(self.state_income, self.listed_zones)
 
     @cached_property
     def bundles(self) -> Lookup:
@@ -97,8 +102,8 @@ class Study:
         return prices.price_index(self.totals)
 
     def with_income(self, index: DataFrame) -> DataFrame:
-        """Add the ZIP's income figures to a price index; ZIPs without income drop."""
-        return index.join(self.zone_income, "zipcode")
+        """Add the ZIP's income figures to a price index, which holds listed ZIPs only; those without income drop."""
+        return index.join(self.state_income, "zipcode")
 
     @cached_property
     def points(self) -> DataFrame:

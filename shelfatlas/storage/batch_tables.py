@@ -86,7 +86,7 @@ class MergeTable(_BatchTable):
 
     def read(self) -> DataFrame:
         names = [span.name for span in self._live_spans()]
-        return self._merge(self._read(names)) if len(names) > 1 else self._read(names)
+        return self._merge(self._read(names)).to(self.schema) if len(names) > 1 else self._read(names)
 
     def superseded(self) -> list[str]:
         """The paths of folders that later ones have absorbed, which a retention job may remove."""

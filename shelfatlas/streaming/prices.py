@@ -33,7 +33,7 @@ def stream_price_income_correlation(
     Only price totals are kept, from which mean prices and food metrics follow anew each time.
     """
     study = Study(spark, inputs, state)
-    study.centroids, study.zone_income = checkpoint(study.centroids), checkpoint(study.zone_income)
+    study.centroids, study.state_income = checkpoint(study.centroids), checkpoint(study.state_income)
     space = Workspace(spark, workspace, pace)
     totals = MergeTable(
         space / "totals", f"{_CELL_TOTALS}, price_magnitude double", lambda rows: prices.add_totals(rows, _CELL)

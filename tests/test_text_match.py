@@ -28,7 +28,7 @@ def positions() -> list[tuple]:
     def text() -> str:
         return "".join(draw.choices(["1", "2", "0", "12", ".", ".1", "1.2", "-", " ", "é"], k=draw.randrange(9)))
 
-    rows = [(text(), text()) for _ in range(3000)] + [(None, "1.1"), ("1.1", None)]
+    rows = [(text(), text()) for _ in range(8000)] + [(None, "1.1"), ("1.1", None)]
     return rows + rows[:100]
 
 
