@@ -39,10 +39,11 @@ def cartesian_km(lon: ColumnOrName, lat: ColumnOrName) -> tuple[Column, Column,
 
 
 def great_circle_km(lon_a: ColumnOrName, lat_a: ColumnOrName, lon_b: ColumnOrName, lat_b: ColumnOrName) -> Column:
-    """The haversine distance between two points."""
+    """The haversine distance between two points with finite coordinates; null if one of these is null."""
 
     def haversine(a: ColumnOrName, b: ColumnOrName) -> Column:
         return F.pow(F.sin(F.radians(as_column(a) - as_column(b)) / 2), 2)
 
     share = haversine(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_a, lon_b)
-    return F.asin(F.least(F.sqrt(F.abs(share)), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    # Noise can lift the share of opposite points just above 1, where the arcsine is not a number.
+    return F.nanvl(F.asin(F.sqrt(F.abs(share))), F.pi() / 2) * (2 * EARTH_RADIUS_KM)

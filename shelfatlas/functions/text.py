@@ -57,15 +57,14 @@ def words(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a CSV line, still in their quotes; pass the ones needed to :func:`csv_value`.
+    """The fields of a CSV line, with their enclosing quotes removed and doubled quotes made single.
 
     A field with stray or unclosed quotes ends at the next comma.
     """
-    line = as_column(line)
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
+    def unquoted(field: Column) -> Column:
+        return F.when(field.like('"%"'), F.regexp_replace(field, r'\A"|"(")|"\z', "$1")).otherwise(field)
 
-def csv_value(field: Column) -> Column:
-    """The text of one CSV field: enclosing quotes removed and doubled quotes made single."""
-    return F.when(field.like('"%"'), F.regexp_replace(field, r'\A"|"(")|"\z', "$1")).otherwise(field)
+    line = as_column(line)
+    in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(in_quotes, unquoted)).otherwise(F.split(line, ","))

@@ -29,7 +29,7 @@ def containing_zone(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     ``pieces`` are ring pieces with a ``zipcode``.
     """
     rows = rows.withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
-    index = _index_cells(checkpoint(rows.select(*_CELL).distinct()), checkpoint(pieces))
+    index = _index_cells(checkpoint(rows.select(*_CELL).distinct()), pieces)
     zones = evaluated_once(F.expr(f"coalesce(array_distinct({_CONTAINING_ZONES}), array())"))
     placed = join_lookup(rows, index, _CELL, "left").withColumn("zones", zones)
     return placed.select(

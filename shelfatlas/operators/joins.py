@@ -1,6 +1,7 @@
-"""Joining a large table to a lookup table when neither the lookup's size nor the keys' skew is known."""
+"""Combining tables when neither their sizes nor the skew of their keys is known beforehand."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from shelfatlas.storage.scratch import checkpoint, measure
 
 _HASH_ENTRY_BYTES = 32
 
+# Hot keys are cut into parts this many times smaller than a task's share, as several parts may meet in one task.
+_PARTS_PER_TASK = 8
+
 
 class Lookup:
     """A lookup table, computed and measured once, that any number of fact tables can be joined to.
@@ -38,6 +42,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup, on).join(facts, how)
 
 
+def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all the tables, each with its table's key in a first column named ``label``."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(key).alias(label), "*") for key, rows in tables.items()))
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the memory that a value takes in one of Spark's rows."""
     if isinstance(data_type, (StringType, BinaryType)):
@@ -66,10 +75,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
 
 
 def _hot_keys(facts: DataFrame) -> DataFrame:
-    """The keys that hold more than one task's share of the rows, so fewer keys than there are tasks."""
-    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The keys that hold more than one part of the rows, and so are fewer than the parts, with their ``_n_salts``."""
+    n_parts = _PARTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts, figures = measure(facts.groupBy("_key").count(), n_rows=F.sum("count"))
     counts = checkpoint(counts)
-    task_share = (figures.get["n_rows"] or 1) / n_tasks
-    hot = counts.where(F.col("count") > task_share)
-    return hot.select("_key", F.ceil(F.col("count") / task_share).cast("int").alias("_n_salts"))
+    part_rows = max(1, (figures.get["n_rows"] or 0) / n_parts)
+    hot = counts.where(F.col("count") > part_rows)
+    return hot.select("_key", F.ceil(F.col("count") / part_rows).cast("int").alias("_n_salts"))

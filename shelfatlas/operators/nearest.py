@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import evaluated_once
-from shelfatlas.functions.coordinates import KM_PER_DEGREE, cartesian_km, great_circle_km, grid_cell, on_globe
+from shelfatlas.functions.coordinates import KM_PER_DEGREE, cartesian_km, great_circle_km, on_globe
 from shelfatlas.operators.joins import join_lookup
 
 _CELLS_PER_DEGREE = 1024
@@ -27,10 +27,8 @@ def nearest_zone(rows: DataFrame, centroids: DataFrame, max_km: float = 5.0) ->
 
     Both are null if none lies within ``max_km`` along the globe. Of equally near ZIPs the lowest wins.
     """
-    locatable = on_globe("lon", "lat")
-    rows = rows.withColumns(
-        {cell: F.when(locatable, grid_cell(axis, _CELLS_PER_DEGREE)) for cell, axis in zip(_CELL, ("lon", "lat"))}
-    )
+    for cell, axis in zip(_CELL, ("lon", "lat")):
+        rows = rows.withColumn(cell, F.when(on_globe("lon", "lat"), F.floor(F.col(axis) * _CELLS_PER_DEGREE)))
     shortlists = _shortlists(rows.select(*_CELL).distinct(), centroids, max_km)
 
     def measured(site: Column) -> Column:

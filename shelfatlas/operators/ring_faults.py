@@ -13,7 +13,6 @@ _TILE = ["ring_id", "tile_size", "tile_x", "tile_y"]
 
 def ring_faults(pieces: DataFrame) -> DataFrame:
     """One row per ring and ``fault``: 'too_few_vertices', or else 'unclosed' and 'self_crossing'."""
-    pieces = checkpoint(pieces)
     # Three different vertices from each piece are enough to tell whether the ring has three.
     rings = pieces.groupBy("ring_id", *RING, "n_vertices").agg(
         F.expr(f"size(array_distinct(flatten(collect_list({_three_distinct('vertices')})))) < 3 AS too_few_vertices"),
@@ -40,21 +39,24 @@ def _self_crossing(pieces: DataFrame) -> DataFrame:
     Edges are compared only where they share a tile. Each is filed under tiles of about its own length and looks
     for equal or longer edges in theirs, so one stray long edge does not herd the short ones into a single tile.
     """
-    edges = ring_edges(pieces, ["ring_id"]).repartition("ring_id", *_ENDS).distinct()
+    edges = ring_edges(pieces, ["ring_id"]).distinct()
     edges = checkpoint(edges.selectExpr("*", "pow(4, ceil(log(4, greatest(abs(x2 - x1), y2 - y1)))) AS tile_size"))
     sizes = edges.groupBy("ring_id").agg(F.collect_set("tile_size").alias("sizes"))
     seekers = join_lookup(edges.withColumnRenamed("tile_size", "own_size"), sizes, ["ring_id"])
     seekers = seekers.selectExpr("*", "explode(sizes) AS tile_size").where("tile_size >= own_size")
-    nearby = _tiled(seekers, "a").join(_tiled(edges, "b").hint("merge"), _TILE)
+    # Two edges in one tile lie within a few of its sides of each other, which bounds the noise in their products.
+    noise = f"{4 * COORDINATE_NOISE} * tile_size * (greatest(abs(b_x1), abs(b_y1)) + 2 * tile_size)"
+    filed = _tiled(edges, "b").selectExpr("*", f"try_divide(1, {noise}) AS per_noise")
+    nearby = _tiled(seekers, "a").join(filed.hint("merge"), _TILE)
     return nearby.where(f"{_straddles('a', 'b')} AND {_straddles('b', 'a')}").select("ring_id").distinct()
 
 
-def _tiled(edges: DataFrame, name: str) -> DataFrame:
-    """Each edge, as the struct ``name``, under the tiles that its bounding box touches: four at most."""
+def _tiled(edges: DataFrame, prefix: str) -> DataFrame:
+    """Each edge, its columns prefixed, under the tiles that its bounding box touches: four at most."""
     return (
         edges.selectExpr("*", "explode(sequence(floor(x1 / tile_size), floor(x2 / tile_size))) AS tile_x")
         .selectExpr("*", "explode(sequence(floor(y1 / tile_size), floor(y2 / tile_size))) AS tile_y")
-        .select(*_TILE, F.struct(*_ENDS).alias(name))
+        .selectExpr(*_TILE, *(f"{end} AS {prefix}_{end}" for end in _ENDS))
     )
 
 
@@ -62,11 +64,7 @@ def _straddles(edge: str, line: str) -> str:
     """SQL for whether the ends of ``edge`` lie on opposite sides of ``line``, by more than floating-point noise."""
 
     def side(x: str, y: str) -> str:
-        along_x, along_y = f"({line}.x2 - {line}.x1)", f"({line}.y2 - {line}.y1)"
-        to_x, to_y = f"({x} - {line}.x1)", f"({y} - {line}.y1)"
-        turn = f"{along_x} * {to_y} - {along_y} * {to_x}"
-        lengths = f"(abs({along_x}) + abs({along_y}) + abs({to_x}) + abs({to_y}))"
-        noise = f"{COORDINATE_NOISE} * greatest(abs({x}), abs({y}), {lengths}) * {lengths}"
-        return f"if(abs({turn}) > {noise}, signum({turn}), 0)"
-
-    return f"{side(f'{edge}.x1', f'{edge}.y1')} * {side(f'{edge}.x2', f'{edge}.y2')} < 0"
+        turn = f"({line}_x2 - {line}_x1) * ({y} - {line}_y1) - ({line}_y2 - {line}_y1) * ({x} - {line}_x1)"
+        return f"rint(({turn}) * per_noise)"
+
+    return f"{side(f'{edge}_x1', f'{edge}_y1')} * {side(f'{edge}_x2', f'{edge}_y2')} < 0"

@@ -62,14 +62,18 @@ def assemble_polygons(pieces: DataFrame, attributes: Sequence[str] = ()) -> Data
     )
 
 
+def _steps(pieces: DataFrame) -> DataFrame:
+    """Each vertex ``a`` with the vertex ``b`` that follows it in its closed ring; an empty piece gives nulls."""
+    successors = "slice(array_append(vertices, next_vertex), 2, size(vertices))"
+    return pieces.selectExpr("*", f"inline_outer(arrays_zip(vertices, {successors})) AS (a, b)")
+
+
 def ring_edges(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The edges ``(x1, y1, x2, y2)`` of every closed ring, without those of no length.
 
     An edge runs from its southern end, or else its western one, so it is the same for both polygons that share it.
     """
-    steps = pieces.selectExpr(
-        *keep, "inline(arrays_zip(vertices, slice(array_append(vertices, next_vertex), 2, size(vertices)))) AS (a, b)"
-    )
+    steps = _steps(pieces)
     forward = "a.lat < b.lat OR (a.lat = b.lat AND a.lon < b.lon)"
     return steps.where("a.lon != b.lon OR a.lat != b.lat").selectExpr(
         *keep,
@@ -86,23 +90,20 @@ def measure_polygons(pieces: DataFrame, attributes: Sequence[str] = (), min_area
     A polygon with less than ``min_area`` square degrees has area 0 and no centroid.
     """
     keys = [*POLYGON, *attributes]
-
-    def shoelace_sum(term: str) -> str:
-        return f"sum(aggregate(zip_with(path, slice(path, 2, size(path)), (a, b) -> {term}), 0D, (s, t) -> s + nvl(t, 0)))"
-
-    cross = "(a.x * b.y - b.x * a.y)"
     # Coordinates are taken from the ring's own first vertex; products of whole degrees would swamp a small area.
-    path = "transform(array_append(vertices, next_vertex), v -> (v.lon - origin.lon AS x, v.lat - origin.lat AS y))"
-    rings = (
-        pieces.withColumn("path", F.expr(path))
-        .groupBy(*keys, "ring_no", "origin.lon", "origin.lat")
-        .agg(
-            *outer_bounds(),
-            F.expr(f"{shoelace_sum(cross)} / 2 AS area"),
-            F.expr(f"{shoelace_sum(f'(a.x + b.x) * {cross}')} / 6 AS moment_lon"),
-            F.expr(f"{shoelace_sum(f'(a.y + b.y) * {cross}')} / 6 AS moment_lat"),
-            F.expr(f"{shoelace_sum('hypot(a.x - b.x, a.y - b.y)')} AS perimeter"),
-        )
+    steps = _steps(pieces).selectExpr(
+        *keys,
+        "ring_no",
+        "origin.*",
+        "if(ring_no = 0, a, NULL) AS outer_vertex",
+        *(f"{end}.{axis} - origin.{axis} AS {end}_{axis}" for end in "ab" for axis in ("lon", "lat")),
+        "a_lon * b_lat - b_lon * a_lat AS cross",
+    )
+    rings = steps.groupBy(*keys, "ring_no", "lon", "lat").agg(
+        *(F.expr(f"{end}(outer_vertex.{axis}) AS {end}_{axis}") for axis in ("lon", "lat") for end in ("min", "max")),
+        *(F.expr(f"sum((a_{axis} + b_{axis}) * cross) / 6 AS moment_{axis}") for axis in ("lon", "lat")),
+        F.expr("sum(cross) / 2 AS area"),
+        F.expr("sum(abs(a_lon - b_lon) + abs(a_lat - b_lat)) AS perimeter"),
     )
     has_area = f"abs(area) > {COORDINATE_NOISE} * hypot(lon, lat) * perimeter"
     sign = f"if({has_area}, signum(area), 0) * if(ring_no = 0, 1, -1)"

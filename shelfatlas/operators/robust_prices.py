@@ -14,6 +14,9 @@ from shelfatlas.storage.scratch import checkpoint
 # The median absolute deviation of a standard normal distribution; it makes a score read like a z-score.
 _NORMAL_MAD = 0.6745
 
+# The score beyond which a price is commonly taken for an outlier.
+MAX_SCORE = 3.5
+
 
 def outlying_prices(rows: DataFrame, max_score: float) -> DataFrame:
     """The priced rows far from their product's median, with ``median_price``, ``mad`` and their ``score``.

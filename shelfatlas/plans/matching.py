@@ -12,7 +12,7 @@ from shelfatlas.operators.cleaning import with_position
 from shelfatlas.operators.containment import containing_zone
 from shelfatlas.operators.correlation import correlate
 from shelfatlas.operators.grids import hotspots
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.text_match import POSITION, TOKENS
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.sources.tables import Inputs
@@ -71,8 +71,7 @@ def correlation_by_match_method(
         "nearest": totals_of(_by_nearest(study, max_km)),
         "polygon": totals_of(_by_polygon(study)),
     }
-    totals = reduce(DataFrame.unionByName, (rows.withColumn("method", F.lit(name)) for name, rows in methods.items()))
-    index = prices.price_index(checkpoint(totals), scope=["method"])
+    index = prices.price_index(checkpoint(labelled_union("method", methods)), scope=["method"])
     return correlate(study.with_income(index), ["method", "bundle"])
 
 
@@ -122,6 +121,23 @@ def zone_match_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def shop_zones(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each shop's most often matched ZIP, which places its observations that have bad coordinates or none.
+
+    Of its priced observations, ``n_agreeing`` got that ZIP, ``n_elsewhere`` another and ``n_unplaced`` none.
+    """
+    votes = Study(spark, inputs).assigned.where("place_id IS NOT NULL").groupBy("place_id", "zipcode").count()
+    shops = votes.groupBy("place_id").agg(
+        F.expr("min_by((zipcode, count), nvl2(zipcode, (-count, zipcode), NULL)) AS winner"),
+        F.expr("sum(nvl2(zipcode, count, 0)) AS n_placed"),
+        F.expr("sum(nvl2(zipcode, 0, count)) AS n_unplaced"),
+    )
+    agreeing = "coalesce(winner.count, 0)"
+    return shops.selectExpr(
+        "place_id", "winner.zipcode", f"{agreeing} AS n_agreeing", f"n_placed - {agreeing} AS n_elsewhere", "n_unplaced"
+    )
+
+
 def unmatched_hotspots(spark: SparkSession, inputs: Inputs, min_rows: int = 3, cells_per_degree: int = 64) -> DataFrame:
     """The contiguous areas in which many observations are lost because no ZIP's tokens match them."""
     lost = with_position(Study(spark, inputs).assigned.where("zipcode IS NULL"))

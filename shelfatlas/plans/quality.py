@@ -1,15 +1,16 @@
 """Jobs that show what is wrong with the inputs, and what the study loses through it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.coordinates import great_circle_km
+from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.operators import cleaning, prices, text_match
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.prices import ITEM, UNIT
 from shelfatlas.operators.ring_faults import ring_faults
-from shelfatlas.operators.robust_prices import outlying_prices
+from shelfatlas.operators.rings import measure_polygons
+from shelfatlas.operators.robust_prices import MAX_SCORE, outlying_prices
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.sources.income import income_faults
 from shelfatlas.sources.sinks import save_table
@@ -36,11 +37,8 @@ OUTCOMES = [
 def rejected_input_lines(spark: SparkSession, inputs: Inputs, quarantine: str | None = None) -> DataFrame:
     """Write each unusable income, zone-list and zone-value line to ``quarantine`` with its reason; return them."""
     checks = {"income_lines": income_faults, "zone_lines": zone_list_faults, "zone_value_lines": zone_value_faults}
-    checked = (
-        check(load(spark, inputs, table)).select(F.lit(table).alias("source_table"), "*")
-        for table, check in checks.items()
-    )
-    return save_table(reduce(DataFrame.union, checked).where("reason IS NOT NULL"), quarantine)
+    checked = {table: check(load(spark, inputs, table)) for table, check in checks.items()}
+    return save_table(labelled_union("source_table", checked).where("reason IS NOT NULL"), quarantine)
 
 
 def observation_loss_funnel(
@@ -136,12 +134,25 @@ def zone_coverage(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STAT
     )
 
 
-def price_outliers(spark: SparkSession, inputs: Inputs, max_score: float = 3.5) -> DataFrame:
+def price_outliers(spark: SparkSession, inputs: Inputs, max_score: float = MAX_SCORE) -> DataFrame:
     """The prices so far from their product's median that they are likely mistyped."""
     outliers = outlying_prices(Study(spark, inputs).priced, max_score)
     return outliers.select("obs_id", *ITEM, "price", "median_price", "mad", "score")
 
 
+def double_submissions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The sightings, one product in one shop at one time, that were priced under several ids and so count twice."""
+    sighting = ["place_id", "spec_uuid", "observed_at"]
+    submissions = Study(spark, inputs).priced.select(*sighting, "obs_id", "price").dropna().distinct()
+    sightings = submissions.groupBy(*sighting).agg(
+        F.count("*").alias("n_ids"),
+        F.min("obs_id").alias("first_obs_id"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return sightings.where("n_ids > 1")
+
+
 def frequent_products(spark: SparkSession, inputs: Inputs, min_share: float = 0.005) -> DataFrame:
     """The products with at least ``min_share`` of all observations, which dominate their bundle's mean price.
 
@@ -156,3 +167,17 @@ def frequent_products(spark: SparkSession, inputs: Inputs, min_share: float = 0.
 def boundary_ring_faults(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rings that are degenerate, unclosed or self-crossing, to check before drawing or locating with them."""
     return ring_faults(Boundaries(spark, inputs).pieces)
+
+
+def centroid_offsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each listed ZIP's gazetteer centroid beside the centre of its polygons, and how far apart they are.
+
+    A large ``offset_km`` points to a wrong centroid, and the centre can stand in for a missing one.
+    """
+    polygons = measure_polygons(Boundaries(spark, inputs).zone_pieces, ["zipcode"]).where("area_km2 > 0")
+    centres = polygons.groupBy("zipcode").agg(
+        weighted_mean("centroid_lat", "area_km2").alias("polygon_lat"),
+        weighted_mean("centroid_lon", "area_km2").alias("polygon_lon"),
+    )
+    zones = Study(spark, inputs).centroids.drop(*text_match.TOKENS).join(centres, "zipcode", "left")
+    return zones.withColumn("offset_km", great_circle_km("longitude", "latitude", "polygon_lon", "polygon_lat"))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.calendar import month_start
 from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.functions.text import number
 from shelfatlas.operators import prices, text_match
@@ -118,6 +119,29 @@ def package_variant_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def bundle_inflation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each bundle's ``price_change`` from one month to the next, and the ``price_level`` that these chain up to.
+
+    Only shelves, one product in one shop, that were priced in both months are compared, so a change in what was
+    observed is not mistaken for a change in prices. The change is the geometric mean of their price ratios.
+    """
+    study = Study(spark, inputs)
+    shelf = ["place_id", *ITEM]
+    rows = study.priced.where("price > 0").dropna(subset=[*shelf, "observed_at"])
+    months = rows.groupBy(*shelf, month_start("observed_at").alias("month_start")).agg(
+        F.avg(F.ln("price")).alias("log_price")
+    )
+    earlier = F.lag(F.struct("month_start", "log_price")).over(Window.partitionBy(*shelf).orderBy("month_start"))
+    pairs = months.withColumn("earlier", earlier).where("add_months(earlier.month_start, 1) = month_start")
+    changes = (
+        prices.attach_bundle(pairs, study.bundles)
+        .groupBy("bundle", "month_start")
+        .agg(F.count("*").alias("n_shelves"), F.expr("exp(avg(log_price - earlier.log_price)) AS price_change"))
+    )
+    so_far = Window.partitionBy("bundle").orderBy("month_start")
+    return changes.withColumn("price_level", F.product("price_change").over(so_far))
+
+
 def approx_price_quantiles(
     spark: SparkSession, inputs: Inputs, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.calendar import month_start
 from shelfatlas.models.robust_lines import huber_lines
-from shelfatlas.operators import correlation, income, prices
+from shelfatlas.operators import correlation, prices
 from shelfatlas.operators.bootstrap import bootstrap_interval
-from shelfatlas.operators.cleaning import priced
+from shelfatlas.operators.cleaning import priced, repair_shifted
 from shelfatlas.operators.correlation import correlate
+from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.prices import ITEM
-from shelfatlas.operators.robust_prices import median_price_index
+from shelfatlas.operators.robust_prices import MAX_SCORE, median_price_index, outlying_prices
 from shelfatlas.operators.sampling import sample_by_id
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
@@ -22,14 +24,43 @@ def city_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     city = ["state", "city"]
     cities = study.places.select("zipcode", *city).dropna()
     index = prices.price_index(checkpoint(study.totals_of(study.priced).join(cities, "zipcode")), scope=city)
-    incomes = income.weighted_income(income.usable_records(study.income_records), ["state", "zipcode"])
-    return correlate(index.join(incomes, ["state", "zipcode"]), [*city, "bundle"])
+    return correlate(index.join(study.income_by_state, ["state", "zipcode"]), [*city, "bundle"])
+
+
+def state_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The study's coefficients for every state at once; each state's rows are what the study gives for it alone."""
+    study = Study(spark, inputs)
+    return correlate(study.price_index.join(study.income_by_state, "zipcode"), ["state", "bundle"])
+
+
+def correlation_by_cleaning_step(
+    spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE, max_score: float = MAX_SCORE
+) -> DataFrame:
+    """How the coefficients move as the observations are cleaned, each ``step`` on top of the one before.
+
+    The steps are 'as_received', 'copies_removed', 'shifts_repaired' and 'outliers_removed'.
+    """
+    study = Study(spark, inputs, state)
+    columns = ["obs_id", "loc_lat", "loc_long", *ITEM, "price"]
+    received = study.priced.select(*columns)
+    single = checkpoint(received.distinct())
+    recovered = priced(repair_shifted(study.table("observations"), study.table("taxonomy")))
+    repaired = single.union(checkpoint(recovered.select(*columns).distinct()))
+    outliers = outlying_prices(repaired, max_score).select("obs_id")
+    steps = {
+        "as_received": received,
+        "copies_removed": single,
+        "shifts_repaired": repaired,
+        "outliers_removed": join_lookup(repaired, outliers, ["obs_id"], "left_anti"),
+    }
+    index = prices.price_index(checkpoint(study.totals_of(labelled_union("step", steps), ["step"])), scope=["step"])
+    return correlate(study.with_income(index), ["step", "bundle"])
 
 
 def monthly_correlation(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
     """The study for each calendar month of observation alone, to see whether the coefficients are stable."""
     study = Study(spark, inputs, state)
-    dated = study.priced.where("observed_at IS NOT NULL").selectExpr("*", "trunc(date(observed_at), 'month') AS month_start")
+    dated = study.priced.where("observed_at IS NOT NULL").withColumn("month_start", month_start("observed_at"))
     index = prices.price_index(checkpoint(study.totals_of(dated, ["month_start"])), scope=["month_start"])
     return correlate(study.with_income(index), ["month_start", "bundle"])
 

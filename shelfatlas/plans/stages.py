@@ -49,6 +49,11 @@ class Study:
         """The usable income records of the state."""
         return income.usable_records(self.income_records, self.state)
 
+    @cached_property
+    def income_by_state(self) -> DataFrame:
+        """The income figures of each ZIP under each ``state`` that its records name."""
+        return income.weighted_income(income.usable_records(self.income_records), ["state", "zipcode"])
+
     @cached_property
     def state_income(self) -> DataFrame:
         """The income figures of each ZIP of the state."""
@@ -71,7 +76,7 @@ class Study:
     @cached_property
     def assigned(self) -> DataFrame:
         """The priced observations with the ``zipcode`` that text matching gives them, or null."""
-        return text_match.assign_zone(self.priced, self.centroids)
+        return cleaning.priced(text_match.assign_zone(self.table("observations"), self.centroids))
 
     @cached_property
     def located(self) -> DataFrame:

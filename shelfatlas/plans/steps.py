@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfatlas.operators import income, prices, rings, shading
+from shelfatlas.operators import prices, rings, shading
 from shelfatlas.operators.cleaning import SHIFTED_PRICE
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.prices import PRICE_GROUP, UNIT
 from shelfatlas.operators.rings import POLYGON, Viewport
 from shelfatlas.plans.loading import zone_values
@@ -20,10 +20,9 @@ from shelfatlas.sources.tables import Inputs, load
 
 
 def _marked_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    def marked(table: str, marker: str) -> DataFrame:
-        return load(spark, inputs, table).select(F.lit(table).alias("source_table"), "*", is_header(marker).alias("header"))
-
-    return marked("income_lines", income_files.HEADER_MARKER).union(marked("zone_lines", zone_files.HEADER_MARKER))
+    markers = {"income_lines": income_files.HEADER_MARKER, "zone_lines": zone_files.HEADER_MARKER}
+    marked = {name: load(spark, inputs, name).withColumn("header", is_header(text)) for name, text in markers.items()}
+    return labelled_union("source_table", marked)
 
 
 def header_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -49,7 +48,7 @@ def listed_income_records(spark: SparkSession, inputs: Inputs, state: str = DEFA
 
 def weighted_income_by_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The weighted income of every ZIP, listed or not, under each spelling of a state that its records have."""
-    return income.weighted_income(income.usable_records(Study(spark, inputs).income_records), ["state", "zipcode"])
+    return Study(spark, inputs).income_by_state
 
 
 def unshifted_observations(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfatlas.operators.ordering import with_position_in_order
 from shelfatlas.operators.prices import UNIT
 from shelfatlas.plans.loading import clean_observations
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
-from shelfatlas.sources.files import read_csv, read_lines
+from shelfatlas.sources.files import read_csv, read_text
 from shelfatlas.sources.sinks import publish, save_csv, save_table
 from shelfatlas.sources.tables import Inputs
 
@@ -51,8 +51,8 @@ def correlation_from_files(
     inputs = {
         "observations": read_csv(spark, observations, ["loc_lat", "loc_long", "normalized_price", UNIT, "spec_uuid"]),
         "taxonomy": read_csv(spark, taxonomy, ["uuid", "bundle"]),
-        "zone_lines": read_lines(spark, zones),
-        "income_lines": read_lines(spark, income),
+        "zone_lines": read_text(spark, zones),
+        "income_lines": read_text(spark, income),
         "gazetteer": gazetteer,
     }
     return price_income_correlation(spark, inputs, state, output)

@@ -17,7 +17,7 @@ class Setting:
 
 
 # The largest measured size at which a lookup table is broadcast instead of shuffled.
-BROADCAST_BYTES = Setting("spark.shelfatlas.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.shelfatlas.broadcastBytes", 128 * 1024 * 1024)
 
 # How many consecutive lines of one boundary file are read together.
 BLOCK_LINES = Setting("spark.shelfatlas.blockLines", 16_384)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import evaluated_once
-from shelfatlas.functions.text import csv_fields, csv_value
+from shelfatlas.functions.text import csv_fields
 from shelfatlas.operators.joins import join_lookup
 
 # For each column, its field's position from 0 and the parser of the field's text.
@@ -23,13 +23,8 @@ def positional_fields(lines: DataFrame, layout: Layout, quoted: bool = False) ->
 
     Unless ``quoted`` is set, every comma separates fields and quotes have no meaning.
     """
-
-    def field(position: int) -> Column:
-        text = F.get("fields", position)
-        return csv_value(text) if quoted else text
-
     fields = csv_fields("line") if quoted else F.split("line", ",")
-    columns = {name: parse(field(position)) for name, (position, parse) in layout.items()}
+    columns = {name: parse(F.get("fields", position)) for name, (position, parse) in layout.items()}
     return (
         lines.withColumn("fields", evaluated_once(fields))
         .withColumns({**columns, "n_fields": F.size("fields")})
@@ -43,16 +38,12 @@ def named_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     ``headers`` holds ``(file_name, header)``. The header, its copies and empty lines are skipped. A field that
     is empty, or that the line or the header lacks, is null. Fields beyond the header's are ignored.
     """
-    names = F.transform(csv_fields("header"), csv_value)
-    positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    records = (
-        join_lookup(lines, headers.withColumn("positions", positions), ["file_name"])
+    position = F.transform(F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    layouts = headers.withColumn("names", csv_fields("header")).select("file_name", "header", position.alias("position"))
+    values = (f"nullif(get(fields, position[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
+    return (
+        join_lookup(lines, layouts, ["file_name"])
         .where("line != header AND line != ''")
         .withColumn("fields", evaluated_once(csv_fields("line")))
-    )
-    kept = [name for name in lines.columns if name != "line"]
-    raw = [f"get(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(columns)]
-    values = F.struct(*(F.nullif(csv_value(F.col(name)), F.lit("")).alias(name) for name in columns))
-    return (
-        records.selectExpr(*kept, *raw).select(*kept, evaluated_once(values).alias("record")).select(*kept, "record.*")
+        .selectExpr(*(name for name in lines.columns if name != "line"), *values)
     )

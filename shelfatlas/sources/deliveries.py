@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.columns import evaluated_once
 from shelfatlas.functions.text import timestamp, whole_number
 from shelfatlas.operators.joins import join_lookup
 from shelfatlas.sources.delimited import named_fields
@@ -19,9 +20,8 @@ def delivered_records(observation_lines: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Delivered records with the column types of the observations table; a bad id or time is null."""
-    return records.withColumns(
-        {name: _PARSERS[data_type](name) for name, data_type in OBSERVATION_COLUMNS.items() if data_type in _PARSERS}
-    )
+    parsed = {name: _PARSERS[kind](name) for name, kind in OBSERVATION_COLUMNS.items() if kind in _PARSERS}
+    return records.withColumns(parsed).select(evaluated_once(F.struct("*")).alias("record")).select("record.*")
 
 
 def unseen_lines(lines: DataFrame) -> DataFrame:

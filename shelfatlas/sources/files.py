@@ -24,6 +24,11 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under a path or glob as ``(file_name, line)``, for formats whose line order means nothing."""
+    return _scan(spark, path).select("file_name", "line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under a path or glob as ``(file_name, line_no, line)``; ``file_name`` is the full path.
 
@@ -42,9 +47,9 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
 
     Each file is read by its own header. Spark's CSV reader would apply one file's field order to all of them.
     """
-    lines = _scan(spark, path)
-    headers = lines.where("split = 0").groupBy("file_name").agg(F.min_by("line", "counter").alias("header"))
-    return named_fields(lines.select("file_name", "line"), headers, columns).drop("file_name")
+    first_splits = _scan(spark, path).where("split = 0")
+    headers = first_splits.groupBy("file_name").agg(F.min_by("line", "counter").alias("header"))
+    return named_fields(read_text(spark, path), headers, columns).drop("file_name")
 
 
 def read_boundary_files(spark: SparkSession, path: str) -> dict[str, DataFrame]:

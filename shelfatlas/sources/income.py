@@ -19,9 +19,8 @@ def _parse(income_lines: DataFrame) -> DataFrame:
 
 def income_records(income_lines: DataFrame) -> DataFrame:
     """One typed record per line that is no header; ``usable`` says that its ZIP and both figures parsed."""
-    return _parse(income_lines).selectExpr(
-        "file_name", "line_no", *_LAYOUT, "zipcode IS NOT NULL AND returns IS NOT NULL AND agi IS NOT NULL AS usable"
-    )
+    usable = "zipcode IS NOT NULL AND returns IS NOT NULL AND agi IS NOT NULL"
+    return _parse(income_lines).selectExpr("* EXCEPT (line, n_fields)", f"{usable} AS usable")
 
 
 def income_faults(income_lines: DataFrame) -> DataFrame:

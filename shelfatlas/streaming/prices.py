@@ -7,6 +7,7 @@ merge in any order, and these are upserted into a table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.calendar import week_start
 from shelfatlas.operators import prices
 from shelfatlas.operators.cleaning import priced
 from shelfatlas.operators.correlation import correlate
@@ -81,8 +82,8 @@ def stream_weekly_prices(
         weeks.upsert(batch_id, figures)
 
     dated = priced(space.read(inputs, "observations")).where("observed_at IS NOT NULL")
-    week_start = "date_sub(date(observed_at), weekday(date(observed_at))) AS week_start"
-    space.run(dated.selectExpr(*_PRICED, week_start, "date(received_at) AS received_on"), update)
+    days = [week_start("observed_at").alias("week_start"), F.col("received_at").cast("date").alias("received_on")]
+    space.run(dated.select(*_PRICED, *days), update)
     return weeks.read().selectExpr(
         *key, "n_prices", "n_late", "price_sum / n_prices AS avg_price", "min_price", "max_price"
     )

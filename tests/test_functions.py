@@ -52,12 +52,12 @@ def test_csv_fields_undo_what_a_csv_writer_does(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)
     lines = written.getvalue().splitlines()
-    assert evaluate(spark, lambda line: F.transform(text.csv_fields(line), text.csv_value), lines) == records
+    assert evaluate(spark, text.csv_fields, lines) == records
 
 
 def test_csv_fields_survive_stray_quotes_and_very_long_fields(spark):
     long_field = '"' + 'a"",' * 50_000 + '"'
-    assert_maps(spark, text.csv_fields, {'"a,b': ['"a', "b"], 'a"b,c': ['a"b', "c"], f"{long_field},x": [long_field, "x"]})
+    assert_maps(spark, text.csv_fields, {'"a,b': ['"a', "b"], 'a"b,c': ['a"b', "c"], f"{long_field},x": ['a",' * 50_000, "x"]})
 
 
 def test_coordinate_token_rounds_halves_away_and_drops_padding(spark):
