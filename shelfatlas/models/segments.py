@@ -23,11 +23,11 @@ def segment_profiles(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     There are ``k`` segments unless there are fewer distinct profiles. They are numbered from 1 by their lowest ZIP.
     """
     profiles = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    # MLlib fails unless there are two different profiles.
-    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
+    if profiles.isEmpty():
         return profiles.selectExpr("zipcode", "1 AS segment", "0D AS distance")
 
-    centres = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, tol=1e-3).fit(profiles).clusterCenters()
+    # The default solver fails when there are fewer than k distinct profiles.
+    centres = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, tol=1e-3, solver="row").fit(profiles).clusterCenters()
     for _ in range(_MAX_STEPS):
         assigned = profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
         clusters = _describe(assigned)

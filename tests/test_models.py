@@ -88,7 +88,7 @@ def test_classifier_ignores_case_padding_and_unicode_form(spark):
     assert_rows(classify_names(frame(spark, "name string, bundle string", training), products), expected)
 
 
-@pytest.mark.parametrize(("n_distinct", "n_copies"), [(300, 0), (5, 200), (3, 5), (1, 1)])
+@pytest.mark.parametrize(("n_distinct", "n_copies"), [(300, 0), (5, 200), (3, 5), (2, 0), (1, 1)])
 def test_segments_are_settled_and_as_many_as_the_profiles_allow(spark, n_distinct, n_copies):
     profiles = np.random.default_rng(13).lognormal(0, 0.3, (n_distinct, 4))
     profiles = np.vstack([profiles, *[profiles[0]] * n_copies])
