@@ -102,7 +102,7 @@ def _map(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run any job on a folder of input tables. Parameters other than text are given as JSON."""
     job = JOBS[arguments.job]
-    accepted = {name: parameter for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
     parameters = {}
     for name, value in arguments.set:
         if name not in accepted:
@@ -113,8 +113,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Answer SQL over the stages of the study, such as zone_bundle_table."""
-    spark = _session(arguments)
-    _deliver(query_stages(spark, arguments.inputs, arguments.statement, dict(arguments.set), arguments.state), arguments)
+    parameters = dict(arguments.set)
+    result = query_stages(_session(arguments), arguments.inputs, arguments.statement, parameters, arguments.state)
+    _deliver(result, arguments)
 
 
 def _jobs(arguments: argparse.Namespace) -> None:

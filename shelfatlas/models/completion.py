@@ -42,9 +42,8 @@ def complete_index(index: DataFrame, zones: DataFrame) -> DataFrame:
     baseline = GroupEffects(known, _TERMS)
     missed = clamp(F.col("target") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
     residuals = checkpoint(zone_profiles(baseline.predict(known), labels, missed, 0.0))
-    weights = index.sparkSession.createDataFrame(
-        list(zip(labels, _weights_of_other_bundles(residuals, len(labels)).tolist())), "bundle string, weights array<double>"
-    )
+    matrix = _weights_of_other_bundles(residuals, len(labels)).tolist()
+    weights = index.sparkSession.createDataFrame(list(zip(labels, matrix)), "bundle string, weights array<double>")
 
     cells = (
         zones.join(residuals, "zipcode", "left")

@@ -39,9 +39,8 @@ def _cells(rows: DataFrame) -> DataFrame:
         F.expr("sum(n) AS item_n"), F.expr("sum(logs) / sum(n) AS item_mean"), F.expr("min(zipcode) AS first_zipcode")
     )
     cells = join_lookup(sums, items.withColumn("item", F.monotonically_increasing_id()), ITEM)
-    return store(
-        cells.selectExpr("zipcode", "item", "first_zipcode", "n", "n / item_n AS share", "logs - n * item_mean AS excess")
-    )
+    figures = ["n", "n / item_n AS share", "logs - n * item_mean AS excess"]
+    return store(cells.selectExpr("zipcode", "item", "first_zipcode", *figures))
 
 
 def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:

@@ -53,4 +53,5 @@ class GroupEffects:
 
 
 def _add_effect(rows: DataFrame, effects: Lookup) -> DataFrame:
-    return effects.join(rows, "left").withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+    prediction = F.expr("prediction + coalesce(effect, 0)")
+    return effects.join(rows, "left").withColumn("prediction", prediction).drop("effect")

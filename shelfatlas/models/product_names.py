@@ -31,8 +31,9 @@ def classify_names(training: DataFrame, products: DataFrame) -> DataFrame:
     classes = sorted(training.agg(F.collect_set("bundle")).first()[0])
     if not classes:
         return products.withColumn("predicted_bundle", F.lit(None).cast("string"))
-    labels = F.lit(classes)
-    examples = training.select(name_words("name").alias("words"), (F.array_position(labels, F.col("bundle")) - 1).alias("label"))
-    model = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.1)])
-    predictions = model.fit(examples).transform(products.withColumn("words", name_words("name")))
-    return predictions.select(*products.columns, F.get(labels, F.col("prediction").cast("int")).alias("predicted_bundle"))
+    label = F.array_position(F.lit(classes), F.col("bundle")) - 1
+    examples = training.select(name_words("name").alias("words"), label.alias("label"))
+    stages = [CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.1)]
+    predictions = Pipeline(stages=stages).fit(examples).transform(products.withColumn("words", name_words("name")))
+    bundle = F.get(F.lit(classes), F.col("prediction").cast("int"))
+    return predictions.select(*products.columns, bundle.alias("predicted_bundle"))

@@ -39,9 +39,8 @@ def huber_lines(points: DataFrame, threshold: float, keys: Sequence[str] = BUNDL
         best = _best_lines(standardised, candidates, threshold, keys)
         best, progress = store_measured(best, open=F.count_if(~F.col("done")))
         if not progress["open"]:
-            return best.join(groups.rows.drop("level"), list(keys)).selectExpr(
-                *keys, "n_zones", "tilt / scale AS slope", "level - tilt * centre / scale AS intercept", "loss AS huber_loss"
-            )
+            line = ["tilt / scale AS slope", "level - tilt * centre / scale AS intercept", "loss AS huber_loss"]
+            return best.join(groups.rows.drop("level"), list(keys)).selectExpr(*keys, "n_zones", *line)
         candidates = _next_lines(best, keys)
     raise RuntimeError(f"The Huber lines did not converge in {_MAX_PASSES} passes.")
 
@@ -60,7 +59,8 @@ def _best_lines(points: DataFrame, candidates: DataFrame, threshold: float, keys
     ]
     lines = residuals.groupBy(*candidates.columns).agg(*map(F.expr, sums))
     best = lines.groupBy(*keys).agg(F.min_by(F.struct("*"), "loss").alias("line")).select("line.*")
-    return best.selectExpr("*", f"hypot(gradient_0, gradient_1) < {_FLAT} OR last_loss - loss <= {_NO_GAIN} * loss AS done")
+    done = f"hypot(gradient_0, gradient_1) < {_FLAT} OR last_loss - loss <= {_NO_GAIN} * loss"
+    return best.withColumn("done", F.expr(done))
 
 
 def _next_lines(best: DataFrame, keys: Sequence[str]) -> DataFrame:

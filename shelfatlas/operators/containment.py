@@ -78,12 +78,11 @@ def _index_cells(cells: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _edges_by_band(pieces: DataFrame) -> Lookup:
     """The edges that a ray can cross, filed under their ring and the bands of latitude that they touch."""
+    sides = {"south": "y1", "north": "y2", "west": "least(x1, x2)", "east": "greatest(x1, x2)"}
     edges = (
         ring_edges(pieces, ["ring_id"])
         .where("y1 < y2")
-        .withColumns(
-            {"south": _cell("y1"), "north": _cell("y2"), "west": _cell("least(x1, x2)"), "east": _cell("greatest(x1, x2)")}
-        )
+        .withColumns({side: _cell(degrees) for side, degrees in sides.items()})
         .selectExpr("*", f"{_level('north - south')} AS level")
         .selectExpr("*", f"{_tiles('south', 'north')} AS band")
     )

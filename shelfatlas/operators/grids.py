@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfatlas.functions.coordinates import grid_cell
 from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.operators.components import with_components
-from shelfatlas.operators.prices import PRICE_GROUP, price_index, total_columns
+from shelfatlas.operators.prices import PRICE_GROUP, price_index, totals_by
 from shelfatlas.storage.scratch import checkpoint
 
 _CELL = ["cell_x", "cell_y"]
@@ -24,7 +24,7 @@ def price_pyramid(rows: DataFrame, zooms: Sequence[int]) -> DataFrame:
     The observations are aggregated once, at the finest zoom; coarser cells are merged from those.
     """
     finest = max(zooms)
-    totals = checkpoint(_with_cell(rows, 2**finest).groupBy(*_CELL, *PRICE_GROUP).agg(*total_columns()))
+    totals = checkpoint(totals_by(_with_cell(rows, 2**finest), [*_CELL, *PRICE_GROUP]))
     return (
         price_index(totals, _CELL)
         .withColumn("zoom", F.explode(F.lit(sorted(set(zooms)))))

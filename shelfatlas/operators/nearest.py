@@ -64,5 +64,6 @@ def _shortlists(cells: DataFrame, centroids: DataFrame, max_km: float) -> DataFr
 
     chord = F.expr("sqrt(pow(x - site_x, 2) + pow(y - site_y, 2) + pow(z - site_z, 2))")
     closest = cells.join(sites, _CUBE).groupBy(*cells.columns).agg(F.min(chord).alias("closest"))
-    contenders = closest.join(sites, _CUBE).where(chord <= F.least(F.col("closest") + 2 * _CELL_RADIUS_KM, F.lit(reach)))
+    farthest = F.least(F.col("closest") + 2 * _CELL_RADIUS_KM, F.lit(reach))
+    contenders = closest.join(sites, _CUBE).where(chord <= farthest)
     return contenders.groupBy(*_CELL).agg(F.expr("collect_list((zipcode, longitude, latitude)) AS shortlist"))

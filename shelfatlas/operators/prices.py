@@ -20,6 +20,11 @@ UNIT = "normalized_size_units"
 PRICE_GROUP = ["bundle", UNIT]
 ITEM = ["spec_uuid", UNIT]
 
+# The key and the schema of the totals from which a ZIP price index follows.
+CELL = ["zipcode", *PRICE_GROUP]
+CELL_SCHEMA = f"zipcode bigint, bundle string, {UNIT} string"
+TOTALS_SCHEMA = f"{CELL_SCHEMA}, n_prices bigint, price_sum double, price_magnitude double"
+
 _TOTALS = {"n_prices": "count(*)", "price_sum": "sum(price)", "price_magnitude": "sum(abs(price))"}
 
 # Prices that cancel, like 0.1 + 0.2 - 0.3, leave about this share of their magnitude behind as binary noise.
@@ -36,11 +41,15 @@ def attach_bundle(rows: DataFrame, bundles: Lookup) -> DataFrame:
     return bundles.join(rows.where(F.isnotnull(UNIT)))
 
 
-def total_columns() -> list[Column]:
-    """The aggregates that make totals out of rows with a ``price``."""
+def _total_columns() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()]
 
 
+def totals_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals per ``keys`` of rows with a ``price``."""
+    return rows.groupBy(*keys).agg(*_total_columns())
+
+
 def add_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge totals into one row per ``keys``."""
     return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
@@ -48,7 +57,7 @@ def add_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def zone_totals(rows: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals per ``zipcode`` and ``keys`` of priced observations, placed by text matching."""
-    return add_totals(aggregate_by_position(rows, centroids, keys, *total_columns()), ["zipcode", *keys])
+    return add_totals(aggregate_by_position(rows, centroids, keys, *_total_columns()), ["zipcode", *keys])
 
 
 def mean_price() -> Column:

@@ -21,7 +21,7 @@ from shelfatlas.operators.joins import join_lookup
 
 TOKEN_DECIMALS = 2
 TOKENS = ["lat_token", "lon_token"]
-POSITION = ["lat_text", "lon_text"]
+POSITION = ["loc_lat", "loc_long"]
 
 # What may stand before a token such as "7.25" in a text, and so belong to the text's block.
 _LEADS = ["", "-", *"0123456789"]
@@ -46,8 +46,8 @@ def position(decimals: int = TOKEN_DECIMALS) -> list[Column]:
         F.expr(
             rf"""CASE WHEN {_has_one_point(text)} THEN left({text}, instr({text}, '.') + {decimals})
                  ELSE regexp_replace({text}, r'(\.\d{{{decimals}}})\d++(?!\.)', '$1') END"""
-        ).alias(name)
-        for text, name in zip(("loc_lat", "loc_long"), POSITION)
+        ).alias(text)
+        for text in POSITION
     ]
 
 
@@ -72,7 +72,7 @@ def token_matches(positions: DataFrame, centroids: DataFrame, decimals: int = TO
         tokens = tokens.withColumn(block, F.explode(_token_blocks(token, depth)))
         positions = positions.withColumn(block, F.explode(_text_blocks(text, depth)))
     candidates = positions.join(tokens, blocks).drop(*blocks)
-    return candidates.where("contains(lat_text, lat_token) AND contains(lon_text, lon_token)")
+    return candidates.where("contains(loc_lat, lat_token) AND contains(loc_long, lon_token)")
 
 
 def _token_blocks(token: str, depth: int) -> Column:
@@ -101,9 +101,9 @@ def aggregate_by_position(rows: DataFrame, centroids: DataFrame, keys: Sequence[
 
 def assign_zone(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``zipcode`` to every observation, null where no ZIP matches."""
-    rows = rows.select("*", *position())
-    winners = _with_winner(rows.select(*POSITION).distinct(), centroids)
-    return join_lookup(rows, winners, POSITION, "left").drop(*POSITION)
+    key = ["lat_key", "lon_key"]
+    winners = _with_winner(rows.select(*position()).distinct(), centroids).toDF(*key, "zipcode")
+    return join_lookup(rows.withColumns(dict(zip(key, position()))), winners, key, "left").drop(*key)
 
 
 def _with_winner(distinct_rows: DataFrame, centroids: DataFrame) -> DataFrame:

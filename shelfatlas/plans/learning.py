@@ -98,7 +98,7 @@ def zone_income_model(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_
 
 
 def complete_zone_price_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The food metric of every listed ZIP and every bundle, predicted where there is no price, for maps without holes."""
+    """The food metric of every listed ZIP and bundle, predicted where there is no price, for maps without holes."""
     study = Study(spark, inputs)
     zones = study.listed_zones.join(study.places.select("zipcode", "state", "city"), "zipcode", "left")
     return complete_index(study.price_index, zones)

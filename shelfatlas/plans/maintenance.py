@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfatlas.functions.text import number
 from shelfatlas.operators import corrections, prices
 from shelfatlas.operators.joins import Lookup, join_lookup
-from shelfatlas.operators.prices import ITEM, PRICE_GROUP, UNIT
+from shelfatlas.operators.prices import CELL, ITEM, UNIT
 from shelfatlas.operators.text_match import assign_zone
 from shelfatlas.plans.stages import Study
 from shelfatlas.sources.deliveries import delivered_records, typed_records
@@ -14,14 +14,13 @@ from shelfatlas.sources.tables import Inputs, load
 from shelfatlas.storage.folders import Folder
 from shelfatlas.storage.scratch import checkpoint, scratch_path
 
-_CELL = ["zipcode", *PRICE_GROUP]
 _INDEXED = ["obs_id", "received_at", "loc_lat", "loc_long", *ITEM, "normalized_price"]
 _PARTS = {
     "ledger": (
         "obs_id bigint, received_at timestamp_ntz, zipcode bigint, "
         f"spec_uuid string, {UNIT} string, price double, version int, replaced_version int"
     ),
-    "totals": f"zipcode bigint, bundle string, {UNIT} string, n_prices bigint, price_sum double, price_magnitude double",
+    "totals": prices.TOTALS_SCHEMA,
     "index": "zipcode bigint, bundle string, n_prices bigint, food_metric double",
 }
 
@@ -81,14 +80,15 @@ class StoredPriceIndex:
         stored = join_lookup(ledger, changes.select("obs_id"), ["obs_id"], "left_semi").selectExpr(
             "obs_id", "received_at AS stored_at", "version AS replaced_version", f"(zipcode, {', '.join(ITEM)}) AS old"
         )
-        effective = checkpoint(changes.join(stored, "obs_id", "left").where("stored_at IS NULL OR stored_at < received_at"))
+        is_news = "stored_at IS NULL OR stored_at < received_at"
+        effective = checkpoint(changes.join(stored, "obs_id", "left").where(is_news))
         if effective.isEmpty():
             return
 
         # Subtracting a withdrawn price would leave noise behind, or wipe out the others if it was huge. So the
         # totals that lose a price are summed anew from the ledger, and all others are carried over.
         losses = prices.attach_bundle(effective.select("old.*"), self._study.bundles)
-        reduced = Lookup(losses.select(*_CELL).distinct(), _CELL)
+        reduced = Lookup(losses.select(*CELL).distinct(), CELL)
         survivors = join_lookup(ledger, effective.select("obs_id"), ["obs_id"], "left_anti")
         self._publish(
             len(versions),
@@ -116,7 +116,7 @@ class StoredPriceIndex:
 
     @staticmethod
     def _totals(bundled_entries: DataFrame) -> DataFrame:
-        return bundled_entries.dropna(subset=["zipcode", "price"]).groupBy(*_CELL).agg(*prices.total_columns())
+        return prices.totals_by(bundled_entries.dropna(subset=["zipcode", "price"]), CELL)
 
     def _publish(self, version: int, entries: DataFrame, *other_totals: DataFrame) -> None:
         with (self._folder / f"version-{version:06d}").publishing() as path:
@@ -129,7 +129,7 @@ class StoredPriceIndex:
             totals = self._totals(prices.attach_bundle(entries, self._study.bundles))
             for other in other_totals:
                 totals = totals.unionByName(other)
-            save("index", prices.price_index(save("totals", prices.add_totals(totals, _CELL))))
+            save("index", prices.price_index(save("totals", prices.add_totals(totals, CELL))))
 
 
 def incremental_zone_price_index(spark: SparkSession, inputs: Inputs, folder: str | None = None) -> DataFrame:

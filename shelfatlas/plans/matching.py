@@ -13,7 +13,7 @@ from shelfatlas.operators.containment import containing_zone
 from shelfatlas.operators.correlation import correlate
 from shelfatlas.operators.grids import hotspots
 from shelfatlas.operators.joins import join_lookup, labelled_union
-from shelfatlas.operators.text_match import POSITION, TOKENS
+from shelfatlas.operators.text_match import TOKENS
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.sources.tables import Inputs
 from shelfatlas.storage.scratch import checkpoint
@@ -45,7 +45,7 @@ def zone_match_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     study = Study(spark, inputs)
     placed = _by_polygon(study).withColumnRenamed("zipcode", "by_polygon")
     counts = checkpoint(placed.groupBy(*text_match.position(), "by_polygon").count())
-    both = text_match.assign_zone(counts.withColumnsRenamed(dict(zip(POSITION, ["loc_lat", "loc_long"]))), study.centroids)
+    both = text_match.assign_zone(counts, study.centroids)
     votes = both.selectExpr(
         "stack(2, zipcode, count, 0L, if(zipcode = by_polygon, count, 0L), by_polygon, 0L, count, 0L)"
         " AS (zipcode, n_text, n_polygon, n_both)"
@@ -63,8 +63,7 @@ def correlation_by_match_method(
     study = Study(spark, inputs, state)
 
     def totals_of(placed: DataFrame) -> DataFrame:
-        bundled = prices.attach_bundle(placed.where("zipcode IS NOT NULL"), study.bundles)
-        return bundled.groupBy("zipcode", *prices.PRICE_GROUP).agg(*prices.total_columns())
+        return prices.totals_by(prices.attach_bundle(placed.where("zipcode IS NOT NULL"), study.bundles), prices.CELL)
 
     methods = {
         "text": study.totals_of(study.priced),
@@ -79,8 +78,7 @@ def token_precision_sweep(spark: SparkSession, inputs: Inputs, precisions: Seque
     """How many observations text matching places, and how many ambiguously, at each number of decimals."""
     study = Study(spark, inputs)
     centroids = checkpoint(study.centroids)
-    finest = study.priced.groupBy(*text_match.position(max(precisions))).count()
-    finest = checkpoint(finest.toDF("loc_lat", "loc_long", "n_rows"))
+    finest = checkpoint(study.priced.groupBy(*text_match.position(max(precisions))).agg(F.count("*").alias("n_rows")))
 
     def sweep(decimals: int) -> DataFrame:
         positions = finest.groupBy(*text_match.position(decimals)).agg(F.sum("n_rows").alias("n_rows"))

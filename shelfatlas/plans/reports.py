@@ -25,7 +25,8 @@ _QUANTILE_ACCURACY = 2000
 
 def income_quintile_prices(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
     """What each fifth of the ZIPs by income pays for each bundle. Quintile 1 is the poorest; ties stay together."""
-    points = checkpoint(Study(spark, inputs, state).points.withColumn("income", F.round("weighted_agi", INCOME_DECIMALS)))
+    points = checkpoint(Study(spark, inputs, state).points)
+    points = points.withColumn("income", F.round("weighted_agi", INCOME_DECIMALS))
     incomes = ordered_values(points.select("zipcode", "income").distinct(), [], "income")
     quintiles = incomes.selectExpr("income", "int(1 + 5 * n_before div n_total) AS quintile")
     return (
@@ -99,9 +100,8 @@ def regional_price_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
         F.expr("count(*) AS n_zones"),
         F.expr("sum(relative_sum) / sum(n_prices) AS food_metric"),
     )
-    products = roll_up(
-        cells.select("bundle", "state", "city", "spec_uuid").distinct(), F.count_distinct("spec_uuid").alias("n_products")
-    )
+    city_products = cells.select("bundle", "state", "city", "spec_uuid").distinct()
+    products = roll_up(city_products, F.count_distinct("spec_uuid").alias("n_products"))
     return sums.join(products, area).select(*area, "n_prices", "n_zones", "n_products", "food_metric")
 
 
@@ -109,7 +109,7 @@ def package_variant_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean unit price of each package of a product, and its ratio to that of all the product's packages."""
     rows = Study(spark, inputs).priced.dropna(subset=[*ITEM, "size_units"])
     # Sizes are parsed after the first aggregation, once per spelling instead of once per observation.
-    spellings = rows.groupBy(*ITEM, "size", "size_units").agg(*prices.total_columns())
+    spellings = prices.totals_by(rows, [*ITEM, "size", "size_units"])
     package = [*ITEM, "pack_size", "size_units"]
     sized = checkpoint(spellings).withColumn("pack_size", number("size")).where("pack_size > 0")
     products = prices.add_totals(sized, ITEM).select(*ITEM, prices.mean_price().alias("product_price"))
@@ -147,7 +147,8 @@ def approx_price_quantiles(
 ) -> DataFrame:
     """Percentiles of the located prices of each bundle and unit, from a mergeable sketch."""
     quantiles = F.percentile_approx("price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    groups = Study(spark, inputs).bundled.groupBy(*PRICE_GROUP).agg(F.count("*").alias("n_prices"), quantiles.alias("prices"))
+    bundled = Study(spark, inputs).bundled
+    groups = bundled.groupBy(*PRICE_GROUP).agg(F.count("*").alias("n_prices"), quantiles.alias("prices"))
     rows = groups.select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "prices")).alias("pct", "price"))
     return rows.select(*PRICE_GROUP, "pct", "n_prices", "price")
 

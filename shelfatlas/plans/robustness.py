@@ -53,7 +53,7 @@ def correlation_by_cleaning_step(
         "shifts_repaired": repaired,
         "outliers_removed": join_lookup(repaired, outliers, ["obs_id"], "left_anti"),
     }
-    index = prices.price_index(checkpoint(study.totals_of(labelled_union("step", steps), ["step"])), scope=["step"])
+    index = study.index_of(labelled_union("step", steps), scope=["step"])
     return correlate(study.with_income(index), ["step", "bundle"])
 
 
@@ -61,7 +61,7 @@ def monthly_correlation(spark: SparkSession, inputs: Inputs, state: str = DEFAUL
     """The study for each calendar month of observation alone, to see whether the coefficients are stable."""
     study = Study(spark, inputs, state)
     dated = study.priced.where("observed_at IS NOT NULL").withColumn("month_start", month_start("observed_at"))
-    index = prices.price_index(checkpoint(study.totals_of(dated, ["month_start"])), scope=["month_start"])
+    index = study.index_of(dated, scope=["month_start"])
     return correlate(study.with_income(index), ["month_start", "bundle"])
 
 
@@ -89,11 +89,8 @@ def correlation_sensitivity(spark: SparkSession, inputs: Inputs, state: str = DE
     """Each bundle's coefficient under two measures of income and three ways of weighting the ZIPs."""
     incomes = "map('weighted_agi', weighted_agi, 'agi_per_return', sum_agi / sum_returns)"
     weights = "map('equal', 1D, 'prices', double(n_prices), 'returns', sum_returns)"
-    variants = (
-        Study(spark, inputs, state)
-        .points.selectExpr("*", f"explode({weights}) AS (weighting, weight)")
-        .selectExpr("bundle", "food_metric", "weighting", "weight", f"explode({incomes}) AS (income_measure, weighted_agi)")
-    )
+    weighted = Study(spark, inputs, state).points.selectExpr("*", f"explode({weights}) AS (weighting, weight)")
+    variants = weighted.selectExpr("* EXCEPT (weighted_agi)", f"explode({incomes}) AS (income_measure, weighted_agi)")
     return correlation.correlate_weighted(variants, ["bundle", "income_measure", "weighting"])
 
 
@@ -131,5 +128,5 @@ def sampled_correlation_preview(
     """
     study = Study(spark, inputs, state)
     sample = priced(sample_by_id(study.table("observations"), "obs_id", fraction, seed))
-    points = study.with_income(prices.price_index(checkpoint(study.totals_of(sample))))
+    points = study.with_income(study.index_of(sample))
     return correlate(points, ["bundle"], F.sum("n_prices").alias("n_prices"))

@@ -6,7 +6,9 @@ WITH months AS (
     GROUP BY ALL
 ), changes AS (
     SELECT bundle, later.month_start, count(*) AS n_shelves, geomean(later.price / earlier.price) AS price_change
-    FROM months later JOIN months earlier USING (place_id, spec_uuid, normalized_size_units) JOIN taxonomy ON uuid = spec_uuid
+    FROM months later
+    JOIN months earlier USING (place_id, spec_uuid, normalized_size_units)
+    JOIN taxonomy ON uuid = spec_uuid
     WHERE later.month_start = earlier.month_start + INTERVAL 1 MONTH AND bundle IS NOT NULL
     GROUP BY ALL
 )

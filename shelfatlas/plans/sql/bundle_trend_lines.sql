@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT bundle, regr_slope(food_metric, weighted_agi) AS slope, regr_intercept(food_metric, weighted_agi) AS intercept,
+    SELECT bundle, regr_slope(food_metric, weighted_agi) AS slope,
+           regr_intercept(food_metric, weighted_agi) AS intercept,
            regr_sxx(food_metric, weighted_agi) AS sxx
     FROM zone_bundle_table JOIN price_income_correlation USING (bundle)
     WHERE pearson_r IS NOT NULL

@@ -10,4 +10,6 @@ WITH relative AS (
     GROUP BY ALL
     HAVING sum(returns) <> 0
 )
-SELECT state, city, bundle, count(*) AS n_zones, PEARSON(weighted_agi, food_metric) AS pearson_r FROM points GROUP BY ALL
+SELECT state, city, bundle, count(*) AS n_zones, PEARSON(weighted_agi, food_metric) AS pearson_r
+FROM points
+GROUP BY ALL

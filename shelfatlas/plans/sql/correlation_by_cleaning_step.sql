@@ -3,15 +3,19 @@ WITH received AS (
 ), repaired AS (
     SELECT * FROM received
     UNION
-    SELECT obs_id, loc_lat, loc_long, spec_uuid, normalized_size_units, NUMBER(normalized_price) FROM repair_shifted_rows
+    SELECT obs_id, loc_lat, loc_long, spec_uuid, normalized_size_units, NUMBER(normalized_price)
+    FROM repair_shifted_rows
 ), spread AS (
     SELECT *, median(deviation) OVER (PARTITION BY spec_uuid, normalized_size_units) AS mad
-    FROM (SELECT *, abs(price - median(price) OVER (PARTITION BY spec_uuid, normalized_size_units)) AS deviation FROM repaired)
+    FROM (SELECT *, abs(price - median(price) OVER (PARTITION BY spec_uuid, normalized_size_units)) AS deviation
+          FROM repaired)
 ), steps AS (
     SELECT 'as_received' AS step, * FROM received
     UNION ALL SELECT DISTINCT 'copies_removed', * FROM received
     UNION ALL SELECT 'shifts_repaired', * FROM repaired
-    UNION ALL SELECT 'outliers_removed', * EXCLUDE (deviation, mad) FROM spread WHERE mad = 0 OR 0.6745 * deviation / mad <= 3.5
+    UNION ALL SELECT 'outliers_removed', * EXCLUDE (deviation, mad)
+    FROM spread
+    WHERE mad = 0 OR 0.6745 * deviation / mad <= 3.5
 ), zones AS (
     SELECT obs_id, min(zipcode) AS zipcode
     FROM repaired JOIN zone_centroids ON contains(loc_lat, lat_token) AND contains(loc_long, lon_token)

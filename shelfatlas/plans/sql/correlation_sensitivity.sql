@@ -1,12 +1,14 @@
 WITH measures AS (
-    SELECT *, unnest(['weighted_agi', 'agi_per_return']) AS income_measure, unnest([weighted_agi, sum_agi / sum_returns]) AS x
+    SELECT *, unnest(['weighted_agi', 'agi_per_return']) AS income_measure,
+           unnest([weighted_agi, sum_agi / sum_returns]) AS x
     FROM zone_price_index JOIN zone_weighted_income USING (zipcode)
 ), variants AS (
     SELECT bundle, income_measure, x, food_metric AS y,
            unnest(['equal', 'prices', 'returns']) AS weighting, unnest([1, n_prices, sum_returns]) AS w
     FROM measures
 ), centred AS (
-    SELECT *, x - sum(w * x) OVER variant / sum(w) OVER variant AS dx, y - sum(w * y) OVER variant / sum(w) OVER variant AS dy
+    SELECT *, x - sum(w * x) OVER variant / sum(w) OVER variant AS dx,
+           y - sum(w * y) OVER variant / sum(w) OVER variant AS dy
     FROM variants
     WHERE w > 0
     WINDOW variant AS (PARTITION BY bundle, income_measure, weighting)

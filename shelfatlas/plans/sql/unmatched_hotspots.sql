@@ -12,5 +12,6 @@ WITH RECURSIVE dense AS (
     WHERE origin < [d.cell_x, d.cell_y]
 )
 SELECT cell_x, cell_y, n_rows, origin[1] AS hotspot_x, origin[2] AS hotspot_y,
-       count(*) OVER (PARTITION BY origin) AS hotspot_cells, sum(n_rows) OVER (PARTITION BY origin)::BIGINT AS hotspot_rows
+       count(*) OVER (PARTITION BY origin) AS hotspot_cells,
+       sum(n_rows) OVER (PARTITION BY origin)::BIGINT AS hotspot_rows
 FROM dense JOIN (SELECT cell_x, cell_y, min(origin) AS origin FROM reached GROUP BY ALL) USING (cell_x, cell_y)

@@ -1,5 +1,6 @@
 WITH covered AS (
-    SELECT zipcode, lat_token IS NOT NULL AS has_centroid, zipcode IN (SELECT zipcode FROM zone_weighted_income) AS has_income,
+    SELECT zipcode, lat_token IS NOT NULL AS has_centroid,
+           zipcode IN (SELECT zipcode FROM zone_weighted_income) AS has_income,
            (SELECT count(*) FROM assigned_observations o WHERE o.zipcode = z.zipcode) AS n_observations,
            (SELECT count(DISTINCT place_id) FROM assigned_observations o WHERE o.zipcode = z.zipcode) AS n_places,
            (SELECT count(*) FROM zone_price_index i WHERE i.zipcode = z.zipcode) AS n_bundles

@@ -24,10 +24,16 @@ class Study:
     spark: SparkSession
     inputs: Inputs
     state: str = DEFAULT_STATE
+    # Bundles do not affect each other, so a study of one drops the others before anything is aggregated.
+    only_bundle: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return load(self.spark, self.inputs, name)
 
+    def pin_zones(self) -> None:
+        """Compute centroids and income now, for a stream that would otherwise parse their files for every batch."""
+        self.centroids, self.state_income = checkpoint(self.centroids), checkpoint(self.state_income)
+
     @cached_property
     def listed_zones(self) -> DataFrame:
         return zones.listed_zones(self.table("zone_lines"))
@@ -66,7 +72,10 @@ class Study:
 
     @cached_property
     def bundles(self) -> Lookup:
-        return prices.product_bundles(self.table("taxonomy"))
+        taxonomy = self.table("taxonomy")
+        if self.only_bundle is not None:
+            taxonomy = taxonomy.where(taxonomy["bundle"] == self.only_bundle)
+        return prices.product_bundles(taxonomy)
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -90,13 +99,17 @@ class Study:
 
     @cached_property
     def relative_prices(self) -> DataFrame:
-        return prices.relative_prices(self.bundled, self.bundled.groupBy(*prices.PRICE_GROUP).agg(*prices.total_columns()))
+        return prices.relative_prices(self.bundled, prices.totals_by(self.bundled, prices.PRICE_GROUP))
 
     def totals_of(self, priced: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Price totals of the given observations per ZIP, bundle, unit and any further ``keys``."""
         bundled = prices.attach_bundle(priced, self.bundles)
         return prices.zone_totals(bundled, self.centroids, [*prices.PRICE_GROUP, *keys])
 
+    def index_of(self, priced: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """The price index of the given observations, with mean prices of its own for each value of ``scope``."""
+        return prices.price_index(checkpoint(self.totals_of(priced, scope)), scope=scope)
+
     @cached_property
     def totals(self) -> DataFrame:
         """Price totals per ZIP, bundle and unit: the only stage of the study that reads the observations."""

@@ -70,7 +70,7 @@ def observation_bundles(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def prices_beside_means(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each price beside the mean of its bundle and unit, also where that mean is zero and the price is dropped."""
     rows = observation_bundles(spark, inputs)
-    means = prices.mean_prices(rows.groupBy(*PRICE_GROUP).agg(*prices.total_columns()))
+    means = prices.mean_prices(prices.totals_by(rows, PRICE_GROUP))
     return join_lookup(rows, means, PRICE_GROUP).select(*rows.columns, "avg_nprice")
 
 
@@ -78,7 +78,9 @@ def income_pair_sums(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_S
     """Control totals for an export of income and price pairs, per ZIP and bundle, found without making the pairs."""
     study = Study(spark, inputs, state)
     sums = study.state_records.groupBy("zipcode").agg(
-        F.expr("count(*) AS n_pairs"), F.expr("sum(returns) AS sum_returns"), F.expr("sum(agi * returns) AS sum_agi_x_returns")
+        F.expr("count(*) AS n_pairs"),
+        F.expr("sum(returns) AS sum_returns"),
+        F.expr("sum(agi * returns) AS sum_agi_x_returns"),
     )
     per_price = (f"n_prices * {name} AS {name}" for name in sums.columns[1:])
     return study.price_index.join(sums, "zipcode").selectExpr("zipcode", "bundle", *per_price)

@@ -12,7 +12,7 @@ from shelfatlas.operators.ordering import with_position_in_order
 from shelfatlas.operators.prices import UNIT
 from shelfatlas.plans.loading import clean_observations
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
-from shelfatlas.sources.files import read_csv, read_text
+from shelfatlas.sources.files import read_csv, read_csv_table, read_text
 from shelfatlas.sources.sinks import publish, save_csv, save_table
 from shelfatlas.sources.tables import Inputs
 
@@ -50,7 +50,7 @@ def correlation_from_files(
     """
     inputs = {
         "observations": read_csv(spark, observations, ["loc_lat", "loc_long", "normalized_price", UNIT, "spec_uuid"]),
-        "taxonomy": read_csv(spark, taxonomy, ["uuid", "bundle"]),
+        "taxonomy": read_csv_table(spark, taxonomy),
         "zone_lines": read_text(spark, zones),
         "income_lines": read_text(spark, income),
         "gazetteer": gazetteer,
@@ -88,10 +88,7 @@ def bundle_scatter_points(
     spark: SparkSession, inputs: Inputs, bundle: str = "vegetables", state: str = DEFAULT_STATE
 ) -> DataFrame:
     """The points of one bundle's scatter plot: the ZIP as label, income as x and the food metric as y."""
-    study = Study(spark, inputs, state)
-    # Mean prices are per bundle, so the other bundles' observations can go before anything is aggregated.
-    study.bundles = prices.product_bundles(study.table("taxonomy").where(F.col("bundle") == bundle))
-    return study.points.select(*_POINT)
+    return Study(spark, inputs, state, only_bundle=bundle).points.select(*_POINT)
 
 
 def bundle_catalog(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:

@@ -39,7 +39,7 @@ def named_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     is empty, or that the line or the header lacks, is null. Fields beyond the header's are ignored.
     """
     position = F.transform(F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int"))
-    layouts = headers.withColumn("names", csv_fields("header")).select("file_name", "header", position.alias("position"))
+    layouts = headers.withColumn("names", csv_fields("header")).withColumn("position", position).drop("names")
     values = (f"nullif(get(fields, position[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
     return (
         join_lookup(lines, layouts, ["file_name"])

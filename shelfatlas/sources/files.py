@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.operators.joins import join_lookup
 from shelfatlas.sources.delimited import named_fields
+from shelfatlas.sources.sinks import CSV_DIALECT
 from shelfatlas.storage.scratch import store
 
 # A map sheet is two files: <stem>a.dat names its polygons and <stem>.dat outlines them.
@@ -45,13 +46,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of the CSV files under a path or glob, as text; an empty field is null.
 
-    Each file is read by its own header. Spark's CSV reader would apply one file's field order to all of them.
+    Each file is read by its own header, where Spark's CSV reader would apply one file's field order to all.
+    Each line is one record, so large files are split over tasks, and a stray quote spoils no other record.
     """
     first_splits = _scan(spark, path).where("split = 0")
     headers = first_splits.groupBy("file_name").agg(F.min_by("line", "counter").alias("header"))
     return named_fields(read_text(spark, path), headers, columns).drop("file_name")
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """A well-formed CSV table as text columns; an empty field is null, and a quoted one may span lines.
+
+    Files whose headers disagree are an error.
+    """
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+
+
 def read_boundary_files(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The map sheets under a path or glob as the inputs ``boundary_name_lines`` and ``boundary_ring_lines``.
 

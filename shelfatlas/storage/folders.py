@@ -40,7 +40,7 @@ class Folder:
         if self.exists():
             raise FileExistsError(f"{self.path} exists already.")
         parent = self._system.makeQualified(self._handle).getParent().toString()
-        attempt = Folder(self.spark, f"{parent}/_attempts/{uuid.uuid4().hex}")
+        attempt = Folder(self.spark, f"{parent}/_attempt-{uuid.uuid4().hex}")
         yield attempt.path
         if self.exists() or not self._system.rename(attempt._handle, self._handle):
             raise OSError(f"Could not publish {attempt.path} as {self.path}.")

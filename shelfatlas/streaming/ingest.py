@@ -68,7 +68,8 @@ def stream_enrich_observations(
             rows = _without_stored(rows, enriched.read())
         enriched.append(batch_id, bundles.join(assign_zone(rows, centroids).where("zipcode IS NOT NULL")))
 
-    space.run(priced(space.read(inputs, "observations")).select("obs_id", "loc_lat", "loc_long", *ITEM, "price"), enrich)
+    stream = priced(space.read(inputs, "observations"))
+    space.run(stream.select("obs_id", "loc_lat", "loc_long", *ITEM, "price"), enrich)
     return enriched.read()
 
 

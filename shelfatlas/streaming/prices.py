@@ -11,7 +11,7 @@ from shelfatlas.functions.calendar import week_start
 from shelfatlas.operators import prices
 from shelfatlas.operators.cleaning import priced
 from shelfatlas.operators.correlation import correlate
-from shelfatlas.operators.prices import ITEM, PRICE_GROUP, UNIT
+from shelfatlas.operators.prices import CELL, CELL_SCHEMA, ITEM, PRICE_GROUP, UNIT
 from shelfatlas.operators.text_match import aggregate_by_position
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.sinks import publish
@@ -21,8 +21,6 @@ from shelfatlas.storage.scratch import checkpoint
 from shelfatlas.streaming.workspace import Pace, Workspace
 
 _PRICED = ["loc_lat", "loc_long", *ITEM, "price"]
-_CELL = ["zipcode", *PRICE_GROUP]
-_CELL_TOTALS = f"zipcode bigint, bundle string, {UNIT} string, n_prices bigint, price_sum double"
 
 
 def stream_price_income_correlation(
@@ -34,11 +32,9 @@ def stream_price_income_correlation(
     Only price totals are kept, from which mean prices and food metrics follow anew each time.
     """
     study = Study(spark, inputs, state)
-    study.centroids, study.state_income = checkpoint(study.centroids), checkpoint(study.state_income)
+    study.pin_zones()
     space = Workspace(spark, workspace, pace)
-    totals = MergeTable(
-        space / "totals", f"{_CELL_TOTALS}, price_magnitude double", lambda rows: prices.add_totals(rows, _CELL)
-    )
+    totals = MergeTable(space / "totals", prices.TOTALS_SCHEMA, lambda rows: prices.add_totals(rows, CELL))
     coefficients = AppendTable(space / "coefficients", "bundle string, n_zones bigint, pearson_r double")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +55,13 @@ def stream_weekly_prices(
     """
     study = Study(spark, inputs)
     centroids = checkpoint(study.centroids)
-    key = ["week_start", *_CELL]
+    key = ["week_start", *CELL]
     mergers = {"n_prices": F.sum, "price_sum": F.sum, "n_late": F.sum, "min_price": F.min, "max_price": F.max}
     space = Workspace(spark, workspace, pace)
     weeks = MergeTable(
         space / "weeks",
-        f"week_start date, {_CELL_TOTALS}, n_late bigint, min_price double, max_price double",
+        f"week_start date, {CELL_SCHEMA}, "
+        "n_prices bigint, price_sum double, n_late bigint, min_price double, max_price double",
         lambda rows: rows.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in mergers.items())),
     )
 
@@ -101,6 +98,6 @@ def stream_latest_shelf_price(
         f"place_id bigint, spec_uuid string, {UNIT} string, obs_id bigint, observed_at timestamp_ntz, price double",
         lambda rows: rows.groupBy(*shelf).agg(F.max(F.struct(*sighting)).alias("latest")).select(*shelf, "latest.*"),
     )
-    sightings = priced(space.read(inputs, "observations")).select(*shelf, *sighting).dropna(subset=[*shelf, "observed_at"])
+    sightings = priced(space.read(inputs, "observations")).select(*shelf, *sighting).dropna()
     space.run(sightings, lambda batch, batch_id: shelves.upsert(batch_id, batch))
     return shelves.read()

@@ -11,6 +11,9 @@ from shelfatlas.settings import BLOCK_LINES, BROADCAST_BYTES, TASK_ROWS
 from tests.helpers import settings, write_tables
 from tests.odd_rows import ODD_ROWS
 
+# Tests are many short queries, which end before the JVM's optimising compiler would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -20,8 +23,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tests are many short queries, which end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS, SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 @contextmanager

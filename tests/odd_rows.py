@@ -37,10 +37,11 @@ _OBSERVATIONS = [
     _seen("41.1311", "-100.1351", "11"),
     _seen("41.1311", "-100.1351", "900", observed_at=datetime(2024, 4, 1)),
     _seen("41.125", "-100.125", "5"),
-    *(_seen("40.5", "-100.0", text) for text in ("1e999", "1f", "0x10", "٣", "1_0", "NaN", "1 2", "", "+", ".", None)),
-    *(_seen(lat, lon, "2") for lat, lon in [(None, "3.1"), ("7.25", None), ("", ""), ("1e300", "-1e300"), ("90", "180")]),
+    *(_seen("40.5", "-100.0", text) for text in ("1e999", "1f", "0x10", "\u0663", "1_0", "NaN", "1 2", "", "+", ".", None)),
+    *(_seen(lat, lon, "2") for lat, lon in [(None, "3.1"), ("7.25", None), ("", "")]),
+    *(_seen(lat, lon, "2") for lat, lon in [("1e300", "-1e300"), ("90", "180")]),
     *(_seen("7.25", "3.1", price, "odd-cancelling") for price in ("2.5", "-2.5")),
-    *(_seen(lat, "-100.0", "3", product) for lat in ("40.5", "55") for product in ("odd-2", "odd-3", "ODD-1", "", None)),
+    *(_seen(lat, "-100.0", "3", uuid) for lat in ("40.5", "55") for uuid in ("odd-2", "odd-3", "ODD-1", "", None)),
     _seen("7.25", "3.1", "8", "odd-2"),
     _seen("40.5", "-100.0", "3", unit=None),
     _seen("40.5", "-100.0", "3", unit=""),
@@ -50,6 +51,8 @@ _OBSERVATIONS = [
 
 _DELIVERY_HEADER = 'normalized_price,"obs_id",note,received_at,loc_lat,loc_long,spec_uuid,normalized_size_units'
 
+_RAW_NAMES = ['\t""7" ', "", '" a "', "", "", "", "8", "", "b", "", "", "", "7", ""]
+_RAW_OUTLINES = ["1 1", "-99999", "7 x y", "2 2", "-99999", "8 0 0", "-99999", "3 3 3 3", "7 0 0", "nan 1", "4 4"]
 _SHEETS = [
     sheet(
         "odd_east",
@@ -67,12 +70,7 @@ _SHEETS = [
         ],
     ),
     sheet("odd_copy", [("700001", box(3.05, 7.2, 3.2, 7.3))]),
-    {
-        "boundary_name_lines": numbered({"odd_raw": ['\t""7" ', "", '" a "', "", "", "", "8", "", "b", "", "", "", "7", ""]}),
-        "boundary_ring_lines": numbered(
-            {"odd_raw": ["1 1", "-99999", "7 x y", "2 2", "-99999", "8 0 0", "-99999", "3 3 3 3", "7 0 0", "nan 1", "4 4"]}
-        ),
-    },
+    {"boundary_name_lines": numbered({"odd": _RAW_NAMES}), "boundary_ring_lines": numbered({"odd": _RAW_OUTLINES})},
 ]
 
 ODD_ROWS = {
@@ -87,7 +85,7 @@ ODD_ROWS = {
         ("odd-cancelling", "fourth", "cancelling"),
         (None, "fifth", "orphan"),
         ("", "sixth", "\U0001f34e"),
-        ("", "sixth", "Ａ"),
+        ("", "sixth", "\uff21"),
     ],
     "gazetteer": [
         ("700001", "Twin", "CA", 7.245, 3.1),
@@ -99,7 +97,10 @@ ODD_ROWS = {
         ("700007", "Nowhere", "CA", 1.0, float("inf")),
     ],
     "zone_lines": numbered(
-        {"odd.csv": ["700001", " 700002 ,a", "+700003,b", "700004,", "700005", "700005", "700006", "700007", "\t", "7e5", "9" * 20]}
+        {
+            "odd.csv": ["700001", " 700002 ,a", "+700003,b", "700004,", "700005", "700005", "700006", "700007"],
+            "odd_junk.csv": ["\t", "7e5", "9" * 20],
+        }
     ),
     "income_lines": numbered(
         {
@@ -133,6 +134,7 @@ ODD_ROWS = {
                 "7,900,,2025-02-30 00:00:00,7.25,3.1,odd-1,g",
                 "7,901,,2025-01-01T00:00:00,7.25,3.1,odd-1,g",
                 "7,902,,2025-01-01 00:00:00,7.25,3.1,odd-1,g",
+                "7,903,,2025-01-01 00:00:00,7.25,3.1,odd-2,g",
                 "",
                 _DELIVERY_HEADER,
                 " ",

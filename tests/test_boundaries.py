@@ -14,7 +14,9 @@ from tests.helpers import assert_matches_sql, assert_rows, box, inputs_of, numbe
 
 def test_a_polygon_keeps_its_vertices_and_holes_in_file_order(spark, any_split):
     names = ["0", "", "none", "", "", "", " 1", "", '"92101"', "", "", "", "2", "", "unused"]
-    outlines = ["9 9", "1 0 0", "8 8", "1 5 5", "3 4", "", "0.1E+01\t2", "x 1", "END", "-99999", "-99999", "6 7 0 0", "0 0 0", "1 1"]
+    discarded = ["9 9", "1 0 0", "8 8"]
+    reopened = ["1 5 5", "3 4", "", "0.1E+01\t2", "x 1", "END", "-99999", "-99999", "6 7 0 0"]
+    outlines = [*discarded, *reopened, "0 0 0", "1 1"]
     rows = {"boundary_name_lines": numbered({"s": names}), "boundary_ring_lines": numbered({"s": outlines})}
     expected = ("s", "1", "92101", [(3.0, 4.0), (1.0, 2.0)], [[], [(6.0, 7.0)]])
     assert_rows(loading.boundary_polygons(spark, inputs_of(spark, rows)), [expected])
@@ -45,7 +47,8 @@ def test_rings_that_span_many_blocks_give_the_defined_result(spark, scrambled_sh
 
 def test_a_hole_shifts_the_centroid_whichever_way_the_rings_run(spark):
     outer, hole = box(0, 59, 4, 61), box(0.5, 59.5, 1.5, 60.5)
-    measures = maps.polygon_measures(spark, inputs_of(spark, sheet("s", [("a", outer, hole), ("b", outer[::-1], hole[:-1])])))
+    rows = sheet("s", [("a", outer, hole), ("b", outer[::-1], hole[:-1])])
+    measures = maps.polygon_measures(spark, inputs_of(spark, rows))
     expected = (0.0, 4.0, 59.0, 61.0, 15 / 7, 60.0, 7 * 111.195**2 / 2)
     assert_rows(measures, [("s", "1", "a", *expected), ("s", "2", "b", *expected)])
 
@@ -75,18 +78,20 @@ def test_simplified_rings_equal_those_of_the_recursive_rule(spark, any_split):
     draw = random.Random(6)
 
     def wobbly(n: int) -> list[tuple[float, float]]:
-        angles = [step * math.tau / n for step in range(n)]
-        return [(-117 + math.cos(a) / 100 + draw.gauss(0, 3e-4), 32 + math.sin(a) / 100 + draw.gauss(0, 3e-4)) for a in angles]
+        circle = [(math.cos(step * math.tau / n) / 100, math.sin(step * math.tau / n) / 100) for step in range(n)]
+        return [(draw.gauss(x - 117, 3e-4), draw.gauss(y + 32, 3e-4)) for x, y in circle]
 
     closed = wobbly(90)
     comb = [(n / 100, n % 2 / 100) for n in range(27)]
     flat = [(n / 100, 0.0) for n in range(40)]
     tent = [(n / 100, min(n, 30 - n) / 100) for n in range(31)]
-    polygons = [("a", closed + closed[:1], [], wobbly(12)), ("b", comb, flat, tent), ("c", [(1.0, 1.0)], box(0.0, 0.0, 1e-4, 1e-4))]
+    speck = box(0.0, 0.0, 1e-4, 1e-4)
+    polygons = [("a", closed + closed[:1], [], wobbly(12)), ("b", comb, flat, tent), ("c", [(1.0, 1.0)], speck)]
 
     expected = []
     for polygon_id, (_, *rings) in enumerate(polygons, start=1):
         for ring_no, ring in enumerate(rings):
             kept = [0, *kept_between(ring, 0, len(ring) - 1), len(ring) - 1]
-            expected += [("s", str(polygon_id), ring_no, n, *ring[n]) for n in (kept if len(kept) > 3 else range(len(ring)))]
+            places = kept if len(kept) > 3 else range(len(ring))
+            expected += [("s", str(polygon_id), ring_no, n, *ring[n]) for n in places]
     assert_rows(maps.simplify_boundaries(spark, inputs_of(spark, sheet("s", polygons))), expected, tolerance=0)

@@ -16,7 +16,7 @@ from tests.worked_example import ROWS
 
 def test_leaving_out_a_point_that_holds_all_the_variance(spark):
     x = np.array([1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 1e9])
-    groups = {"outlier": (x, np.array([3.0, 1.0, 4.0, 2.0, 9.0, 5.0, 6.0])), "one step": (x, np.array([1.0] * 6 + [2.0]))}
+    groups = {"outlier": (x, np.array([3, 1, 4, 2, 9, 5, 6])), "one step": (x, np.array([1] * 6 + [2]))}
     expected = [("pair", 0, 1.0, None), ("pair", 1, 1.0, None), ("single", 0, None, None)]
     for name, (x, y) in groups.items():
         for n in range(len(x)):
@@ -74,7 +74,8 @@ def test_stratified_sample_is_uniform_and_depends_on_the_seed_alone(spark):
 
 
 def test_balanced_sample_draws_distinct_members_of_every_stratum(spark, odd_sample):
-    members = connect(odd_sample).sql(expand("SELECT DISTINCT zipcode, bundle, obs_id, demeaned_price FROM relative_prices")).df()
+    sql = expand("SELECT DISTINCT zipcode, bundle, obs_id, demeaned_price FROM relative_prices")
+    members = connect(odd_sample).sql(sql).df()
     sizes = members.groupby(["zipcode", "bundle"]).size()
     sample = reports.balanced_zone_sample(spark, odd_sample).toPandas()
     strata = sample.groupby(["zipcode", "bundle"])
@@ -86,7 +87,8 @@ def test_balanced_sample_draws_distinct_members_of_every_stratum(spark, odd_samp
 
 
 def test_sample_by_id_keeps_its_share_and_all_copies(spark):
-    copies = sample_by_id(spark.range(40_000).selectExpr("id div 2 AS id"), "id", 0.1, seed=0).groupBy("id").count().toPandas()
+    rows = spark.range(40_000).selectExpr("id div 2 AS id")
+    copies = sample_by_id(rows, "id", 0.1, seed=0).groupBy("id").count().toPandas()
     assert len(copies) == pytest.approx(2000, rel=0.07)
     assert set(copies["count"]) == {2}
 
@@ -112,7 +114,8 @@ def test_variety_is_exact_for_few_values_and_close_for_many(spark):
     busy = spark.range(90_000).selectExpr(
         "concat('32.7', 3 + id % 5) AS loc_lat", "string(id % 30011) AS spec_uuid", "id % 50 AS place_id"
     )
-    quiet = frame(spark, "loc_lat string, spec_uuid string, place_id bigint", [("32.72", uuid, None) for uuid in ("", "a", "A", None)])
+    few = [("32.72", uuid, None) for uuid in ("", "a", "A", None)]
+    quiet = frame(spark, "loc_lat string, spec_uuid string, place_id bigint", few)
     observations = busy.union(quiet).selectExpr("*", "'-117.16' AS loc_long", "'1' AS normalized_price")
 
     def variety(rows):

@@ -33,9 +33,9 @@ def write_csv(path: Path, header, rows) -> str:
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_splits):
-    files = {"long.txt": ["é" * (n % 9) for n in range(900)], "windows.txt": ["a", "", "b"], "packed.txt.gz": ["x", "y"]}
+    files = {"long.txt": ["é" * (n % 9) for n in range(900)], "crlf.txt": ["a", "", "b"], "packed.txt.gz": ["x", "y"]}
     (tmp_path / "long.txt").write_text("\n".join(files["long.txt"]), encoding="utf-8")
-    (tmp_path / "windows.txt").write_bytes(b"a\r\n\r\nb\r\n")
+    (tmp_path / "crlf.txt").write_bytes(b"a\r\n\r\nb\r\n")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"x\ny\n"))
     lines = [(Path(row.file_name).name, row.line_no, row.line) for row in read_lines(spark, str(tmp_path)).collect()]
     assert_rows(lines, [(name, n, line) for name, content in files.items() for n, line in enumerate(content)])
@@ -50,7 +50,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, small_splits):
 
 
 def test_saved_csv_reads_back_unchanged(spark):
-    labels = ["", " ", "a,b", '"', '""', "\\", 'a\\"', "#c", " d ", "e\nf", "g\r\nh", "null", "﻿i", None]
+    labels = ["", " ", "a,b", '"', '""', "\\", 'a\\"', "#c", " d ", "e\nf", "g\r\nh", "null", "\ufeffi", None]
     rows = [(label, n, None if n % 2 else 0.1 + n * 1e-17) for n, label in enumerate(labels)]
     assert_rows(save_csv(frame(spark, "label string, n bigint, r double", rows)), rows, tolerance=0)
 
@@ -71,13 +71,16 @@ def test_study_command_goes_from_raw_files_to_saved_coefficients(spark, tmp_path
 
 def test_map_command_pairs_the_files_of_a_sheet_even_if_its_stem_ends_in_a(spark, tmp_path):
     (tmp_path / "sheets").mkdir()
-    for stem, polygons in {"sierra": [("1", box(0, 0, 1, 1)), ("3", box(8, 8, 9, 9))], "coast": [("2", box(2, 2, 3, 3))]}.items():
+    sheets = {"sierra": [("1", box(0, 0, 1, 1)), ("3", box(8, 8, 9, 9))], "coast": [("2", box(2, 2, 3, 3))]}
+    for stem, polygons in sheets.items():
         rows = sheet(stem, polygons)
         write_lines(tmp_path / "sheets" / f"{stem}a.dat", rows["boundary_name_lines"])
         write_lines(tmp_path / "sheets" / f"{stem}.dat", rows["boundary_ring_lines"])
     values = write_csv(tmp_path / "values.csv", ["zip", "value"], [(1, 10), (1, 20), (99, 40)])
-    main(["map", f"--boundaries={tmp_path}/sheets", f"--values={values}", "--viewport", *"0202", f"--save={tmp_path}/map"])
-    shaded = spark.read.parquet(f"{tmp_path}/map").selectExpr("substring_index(stem, '/', -1)", "zipcode", "size(polygon)", "shade")
+    viewport = ["--viewport", "-1", "2", "-1", "2"]
+    main(["map", f"--boundaries={tmp_path}/sheets", f"--values={values}", *viewport, f"--save={tmp_path}/map"])
+    saved = spark.read.parquet(f"{tmp_path}/map")
+    shaded = saved.selectExpr("substring_index(stem, '/', -1)", "zipcode", "size(polygon)", "shade")
     assert_rows(shaded, [("sierra", "1", 5, 0.5), ("coast", "2", 5, 0.0)])
 
 
@@ -85,7 +88,8 @@ def test_run_and_sql_commands_pass_their_parameters(spark, tmp_path, capsys):
     inputs = f"--inputs={write_tables(tmp_path, ROWS)}"
     main(["run", "frequent_products", inputs, "--set", "min_share=0.5", f"--save={tmp_path}/frequent"])
     assert_rows(spark.read.parquet(f"{tmp_path}/frequent"), [("v", 9, 17)])
-    main(["sql", "SELECT weighted_agi FROM zone_bundle_table WHERE bundle = :b", inputs, "--set", "b=dairy", "--state=NV"])
+    statement = "SELECT weighted_agi FROM zone_bundle_table WHERE bundle = :b"
+    main(["sql", statement, inputs, "--set", "b=dairy", "--state=NV"])
     assert "999.0" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="min_share"):
         main(["run", "frequent_products", inputs, "--set", "share=0.5"])

@@ -26,19 +26,21 @@ def assert_maps(spark, function, expected: dict, kind="string") -> None:
 
 
 def test_number_takes_finite_decimals_only(spark):
-    valid = {"1": 1.0, " -2.5\t": -2.5, "+.5": 0.5, "3.": 3.0, "1E+2": 100.0, "007": 7.0, "1e-999": 0.0, "1" * 30: float("1" * 30)}
-    invalid = [None, "", ".", "-", "e5", "1e", "nan", "inf", "1e999", "9" * 400, "1,5", "$2", "1f", "0x1p3", "٣", "1 "]
+    valid = {written: float(written) for written in ("1", " -2.5\t", "+.5", "3.", "1E+2", "007", "1e-999", "1" * 30)}
+    not_finite = ["nan", "inf", "1e999", "9" * 400]
+    invalid = [None, "", ".", "-", "e5", "1e", *not_finite, "1,5", "$2", "1f", "0x1p3", "\u0663", "1\u2028"]
     assert_maps(spark, text.number, {**valid, **dict.fromkeys(invalid)})
 
 
 def test_whole_number_must_fit_64_bits(spark):
     valid = {" 007 ": 7, "+1": 1, "-0": 0, str(2**63 - 1): 2**63 - 1, "0" * 30 + "5": 5}
-    assert_maps(spark, text.whole_number, {**valid, **dict.fromkeys([None, "", "1.0", "1e3", '"1"', "1-2", str(2**63)])})
+    invalid = [None, "", "1.0", "1e3", '"1"', "1-2", str(2**63)]
+    assert_maps(spark, text.whole_number, {**valid, **dict.fromkeys(invalid)})
 
 
 def test_timestamp_takes_one_layout_and_real_dates(spark):
-    valid = {"2024-02-29 01:02:03": datetime(2024, 2, 29, 1, 2, 3), "2025-01-01 00:00:00.5": datetime(2025, 1, 1, 0, 0, 0, 500000)}
-    invalid = ["2025-02-29 00:00:00", "2025-01-01", "2025-01-01T00:00:00", "2025-01-01 24:00:00", "2025-01-01 00:00:00Z"]
+    valid = {written: datetime.fromisoformat(written) for written in ("2024-02-29 01:02:03", "2025-01-01 00:00:00.5")}
+    invalid = ["2025-02-29 00:00:00", *(f"2025-01-01{time}" for time in ("", "T00:00:00", " 24:00:00", " 00:00:00Z"))]
     assert_maps(spark, text.timestamp, {**valid, **dict.fromkeys(invalid)})
 
 
@@ -57,12 +59,13 @@ def test_csv_fields_undo_what_a_csv_writer_does(spark, records):
 
 def test_csv_fields_survive_stray_quotes_and_very_long_fields(spark):
     long_field = '"' + 'a"",' * 50_000 + '"'
-    assert_maps(spark, text.csv_fields, {'"a,b': ['"a', "b"], 'a"b,c': ['a"b', "c"], f"{long_field},x": ['a",' * 50_000, "x"]})
+    expected = {'"a,b': ['"a', "b"], 'a"b,c': ['a"b', "c"], f"{long_field},x": ['a",' * 50_000, "x"]}
+    assert_maps(spark, text.csv_fields, expected)
 
 
 def test_coordinate_token_rounds_halves_away_and_drops_padding(spark):
-    expected = {32.719: "32.72", 32.702: "32.7", -117.001: "-117.0", 32.745: "32.75", -9.995: "-10.0", 100.0: "100.0", None: None}
-    assert_maps(spark, lambda value: coordinate_token(value, 2), expected, "double")
+    expected = {32.719: "32.72", 32.702: "32.7", -117.001: "-117.0", 32.745: "32.75", -9.995: "-10.0", 100.0: "100.0"}
+    assert_maps(spark, lambda value: coordinate_token(value, 2), {**expected, None: None}, "double")
     assert_maps(spark, lambda value: coordinate_token(value, 4), {32.70002: "32.7", 0.0001: "0.0001"}, "double")
 
 
@@ -82,7 +85,8 @@ def test_pearson_is_null_where_it_is_undefined(spark):
         "constant": [(1.0, 5.0), (2.0, 5.0)],
         "noise": [(1.0, 1.0), (2.0, 1.0 + 1e-12)],
     }
-    points = frame(spark, "name string, x double, y double", [(name, *p) for name, group in groups.items() for p in group])
+    rows = [(name, *point) for name, group in groups.items() for point in group]
+    points = frame(spark, "name string, x double, y double", rows)
     result = dict(points.groupBy("name").agg(pearson("x", "y")).collect())
     assert result == {"line": pytest.approx(-1), "single": None, "constant": None, "noise": None}
     assert result["line"] >= -1

@@ -57,13 +57,14 @@ def test_gaps_are_filled_from_the_outside_in(spark, any_split):
     chain = [(n, n + 1) for n in range(20, 28)]
     cut_off = [(40, 41)]
     edges = lattice + chain + cut_off
-    zones = [*adjacency(edges), 50, 51]
+    neighbours = adjacency(edges)
+    zones = [*neighbours, 50, 51]
     known = {0: 8.0, 3: 0.0, 13: -3.0, 20: 1.0, 28: 2.0, 50: 5.0}
 
     filled, layer, hops = {}, known, 0
     while layer:
         filled |= {zone: (hops, value) for zone, value in layer.items()}
-        offers = {zone: [layer[n] for n in adjacency(edges)[zone] if n in layer] for zone in zones if zone not in filled}
+        offers = {zone: [layer[n] for n in neighbours[zone] if n in layer] for zone in zones if zone not in filled}
         layer, hops = {zone: fmean(values) for zone, values in offers.items() if values}, hops + 1
 
     result = fill_gaps(

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfatlas.catalog import JOBS
+from shelfatlas.definitions import definition
 from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.settings import BROADCAST_BYTES
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_matches_sql, assert_rows, frame, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -41,3 +43,8 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, no_broadcast):
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 6
+
+
+@pytest.mark.parametrize("name", ["price_income_correlation", "assign_zone", "zone_value_map", "observation_csv_load"])
+def test_job_matches_its_definition_when_nothing_can_be_broadcast(spark, sample, no_broadcast, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, definition(name))

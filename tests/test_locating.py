@@ -22,7 +22,13 @@ def distance_km(lon_a, lat_a, lon_b, lat_b) -> float:
 @pytest.mark.parametrize("max_km", [0.3, 5.0, 400.0])
 def test_nearest_centroid_also_in_a_crowd_at_the_pole_and_across_the_date_line(spark, max_km):
     draw = random.Random(7)
-    areas = [(-117, 32, 0.2, 0.2), (-117, 32, 0.002, 0.002), (180, -17, 0.1, 0.1), (0, 89.95, 180, 0.05), (10, 50, 6, 6)]
+    areas = [
+        (-117, 32, 0.2, 0.2),
+        (-117, 32, 0.002, 0.002),
+        (180, -17, 0.1, 0.1),
+        (0, 89.95, 180, 0.05),
+        (10, 50, 6, 6),
+    ]
 
     def somewhere() -> tuple[float, float]:
         lon, lat, width, height = draw.choice(areas)
@@ -49,7 +55,12 @@ def is_inside(point, ring) -> bool:
     """The even-odd rule, with a ray to the north where the library sends one to the east."""
     x, y = point
     edges = zip(ring, ring[1:] + ring[:1])
-    return sum((x1 <= x) != (x2 <= x) and y < y1 + (x - x1) * (y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in edges) % 2 == 1
+    heights = [y1 + (x - x1) * (y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in edges if (x1 <= x) != (x2 <= x)]
+    return sum(y < height for height in heights) % 2 == 1
+
+
+def contains(point, outer, *holes) -> bool:
+    return is_inside(point, outer) and not any(is_inside(point, hole) for hole in holes)
 
 
 def test_containing_polygons_of_any_size_and_shape(spark, any_split):
@@ -64,7 +75,7 @@ def test_containing_polygons_of_any_size_and_shape(spark, any_split):
     points = [point for size in sizes for point in scatter(300, size)] + [(-0.3, 0.5), (0.0, 0.0), (0.0, 0.0)]
     expected = []
     for point in points:
-        zones = {z for z, outer, *holes in polygons if is_inside(point, outer) and not any(is_inside(point, h) for h in holes)}
+        zones = {zipcode for zipcode, *rings in polygons if contains(point, *rings)}
         expected.append((*point, min(zones, default=None), len(zones)))
 
     pieces = Boundaries(spark, inputs_of(spark, sheet("s", polygons))).zone_pieces

@@ -32,7 +32,8 @@ def test_huber_lines_reach_the_least_loss(spark):
         "all far off": (x[:6], draw.normal(0, 5, 6)),
         "exact": (x[:3], 2 - x[:3] * 1e-5),
     }
-    lines = huber_lines(points_of(spark, {**groups, "pair": ([1, 2], [1, 2]), "flat": ([1, 2, 3], [1, 1, 1])}), 0.1).collect()
+    points = points_of(spark, {**groups, "pair": ([1, 2], [1, 2]), "flat": ([1, 2, 3], [1, 1, 1])})
+    lines = huber_lines(points, 0.1).collect()
     assert {line.bundle for line in lines} == set(groups)
     for line in lines:
         x, y = groups[line.bundle]
@@ -54,7 +55,8 @@ def test_zone_effects_equal_the_direct_least_squares_solution(spark):
     effects = np.linalg.lstsq(np.hstack([np.eye(9)[zones], np.eye(11)[items]]), np.log(prices))[0][:9]
     levels = [float(np.exp(effects[z] - effects[components == components[z]].mean())) for z in range(9)]
     rows = [(zone, str(item // 2), "gG"[item % 2], price) for (zone, item), price in zip(sales, prices)]
-    result = zone_price_levels(frame(spark, "zipcode bigint, spec_uuid string, normalized_size_units string, price double", rows))
+    schema = "zipcode bigint, spec_uuid string, normalized_size_units string, price double"
+    result = zone_price_levels(frame(spark, schema, rows))
     assert_rows(result, zip(range(9), components.tolist(), np.bincount(zones).tolist(), levels), tolerance=1e-8)
 
 
@@ -65,7 +67,8 @@ def test_price_model_beats_the_unit_mean_without_seeing_held_out_prices(spark, o
     unit_means = result.merge(units).groupby("unit").log_price.transform("mean")
     assert result.obs_id.is_unique and (result.obs_id % 5 == 0).all()
     assert np.isfinite(result.predicted_log_price).all()
-    assert (result.log_price - result.predicted_log_price).abs().mean() < 0.5 * (result.log_price - unit_means).abs().mean()
+    error = (result.log_price - result.predicted_log_price).abs().mean()
+    assert error < 0.5 * (result.log_price - unit_means).abs().mean()
 
     altered = F.when(F.col("obs_id").isin(result.obs_id.tolist()), "123").otherwise(F.col("normalized_price"))
     inputs["observations"] = inputs["observations"].withColumn("normalized_price", altered)
@@ -83,7 +86,8 @@ def test_classifier_is_right_on_held_out_products(spark, odd_sample):
 
 def test_classifier_ignores_case_padding_and_unicode_form(spark):
     training = [("crème", "dairy"), ("Weißbrot", "bakery"), ("leek", "greens"), ("kale", "greens")]
-    expected = [(unicodedata.normalize("NFD", " CRÈME\t"), "dairy"), ("WEISSBROT", "bakery"), ("", "greens"), ("42", "greens")]
+    decomposed = unicodedata.normalize("NFD", " CRÈME\t")
+    expected = [(decomposed, "dairy"), ("WEISSBROT", "bakery"), ("", "greens"), ("42", "greens")]
     products = frame(spark, "name string", [(name,) for name, _ in expected])
     assert_rows(classify_names(frame(spark, "name string, bundle string", training), products), expected)
 
@@ -126,7 +130,8 @@ def test_completion_recovers_hidden_metrics_and_keeps_the_observed(spark):
     truth = 1 + level + wealth * np.array([2, -2] * 5) + draw.normal(0, 0.02, (600, 10))
     seen = draw.random(truth.shape) < 0.8
     index = frame(spark, INDEX, [(int(z), str(b), 30, truth[z, b]) for z, b in np.argwhere(seen)])
-    zones = frame(spark, "zipcode bigint, state string, city string", [(z, "CA", None if z % 9 else "A") for z in range(601)])
+    places = [(zipcode, "CA", None if zipcode % 9 else "A") for zipcode in range(601)]
+    zones = frame(spark, "zipcode bigint, state string, city string", places)
 
     result = complete_index(index, zones).toPandas()
     metrics = result.pivot(index="zipcode", columns="bundle", values="food_metric").to_numpy()

@@ -68,7 +68,8 @@ def test_stages_answer_sql_with_bound_parameters(spark, inputs):
 
 def test_sorted_table_is_stored_nested_and_in_order(spark, inputs, tmp_path):
     study.sorted_bundle_table(spark, inputs, output=str(tmp_path / "sorted"))
-    stored = [row for part in sorted((tmp_path / "sorted").glob("*.parquet")) for row in spark.read.parquet(str(part)).collect()]
+    parts = sorted((tmp_path / "sorted").glob("*.parquet"))
+    stored = [row for part in parts for row in spark.read.parquet(str(part)).collect()]
     assert [row.sort_position for row in stored] == list(range(1, 10))
     assert_rows(spark.sql("SELECT zone FROM sorted_bundle_table WHERE bundle = 'dairy'"), [((92101, 100.0, 1.0),)])
 

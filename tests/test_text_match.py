@@ -14,7 +14,8 @@ def centroids(spark):
     draw = random.Random(3)
 
     def coordinate() -> float:
-        return float(f"{draw.choice(['1', '2', '-1', '12', '-12', '112', '-112'])}.{''.join(draw.choices('0012', k=3))}")
+        degrees = draw.choice(["1", "2", "-1", "12", "-12", "112", "-112"])
+        return float(f"{degrees}.{''.join(draw.choices('0012', k=3))}")
 
     rows = [(zipcode, coordinate(), coordinate()) for zipcode in range(300)] + [(300, None, None)]
     return text_match.with_tokens(frame(spark, "zipcode bigint, latitude double, longitude double", rows))
@@ -57,6 +58,7 @@ def test_all_matches_are_found_at_any_precision(spark, centroids, positions, dec
         for lat, lon in positions
         for zipcode in matching_zones(tokens, lat, lon)
     }
-    rows = frame(spark, "loc_lat string, loc_long string", positions).select("*", *text_match.position(decimals))
-    matches = text_match.token_matches(rows, centroids, decimals).select("loc_lat", "loc_long", *text_match.TOKENS)
+    rows = frame(spark, "loc_lat string, loc_long string", positions)
+    cut = rows.select(F.struct("*").alias("whole"), *text_match.position(decimals))
+    matches = text_match.token_matches(cut, centroids, decimals).select("whole.*", *text_match.TOKENS)
     assert set(map(tuple, matches.collect())) == expected
