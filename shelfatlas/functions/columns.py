@@ -1,5 +1,7 @@
 """Small helpers for writing column expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def evaluated_once(value: Column) -> Column:
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value`` limited to ``[low, high]``; null stays null."""
     return F.when(F.isnotnull(value), F.greatest(F.lit(low), F.least(F.lit(high), value)))
+
+
+def matrix_literal(rows: Iterable[Iterable[float]]) -> Column:
+    """Finite numbers as a constant array of arrays, made in one call where ``lit`` would make one per number."""
+    arrays = (f"array({', '.join(f'{float(entry)}D' for entry in row)})" for row in rows)
+    return F.expr(f"array({', '.join(arrays)})").cast("array<array<double>>")

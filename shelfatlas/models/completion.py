@@ -12,9 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfatlas.functions.columns import clamp
+from shelfatlas.functions.columns import clamp, matrix_literal
 from shelfatlas.models.group_effects import GroupEffects, Term
-from shelfatlas.operators.joins import join_lookup
 from shelfatlas.operators.profiles import bundle_labels, zone_profiles
 from shelfatlas.storage.scratch import checkpoint
 
@@ -42,16 +41,16 @@ def complete_index(index: DataFrame, zones: DataFrame) -> DataFrame:
     baseline = GroupEffects(known, _TERMS)
     missed = clamp(F.col("target") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
     residuals = checkpoint(zone_profiles(baseline.predict(known), labels, missed, 0.0))
-    matrix = _weights_of_other_bundles(residuals, len(labels)).tolist()
-    weights = index.sparkSession.createDataFrame(list(zip(labels, matrix)), "bundle string, weights array<double>")
+    weights = matrix_literal(_weights_of_other_bundles(residuals, len(labels)))
+    bundles = F.arrays_zip(F.lit(labels).cast("array<string>"), weights)
 
     cells = (
         zones.join(residuals, "zipcode", "left")
-        .withColumn("bundle", F.explode(F.lit(labels).cast("array<string>")))
+        .select("*", F.inline(bundles).alias("bundle", "weights"))
         .join(known.select(*index.columns), ["zipcode", "bundle"], "left")
     )
     correction = "coalesce(aggregate(zip_with(profile, weights, (r, w) -> r * w), 0D, (s, t) -> s + t), 0)"
-    return join_lookup(baseline.predict(cells), weights, ["bundle"]).selectExpr(
+    return baseline.predict(cells).selectExpr(
         "zipcode",
         "bundle",
         "coalesce(n_prices, 0) AS n_prices",

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.operators.components import with_components
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.operators.prices import ITEM
-from shelfatlas.storage.scratch import checkpoint, store, store_measured
+from shelfatlas.storage.scratch import store, store_measured
 
 # Iteration ends when no ZIP's effect could move by more than this on its own.
 _TOLERANCE = 1e-10
@@ -34,7 +34,7 @@ def zone_price_levels(rows: DataFrame) -> DataFrame:
 
 def _cells(rows: DataFrame) -> DataFrame:
     """Per ZIP and item: ``n`` prices, their ``share`` of the item's, and their logs' ``excess`` over its mean."""
-    sums = checkpoint(rows.groupBy("zipcode", *ITEM).agg(F.count("*").alias("n"), F.sum(F.ln("price")).alias("logs")))
+    sums = store(rows.groupBy("zipcode", *ITEM).agg(F.count("*").alias("n"), F.sum(F.ln("price")).alias("logs")))
     items = sums.groupBy(*ITEM).agg(
         F.expr("sum(n) AS item_n"), F.expr("sum(logs) / sum(n) AS item_mean"), F.expr("min(zipcode) AS first_zipcode")
     )
@@ -57,9 +57,10 @@ def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:
         "di": "sum(direction * image)",
         "largest_move": "coalesce(max(abs(scale * residual)), 0)",
     }
+    system = _System(cells, state)
     # Exact arithmetic would need at most one iteration per ZIP; well-linked data needs about ten in all.
     for _ in range(2 * start["n_zones"] + 50):
-        state, dots = store_measured(_with_image(state, cells), **{name: F.expr(sql) for name, sql in products.items()})
+        state, dots = store_measured(system.with_image(state), **{name: F.expr(sql) for name, sql in products.items()})
         if dots["largest_move"] <= _TOLERANCE:
             return state.select("zipcode", "n_prices", "effect")
         step = dots["rr"] / dots["di"]
@@ -75,9 +76,19 @@ def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:
     raise RuntimeError("The ZIP effects did not converge.")
 
 
-def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``image``, the system's matrix times ``direction``."""
-    by_item = join_lookup(cells, state.select("zipcode", "direction"), ["zipcode"]).groupBy("item")
-    item_means = by_item.agg(F.expr("sum(share * direction) AS item_mean"))
-    absorbed = join_lookup(cells, item_means, ["item"]).groupBy("zipcode").agg(F.expr("sum(n * item_mean) AS absorbed"))
-    return state.join(absorbed, "zipcode").selectExpr(*state.columns, "n_prices * direction - absorbed AS image")
+class _System:
+    """The matrix of the equations in the ZIP effects, as a way to multiply by it."""
+
+    def __init__(self, cells: DataFrame, zones: DataFrame):
+        self._cells = cells
+        self._per_zone = Lookup(zones.selectExpr("zipcode", "0D AS direction"), ["zipcode"])
+        self._per_item = Lookup(cells.selectExpr("item", "0D AS item_mean").distinct(), ["item"])
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add ``image``, the matrix times ``direction``."""
+        directions = self._per_zone.refilled(state.select("zipcode", "direction"))
+        item_means = self._per_item.refilled(
+            directions.join(self._cells).groupBy("item").agg(F.expr("sum(share * direction) AS item_mean"))
+        )
+        absorbed = item_means.join(self._cells).groupBy("zipcode").agg(F.expr("sum(n * item_mean) AS absorbed"))
+        return state.join(absorbed, "zipcode").selectExpr(*state.columns, "n_prices * direction - absorbed AS image")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfatlas.functions.columns import clamp
 from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.operators.joins import Lookup
-from shelfatlas.storage.scratch import store, store_measured
+from shelfatlas.storage.scratch import store
 
 
 class Term(NamedTuple):
@@ -27,11 +27,10 @@ class Term(NamedTuple):
 
 
 class GroupEffects:
-    """The model, fitted to rows that have the terms' keys, a ``target`` and a positive ``weight``."""
+    """The model, fitted to stored rows that have the terms' keys, a ``target`` and a positive ``weight``."""
 
     def __init__(self, training: DataFrame, terms: Sequence[Term]):
-        training, overall = store_measured(training, mean=weighted_mean("target", "weight"))
-        self._mean = overall["mean"] or 0.0
+        self._mean = training.agg(weighted_mean("target", "weight")).first()[0] or 0.0
         self._effects: list[Lookup] = []
         rows = self.predict(training)
         for term in terms:

@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfatlas.functions.columns import matrix_literal
 from shelfatlas.functions.statistics import MIN_SPAN
 from shelfatlas.storage.scratch import checkpoint
 
@@ -46,9 +47,12 @@ def segment_profiles(profiles: DataFrame, k: int, seed: int) -> DataFrame:
 
 def _distances(centres: list) -> Column:
     """The Euclidean distances of ``profile`` from the centres."""
-    matrix = ", ".join(f"array({', '.join(f'{float(entry)}D' for entry in centre)})" for centre in centres)
-    distance = "sqrt(aggregate(zip_with(profile, centre, (p, c) -> (p - c) * (p - c)), 0D, (s, t) -> s + t))"
-    return F.expr(f"transform(array({matrix}), centre -> {distance})")
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: F.pow(a - b, 2))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.transform(matrix_literal(centres), distance)
 
 
 def _nearest(centres: list) -> Column:

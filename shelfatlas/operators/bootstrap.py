@@ -17,6 +17,7 @@ from shelfatlas.functions.statistics import MIN_SPAN, correlation_of_moments
 from shelfatlas.operators.correlation import BUNDLE, X, Y, correlate
 from shelfatlas.operators.joins import Lookup
 from shelfatlas.operators.ordering import with_position_in_order
+from shelfatlas.settings import SHUFFLE_PARTITIONS
 from shelfatlas.storage.scratch import checkpoint
 
 MIN_POINTS = 10
@@ -47,7 +48,12 @@ def bootstrap_interval(
 
     numbered = with_position_in_order(centred, keys, ["zipcode"])
     schema = numbered.selectExpr(*keys, "n_total", "0L AS resample", *(f"0D AS {name}" for name in _SUMMARY)).schema
-    chunks = numbered.withColumn("chunk", F.expr(f"n_before div {_CHUNK_POINTS}")).groupBy(*keys, "chunk")
+    # A chunk is few bytes but much work, so Spark must not merge its partitions by size.
+    chunks = (
+        numbered.withColumn("chunk", F.expr(f"n_before div {_CHUNK_POINTS}"))
+        .repartition(SHUFFLE_PARTITIONS.value(points.sparkSession), *keys, "chunk")
+        .groupBy(*keys, "chunk")
+    )
     moments = (F.expr(f"sum({a}{b}) - sum({a}) * sum({b}) / n_total") for a, b in ("xy", "xx", "yy"))
     both_vary = F.expr(f"least(max(max_x) - min(min_x), max(max_y) - min(min_y)) >= {MIN_SPAN}")
     intervals = (

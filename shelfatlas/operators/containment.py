@@ -20,7 +20,8 @@ _CELL = ["cell_x", "cell_y"]
 
 _RAY_CROSSES = "e.y1 <= lat AND lat < e.y2 AND lon < e.x1 + (lat - e.y1) / (e.y2 - e.y1) * (e.x2 - e.x1)"
 _INSIDE_RING = f"(ring.crossings + size(filter(ring.doubtful, e -> {_RAY_CROSSES}))) % 2 = 1"
-_CONTAINING_ZONES = f"filter(polygons, p -> forall(p.rings, ring -> ({_INSIDE_RING}) = ring.is_outer)).zipcode"
+_INSIDE_POLYGON = f"forall(polygon.rings, ring -> ({_INSIDE_RING}) = ring.is_outer)"
+_CONTAINING_ZONES = f"array_union(covering_zones, filter(doubtful_polygons, polygon -> {_INSIDE_POLYGON}).zipcode)"
 
 
 def containing_zone(rows: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def containing_zone(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     rows = rows.withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
     index = _index_cells(checkpoint(rows.select(*_CELL).distinct()), pieces)
-    zones = evaluated_once(F.expr(f"coalesce(array_distinct({_CONTAINING_ZONES}), array())"))
+    zones = evaluated_once(F.expr(f"coalesce({_CONTAINING_ZONES}, array())"))
     placed = join_lookup(rows, index, _CELL, "left").withColumn("zones", zones)
     return placed.select(
         *rows.columns, F.array_min("zones").alias("zipcode"), F.size("zones").cast("bigint").alias("n_zones")
@@ -52,7 +53,7 @@ def _tiles(low: str, high: str) -> str:
 
 
 def _index_cells(cells: DataFrame, pieces: DataFrame) -> DataFrame:
-    """For each cell, the ``polygons`` that may contain a point of it, reduced to the rings and edges that decide."""
+    """For each cell, the ZIPs that cover it, and the polygons that may in part, with the edges that decide."""
     edges = _edges_by_band(pieces)
     probes = _nearby_rings(cells, pieces, edges.rows).selectExpr("*", "explode(edge_levels) AS level")
     met = edges.join(probes.selectExpr("*", "shiftright(cell_y, level) AS band")).where(
@@ -73,7 +74,11 @@ def _index_cells(cells: DataFrame, pieces: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_set((is_outer, crossings, doubtful))) AS rings"))
         .where("array_contains(rings.is_outer, true)")
     )
-    return polygons.groupBy(*_CELL).agg(F.expr("collect_set((zipcode, rings)) AS polygons"))
+    in_doubt = "size(flatten(rings.doubtful)) > 0"
+    return polygons.groupBy(*_CELL).agg(
+        F.expr(f"collect_set(zipcode) FILTER (WHERE NOT {in_doubt} AND size(rings) = 1) AS covering_zones"),
+        F.expr(f"collect_set((zipcode, rings)) FILTER (WHERE {in_doubt}) AS doubtful_polygons"),
+    )
 
 
 def _edges_by_band(pieces: DataFrame) -> Lookup:

@@ -1,13 +1,14 @@
 """Combining tables when neither their sizes nor the skew of their keys is known beforehand."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from shelfatlas.settings import BROADCAST_BYTES
+from shelfatlas.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from shelfatlas.storage.scratch import checkpoint, measure
 
 _HASH_ENTRY_BYTES = 32
@@ -30,6 +31,12 @@ class Lookup:
         self._on = list(on)
         self.is_broadcast = (figures.get["bytes"] or 0) <= BROADCAST_BYTES.value(rows.sparkSession)
 
+    def refilled(self, rows: DataFrame) -> "Lookup":
+        """This lookup with other rows of the same number and size, which spares a loop measuring them again."""
+        twin = copy(self)
+        twin.rows = rows
+        return twin
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(lookup, on, how)``, where ``how`` is inner, left, left_semi or left_anti."""
         if self.is_broadcast:
@@ -76,7 +83,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
 
 def _hot_keys(facts: DataFrame) -> DataFrame:
     """The keys that hold more than one part of the rows, and so are fewer than the parts, with their ``_n_salts``."""
-    n_parts = _PARTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = _PARTS_PER_TASK * SHUFFLE_PARTITIONS.value(facts.sparkSession)
     counts, figures = measure(facts.groupBy("_key").count(), n_rows=F.sum("count"))
     counts = checkpoint(counts)
     part_rows = max(1, (figures.get["n_rows"] or 0) / n_parts)

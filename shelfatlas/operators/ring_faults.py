@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.operators.joins import join_lookup
 from shelfatlas.operators.rings import COORDINATE_NOISE, RING, ring_edges
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import store
 
 _ENDS = ["x1", "y1", "x2", "y2"]
 _TILE = ["ring_id", "tile_size", "tile_x", "tile_y"]
@@ -40,7 +40,7 @@ def _self_crossing(pieces: DataFrame) -> DataFrame:
     for equal or longer edges in theirs, so one stray long edge does not herd the short ones into a single tile.
     """
     edges = ring_edges(pieces, ["ring_id"]).distinct()
-    edges = checkpoint(edges.selectExpr("*", "pow(4, ceil(log(4, greatest(abs(x2 - x1), y2 - y1)))) AS tile_size"))
+    edges = store(edges.selectExpr("*", "pow(4, ceil(log(4, greatest(abs(x2 - x1), y2 - y1)))) AS tile_size"))
     sizes = edges.groupBy("ring_id").agg(F.collect_set("tile_size").alias("sizes"))
     seekers = join_lookup(edges.withColumnRenamed("tile_size", "own_size"), sizes, ["ring_id"])
     seekers = seekers.selectExpr("*", "explode(sizes) AS tile_size").where("tile_size >= own_size")

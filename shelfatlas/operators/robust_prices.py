@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.operators.ordering import exact_median
 from shelfatlas.operators.prices import ITEM, PRICE_GROUP
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import store
 
 # The median absolute deviation of a standard normal distribution; it makes a score read like a z-score.
 _NORMAL_MAD = 0.6745
@@ -24,7 +24,7 @@ def outlying_prices(rows: DataFrame, max_score: float) -> DataFrame:
     ``mad`` is the median absolute deviation; a product where it is zero gives no rows.
     """
     rows = rows.dropna(subset=ITEM)
-    counts = checkpoint(rows.groupBy(*ITEM, "price").count())
+    counts = store(rows.groupBy(*ITEM, "price").count())
     medians = Lookup(exact_median(counts, ITEM, "price", "count").withColumnRenamed("median", "median_price"), ITEM)
     deviations = medians.join(counts).selectExpr("*", "abs(price - median_price) AS deviation")
     spreads = exact_median(deviations, [*ITEM, "median_price"], "deviation", "count").withColumnRenamed("median", "mad")
@@ -34,7 +34,7 @@ def outlying_prices(rows: DataFrame, max_score: float) -> DataFrame:
 
 def median_price_index(rows: DataFrame) -> DataFrame:
     """The ``food_metric`` per ZIP and bundle with medians in place of both means."""
-    counts = checkpoint(rows.groupBy("zipcode", *PRICE_GROUP, "price").count())
+    counts = store(rows.groupBy("zipcode", *PRICE_GROUP, "price").count())
     divisors = exact_median(counts, PRICE_GROUP, "price", "count").where("median != 0")
     ratios = join_lookup(counts, divisors, PRICE_GROUP).selectExpr("*", "price / median AS ratio")
     return exact_median(ratios, ["zipcode", "bundle"], "ratio", "count").withColumnRenamed("median", "food_metric")

@@ -14,7 +14,7 @@ from shelfatlas.operators.prices import ITEM
 from shelfatlas.operators.profiles import bundle_labels, zone_profiles
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import checkpoint, store
 
 # Observations and ZIPs are held out of training when this divides their number, products when their uuid starts so.
 _HELD_OUT_DIVISOR = 5
@@ -34,7 +34,7 @@ def product_adjusted_zone_index(spark: SparkSession, inputs: Inputs) -> DataFram
 def price_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Learn log prices from four fifths of the observations, and predict those of the other fifth."""
     study = Study(spark, inputs)
-    examples = checkpoint(price_examples(_log_priced(study), study.table("taxonomy")))
+    examples = store(price_examples(_log_priced(study), study.table("taxonomy")))
     held_out = F.col("obs_id") % _HELD_OUT_DIVISOR == 0
     predictions = fit_price_model(examples.where(~held_out)).predict(examples.where(held_out))
     return predictions.selectExpr("obs_id", "zipcode", "spec_uuid", "log_price", "prediction AS predicted_log_price")

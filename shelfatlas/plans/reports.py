@@ -17,7 +17,7 @@ from shelfatlas.operators.profiles import correlate_bundles
 from shelfatlas.operators.sampling import stratified_sample
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import checkpoint, store
 
 # A quantile sketch of this accuracy misses a rank by about one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -80,7 +80,7 @@ def bundle_pair_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def regional_price_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each bundle's relative prices rolled up from cities to states to the whole area, with exact counts."""
     study = Study(spark, inputs)
-    totals = checkpoint(study.totals_of(study.priced, ["spec_uuid"]))
+    totals = store(study.totals_of(study.priced, ["spec_uuid"]))
     places = study.places.select("zipcode", "state", "city").fillna("(unknown)")
     cells = join_lookup(prices.with_mean_price(totals, totals), places, ["zipcode"])
     area = ["bundle", "area_level", "state", "city"]

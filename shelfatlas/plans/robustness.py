@@ -15,7 +15,7 @@ from shelfatlas.operators.robust_prices import MAX_SCORE, median_price_index, ou
 from shelfatlas.operators.sampling import sample_by_id
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import checkpoint, store
 
 
 def city_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -43,9 +43,9 @@ def correlation_by_cleaning_step(
     study = Study(spark, inputs, state)
     columns = ["obs_id", "loc_lat", "loc_long", *ITEM, "price"]
     received = study.priced.select(*columns)
-    single = checkpoint(received.distinct())
+    single = store(received.distinct())
     recovered = priced(repair_shifted(study.table("observations"), study.table("taxonomy")))
-    repaired = single.union(checkpoint(recovered.select(*columns).distinct()))
+    repaired = single.union(store(recovered.select(*columns).distinct()))
     outliers = outlying_prices(repaired, max_score).select("obs_id")
     steps = {
         "as_received": received,

@@ -19,6 +19,9 @@ class Setting:
 # The largest measured size at which a lookup table is broadcast instead of shuffled.
 BROADCAST_BYTES = Setting("spark.shelfatlas.broadcastBytes", 128 * 1024 * 1024)
 
+# Spark's own number of tasks in a shuffle.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # How many consecutive lines of one boundary file are read together.
 BLOCK_LINES = Setting("spark.shelfatlas.blockLines", 16_384)
 

@@ -40,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
-    This costs a little more than :func:`checkpoint`, but readers can skip columns, and the size estimate
+    This takes longer to set up than :func:`checkpoint`, but many rows are read faster, and the size estimate
     starts afresh. Loops need that: a checkpoint inherits its plan's estimate, which each join squares.
     """
     spark = rows.sparkSession

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.operators.cleaning import price_fault, priced
 from shelfatlas.operators.joins import join_lookup
-from shelfatlas.operators.prices import ITEM, product_bundles
+from shelfatlas.operators.prices import ITEM
 from shelfatlas.operators.text_match import assign_zone
 from shelfatlas.plans.stages import Study
 from shelfatlas.sources.deliveries import delivered_records
@@ -58,15 +58,13 @@ def stream_enrich_observations(
     """
     study = Study(spark, inputs)
     centroids = checkpoint(study.centroids)
-    bundles = product_bundles(study.table("taxonomy").select("uuid", "bundle").distinct())
     space = Workspace(spark, workspace, pace)
     enriched = AppendTable(space / "enriched", _ENRICHED)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(batch.distinct())
-        if not enriched.is_empty():
-            rows = _without_stored(rows, enriched.read())
-        enriched.append(batch_id, bundles.join(assign_zone(rows, centroids).where("zipcode IS NOT NULL")))
+        located = assign_zone(batch, centroids).where("zipcode IS NOT NULL")
+        rows = study.bundles.join(located).to(enriched.schema).distinct()
+        enriched.append(batch_id, rows if enriched.is_empty() else _without_stored(checkpoint(rows), enriched.read()))
 
     stream = priced(space.read(inputs, "observations"))
     space.run(stream.select("obs_id", "loc_lat", "loc_long", *ITEM, "price"), enrich)

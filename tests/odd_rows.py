@@ -37,7 +37,8 @@ _OBSERVATIONS = [
     _seen("41.1311", "-100.1351", "11"),
     _seen("41.1311", "-100.1351", "900", observed_at=datetime(2024, 4, 1)),
     _seen("41.125", "-100.125", "5"),
-    *(_seen("40.5", "-100.0", text) for text in ("1e999", "1f", "0x10", "\u0663", "1_0", "NaN", "1 2", "", "+", ".", None)),
+    *(_seen("40.5", "-100.0", text) for text in ("1e999", "1f", "0x10", "\u0663", "1_0", "NaN", "1 2")),
+    *(_seen("40.5", "-100.0", text) for text in ("", "+", ".", None)),
     *(_seen(lat, lon, "2") for lat, lon in [(None, "3.1"), ("7.25", None), ("", "")]),
     *(_seen(lat, lon, "2") for lat, lon in [("1e300", "-1e300"), ("90", "180")]),
     *(_seen("7.25", "3.1", price, "odd-cancelling") for price in ("2.5", "-2.5")),
