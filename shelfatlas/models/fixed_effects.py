@@ -2,7 +2,7 @@
 
 Whatever the ZIP effects are, the best item effects are plain means. Substituting them leaves a linear system in
 the ZIP effects alone, which is solved by preconditioned conjugate gradients. Its matrix would have an entry for
-every two ZIPs that share an item, so it is never formed: multiplying by it takes two joins and two aggregations.
+every two ZIPs that share an item, so it is never formed: multiplying by it takes two aggregations.
 """
 
 from pyspark.sql import DataFrame
@@ -24,32 +24,62 @@ def zone_price_levels(rows: DataFrame) -> DataFrame:
     lowest ZIP, within which the price levels have a geometric mean of 1.
     """
     cells = _cells(rows)
-    zones = cells.groupBy("zipcode").agg(
-        F.expr("sum(n) AS n_prices"), F.expr("sum(excess) AS residual"), F.expr("sum(n * (1 - share)) AS diagonal")
-    )
-    links = cells.selectExpr("zipcode AS a", "first_zipcode AS b").distinct()
-    levels = with_components(_solve(zones, cells), links, "zipcode", mean_effect=F.avg("effect"))
+    links = cells.selectExpr("zipcode AS a", "anchor_zipcode AS b").distinct()
+    levels = with_components(_solve(_System(cells)), links, "zipcode", mean_effect=F.avg("effect"))
     return levels.selectExpr("zipcode", "component", "n_prices", "exp(effect - mean_effect) AS price_level")
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """Per ZIP and item: ``n`` prices, their ``share`` of the item's, and their logs' ``excess`` over its mean."""
-    sums = store(rows.groupBy("zipcode", *ITEM).agg(F.count("*").alias("n"), F.sum(F.ln("price")).alias("logs")))
-    items = sums.groupBy(*ITEM).agg(
-        F.expr("sum(n) AS item_n"), F.expr("sum(logs) / sum(n) AS item_mean"), F.expr("min(zipcode) AS first_zipcode")
+    """Per ZIP and item: ``n`` prices, their ``share`` of the item's, their mean log, and the item's busiest ZIP."""
+    cells = store(rows.groupBy("zipcode", *ITEM).agg(F.count("*").alias("n"), F.avg(F.ln("price")).alias("value")))
+    items = cells.groupBy(*ITEM).agg(F.sum("n").alias("item_n"), F.max_by("zipcode", "n").alias("anchor_zipcode"))
+    cells = join_lookup(cells, items.withColumn("item", F.monotonically_increasing_id()), ITEM)
+    return store(cells.selectExpr("zipcode", "item", "anchor_zipcode", "n", "n / item_n AS share", "value"))
+
+
+def _item_means(cells: DataFrame) -> DataFrame:
+    """Each item's mean ``value`` in two parts: the value in its busiest ZIP, ``anchor``, and an ``offset``.
+
+    One ZIP may hold nearly all of an item's prices. Its distance from a mean held in a single number would be
+    mostly noise, which its count would then magnify until the equations contradict each other.
+    """
+    anchor = "max(value) FILTER (WHERE zipcode = anchor_zipcode)"
+    share = "if(zipcode = anchor_zipcode, 0, share)"
+    return cells.groupBy("item").agg(
+        F.expr(anchor).alias("anchor"), F.expr(f"sum({share} * value) - sum({share}) * {anchor}").alias("offset")
     )
-    cells = join_lookup(sums, items.withColumn("item", F.monotonically_increasing_id()), ITEM)
-    figures = ["n", "n / item_n AS share", "logs - n * item_mean AS excess"]
-    return store(cells.selectExpr("zipcode", "item", "first_zipcode", *figures))
 
 
-def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:
+class _System:
+    """The equations: in every ZIP, effects must exceed their item means by as much as log prices exceed theirs."""
+
+    _EXCESS = "sum(n * (value - anchor - offset))"
+
+    def __init__(self, cells: DataFrame):
+        self._cells = cells.drop("value")
+        self._items = Lookup(_item_means(cells), ["item"])
+        figures = ["sum(n) AS n_prices", "sum(n * (1 - share)) AS diagonal", f"{self._EXCESS} AS right_side"]
+        self._zones = Lookup(self._items.join(cells).groupBy("zipcode").agg(*map(F.expr, figures)), ["zipcode"])
+        self.equations = self._zones.rows
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add ``image``, the matrix times ``direction``."""
+        cells = self._zones.refilled(state.selectExpr("zipcode", "direction AS value")).join(self._cells)
+        with_means = self._items.refilled(_item_means(cells)).join(cells)
+        return state.join(with_means.groupBy("zipcode").agg(F.expr(self._EXCESS).alias("image")), "zipcode")
+
+
+def _solve(system: _System) -> DataFrame:
     """The ``effect`` of each ZIP. Each iteration writes the vectors once and measures its dot products on the way."""
-    # A ZIP that shares no item has an empty equation and keeps the effect 0.
-    state = zones.selectExpr(
-        "zipcode", "n_prices", "coalesce(try_divide(1, diagonal), 0) AS scale", "0D AS effect", "residual"
+    # A ZIP that shares no item has an empty equation, gets the scale 0 and keeps the effect 0.
+    state = system.equations.selectExpr(
+        "zipcode",
+        "n_prices",
+        "coalesce(try_divide(1, diagonal), 0) AS scale",
+        "0D AS effect",
+        "right_side AS residual",
+        "scale * right_side AS direction",
     )
-    state, start = store_measured(state.selectExpr("*", "scale * residual AS direction"), n_zones=F.count("*"))
     products = {
         "rr": "sum(scale * residual * residual)",
         "ri": "sum(scale * residual * image)",
@@ -57,9 +87,8 @@ def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:
         "di": "sum(direction * image)",
         "largest_move": "coalesce(max(abs(scale * residual)), 0)",
     }
-    system = _System(cells, state)
     # Exact arithmetic would need at most one iteration per ZIP; well-linked data needs about ten in all.
-    for _ in range(2 * start["n_zones"] + 50):
+    for _ in range(2 * state.count() + 50):
         state, dots = store_measured(system.with_image(state), **{name: F.expr(sql) for name, sql in products.items()})
         if dots["largest_move"] <= _TOLERANCE:
             return state.select("zipcode", "n_prices", "effect")
@@ -74,21 +103,3 @@ def _solve(zones: DataFrame, cells: DataFrame) -> DataFrame:
             }
         ).drop("image")
     raise RuntimeError("The ZIP effects did not converge.")
-
-
-class _System:
-    """The matrix of the equations in the ZIP effects, as a way to multiply by it."""
-
-    def __init__(self, cells: DataFrame, zones: DataFrame):
-        self._cells = cells
-        self._per_zone = Lookup(zones.selectExpr("zipcode", "0D AS direction"), ["zipcode"])
-        self._per_item = Lookup(cells.selectExpr("item", "0D AS item_mean").distinct(), ["item"])
-
-    def with_image(self, state: DataFrame) -> DataFrame:
-        """Add ``image``, the matrix times ``direction``."""
-        directions = self._per_zone.refilled(state.select("zipcode", "direction"))
-        item_means = self._per_item.refilled(
-            directions.join(self._cells).groupBy("item").agg(F.expr("sum(share * direction) AS item_mean"))
-        )
-        absorbed = item_means.join(self._cells).groupBy("zipcode").agg(F.expr("sum(n * item_mean) AS absorbed"))
-        return state.join(absorbed, "zipcode").selectExpr(*state.columns, "n_prices * direction - absorbed AS image")

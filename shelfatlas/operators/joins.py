@@ -32,7 +32,7 @@ class Lookup:
         self.is_broadcast = (figures.get["bytes"] or 0) <= BROADCAST_BYTES.value(rows.sparkSession)
 
     def refilled(self, rows: DataFrame) -> "Lookup":
-        """This lookup with other rows of the same number and size, which spares a loop measuring them again."""
+        """This lookup with other rows that are known to be no larger, which spares a loop measuring them."""
         twin = copy(self)
         twin.rows = rows
         return twin

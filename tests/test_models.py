@@ -60,6 +60,12 @@ def test_zone_effects_equal_the_direct_least_squares_solution(spark):
     assert_rows(result, zip(range(9), components.tolist(), np.bincount(zones).tolist(), levels), tolerance=1e-8)
 
 
+def test_zone_effects_converge_when_one_zone_holds_nearly_all_of_an_item(spark):
+    item = ["'a' AS spec_uuid", "'g' AS normalized_size_units"]
+    rows = spark.range(20_000_000).selectExpr("least(id, 1) AS zipcode", *item, "if(id = 0, 0.004D, 0.001D) AS price")
+    assert_rows(zone_price_levels(rows), [(0, 0, 1, 2.0), (1, 0, 19_999_999, 0.5)], tolerance=1e-8)
+
+
 def test_price_model_beats_the_unit_mean_without_seeing_held_out_prices(spark, odd_sample):
     inputs = {name: load(spark, odd_sample, name) for name in SCHEMAS}
     result = learning.price_model(spark, inputs).toPandas()
