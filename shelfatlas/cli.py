@@ -14,6 +14,7 @@ from shelfatlas.plans.stages import DEFAULT_STATE
 from shelfatlas.plans.study import correlation_from_files, query_stages
 from shelfatlas.session import build_session
 from shelfatlas.sources.sinks import save_csv, save_table
+from shelfatlas.storage.folders import Folder
 
 _SHOWN_ROWS = 40
 _WRITERS = {"parquet": save_table, "csv": save_csv}
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--inputs", required=True, help="folder of the input tables, as <table>.parquet")
         command.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE")
     for command in (shaded_map, run, sql):
-        command.add_argument("--save", metavar="FOLDER", help="new folder for the result; by default it is shown")
+        command.add_argument("--output", help="new folder for the result; by default its first rows are shown")
         command.add_argument("--format", choices=_WRITERS, default="parquet")
 
     add_command("jobs", _jobs)
@@ -74,12 +75,16 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(arguments.master)
+    """The session, once it is clear that the command will be able to save its result."""
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    if arguments.output and Folder(spark, arguments.output).exists():
+        raise SystemExit(f"{arguments.output} exists already; name a new folder.")
+    return spark
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.save:
-        _WRITERS[arguments.format](result, arguments.save)
+    if arguments.output:
+        _WRITERS[arguments.format](result, arguments.output)
     else:
         result.show(_SHOWN_ROWS)
 
@@ -107,7 +112,10 @@ def _run(arguments: argparse.Namespace) -> None:
     for name, value in arguments.set:
         if name not in accepted:
             raise SystemExit(f"{arguments.job} has no parameter '{name}'; it has: {', '.join(accepted) or 'none'}")
-        parameters[name] = value if accepted[name].annotation in (str, str | None) else json.loads(value)
+        try:
+            parameters[name] = value if accepted[name].annotation in (str, str | None) else json.loads(value)
+        except json.JSONDecodeError:
+            raise SystemExit(f"{name} must be a number or a JSON list, not '{value}'") from None
     _deliver(job(_session(arguments), arguments.inputs, **parameters), arguments)
 
 

@@ -10,7 +10,7 @@ from shelfatlas.functions.columns import ColumnOrName, as_column
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_SHORT_DECIMAL = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
+_SHORT_DECIMAL = r"\A-?\d{1,18}+(?:\.\d*+)?(?:[eE][+-]?\d\d?)?\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 _CSV_FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'

@@ -24,6 +24,7 @@ def with_position_in_order(
     # The range bounds come from a sample; the checkpoint makes both readers below see the same slices.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
+    # This window sees one row per slice, so never more rows than there are tasks.
     group = Window.partitionBy(*keys)
     slices = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_size"))
     offsets = slices.select(
@@ -56,7 +57,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, count: str |
 def first_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark cuts every task's share of a group to ``k`` rows before the shuffle, so large groups do no harm.
+    For ``k`` up to 1000, Spark cuts each task's share of a group before the shuffle, so large groups do no harm.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -23,7 +23,7 @@ def stream_delivery_ingest(
 ) -> DataFrame:
     """Sort delivered records into the workspace's ``accepted`` and ``quarantine`` tables, and count them by file.
 
-    A delivery's lines must arrive in one batch, as they need its header.
+    A delivery's lines must arrive in one batch, as they need its header; the stream stops if they do not.
     """
     space = Workspace(spark, workspace, pace)
     accepted = AppendTable(space / "accepted", _RECORD)
@@ -31,10 +31,10 @@ def stream_delivery_ingest(
     files = AppendTable(space / "files", "file_name string")
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
+        files.append(batch_id, _whole_files(lines))
         records = checkpoint(delivered_records(lines).withColumn("reason", price_fault()))
         accepted.append(batch_id, records.where("reason IS NULL"))
         quarantine.append(batch_id, records.where("reason IS NOT NULL"))
-        files.append(batch_id, lines.where("line_no = 0"))
 
     space.run(space.read(inputs, "observation_lines"), ingest)
 
@@ -48,6 +48,13 @@ def stream_delivery_ingest(
     return outcomes.groupBy("file_name").agg(*counts)
 
 
+def _whole_files(lines: DataFrame) -> DataFrame:
+    """The names of the batch's files. One without its header is an error, as its records would be lost."""
+    error = "raise_error(concat(file_name, ' arrived without its header'))"
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
+    return first_lines.selectExpr(f"if(first_line_no = 0, file_name, {error}) AS file_name")
+
+
 def stream_enrich_observations(
     spark: SparkSession, inputs: Inputs, workspace: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

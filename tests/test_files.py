@@ -78,7 +78,7 @@ def test_map_command_pairs_the_files_of_a_sheet_even_if_its_stem_ends_in_a(spark
         write_lines(tmp_path / "sheets" / f"{stem}.dat", rows["boundary_ring_lines"])
     values = write_csv(tmp_path / "values.csv", ["zip", "value"], [(1, 10), (1, 20), (99, 40)])
     viewport = ["--viewport", "-1", "2", "-1", "2"]
-    main(["map", f"--boundaries={tmp_path}/sheets", f"--values={values}", *viewport, f"--save={tmp_path}/map"])
+    main(["map", f"--boundaries={tmp_path}/sheets", f"--values={values}", *viewport, f"--output={tmp_path}/map"])
     saved = spark.read.parquet(f"{tmp_path}/map")
     shaded = saved.selectExpr("substring_index(stem, '/', -1)", "zipcode", "size(polygon)", "shade")
     assert_rows(shaded, [("sierra", "1", 5, 0.5), ("coast", "2", 5, 0.0)])
@@ -86,13 +86,17 @@ def test_map_command_pairs_the_files_of_a_sheet_even_if_its_stem_ends_in_a(spark
 
 def test_run_and_sql_commands_pass_their_parameters(spark, tmp_path, capsys):
     inputs = f"--inputs={write_tables(tmp_path, ROWS)}"
-    main(["run", "frequent_products", inputs, "--set", "min_share=0.5", f"--save={tmp_path}/frequent"])
+    main(["run", "frequent_products", inputs, "--set", "min_share=0.5", f"--output={tmp_path}/frequent"])
     assert_rows(spark.read.parquet(f"{tmp_path}/frequent"), [("v", 9, 17)])
     statement = "SELECT weighted_agi FROM zone_bundle_table WHERE bundle = :b"
     main(["sql", statement, inputs, "--set", "b=dairy", "--state=NV"])
     assert "999.0" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="min_share"):
         main(["run", "frequent_products", inputs, "--set", "share=0.5"])
+    with pytest.raises(SystemExit, match="must be a number"):
+        main(["run", "frequent_products", inputs, "--set", "min_share=half"])
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["run", "frequent_products", inputs, f"--output={tmp_path}/frequent"])
 
 
 def test_jobs_command_describes_every_job(capsys):

@@ -1,7 +1,8 @@
 """Streams end with the defined result however their input is batched, and however often they stop or fail."""
 
 import random
-from pathlib import Path
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from shelfatlas.catalog import JOBS
 from shelfatlas.definitions import definition
 from shelfatlas.sources.tables import SCHEMAS, location
 from shelfatlas.streaming.workspace import Pace, Workspace
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, write_tables
 
 STREAMED_TABLE = {
     "stream_delivery_ingest": "observation_lines",
@@ -62,9 +63,35 @@ def test_stream_resumes_after_failing_between_its_writes_and_its_commit(spark, o
     assert_matches_sql(run(), odd_sample, definition(name))
 
 
-def test_ingested_tables_are_plain_parquet_and_a_run_without_news_adds_nothing(spark, odd_sample, tmp_path: Path):
+def test_ingested_tables_are_plain_parquet_and_a_run_without_news_adds_nothing(spark, odd_sample, tmp_path):
     first = JOBS["stream_delivery_ingest"](spark, odd_sample, workspace=str(tmp_path)).collect()
     assert_rows(JOBS["stream_delivery_ingest"](spark, odd_sample, workspace=str(tmp_path)), first)
     assert spark.read.parquet(str(tmp_path / "accepted")).count() == sum(row.n_accepted for row in first)
     reasons = spark.read.parquet(str(tmp_path / "quarantine")).groupBy("reason").count()
     assert_rows(reasons, [(reason, sum(row[f"n_{reason}"] for row in first)) for reason in ("shifted", "bad_price")])
+
+
+def test_a_delivery_without_its_header_stops_the_stream_instead_of_being_lost(spark, tmp_path):
+    inputs = write_tables(tmp_path, {"observation_lines": [("torn.csv", 7, "1,2")]})
+    with pytest.raises(StreamingQueryException, match="torn.csv arrived without its header"):
+        JOBS["stream_delivery_ingest"](spark, inputs)
+
+
+def test_a_running_stream_publishes_coefficients_after_every_batch(spark, odd_sample, tmp_path):
+    inputs = {**{name: location(odd_sample, name) for name in SCHEMAS}, "observations": str(tmp_path)}
+    n_points = []
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_price_income_correlation"], spark, inputs, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for number, rows in enumerate(three_arrivals(odd_sample, "observations")[:2]):
+                pq.write_table(rows, tmp_path / "_arriving")
+                (tmp_path / "_arriving").rename(tmp_path / f"{number}.parquet")
+                while sum(progress.numInputRows > 0 for progress in stream.recentProgress) <= number:
+                    stream.processAllAvailable()
+                n_points.append(spark.sql("SELECT sum(n_zones) FROM current_correlation").first()[0])
+        finally:
+            stream.stop()
+    assert 0 < n_points[0] < n_points[1] == running.result().groupBy().sum("n_zones").first()[0]
