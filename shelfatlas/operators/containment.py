@@ -2,8 +2,8 @@
 
 A point is inside a ring when a ray from it to the east crosses the ring an odd number of times. Nearly all of
 that count is the same throughout a cell of a fine grid. So it is made once per *occupied cell*, by equi-joins,
-and each observation is tested only against the few edges that its cell leaves in doubt. Neither a busy shop nor
-a ring of a million vertices multiplies the work.
+and each observation is tested only against the few edges that its cell leaves in doubt. A busy shop costs no
+more than a quiet one, and a cell meets only those edges of a ring that lie at its own latitude.
 """
 
 from pyspark.sql import Column, DataFrame

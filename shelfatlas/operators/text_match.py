@@ -77,9 +77,9 @@ def token_matches(positions: DataFrame, centroids: DataFrame, decimals: int = TO
 
 def _token_blocks(token: str, depth: int) -> Column:
     """The blocks of the texts that may hold the token: two characters before its point and ``depth`` after."""
-    block = F.regexp_extract(token, rf".?\d\.\d{{1,{depth}}}", 0)
-    with_any_lead = F.split(F.regexp_replace(block, ".+", ",".join(f"{lead}$0" for lead in _LEADS)), ",")
-    return F.when(block.like("_.%"), with_any_lead).otherwise(F.array(block))
+    block = rf"regexp_extract({token}, r'.?\d\.\d{{1,{depth}}}', 0)"
+    leads = ", ".join(f"'{lead}'" for lead in _LEADS)
+    return F.expr(f"if({token} LIKE '_.%', transform(array({leads}), lead -> lead || {block}), array({block}))")
 
 
 def _text_blocks(text: str, depth: int) -> Column:
@@ -96,7 +96,7 @@ def aggregate_by_position(rows: DataFrame, centroids: DataFrame, keys: Sequence[
     This is the cheap way to figures per ZIP: one pass over the observations, and no join before they are
     aggregated. The caller merges the figures of a ZIP's positions.
     """
-    return _with_winner(rows.groupBy(*position(), *keys).agg(*figures), centroids).drop(*POSITION)
+    return _with_winner(rows.groupBy(*position(), *keys).agg(*figures), centroids, keys).drop(*POSITION)
 
 
 def assign_zone(rows: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -106,6 +106,8 @@ def assign_zone(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     return join_lookup(rows.withColumns(dict(zip(key, position()))), winners, key, "left").drop(*key)
 
 
-def _with_winner(distinct_rows: DataFrame, centroids: DataFrame) -> DataFrame:
-    matches = token_matches(distinct_rows, centroids)
-    return matches.groupBy(*distinct_rows.columns).agg(F.min("zipcode").alias("zipcode"))
+def _with_winner(groups: DataFrame, centroids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The matched ``groups``, which are unique on position and ``keys``, with their lowest ``zipcode``."""
+    # Figures ride along instead of joining the key: the last digits of a sum may differ when a task is retried.
+    figures = (F.first(name).alias(name) for name in groups.columns if name not in (*POSITION, *keys))
+    return token_matches(groups, centroids).groupBy(*POSITION, *keys).agg(*figures, F.min("zipcode").alias("zipcode"))
