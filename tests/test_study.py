@@ -99,3 +99,10 @@ def test_the_study_reads_five_columns_of_the_observations_once_inside_the_jvm(sp
 
     stages.points.explain("formatted")
     assert "observations.parquet" not in capsys.readouterr().out
+
+
+def test_no_shuffle_is_keyed_on_a_sum_whose_last_digits_a_retry_could_change(spark, inputs, no_broadcast, capsys):
+    stages = Study(spark, inputs)
+    stages.totals_of(stages.priced).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("price_sum" in shuffle for shuffle in shuffles)
