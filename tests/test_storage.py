@@ -12,19 +12,26 @@ from shelfatlas.storage.scratch import scratch_root
 from tests.helpers import assert_rows, frame
 
 
-def cluster_session(settings: dict) -> Mock:
+def new_session(master: str, settings: dict) -> Mock:
     session = Mock(conf=settings)
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_on_a_cluster_scratch_space_is_the_configured_folder_and_never_a_local_one():
-    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    configured = new_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     scratch_root(configured)
     configured.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(cluster_session({}))
+        scratch_root(new_session("yarn", {}))
+
+
+def test_on_one_machine_scratch_space_needs_no_setting(spark):
+    laptop = new_session("local[2]", {})
+    scratch_root(laptop)
+    (folder,) = laptop.sparkContext.setCheckpointDir.call_args.args
+    assert folder.startswith("file:") and Folder(spark, folder).exists()
 
 
 def test_a_failed_attempt_is_invisible_and_a_published_folder_is_final(spark, tmp_path):
