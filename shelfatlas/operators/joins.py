@@ -37,16 +37,25 @@ class Lookup:
         twin.rows = rows
         return twin
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts.join(lookup, on, how)``, where ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, facts: DataFrame, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        """``facts.join(lookup, on, how)``, where ``how`` is inner, left, left_semi or left_anti.
+
+        ``counts`` are those of :func:`salted_join`; they are not read if the lookup is broadcast.
+        """
         if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._on, how)
-        return _salted_join(facts, self.rows, self._on, how)
+        return salted_join(facts, self.rows, self._on, how, counts)
+
+    def join_even(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` for facts that can have no hot key, such as those with one row per key."""
+        return facts.join(F.broadcast(self.rows) if self.is_broadcast else self.rows.hint("merge"), self._on, how)
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a :class:`Lookup` that is needed only once."""
-    return Lookup(lookup, on).join(facts, how)
+    return Lookup(lookup, on).join(facts, how, counts)
 
 
 def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,14 +75,22 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join in which the facts of each hot key are spread over as many tasks as their share calls for.
+
+    ``counts`` has the key columns and ``n_rows``, which add up to about the number of facts of each key. They
+    only steer the spreading. Without them the facts are computed once more to count them.
+    """
     key_hash = F.xxhash64(*(F.col(name).cast(lookup.schema[name].dataType) for name in on))
-    facts, lookup = facts.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
-    hot = F.broadcast(_hot_keys(facts))
+    counts = facts.select(*on, F.lit(1).alias("n_rows")) if counts is None else counts
+    hot = F.broadcast(_hot_keys(counts.select(key_hash.alias("_key"), "n_rows")))
+    facts, lookup = (side.withColumn("_key", key_hash).join(hot, "_key", "left") for side in (facts, lookup))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # The input partition is the salt: it tells exact copies apart, and a retried task repeats it.
-    facts = facts.join(hot, "_key", "left").withColumn("_salt", F.spark_partition_id() % n_salts)
-    lookup = lookup.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    facts = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return (
         facts.drop("_key", "_n_salts")
         .join(lookup.drop("_key", "_n_salts").hint("merge"), [*on, "_salt"], how)
@@ -81,11 +98,11 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     )
 
 
-def _hot_keys(facts: DataFrame) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys that hold more than one part of the rows, and so are fewer than the parts, with their ``_n_salts``."""
-    n_parts = _PARTS_PER_TASK * SHUFFLE_PARTITIONS.value(facts.sparkSession)
-    counts, figures = measure(facts.groupBy("_key").count(), n_rows=F.sum("count"))
-    counts = checkpoint(counts)
-    part_rows = max(1, (figures.get["n_rows"] or 0) / n_parts)
-    hot = counts.where(F.col("count") > part_rows)
-    return hot.select("_key", F.ceil(F.col("count") / part_rows).cast("int").alias("_n_salts"))
+    n_parts = _PARTS_PER_TASK * SHUFFLE_PARTITIONS.value(counts.sparkSession)
+    counts, figures = measure(counts.groupBy("_key").agg(F.sum("n_rows").alias("n_rows")), total=F.sum("n_rows"))
+    largest = checkpoint(counts.orderBy(F.desc("n_rows"), "_key").limit(n_parts))
+    part_rows = max(1, (figures.get["total"] or 0) / n_parts)
+    hot = largest.where(F.col("n_rows") > part_rows)
+    return hot.select("_key", F.ceil(F.col("n_rows") / part_rows).cast("int").alias("_n_salts"))
