@@ -16,7 +16,8 @@ def varies(value: ColumnOrName) -> Column:
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the weighted mean of non-null values, null if the weights sum to zero."""
-    return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
+    value, weight = as_column(value), as_column(weight)
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def correlation_of_moments(xy: ColumnOrName, xx: ColumnOrName, yy: ColumnOrName) -> Column:
@@ -25,8 +26,10 @@ def correlation_of_moments(xy: ColumnOrName, xx: ColumnOrName, yy: ColumnOrName)
 
 
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """Aggregate: the Pearson correlation, null if either side is constant.
+    """Aggregate: the Pearson correlation over the rows that have both values, null if either is constant there.
 
-    ``x`` and ``y`` must be null on the same rows. Spark's ``corr`` fails on a constant series in ANSI mode.
+    Spark's ``corr`` fails on a constant series in ANSI mode.
     """
-    return F.when(varies(x) & varies(y), correlation_of_moments(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+    x, y = as_column(x), as_column(y)
+    both_vary = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
+    return F.when(both_vary, correlation_of_moments(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)))

@@ -5,6 +5,7 @@ All groups are handled at once, by aggregates that merge across tasks.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,30 @@ METRIC_DECIMALS = 9
 _NORMAL_95 = 1.96
 
 
-def _count_and_pearson() -> list[Column]:
-    return [F.count("*").alias("n_zones"), pearson(X, Y).alias("pearson_r")]
+def correlate(points: DataFrame, keys: Sequence[str] = BUNDLE, *figures: Column, x: str = X, y: str = Y) -> DataFrame:
+    """``n_zones``, ``pearson_r`` and any further aggregates per group; every ZIP with both values weighs the same."""
+    return points.groupBy(*keys).agg(F.regr_count(y, x).alias("n_zones"), pearson(x, y).alias("pearson_r"), *figures)
 
 
-def correlate(points: DataFrame, keys: Sequence[str] = BUNDLE, *figures: Column) -> DataFrame:
-    """``n_zones``, ``pearson_r`` and any further aggregates per group; every ZIP weighs the same."""
-    return points.groupBy(*keys).agg(*_count_and_pearson(), *figures)
+def correlate_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group of any table and pair of its numeric columns: ``column_a``, ``column_b``, ``n_rows``, ``pearson_r``.
+
+    Each pair uses the rows in which both its values are non-null, whatever the other columns hold.
+    """
+    if len(set(columns)) < 2:
+        raise ValueError("Name at least two columns to correlate.")
+    pairs = (
+        F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.col(a).cast("double").alias("x"),
+            F.col(b).cast("double").alias("y"),
+        )
+        for a, b in combinations(sorted(set(columns)), 2)
+    )
+    paired = rows.select(*keys, F.explode(F.array(*pairs)).alias("_pair"))
+    coefficients = correlate(paired, [*keys, "_pair.column_a", "_pair.column_b"], x="_pair.x", y="_pair.y")
+    return coefficients.toDF(*keys, "column_a", "column_b", "n_rows", "pearson_r")
 
 
 def count_signs(coefficients: DataFrame) -> DataFrame:
@@ -41,17 +59,17 @@ def count_signs(coefficients: DataFrame) -> DataFrame:
     return coefficients.agg(*(F.count_if(holds).alias(name) for name, holds in signs.items()))
 
 
-def correlate_weighted(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_zones`` and the weighted ``pearson_r`` per group, over its points of positive ``weight``."""
-    used = F.col("weight") > 0
-    points = checkpoint(points.select(*keys, *(F.when(used, F.col(name)).alias(name) for name in (X, Y, "weight"))))
-    means = points.groupBy(*keys).agg(weighted_mean(X, "weight").alias("x"), weighted_mean(Y, "weight").alias("y"))
-    dx, dy = F.expr(f"{X} - x"), F.expr(f"{Y} - y")
+def correlate_weighted(points: DataFrame, keys: Sequence[str], x: str = X, y: str = Y) -> DataFrame:
+    """``n_zones`` and the weighted ``pearson_r`` per group, over its complete points of positive ``weight``."""
+    used = (F.col("weight") > 0) & F.isnotnull(x) & F.isnotnull(y)
+    points = checkpoint(points.select(*keys, *(F.when(used, F.col(name)).alias(name) for name in (x, y, "weight"))))
+    means = points.groupBy(*keys).agg(*(weighted_mean(axis, "weight").alias(f"mean_{axis}") for axis in (x, y)))
+    dx, dy = (F.col(axis) - F.col(f"mean_{axis}") for axis in (x, y))
     r = correlation_of_moments(*(weighted_mean(product, "weight") for product in (dx * dy, dx * dx, dy * dy)))
     return (
         join_lookup(points, means, keys)
         .groupBy(*keys)
-        .agg(F.count("weight").alias("n_zones"), F.when(varies(X) & varies(Y), r).alias("pearson_r"))
+        .agg(F.count("weight").alias("n_zones"), F.when(varies(x) & varies(y), r).alias("pearson_r"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions import text
 from shelfatlas.functions.coordinates import coordinate_token, great_circle_km, grid_cell
-from shelfatlas.functions.statistics import pearson
+from shelfatlas.functions.statistics import pearson, weighted_mean
 from tests.helpers import frame
 
 
@@ -90,3 +90,15 @@ def test_pearson_is_null_where_it_is_undefined(spark):
     result = dict(points.groupBy("name").agg(pearson("x", "y")).collect())
     assert result == {"line": pytest.approx(-1), "single": None, "constant": None, "noise": None}
     assert result["line"] >= -1
+
+
+def test_pearson_uses_complete_pairs_alone(spark):
+    line = [("line", 1.0, 2.0), ("line", 2.0, 4.0), ("line", 3.0, 6.0), ("line", 100.0, None)]
+    flat = [("flat", 1.0, 5.0), ("flat", 2.0, 5.0 + 1e-12), ("flat", None, 9.0)]
+    groups = frame(spark, "name string, x double, y double", line + flat).groupBy("name")
+    assert dict(groups.agg(pearson("x", "y")).collect()) == {"line": pytest.approx(1.0), "flat": None}
+
+
+def test_weighted_mean_ignores_the_weight_of_a_null_value(spark):
+    rows = frame(spark, "value double, weight double", [(10.0, 1.0), (None, 1.0), (99.0, None)])
+    assert rows.agg(weighted_mean("value", "weight")).first()[0] == 10.0
