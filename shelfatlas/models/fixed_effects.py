@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfatlas.operators.components import with_components
 from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.operators.prices import ITEM
-from shelfatlas.storage.scratch import store, store_measured
+from shelfatlas.storage.scratch import LoopTable, store
 
 # Iteration ends when no ZIP's effect could move by more than this on its own.
 _TOLERANCE = 1e-10
@@ -87,9 +87,10 @@ def _solve(system: _System) -> DataFrame:
         "di": "sum(direction * image)",
         "largest_move": "coalesce(max(abs(scale * residual)), 0)",
     }
+    figures, vectors = {name: F.expr(sql) for name, sql in products.items()}, LoopTable()
     # Exact arithmetic would need at most one iteration per ZIP; well-linked data needs about ten in all.
     for _ in range(2 * state.count() + 50):
-        state, dots = store_measured(system.with_image(state), **{name: F.expr(sql) for name, sql in products.items()})
+        state, dots = vectors.replace_measured(system.with_image(state), **figures)
         if dots["largest_move"] <= _TOLERANCE:
             return state.select("zipcode", "n_prices", "effect")
         step = dots["rr"] / dots["di"]

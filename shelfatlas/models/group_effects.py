@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfatlas.functions.columns import clamp
 from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.operators.joins import Lookup
-from shelfatlas.storage.scratch import store
+from shelfatlas.storage.scratch import LoopTable
 
 
 class Term(NamedTuple):
@@ -32,7 +32,7 @@ class GroupEffects:
     def __init__(self, training: DataFrame, terms: Sequence[Term]):
         self._mean = training.agg(weighted_mean("target", "weight")).first()[0] or 0.0
         self._effects: list[Lookup] = []
-        rows = self.predict(training)
+        rows, joined = self.predict(training), LoopTable()
         for term in terms:
             residual = clamp(F.col("target") - F.col("prediction"), -term.max_residual, term.max_residual)
             effect = F.sum(residual * F.col("weight")) / (F.sum("weight") + term.shrinkage)
@@ -41,7 +41,7 @@ class GroupEffects:
             rows = _add_effect(rows, effects)
             if not effects.is_broadcast:
                 # Broadcast joins are cheap to repeat for each later term; a shuffle is not.
-                rows = store(rows)
+                rows = joined.replace(rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction``, never null, to rows that have the terms' keys."""

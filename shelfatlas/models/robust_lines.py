@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.operators.correlation import BUNDLE, X, Y, correlate
 from shelfatlas.operators.joins import Lookup, join_lookup
-from shelfatlas.storage.scratch import checkpoint, store_measured
+from shelfatlas.storage.scratch import LoopTable, checkpoint
 
 _MIN_POINTS = 3
 _MAX_PASSES = 200
@@ -35,9 +35,10 @@ def huber_lines(points: DataFrame, threshold: float, keys: Sequence[str] = BUNDL
     standardised = checkpoint(groups.join(points).selectExpr(*keys, f"({X} - centre) / scale AS z", f"{Y} AS y"))
 
     candidates = groups.rows.selectExpr(*keys, "level", "pearson_r * spread AS tilt", "double('inf') AS last_loss")
+    fits = LoopTable()
     for _ in range(_MAX_PASSES):
         best = _best_lines(standardised, candidates, threshold, keys)
-        best, progress = store_measured(best, open=F.count_if(~F.col("done")))
+        best, progress = fits.replace_measured(best, open=F.count_if(~F.col("done")))
         if not progress["open"]:
             line = ["tilt / scale AS slope", "level - tilt * centre / scale AS intercept", "loss AS huber_loss"]
             return best.join(groups.rows.drop("level"), list(keys)).selectExpr(*keys, "n_zones", *line)

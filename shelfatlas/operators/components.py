@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.settings import TASK_ROWS
-from shelfatlas.storage.scratch import checkpoint, store, store_measured
+from shelfatlas.storage.scratch import LoopTable, checkpoint, store
 
 
 def with_components(
@@ -40,8 +40,9 @@ def _leaders(edges: DataFrame, keys: list[str]) -> DataFrame:
     """For every ``node`` with an edge, a ``leader`` that is the same throughout its component and in no other."""
     task_rows = TASK_ROWS.value(edges.sparkSession)
     merges: list[DataFrame] = []
+    working = LoopTable()
     while True:
-        edges, size = store_measured(edges.where("a != b"), n_edges=F.count("*"))
+        edges, size = working.replace_measured(edges.where("a != b"), n_edges=F.count("*"))
         n_slices = max(1, math.ceil(size["n_edges"] / task_rows))
         offers = _offer_leaders(edges.repartitionByRange(n_slices, *keys, "a", "b"), keys, salt=len(merges))
         if n_slices == 1:
@@ -53,7 +54,7 @@ def _leaders(edges: DataFrame, keys: list[str]) -> DataFrame:
     for merge in reversed(merges):
         steps = merge.selectExpr(*keys, "node AS origin", "leader AS node")
         followed = join_lookup(steps, leaders, [*keys, "node"], "left")
-        leaders = store(followed.selectExpr(*keys, "origin AS node", "coalesce(leader, node) AS leader"))
+        leaders = working.replace(followed.selectExpr(*keys, "origin AS node", "coalesce(leader, node) AS leader"))
     return leaders
 
 

@@ -6,13 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark reads no file or folder whose name starts with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class Folder:
     """A path, reached through the Hadoop file system that the session has for it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = str(path).rstrip("/") or "/"
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -25,10 +28,29 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without a scheme or host."""
+        return self._system.makeQualified(self._handle).toUri().getPath()
+
+    def n_bytes(self) -> int:
+        """The size of all the files in the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if it does not exist."""
-        entries = self._system.listStatus(self._handle) if self.exists() else []
-        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+        paths = self._paths(self._system.listStatus(self._handle)) if self.exists() else []
+        return sorted(name for path in paths if not (name := path.rpartition("/")[2]).startswith(HIDDEN_PREFIXES))
+
+    def matches(self) -> list[str]:
+        """The full paths that this one matches when it is read as a glob."""
+        return self._paths(self._system.globStatus(self._handle))
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call instead of several per entry."""
+        if not entries:
+            return []
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        return self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
     @contextmanager
     def publishing(self) -> Iterator[str]:

@@ -43,10 +43,12 @@ def store(rows: DataFrame) -> DataFrame:
     This takes longer to set up than :func:`checkpoint`, but many rows are read faster, and the size estimate
     starts afresh. Loops need that: a checkpoint inherits its plan's estimate, which each join squares.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
@@ -59,3 +61,26 @@ def store_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     """:func:`store` the rows, and return them with the values of the aggregates."""
     rows, figures = measure(rows, **aggregates)
     return store(rows), figures.get
+
+
+class LoopTable:
+    """A table that a loop writes anew in each pass. Only its latest version is kept, and may be read."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """:func:`store` the rows, and then remove the version that this table stored before them."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, "loop")
+        stored = _write_table(rows, path)
+        if self._path:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            superseded.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(superseded, True)
+        self._path = path
+        return stored
+
+    def replace_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """:meth:`replace` the table, and return it with the values of the aggregates."""
+        rows, figures = measure(rows, **aggregates)
+        return self.replace(rows), figures.get
