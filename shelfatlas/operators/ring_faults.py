@@ -1,14 +1,19 @@
 """Finding degenerate, unclosed and self-crossing rings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.operators.rings import COORDINATE_NOISE, RING, ring_edges
+from shelfatlas.settings import SHUFFLE_PARTITIONS
 from shelfatlas.storage.scratch import store
 
 _ENDS = ["x1", "y1", "x2", "y2"]
-_TILE = ["ring_id", "tile_size", "tile_x", "tile_y"]
+_TILE = ["ring_id", "level", "tile_x", "tile_y"]
+_TILE_SIZE = "pow(4, level) AS tile_size"
+
+_CROWDED_PAIRS = 4096
+_PART_EDGES = 1024
 
 
 def ring_faults(pieces: DataFrame) -> DataFrame:
@@ -34,29 +39,82 @@ def _three_distinct(vertices: str) -> str:
 
 
 def _self_crossing(pieces: DataFrame) -> DataFrame:
-    """The ``ring_id`` of each ring in which two edges cross at a point that is an end of neither.
+    """The ``ring_id`` of each ring in which two edges cross at a point that is an end of neither."""
+    crossing = nearby_edges(pieces).where(f"{_straddles('a', 'b')} AND {_straddles('b', 'a')}")
+    return crossing.select("ring_id").distinct()
+
 
-    Edges are compared only where they share a tile. Each is filed under tiles of about its own length and looks
+def nearby_edges(pieces: DataFrame) -> DataFrame:
+    """Pairs of a ring's edges, with columns ``a_x1`` to ``b_y2``, among which are all that cross.
+
+    Edges are paired only where they share a tile. Each is filed under tiles of about its own length and looks
     for equal or longer edges in theirs, so one stray long edge does not herd the short ones into a single tile.
+    A crowded tile is cut into strips, and a strip that is still crowded into parts that meet in different tasks.
     """
     edges = ring_edges(pieces, ["ring_id"]).distinct()
-    edges = store(edges.selectExpr("*", "pow(4, ceil(log(4, greatest(abs(x2 - x1), y2 - y1)))) AS tile_size"))
-    sizes = edges.groupBy("ring_id").agg(F.collect_set("tile_size").alias("sizes"))
-    seekers = join_lookup(edges.withColumnRenamed("tile_size", "own_size"), sizes, ["ring_id"])
-    seekers = seekers.selectExpr("*", "explode(sizes) AS tile_size").where("tile_size >= own_size")
+    edges = store(edges.selectExpr("*", "ceil(log(4, greatest(abs(x2 - x1), y2 - y1))) AS own_level"))
+    levels = edges.groupBy("ring_id").agg(F.collect_set("own_level").alias("levels"))
+    # An edge's bounding box touches four tiles at most.
+    tiled = (
+        join_lookup(edges, levels, ["ring_id"])
+        .selectExpr("*", "explode(filter(levels, level -> level >= own_level)) AS level")
+        .selectExpr("*", _TILE_SIZE)
+        .selectExpr("*", "explode(sequence(floor(x1 / tile_size), floor(x2 / tile_size))) AS tile_x")
+        .selectExpr("*", "explode(sequence(floor(y1 / tile_size), floor(y2 / tile_size))) AS tile_y")
+        .selectExpr(*_TILE, *_ENDS, "tile_size", "level = own_level AS is_filed")
+    )
+    entries, strip = _in_strips(tiled), [*_TILE, "strip"]
+    crowds = Lookup(_crowded(entries, strip), strip)
+    entries = crowds.join(entries, "left", crowds.rows)
+    n_parts = {"a": f"ceil(nvl(n_rows, 1) / {_PART_EDGES})", "b": f"ceil(nvl(n_filed, 1) / {_PART_EDGES})"}
+    meeting = [*strip, "a_part", "b_part"]
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        parts = rows.selectExpr(
+            *strip,
+            *(f"{end} AS {own}_{end}" for end in _ENDS),
+            f"pmod(xxhash64({', '.join(_ENDS)}), {n_parts[own]}) AS {own}_part",
+            f"explode(sequence(0, {n_parts[other]} - 1)) AS {other}_part",
+        )
+        # Few bytes can mean many pairs, so the number of tasks is not left to adaptive execution.
+        return parts.repartition(SHUFFLE_PARTITIONS.value(pieces.sparkSession), *meeting)
+
     # Two edges in one tile lie within a few of its sides of each other, which bounds the noise in their products.
     noise = f"{4 * COORDINATE_NOISE} * tile_size * (greatest(abs(b_x1), abs(b_y1)) + 2 * tile_size)"
-    filed = _tiled(edges, "b").selectExpr("*", f"try_divide(1, {noise}) AS per_noise")
-    nearby = _tiled(seekers, "a").join(filed.hint("merge"), _TILE)
-    return nearby.where(f"{_straddles('a', 'b')} AND {_straddles('b', 'a')}").select("ring_id").distinct()
+    filed = side(entries.where("is_filed"), "b", "a")
+    filed = filed.selectExpr("*", _TILE_SIZE, f"try_divide(1, {noise}) AS per_noise")
+    return side(entries, "a", "b").join(filed.hint("merge"), meeting)
+
 
+def _crowded(entries: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    """The groups in which ``n_rows`` edges and the ``n_filed`` among them would make many pairs."""
+    groups = entries.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count_if("is_filed").alias("n_filed"), *figures)
+    return groups.where(f"double(n_rows) * n_filed > {_CROWDED_PAIRS}")
 
-def _tiled(edges: DataFrame, prefix: str) -> DataFrame:
-    """Each edge, its columns prefixed, under the tiles that its bounding box touches: four at most."""
+
+def _in_strips(tiled: DataFrame) -> DataFrame:
+    """Each edge under every ``strip`` of its tile that it passes through; a tile with few edges is a single strip.
+
+    Many long edges fit in a tile without crossing only if they run side by side, like the teeth of a comb. The
+    strips run along the edges' principal direction, and are as wide as a typical edge strays from it.
+    """
+    moments = {"xx": "(x2 - x1) * (x2 - x1)", "xy": "(x2 - x1) * (y2 - y1)", "yy": "(y2 - y1) * (y2 - y1)"}
+    tiles = _crowded(tiled, _TILE, *(F.expr(f"avg({product}) AS {name}") for name, product in moments.items()))
+    straying = "sqrt(abs(xx + yy - hypot(xx - yy, 2 * xy)) / 2)"
+    tiles = tiles.selectExpr(
+        "*", _TILE_SIZE, "atan2(2 * xy, xx - yy) / 2 AS angle", f"greatest({straying}, tile_size / n_rows) AS width"
+    )
+    tiles = Lookup(tiles.where("width > 0 AND width < tile_size").select(*_TILE, "n_rows", "angle", "width"), _TILE)
+
+    def across(x: str, y: str) -> str:
+        return f"(({y} - tile_y * tile_size) * cos(angle) - ({x} - tile_x * tile_size) * sin(angle)) / width"
+
+    # The margin is far above the rounding errors, so no edge misses a strip that it only just reaches.
+    first, last = "floor(least(a, b) - 0.01)", "floor(greatest(a, b) + 0.01)"
     return (
-        edges.selectExpr("*", "explode(sequence(floor(x1 / tile_size), floor(x2 / tile_size))) AS tile_x")
-        .selectExpr("*", "explode(sequence(floor(y1 / tile_size), floor(y2 / tile_size))) AS tile_y")
-        .selectExpr(*_TILE, *(f"{end} AS {prefix}_{end}" for end in _ENDS))
+        tiles.join(tiled, "left", tiles.rows)
+        .selectExpr("*", f"{across('x1', 'y1')} AS a", f"{across('x2', 'y2')} AS b")
+        .selectExpr(*tiled.columns, f"explode(nvl(sequence({first}, {last}), array(0L))) AS strip")
     )
 
 

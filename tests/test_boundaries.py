@@ -7,7 +7,9 @@ import pytest
 
 from shelfatlas.catalog import JOBS
 from shelfatlas.definitions import definition
+from shelfatlas.operators.ring_faults import nearby_edges
 from shelfatlas.plans import loading, maps, quality
+from shelfatlas.plans.stages import Boundaries
 from shelfatlas.settings import BLOCK_LINES
 from tests.helpers import assert_matches_sql, assert_rows, box, inputs_of, numbered, settings, sheet, write_tables
 
@@ -95,3 +97,26 @@ def test_simplified_rings_equal_those_of_the_recursive_rule(spark, any_split):
             places = kept if len(kept) > 3 else range(len(ring))
             expected += [("s", str(polygon_id), ring_no, n, *ring[n]) for n in places]
     assert_rows(maps.simplify_boundaries(spark, inputs_of(spark, sheet("s", polygons))), expected, tolerance=0)
+
+
+def pairs_per_task(spark, ring) -> list[int]:
+    pairs = nearby_edges(Boundaries(spark, inputs_of(spark, sheet("s", [("ring", ring)]))).pieces)
+    return [row["count"] for row in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+def test_one_crossing_is_found_among_long_thin_teeth_without_pairing_them_all(spark):
+    def comb(bent_tip: int | None) -> list:
+        teeth = [((n + 2.5 * (n == bent_tip)) * 1e-5, n % 2 * 0.9) for n in range(32_000)]
+        upright = [*teeth, (0.33, -0.1), (0, -0.1), teeth[0]]
+        return [(-117 + 0.8 * x - 0.6 * y, 33 + 0.6 * x + 0.8 * y) for x, y in upright]
+
+    inputs = inputs_of(spark, sheet("s", [("sound", comb(None)), ("bent", comb(20_001))]))
+    assert_rows(quality.boundary_ring_faults(spark, inputs), [("s", "2", 0, "self_crossing", 32_003)])
+    sizes = pairs_per_task(spark, comb(None))
+    assert sum(sizes) < 32_000**2 / 20 and max(sizes) < sum(sizes) / 4
+
+
+def test_edges_that_no_strips_separate_are_paired_in_several_tasks(spark):
+    rays = [(0.01 + 0.3 * (n % 2), n * math.tau / 4000) for n in range(4000)]
+    sizes = pairs_per_task(spark, [(0.5 + r * math.cos(angle), 0.5 + r * math.sin(angle)) for r, angle in rays])
+    assert max(sizes) < sum(sizes) / 3
