@@ -3,22 +3,38 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfatlas.catalog import JOBS
 from shelfatlas.operators.rings import Viewport
-from shelfatlas.plans.maps import CALIFORNIA, zone_value_map_from_files
+from shelfatlas.plans.maps import CALIFORNIA, study_report, zone_value_map_from_files
 from shelfatlas.plans.stages import DEFAULT_STATE
 from shelfatlas.plans.study import correlation_from_files, query_stages
 from shelfatlas.session import build_session
+from shelfatlas.sources.files import RawFiles
 from shelfatlas.sources.sinks import save_csv, save_table
+from shelfatlas.sources.tables import Inputs
 from shelfatlas.storage.folders import Folder
 
 _SHOWN_ROWS = 40
 _WRITERS = {"parquet": save_table, "csv": save_csv}
 
+_RAW_FILES = {
+    "observations": "CSV files of price observations",
+    "taxonomy": "CSV files that give each product's bundle",
+    "zones": "text files that list the ZIP codes to study",
+    "income": "text files of tax returns by ZIP code",
+    "gazetteer": "Parquet table of ZIP centroids",
+    "boundaries": "pairs of files <stem>.dat and <stem>a.dat",
+    "values": "CSV files of ZIP code and value",
+}
+_STUDY_FILES = ["observations", "taxonomy", "zones", "income", "gazetteer"]
+
+# The parameters of jobs that name a folder for something that must outlast the run.
+_LASTING_FOLDERS = ("workspace", "folder", "quarantine", "output")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -36,17 +52,16 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     study = add_command("study", _study)
-    study.add_argument("--observations", required=True, help="CSV files of price observations")
-    study.add_argument("--taxonomy", required=True, help="CSV files that give each product's bundle")
-    study.add_argument("--zones", required=True, help="text files that list the ZIP codes to study")
-    study.add_argument("--income", required=True, help="text files of tax returns by ZIP code")
-    study.add_argument("--gazetteer", required=True, help="Parquet table of ZIP centroids")
+    _add_raw_files(study, _STUDY_FILES, required=True)
     study.add_argument("--output", required=True, help="new folder for the coefficients, as CSV")
 
+    report = add_command("report", _report)
+    _add_raw_files(report, [*_STUDY_FILES, "boundaries"], required=True)
+    report.add_argument("--bundle", default="vegetables", help="the bundle whose points and map are saved")
+    report.add_argument("--output", required=True, help="new folder for the coefficients, points, values and map")
+
     shaded_map = add_command("map", _map)
-    shaded_map.add_argument("--boundaries", required=True, help="pairs of files <stem>.dat and <stem>a.dat")
-    shaded_map.add_argument("--values", required=True, help="CSV files of ZIP code and value")
-    shaded_map.add_argument("--viewport", nargs=4, type=float, default=CALIFORNIA, metavar=Viewport._fields)
+    _add_raw_files(shaded_map, ["boundaries", "values"], required=True)
 
     run = add_command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that the command 'jobs' lists")
@@ -54,19 +69,38 @@ def _parser() -> argparse.ArgumentParser:
     sql = add_command("sql", _sql)
     sql.add_argument("statement", help="SQL, with :name for each --set parameter")
 
-    for command in (study, sql):
+    for command in (study, report, sql):
         command.add_argument("--state", default=DEFAULT_STATE, help="the state whose income records count")
+    for command in (report, shaded_map):
+        command.add_argument("--viewport", nargs=4, type=float, default=CALIFORNIA, metavar=Viewport._fields)
     for command in (run, sql):
-        command.add_argument("--inputs", required=True, help="folder of the input tables, as <table>.parquet")
+        command.add_argument("--inputs", help="folder of the input tables, as <table>.parquet; or give the raw files")
+        _add_raw_files(command, _RAW_FILES, required=False)
         command.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE")
     for command in (shaded_map, run, sql):
         command.add_argument("--output", help="new folder for the result; by default its first rows are shown")
-        command.add_argument("--format", choices=_WRITERS, default="parquet")
+        command.add_argument("--format", choices=_WRITERS, default="parquet", help="unless the job has its own")
 
     add_command("jobs", _jobs)
     return parser
 
 
+def _add_raw_files(command: argparse.ArgumentParser, names: Iterable[str], required: bool) -> None:
+    for name in names:
+        command.add_argument(f"--{name}", required=required, help=_RAW_FILES[name])
+
+
+def _raw_paths(arguments: argparse.Namespace) -> dict[str, str]:
+    return {name: path for name, path in vars(arguments).items() if name in _RAW_FILES and path}
+
+
+def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
+    paths = _raw_paths(arguments)
+    if bool(paths) == bool(arguments.inputs):
+        raise SystemExit("Give either --inputs or the paths of the raw files.")
+    return arguments.inputs or RawFiles(spark, **paths)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -91,21 +125,26 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _study(arguments: argparse.Namespace) -> None:
     """Run the whole study, from the raw files to the saved coefficients."""
-    names = ("observations", "taxonomy", "zones", "income", "gazetteer", "state", "output")
-    coefficients = correlation_from_files(_session(arguments), **{name: getattr(arguments, name) for name in names})
+    paths = _raw_paths(arguments)
+    coefficients = correlation_from_files(_session(arguments), **paths, state=arguments.state, output=arguments.output)
     coefficients.orderBy("bundle").show(_SHOWN_ROWS, truncate=False)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Save the coefficients and one bundle's scatter points and income map, from the raw files."""
+    spark = _session(arguments)
+    choices = {name: getattr(arguments, name) for name in ("bundle", "state", "viewport", "output")}
+    study_report(spark, RawFiles(spark, numbered=False, **_raw_paths(arguments)), **choices).show(_SHOWN_ROWS)
+
+
 def _map(arguments: argparse.Namespace) -> None:
     """Shade ZIP polygons, from the raw boundary and value files."""
-    polygons = zone_value_map_from_files(
-        _session(arguments), boundaries=arguments.boundaries, values=arguments.values, viewport=arguments.viewport
-    )
+    polygons = zone_value_map_from_files(_session(arguments), **_raw_paths(arguments), viewport=arguments.viewport)
     _deliver(polygons, arguments)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run any job on a folder of input tables. Parameters other than text are given as JSON."""
+    """Run any job on input tables or raw files. Parameters other than text are given as JSON."""
     job = JOBS[arguments.job]
     accepted = dict(list(inspect.signature(job).parameters.items())[2:])
     parameters = {}
@@ -116,13 +155,25 @@ def _run(arguments: argparse.Namespace) -> None:
             parameters[name] = value if accepted[name].annotation in (str, str | None) else json.loads(value)
         except json.JSONDecodeError:
             raise SystemExit(f"{name} must be a number or a JSON list, not '{value}'") from None
-    _deliver(job(_session(arguments), arguments.inputs, **parameters), arguments)
+    saves_itself = "output" in accepted
+    if saves_itself:
+        parameters["output"] = arguments.output
+    for name in _LASTING_FOLDERS:
+        if name in accepted and not parameters.get(name):
+            option = "--output " if name == "output" else f"--set {name}="
+            raise SystemExit(f"{arguments.job} keeps its results in a folder; name it with {option}FOLDER")
+    spark = _session(arguments)
+    result = job(spark, _inputs(spark, arguments), **parameters)
+    if saves_itself:
+        result.show(_SHOWN_ROWS)
+    else:
+        _deliver(result, arguments)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Answer SQL over the stages of the study, such as zone_bundle_table."""
-    parameters = dict(arguments.set)
-    result = query_stages(_session(arguments), arguments.inputs, arguments.statement, parameters, arguments.state)
+    """Answer SQL over the tables of the study, such as zone_bundle_table, from input tables or raw files."""
+    spark = _session(arguments)
+    result = query_stages(spark, _inputs(spark, arguments), arguments.statement, dict(arguments.set), arguments.state)
     _deliver(result, arguments)
 
 

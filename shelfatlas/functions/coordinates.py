@@ -31,6 +31,16 @@ def grid_cell(degrees: ColumnOrName, cells_per_degree: int) -> Column:
     return F.floor(clamp(degrees, -_GRID_LIMIT, _GRID_LIMIT) * cells_per_degree)
 
 
+def z_order(lon: ColumnOrName, lat: ColumnOrName) -> Column:
+    """A number that sorts nearby places together: the bits of their column and row in a fine grid, interleaved."""
+
+    def spread(degrees: ColumnOrName) -> Column:
+        """Reading binary digits in base four puts a zero bit between them."""
+        return F.conv(F.bin(grid_cell(degrees, 1024) + int(_GRID_LIMIT) * 1024), 4, 10).cast("bigint")
+
+    return 2 * spread(lon) + spread(lat)
+
+
 def cartesian_km(lon: ColumnOrName, lat: ColumnOrName) -> tuple[Column, Column, Column]:
     """The point's x, y and z in kilometres from the centre of the Earth."""
     lon, lat = F.radians(lon), F.radians(lat)

@@ -35,6 +35,11 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def padded_zipcode(zipcode: ColumnOrName) -> Column:
+    """The ZIP with at least five digits, as polygons and value files name it."""
+    return F.format_string("%05d", zipcode)
+
+
 def timestamp(text: ColumnOrName) -> Column:
     """Text written ``YYYY-MM-DD HH:MM:SS``, with an optional fraction, as a time without zone, or null."""
     text = as_column(text)

@@ -30,9 +30,10 @@ def containing_zone(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     ``pieces`` are ring pieces with a ``zipcode``.
     """
     rows = rows.withColumns({"cell_x": _cell("lon"), "cell_y": _cell("lat")})
-    index = _index_cells(checkpoint(rows.select(*_CELL).distinct()), pieces)
+    cells = checkpoint(rows.groupBy(*_CELL).agg(F.count("*").alias("n_rows")))
+    index = _index_cells(cells.drop("n_rows"), pieces)
     zones = evaluated_once(F.expr(f"coalesce({_CONTAINING_ZONES}, array())"))
-    placed = join_lookup(rows, index, _CELL, "left").withColumn("zones", zones)
+    placed = join_lookup(rows, index, _CELL, "left", cells).withColumn("zones", zones)
     return placed.select(
         *rows.columns, F.array_min("zones").alias("zipcode"), F.size("zones").cast("bigint").alias("n_zones")
     ).drop(*_CELL)

@@ -31,10 +31,10 @@ def weighted_income(records: DataFrame, keys: Sequence[str] = ("zipcode",)) -> D
     return totals.where("sum_returns != 0")
 
 
-def pair_with_prices(records: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every income record beside every price of its ZIP.
+def pair_with_prices(records: DataFrame, prices: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Every income record beside every price of its ZIP. ``counts`` may give the ZIPs' ``n_rows`` of prices.
 
     The study's figures do not need these pairs, as they follow from each side's totals. This is for exports.
     """
     figures = records.selectExpr("zipcode", "returns", "agi", "agi * returns AS agi_x_returns")
-    return join_lookup(prices, figures, ["zipcode"])
+    return join_lookup(prices, figures, ["zipcode"], counts=counts)

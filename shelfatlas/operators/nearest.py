@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfatlas.functions.columns import evaluated_once
 from shelfatlas.functions.coordinates import KM_PER_DEGREE, cartesian_km, great_circle_km, on_globe
 from shelfatlas.operators.joins import join_lookup
+from shelfatlas.storage.scratch import checkpoint
 
 _CELLS_PER_DEGREE = 1024
 _CELL = ["cell_x", "cell_y"]
@@ -19,7 +20,7 @@ _CELL_RADIUS_KM = KM_PER_DEGREE / _CELLS_PER_DEGREE / math.sqrt(2)
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
 # Distances that agree to a micrometre are a tie.
-_STEPS_PER_KM = 1e9
+STEPS_PER_KM = 1e9
 
 
 def nearest_zone(rows: DataFrame, centroids: DataFrame, max_km: float = 5.0) -> DataFrame:
@@ -29,18 +30,19 @@ def nearest_zone(rows: DataFrame, centroids: DataFrame, max_km: float = 5.0) ->
     """
     for cell, axis in zip(_CELL, ("lon", "lat")):
         rows = rows.withColumn(cell, F.when(on_globe("lon", "lat"), F.floor(F.col(axis) * _CELLS_PER_DEGREE)))
-    shortlists = _shortlists(rows.select(*_CELL).distinct(), centroids, max_km)
+    cells = checkpoint(rows.groupBy(*_CELL).agg(F.count("*").alias("n_rows")))
+    shortlists = _shortlists(cells.drop("n_rows"), centroids, max_km)
 
     def measured(site: Column) -> Column:
         distance = great_circle_km("lon", "lat", site["longitude"], site["latitude"])
         return F.struct(site["zipcode"].alias("zipcode"), distance.alias("distance_km"))
 
     def ranked(site: Column) -> Column:
-        return F.struct(F.rint(site["distance_km"] * _STEPS_PER_KM), site.alias("site"))
+        return F.struct(F.rint(site["distance_km"] * STEPS_PER_KM), site.alias("site"))
 
     in_reach = F.filter(F.transform("shortlist", measured), lambda site: site["distance_km"] <= max_km)
     nearest = F.array_min(F.transform(in_reach, ranked))["site"]
-    placed = join_lookup(rows, shortlists, _CELL, "left").withColumn("nearest", evaluated_once(nearest))
+    placed = join_lookup(rows, shortlists, _CELL, "left", cells).withColumn("nearest", evaluated_once(nearest))
     return placed.select(*rows.columns, "nearest.*").drop(*_CELL)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.operators.joins import Lookup, join_lookup
-from shelfatlas.operators.text_match import aggregate_by_position
+from shelfatlas.operators.text_match import ZoneMatcher, aggregate_by_position, position
+from shelfatlas.storage.scratch import checkpoint
 
 UNIT = "normalized_size_units"
 PRICE_GROUP = ["bundle", UNIT]
@@ -25,29 +26,39 @@ CELL = ["zipcode", *PRICE_GROUP]
 CELL_SCHEMA = f"zipcode bigint, bundle string, {UNIT} string"
 TOTALS_SCHEMA = f"{CELL_SCHEMA}, n_prices bigint, price_sum double, price_magnitude double"
 
-_TOTALS = {"n_prices": "count(*)", "price_sum": "sum(price)", "price_magnitude": "sum(abs(price))"}
+_TOTALS = {"n_prices": "count(price)", "price_sum": "sum(price)", "price_magnitude": "sum(abs(price))"}
 
 # Prices that cancel, like 0.1 + 0.2 - 0.3, leave about this share of their magnitude behind as binary noise.
 _CANCELLATION_NOISE = 1e-14
 
 
 def product_bundles(taxonomy: DataFrame) -> Lookup:
-    """The bundle on each taxonomy row that has one, by ``spec_uuid``. A product listed twice stays twice."""
-    return Lookup(taxonomy.selectExpr("uuid AS spec_uuid", "bundle").dropna(), ["spec_uuid"])
+    """The bundle on each taxonomy row, by ``spec_uuid``. A product listed twice stays twice."""
+    return Lookup(taxonomy.selectExpr("uuid AS spec_uuid", "bundle"), ["spec_uuid"])
 
 
 def attach_bundle(rows: DataFrame, bundles: Lookup) -> DataFrame:
-    """Pair each observation that has a unit with each of its product's bundles; unknown products drop."""
-    return bundles.join(rows.where(F.isnotnull(UNIT)))
+    """Pair each observation with each of its product's bundles, null ones included; unknown products drop."""
+    return bundles.join(rows)
+
+
+def in_price_groups(rows: DataFrame, bundles: Lookup) -> DataFrame:
+    """The pairs of :func:`attach_bundle` that have a bundle and a unit, and so a mean price to be compared with."""
+    return attach_bundle(rows, bundles).where(F.isnotnull("bundle") & F.isnotnull(UNIT))
 
 
 def _total_columns() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()]
 
 
-def totals_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per ``keys`` of rows with a ``price``."""
-    return rows.groupBy(*keys).agg(*_total_columns())
+def totals_by(rows: DataFrame, keys: Sequence[Column | str], *figures: Column) -> DataFrame:
+    """Totals of the non-null ``price`` per ``keys``, and any further aggregates."""
+    return rows.groupBy(*keys).agg(*_total_columns(), *figures)
+
+
+def row_counts(totals: DataFrame) -> DataFrame:
+    """The totals as the counts by which a join spreads the rows behind them."""
+    return totals.withColumnRenamed("n_prices", "n_rows")
 
 
 def add_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,6 +71,20 @@ def zone_totals(rows: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> D
     return add_totals(aggregate_by_position(rows, centroids, keys, *_total_columns()), ["zipcode", *keys])
 
 
+class LocatedPrices:
+    """Priced observations placed by text matching, as ``rows`` with a ``zipcode`` and as ``totals`` per cell.
+
+    One pass over the observations gives the totals, the ZIP of each position and the hot keys of every later
+    join. Reading ``rows`` is the second and last pass.
+    """
+
+    def __init__(self, grouped: DataFrame, centroids: DataFrame):
+        positions = checkpoint(totals_by(grouped, [*position(), *PRICE_GROUP]))
+        matcher = ZoneMatcher(row_counts(positions), centroids)
+        self.rows = matcher.assign(grouped, "inner")
+        self.totals = add_totals(matcher.assign(positions, "inner"), CELL)
+
+
 def mean_price() -> Column:
     """The mean price of a row of totals; exactly 0 if its prices cancel."""
     return F.expr(f"if(abs(price_sum) < {_CANCELLATION_NOISE} * price_magnitude, 0D, price_sum / n_prices)")
@@ -71,15 +96,18 @@ def mean_prices(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return add_totals(totals, keys).select(*keys, "n_prices", mean_price().alias("avg_nprice"))
 
 
-def with_mean_price(rows: DataFrame, totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_mean_price(
+    rows: DataFrame, totals: DataFrame, scope: Sequence[str] = (), counts: DataFrame | None = None
+) -> DataFrame:
     """Add the ``avg_nprice`` of each row's bundle and unit. Rows drop where it is zero and so cannot divide."""
     divisors = mean_prices(totals, scope).where("avg_nprice != 0").drop("n_prices")
-    return join_lookup(rows, divisors, [*scope, *PRICE_GROUP])
+    return join_lookup(rows, divisors, [*scope, *PRICE_GROUP], counts=counts)
 
 
-def relative_prices(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``avg_nprice`` and the relative price, ``demeaned_price``, to rows with a bundle and a price."""
-    return with_mean_price(rows, totals).selectExpr("*", "price / avg_nprice AS demeaned_price")
+def relative_prices(located: LocatedPrices) -> DataFrame:
+    """The rows with their ``avg_nprice`` and the relative price, ``demeaned_price``."""
+    rows = with_mean_price(located.rows, located.totals, counts=row_counts(located.totals))
+    return rows.selectExpr("*", "price / avg_nprice AS demeaned_price")
 
 
 def price_index(totals: DataFrame, area: Sequence[str] = ("zipcode",), scope: Sequence[str] = ()) -> DataFrame:

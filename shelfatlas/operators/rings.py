@@ -48,18 +48,14 @@ def outer_bounds() -> list[Column]:
 
 
 def assemble_polygons(pieces: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per polygon: its outer ring ``polygon``, its holes ``exclusions`` and its bounding box.
+    """One row per polygon: its outer ring ``polygon`` and its holes ``exclusions``.
 
     This is the one step that gathers a whole polygon, for results that consist of whole polygons.
     """
     keys = [*POLYGON, *attributes]
     rings = pieces.repartition(*POLYGON).groupBy(*keys, "ring_no").agg(ring_vertices())
-    polygons = rings.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list((ring_no, vertices))).vertices AS rings"), *outer_bounds()
-    )
-    return polygons.selectExpr(
-        *keys, "rings[0] AS polygon", "slice(rings, 2, size(rings)) AS exclusions", *Viewport._fields
-    )
+    polygons = rings.groupBy(*keys).agg(F.expr("sort_array(collect_list((ring_no, vertices))).vertices AS rings"))
+    return polygons.selectExpr(*keys, "rings[0] AS polygon", "slice(rings, 2, size(rings)) AS exclusions")
 
 
 def _steps(pieces: DataFrame) -> DataFrame:
@@ -84,6 +80,14 @@ def ring_edges(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def distinct_polygons(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, the first ``stem`` and ``polygon_id`` of the polygons that consist of the same edges."""
+    edges = ring_edges(pieces, [*keys, *POLYGON])
+    digests = (F.sum(F.xxhash64(F.lit(seed), "x1", "y1", "x2", "y2").cast("decimal(20, 0)")) for seed in range(2))
+    shapes = edges.groupBy(*keys, *POLYGON).agg(F.array(*digests).alias("shape"))
+    return shapes.groupBy(*keys, "shape").agg(F.min(F.struct(*POLYGON)).alias("first")).select(*keys, "first.*")
+
+
 def measure_polygons(pieces: DataFrame, attributes: Sequence[str] = (), min_area: float = 1e-12) -> DataFrame:
     """Each polygon's bounding box, centroid and ``area_km2`` by the shoelace formula, holes subtracted.
 

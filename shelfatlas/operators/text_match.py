@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.coordinates import coordinate_token
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import Lookup
+from shelfatlas.storage.scratch import checkpoint
 
 TOKEN_DECIMALS = 2
 TOKENS = ["lat_token", "lon_token"]
@@ -99,11 +100,26 @@ def aggregate_by_position(rows: DataFrame, centroids: DataFrame, keys: Sequence[
     return _with_winner(rows.groupBy(*position(), *keys).agg(*figures), centroids, keys).drop(*POSITION)
 
 
+class ZoneMatcher:
+    """The ZIPs of known ``positions``, which have the ``POSITION`` columns and ``n_rows`` observations each."""
+
+    _KEY = ("lat_key", "lon_key")
+
+    def __init__(self, positions: DataFrame, centroids: DataFrame):
+        winners = _with_winner(positions.select(*POSITION).distinct(), centroids)
+        self._winners = Lookup(winners.toDF(*self._KEY, "zipcode"), self._KEY)
+        self._counts = positions.select(*POSITION, "n_rows").toDF(*self._KEY, "n_rows")
+
+    def assign(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add ``zipcode`` to rows at those positions. With ``how="inner"`` the unmatched ones drop."""
+        keyed = rows.withColumns(dict(zip(self._KEY, position())))
+        return self._winners.join(keyed, how, self._counts).drop(*self._KEY)
+
+
 def assign_zone(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``zipcode`` to every observation, null where no ZIP matches."""
-    key = ["lat_key", "lon_key"]
-    winners = _with_winner(rows.select(*position()).distinct(), centroids).toDF(*key, "zipcode")
-    return join_lookup(rows.withColumns(dict(zip(key, position()))), winners, key, "left").drop(*key)
+    positions = checkpoint(rows.groupBy(*position()).agg(F.count("*").alias("n_rows")))
+    return ZoneMatcher(positions, centroids).assign(rows)
 
 
 def _with_winner(groups: DataFrame, centroids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions.text import number
 from shelfatlas.operators import corrections, prices
-from shelfatlas.operators.joins import Lookup, join_lookup
-from shelfatlas.operators.prices import CELL, ITEM, UNIT
+from shelfatlas.operators.prices import CELL, CELL_SCHEMA, ITEM, UNIT
 from shelfatlas.operators.text_match import assign_zone
 from shelfatlas.plans.stages import Study
 from shelfatlas.sources.deliveries import delivered_records, typed_records
 from shelfatlas.sources.tables import Inputs, load
+from shelfatlas.storage.batch_tables import MergeTable
 from shelfatlas.storage.folders import Folder
 from shelfatlas.storage.scratch import checkpoint, scratch_path
 
 _INDEXED = ["obs_id", "received_at", "loc_lat", "loc_long", *ITEM, "normalized_price"]
+
+# What an observation adds to the index. The ledger has that, and what its latest version withdrew.
+_CONTRIBUTION = f"struct<zipcode: bigint, spec_uuid: string, {UNIT}: string, price: double>"
+_LEDGER = f"obs_id bigint, received_at timestamp_ntz, version int, added {_CONTRIBUTION}, withdrawn {_CONTRIBUTION}"
+
+_EXACT_SUM = "decimal(38, 17)"
 _PARTS = {
-    "ledger": (
-        "obs_id bigint, received_at timestamp_ntz, zipcode bigint, "
-        f"spec_uuid string, {UNIT} string, price double, version int, replaced_version int"
-    ),
-    "totals": prices.TOTALS_SCHEMA,
+    "totals": f"{CELL_SCHEMA}, exponent int, n_prices bigint, price_sum {_EXACT_SUM}, price_magnitude {_EXACT_SUM}",
     "index": "zipcode bigint, bundle string, n_prices bigint, food_metric double",
 }
 
@@ -50,86 +52,97 @@ def merge_observation_deliveries(spark: SparkSession, inputs: Inputs, output: st
 class StoredPriceIndex:
     """A ZIP price index in a folder, which deliveries update without the observations being read again.
 
-    Every run publishes a version, whole or not at all, with three tables: the ``index``, the price ``totals``
-    behind it, and a ``ledger`` of the observations that this run added or replaced. ``inputs`` supplies the
-    taxonomy, the zone list and the gazetteer; if these change, build a new index.
+    A ``ledger``, sorted by id, holds what each observation contributes. An update looks up only the ids that it
+    changes and records them there. Then it publishes a version of the ``index`` and of the price ``totals`` behind
+    it; a run that stopped in between is completed by the next. ``inputs`` supplies the taxonomy, the zone list and
+    the gazetteer; if these change, build a new index.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs, path: str):
         self._study = Study(spark, inputs)
         self._folder = Folder(spark, path)
+        self._ledger = MergeTable(self._folder / "ledger", _LEDGER, _latest_entries, sorted_by="obs_id")
 
     def exists(self) -> bool:
-        return bool(self._folder.names())
+        return self._n_versions() > 0
 
     def read(self) -> DataFrame:
         """The current index."""
-        return self._part("index", self._folder.names()[-1:])
+        self._require_built()
+        return self._part("index", self._version(self._n_versions() - 1).path)
 
     def build(self, observations: DataFrame) -> None:
         """Store the first version, counting each observation id once."""
-        entries = self._entries(observations.select(*_INDEXED, F.lit(None).cast("int").alias("replaced_version")))
-        self._publish(0, entries.distinct())
+        if self.exists():
+            raise FileExistsError(f"{self._folder.path} holds an index already.")
+        self._record(0, observations.select(*_INDEXED, F.lit(None).cast(_CONTRIBUTION).alias("withdrawn")))
 
     def apply(self, observation_lines: DataFrame) -> None:
         """Store a new version with the deliveries applied, unless they change nothing."""
-        versions = self._folder.names()
-        ledger = self._current_ledger(versions)
+        self._require_built()
+        self._publish_recorded()
         changes = _changes(observation_lines).select(*_INDEXED, "file_name", "line_no")
         changes = checkpoint(corrections.latest_changes(changes))
-        stored = join_lookup(ledger, changes.select("obs_id"), ["obs_id"], "left_semi").selectExpr(
-            "obs_id", "received_at AS stored_at", "version AS replaced_version", f"(zipcode, {', '.join(ITEM)}) AS old"
-        )
+        stored = self._ledger.read_keys(changes).selectExpr("obs_id", "received_at AS stored_at", "added AS withdrawn")
         is_news = "stored_at IS NULL OR stored_at < received_at"
         effective = checkpoint(changes.join(stored, "obs_id", "left").where(is_news))
-        if effective.isEmpty():
-            return
+        if not effective.isEmpty():
+            self._record(self._n_versions(), effective)
 
-        # Subtracting a withdrawn price would leave noise behind, or wipe out the others if it was huge. So the
-        # totals that lose a price are summed anew from the ledger, and all others are carried over.
-        losses = prices.attach_bundle(effective.select("old.*"), self._study.bundles)
-        reduced = Lookup(losses.select(*CELL).distinct(), CELL)
-        survivors = join_lookup(ledger, effective.select("obs_id"), ["obs_id"], "left_anti")
-        self._publish(
-            len(versions),
-            self._entries(effective),
-            reduced.join(self._part("totals", versions[-1:]), "left_anti"),
-            self._totals(reduced.join(prices.attach_bundle(survivors, self._study.bundles), "left_semi")),
-        )
-
-    def _part(self, part: str, versions: list[str]) -> DataFrame:
-        if not versions:
+    def _require_built(self) -> None:
+        if not self.exists():
             raise FileNotFoundError(f"No index has been built in {self._folder.path}.")
-        paths = (f"{self._folder.path}/{version}/{part}" for version in versions)
-        return self._study.spark.read.schema(_PARTS[part]).parquet(*paths)
-
-    def _current_ledger(self, versions: list[str]) -> DataFrame:
-        entries = self._part("ledger", versions)
-        replaced = entries.where("replaced_version IS NOT NULL").selectExpr("obs_id", "replaced_version AS version")
-        return join_lookup(entries, replaced, ["obs_id", "version"], "left_anti")
-
-    def _entries(self, observations: DataFrame) -> DataFrame:
-        """Ledger rows. Those without a ZIP or a price count for nothing, but still decide on later corrections."""
-        return assign_zone(observations, self._study.centroids).select(
-            "obs_id", "received_at", "zipcode", *ITEM, number("normalized_price").alias("price"), "replaced_version"
-        )
-
-    @staticmethod
-    def _totals(bundled_entries: DataFrame) -> DataFrame:
-        return prices.totals_by(bundled_entries.dropna(subset=["zipcode", "price"]), CELL)
-
-    def _publish(self, version: int, entries: DataFrame, *other_totals: DataFrame) -> None:
-        with (self._folder / f"version-{version:06d}").publishing() as path:
-
-            def save(part: str, rows: DataFrame) -> DataFrame:
-                rows.write.parquet(f"{path}/{part}")
-                return self._study.spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")
-
-            entries = save("ledger", entries.withColumn("version", F.lit(version)))
-            totals = self._totals(prices.attach_bundle(entries, self._study.bundles))
-            for other in other_totals:
-                totals = totals.unionByName(other)
-            save("index", prices.price_index(save("totals", prices.add_totals(totals, CELL))))
+
+    def _n_versions(self) -> int:
+        return sum(name.startswith("version-") for name in self._folder.names())
+
+    def _version(self, number: int) -> Folder:
+        return self._folder / f"version-{number:06d}"
+
+    def _part(self, part: str, path: str) -> DataFrame:
+        return self._study.spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")
+
+    def _record(self, version: int, observations: DataFrame) -> None:
+        """Entries without a ZIP or a price count for nothing, but still decide on later corrections."""
+        added = F.struct("zipcode", *ITEM, number("normalized_price").alias("price"))
+        entries = assign_zone(observations, self._study.centroids)
+        self._ledger.upsert(version, entries.withColumns({"version": F.lit(version), "added": added}))
+        self._publish_recorded()
+
+    def _publish_recorded(self) -> None:
+        """Publish the ledger's latest version, unless that is done."""
+        version = self._n_versions()
+        if version == self._ledger.next_batch():
+            return
+        entries = self._ledger.read(where=F.col("version") == version)
+        moves = entries.selectExpr("stack(2, 1, added, -1, withdrawn) AS (sign, row)").select("sign", "row.*")
+        terms = _exact_terms(prices.in_price_groups(moves.dropna(subset=["zipcode", "price"]), self._study.bundles))
+        if version:
+            terms = terms.unionByName(self._part("totals", self._version(version - 1).path))
+        with self._version(version).publishing() as path:
+            prices.add_totals(terms, [*CELL, "exponent"]).where("n_prices > 0").write.parquet(f"{path}/totals")
+            values = {name: F.expr(f"double({name}) * pow(10, exponent)") for name in ("price_sum", "price_magnitude")}
+            prices.price_index(self._part("totals", path).withColumns(values)).write.parquet(f"{path}/index")
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("obs_id").agg(F.max_by(F.struct("*"), "version").alias("entry")).select("entry.*")
+
+
+def _exact_terms(moves: DataFrame) -> DataFrame:
+    """Each price, times its ``sign``, as totals in decimals beside a power of ten, ``exponent``.
+
+    Taking a price out of a floating-point sum would leave noise behind, or wipe out the others if it was huge.
+    Decimals of one exponent add up exactly, so a withdrawal needs no other price to be read.
+    """
+    exponent = "int(greatest(-300, nvl(floor(log10(abs(price)) / 4) * 4, 0))) AS exponent"
+    return moves.selectExpr("*", exponent, "price / pow(10, exponent) AS digits").selectExpr(
+        *CELL,
+        "exponent",
+        "bigint(sign) AS n_prices",
+        f"cast(sign * digits AS {_EXACT_SUM}) AS price_sum",
+        f"cast(sign * abs(digits) AS {_EXACT_SUM}) AS price_magnitude",
+    )
 
 
 def incremental_zone_price_index(spark: SparkSession, inputs: Inputs, folder: str | None = None) -> DataFrame:

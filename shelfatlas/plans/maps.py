@@ -5,36 +5,103 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfatlas.functions.coordinates import on_globe
-from shelfatlas.operators import neighbourhood, prices, rings, shading
+from shelfatlas.functions.coordinates import on_globe, z_order
+from shelfatlas.functions.text import padded_zipcode
+from shelfatlas.operators import neighbourhood, prices, raster, rings, shading
 from shelfatlas.operators.cleaning import with_position
+from shelfatlas.operators.correlation import correlate
+from shelfatlas.operators.gaps import fill_gaps
 from shelfatlas.operators.grids import price_pyramid
+from shelfatlas.operators.joins import Lookup
 from shelfatlas.operators.rings import POLYGON, Viewport
 from shelfatlas.operators.simplify import simplify_rings
 from shelfatlas.plans.loading import zone_values
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.plans.study import bundle_scatter_points
-from shelfatlas.sources.files import read_boundary_files, read_lines
-from shelfatlas.sources.sinks import save_csv
-from shelfatlas.sources.tables import Inputs
+from shelfatlas.sources.files import RawFiles, read_lines
+from shelfatlas.sources.sinks import save_csv, save_table
+from shelfatlas.sources.tables import Inputs, location
+from shelfatlas.storage.scratch import checkpoint, scratch_path
 
 CALIFORNIA = Viewport(min_lon=-125.0, max_lon=-114.0, min_lat=32.0, max_lat=42.5)
 
 
+def _visible_polygons(pieces: DataFrame, viewport: Sequence[float]) -> DataFrame:
+    """The ``name``, ``zipcode``, bounding box and ``n_rows`` of pieces of each polygon that reaches into the window."""
+    bounds = pieces.groupBy(*POLYGON, "name", "zipcode").agg(*rings.outer_bounds(), F.count("*").alias("n_rows"))
+    return bounds.where(Viewport(*viewport).touches_bounds())
+
+
+def _shaded_pieces(spark: SparkSession, inputs: Inputs, viewport: Sequence[float]) -> tuple[DataFrame, Lookup]:
+    """The pieces of the visible polygons, and these polygons with their name as ``zipcode``, value and shade."""
+    pieces = Boundaries(spark, inputs).pieces
+    visible = _visible_polygons(pieces, viewport).withColumn("zipcode", F.col("name"))
+    shaded = Lookup(shading.shade_by_value(visible, zone_values(spark, inputs)), POLYGON)
+    return shaded.join(pieces, "left_semi", shaded.rows), shaded
+
+
 def zone_value_map(spark: SparkSession, inputs: Inputs, viewport: Sequence[float] = CALIFORNIA) -> DataFrame:
     """The polygons that reach into the viewport, each with its ZIP's value and a ``shade`` relative to the largest."""
-    polygons = rings.assemble_polygons(Boundaries(spark, inputs).pieces, ["name"])
-    visible = polygons.where(Viewport(*viewport).touches_bounds()).withColumnRenamed("name", "zipcode")
-    shaded = shading.shade_by_value(visible, zone_values(spark, inputs))
-    return shaded.select(*POLYGON, "zipcode", "polygon", "exclusions", "zone_value", "shade")
+    pieces, shaded = _shaded_pieces(spark, inputs, viewport)
+    polygons = shaded.join_even(rings.assemble_polygons(pieces))
+    return polygons.select(*POLYGON, "zipcode", "polygon", "exclusions", "zone_value", "shade")
 
 
 def zone_value_map_from_files(
     spark: SparkSession, *, boundaries: str, values: str, viewport: Sequence[float] = CALIFORNIA
 ) -> DataFrame:
-    """Run :func:`zone_value_map` on the original text files; a polygon's ``stem`` is then a path."""
-    inputs = {**read_boundary_files(spark, boundaries), "zone_value_lines": read_lines(spark, values)}
-    return zone_value_map(spark, inputs, viewport)
+    """Run :func:`zone_value_map` on the original text files."""
+    return zone_value_map(spark, RawFiles(spark, boundaries=boundaries, values=values), viewport)
+
+
+def zone_map_raster(
+    spark: SparkSession, inputs: Inputs, viewport: Sequence[float] = CALIFORNIA, pixels_per_degree: int = 256
+) -> DataFrame:
+    """The picture of the value map: each covered pixel, counted from the north-west, with its polygon and shade.
+
+    Holes are not cut out. Instead the polygon with the smallest bounding box is on top, so enclaves show.
+    """
+    pieces, shaded = _shaded_pieces(spark, inputs, viewport)
+    spans = shaded.join_even(raster.row_spans(pieces, Viewport(*viewport), pixels_per_degree))
+    box_area = F.expr("(max_lon - min_lon) * (max_lat - min_lat)")
+    return raster.top_pixels(spans, box_area, [*POLYGON, "zipcode", "shade"])
+
+
+def study_report(
+    spark: SparkSession,
+    inputs: Inputs,
+    bundle: str = "vegetables",
+    state: str = DEFAULT_STATE,
+    viewport: Sequence[float] = CALIFORNIA,
+    output: str | None = None,
+) -> DataFrame:
+    """Save all the study's outputs in one run, and return one bundle's points as read back from them.
+
+    ``output`` gets every bundle's ``coefficients``, the bundle's scatter ``points`` and their income ``values`` as
+    CSV, and the ``map`` of those values as Parquet. Each point is returned with the bundle's coefficient and with
+    the number and the shade of its ZIP's polygons.
+    """
+    output = output or scratch_path(spark, "report")
+    table = checkpoint(Study(spark, inputs, state).points)
+    coefficients = save_csv(correlate(table), f"{output}/coefficients")
+    is_chosen = F.col("bundle") == bundle
+    points = save_csv(table.where(is_chosen).select("zipcode", "weighted_agi", "food_metric"), f"{output}/points")
+    save_csv(_as_zone_values(points, "weighted_agi"), f"{output}/values")
+    sheets = {name: location(inputs, name) for name in ("boundary_name_lines", "boundary_ring_lines")}
+    polygons = zone_value_map(spark, {**sheets, "zone_value_lines": read_lines(spark, f"{output}/values")}, viewport)
+
+    drawn = save_table(polygons, f"{output}/map").groupBy(F.col("zipcode").alias("name"))
+    drawn = drawn.agg(F.count("*").alias("n_polygons"), F.max("shade").alias("shade"))
+    return points.join(drawn, padded_zipcode("zipcode") == F.col("name"), "left").select(
+        *points.columns,
+        coefficients.where(is_chosen).agg(F.max("pearson_r")).scalar().alias("pearson_r"),
+        F.expr("nvl(n_polygons, 0) AS n_polygons"),
+        "shade",
+    )
+
+
+def _as_zone_values(points: DataFrame, figure: str) -> DataFrame:
+    return points.select(padded_zipcode("zipcode").alias("zipcode"), F.col(figure).alias("zone_value"))
 
 
 def export_zone_values(
@@ -49,17 +116,14 @@ def export_zone_values(
 
     ZIPs are padded to five digits, as polygons are named.
     """
-    points = bundle_scatter_points(spark, inputs, bundle, state)
-    values = points.select(F.format_string("%05d", "zipcode").alias("zipcode"), F.col(figure).alias("zone_value"))
-    return save_csv(values, output)
+    return save_csv(_as_zone_values(bundle_scatter_points(spark, inputs, bundle, state), figure), output)
 
 
 def bundle_metric_maps(
     spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE, viewport: Sequence[float] = CALIFORNIA
 ) -> DataFrame:
     """For every bundle, the shades of the visible polygons by income and by food metric."""
-    bounds = Boundaries(spark, inputs).pieces.groupBy(*POLYGON, "name", "zipcode").agg(*rings.outer_bounds())
-    visible = bounds.where(Viewport(*viewport).touches_bounds())
+    visible = _visible_polygons(Boundaries(spark, inputs).pieces, viewport)
     shades = {"weighted_agi": "agi_shade", "food_metric": "food_shade"}
     shaded = shading.shade_by_bundle(visible, Study(spark, inputs, state).points, shades)
     return shaded.select("bundle", *POLYGON, "name", *shades, *shades.values())
@@ -68,10 +132,13 @@ def bundle_metric_maps(
 def fill_map_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the mapped ZIPs that have no value one from their neighbours, so that they are not shaded as zero."""
     boundaries = Boundaries(spark, inputs)
-    spellings = boundaries.zone_pieces.select("zipcode", "name").distinct()
+    spellings = boundaries.zone_pieces.groupBy("zipcode", "name").agg(
+        F.min(z_order("origin.lon", "origin.lat")).alias("place")
+    )
     values = zone_values(spark, inputs).selectExpr("zipcode AS name", "zone_value")
-    zones = spellings.join(values, "name", "left").groupBy("zipcode").agg(F.max("zone_value").alias("zone_value"))
-    return neighbourhood.fill_gaps(zones, boundaries.neighbours)
+    zones = spellings.join(values, "name", "left").groupBy("zipcode")
+    zones = zones.agg(F.max("zone_value").alias("zone_value"), F.min("place").alias("place"))
+    return fill_gaps(zones, boundaries.neighbours, locality=["place"])
 
 
 def polygon_measures(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -103,4 +170,4 @@ def price_heat_grid(spark: SparkSession, inputs: Inputs, zooms: Sequence[int] =
     """The food metric per map cell and bundle at several zooms, from all observations with a real position."""
     study = Study(spark, inputs)
     placed = with_position(study.priced).where(on_globe("lon", "lat"))
-    return price_pyramid(prices.attach_bundle(placed, study.bundles), zooms)
+    return price_pyramid(prices.in_price_groups(placed, study.bundles), zooms)

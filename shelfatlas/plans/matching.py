@@ -16,34 +16,36 @@ from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.text_match import TOKENS
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.sources.tables import Inputs
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import checkpoint, store
 
 DEFAULT_REACH_KM = 5.0
 
 
-def _by_nearest(study: Study, max_km: float) -> DataFrame:
-    return nearest.nearest_zone(with_position(study.priced), study.centroids, max_km)
+def _by_nearest(study: Study, rows: DataFrame, max_km: float) -> DataFrame:
+    return nearest.nearest_zone(with_position(rows), study.centroids, max_km)
 
 
-def _by_polygon(study: Study) -> DataFrame:
+def _by_polygon(study: Study, rows: DataFrame) -> DataFrame:
     pieces = join_lookup(Boundaries(study.spark, study.inputs).zone_pieces, study.listed_zones, ["zipcode"])
-    return containing_zone(with_position(study.priced), pieces)
+    return containing_zone(with_position(rows), pieces)
 
 
 def nearest_zone(spark: SparkSession, inputs: Inputs, max_km: float = DEFAULT_REACH_KM) -> DataFrame:
     """Each priced observation with the nearest listed ZIP centroid within ``max_km``, and its distance."""
-    return _by_nearest(Study(spark, inputs), max_km).select("obs_id", "zipcode", "distance_km")
+    study = Study(spark, inputs)
+    return _by_nearest(study, study.priced, max_km).select("obs_id", "zipcode", "distance_km")
 
 
 def polygon_zone(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each priced observation with the lowest listed ZIP whose boundary contains it, and how many do."""
-    return _by_polygon(Study(spark, inputs)).select("obs_id", "zipcode", "n_zones")
+    study = Study(spark, inputs)
+    return _by_polygon(study, study.priced).select("obs_id", "zipcode", "n_zones")
 
 
 def zone_match_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per ZIP, the precision and recall of text matching when the boundaries are taken as the truth."""
     study = Study(spark, inputs)
-    placed = _by_polygon(study).withColumnRenamed("zipcode", "by_polygon")
+    placed = _by_polygon(study, study.priced).withColumnRenamed("zipcode", "by_polygon")
     counts = checkpoint(placed.groupBy(*text_match.position(), "by_polygon").count())
     both = text_match.assign_zone(counts, study.centroids)
     votes = both.selectExpr(
@@ -61,15 +63,14 @@ def correlation_by_match_method(
 ) -> DataFrame:
     """The study's coefficients under each ``method`` of placing observations: 'text', 'nearest' and 'polygon'."""
     study = Study(spark, inputs, state)
-
-    def totals_of(placed: DataFrame) -> DataFrame:
-        return prices.totals_by(prices.attach_bundle(placed.where("zipcode IS NOT NULL"), study.bundles), prices.CELL)
-
-    methods = {
-        "text": study.totals_of(study.priced),
-        "nearest": totals_of(_by_nearest(study, max_km)),
-        "polygon": totals_of(_by_polygon(study)),
+    grouped = prices.in_price_groups(study.priced, study.bundles)
+    spots = store(prices.totals_by(grouped, [*text_match.POSITION, *prices.PRICE_GROUP]))
+    placed = {
+        "text": text_match.assign_zone(spots, study.centroids),
+        "nearest": _by_nearest(study, spots, max_km),
+        "polygon": _by_polygon(study, spots),
     }
+    methods = {name: prices.add_totals(rows.where("zipcode IS NOT NULL"), prices.CELL) for name, rows in placed.items()}
     index = prices.price_index(checkpoint(labelled_union("method", methods)), scope=["method"])
     return correlate(study.with_income(index), ["method", "bundle"])
 

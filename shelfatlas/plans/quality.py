@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions.coordinates import great_circle_km
 from shelfatlas.functions.statistics import weighted_mean
+from shelfatlas.functions.text import number
 from shelfatlas.operators import cleaning, prices, text_match
 from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.prices import ITEM, UNIT
 from shelfatlas.operators.ring_faults import ring_faults
-from shelfatlas.operators.rings import measure_polygons
+from shelfatlas.operators.rings import POLYGON, distinct_polygons, measure_polygons
 from shelfatlas.operators.robust_prices import MAX_SCORE, outlying_prices
 from shelfatlas.plans.stages import DEFAULT_STATE, Boundaries, Study
 from shelfatlas.sources.income import income_faults
@@ -17,7 +18,7 @@ from shelfatlas.sources.sinks import save_table
 from shelfatlas.sources.tables import Inputs, load
 from shelfatlas.sources.zone_values import zone_value_faults
 from shelfatlas.sources.zones import zone_list_faults
-from shelfatlas.storage.scratch import checkpoint
+from shelfatlas.storage.scratch import checkpoint, measure
 
 # What can become of an observation, in the order in which the study decides it.
 OUTCOMES = [
@@ -45,37 +46,38 @@ def observation_loss_funnel(
     spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE, quarantine: str | None = None
 ) -> DataFrame:
     """Count the observations that each step of the study drops, and write them to ``quarantine`` with the outcome."""
-    study = Study(spark, inputs, state)
-    dropped = save_table(_with_outcome(study).where("outcome != 'used'"), quarantine)
-    n_observations = F.lit(study.table("observations").count())
-    counts = [F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES[:-1]] + [n_observations - F.count("*")]
-    steps = dropped.agg(F.array(*counts).alias("counts")).selectExpr("posexplode(counts) AS (place, n_rows)")
+    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
+    rows, found = measure(_with_outcome(Study(spark, inputs, state)), **counts)
+    save_table(rows.where("outcome != 'used'"), quarantine)
+    n_rows = F.lit([found.get[outcome] for outcome in OUTCOMES]).cast("array<bigint>")
+    steps = spark.range(1).select(F.posexplode(n_rows).alias("place", "n_rows"))
     return steps.select(
         F.expr("place + 1 AS step_no"),
         F.get(F.lit(OUTCOMES), "place").alias("outcome"),
         "n_rows",
-        F.try_divide("n_rows", n_observations).alias("share"),
+        F.try_divide("n_rows", F.lit(sum(found.get.values()))).alias("share"),
     )
 
 
 def _with_outcome(study: Study) -> DataFrame:
-    """Every observation, once, with the first of the ``OUTCOMES`` that applies to it."""
+    """Every observation, once, with the first of the ``OUTCOMES`` that applies to it.
+
+    A first pass sums the observations up, which gives all the lookups and their hot keys. A second labels them.
+    """
     observations = study.table("observations")
-    products = (
-        study.table("taxonomy")
-        .groupBy(F.col("uuid").alias("spec_uuid"))
-        .agg(F.collect_set("bundle").alias("product_bundles"))
-    )
-    units = (
-        prices.mean_prices(study.totals_of(study.priced))
-        .where("avg_nprice != 0")
-        .groupBy(UNIT)
-        .agg(F.collect_set("bundle").alias("priced_bundles"))
-    )
-    rows = text_match.assign_zone(observations, study.centroids)
-    rows = join_lookup(rows, products, ["spec_uuid"], "left")
-    rows = join_lookup(rows, units, [UNIT], "left")
-    rows = join_lookup(rows, study.state_income.select("zipcode", "n_records"), ["zipcode"], "left")
+    listed = F.sort_array(F.collect_list("bundle")).alias("product_bundles")
+    rows = study.bundles.refilled(study.bundles.rows.groupBy("spec_uuid").agg(listed)).join(observations, "left")
+    keys = [*text_match.position(), "product_bundles", UNIT]
+    summary = prices.totals_by(rows.withColumn("price", number("normalized_price")), keys, F.count("*").alias("n_rows"))
+    summary = checkpoint(summary)
+    matcher = text_match.ZoneMatcher(summary, study.centroids)
+    summary = matcher.assign(summary)
+
+    totals = summary.where("zipcode IS NOT NULL AND n_prices > 0").withColumn("bundle", F.explode("product_bundles"))
+    means = prices.mean_prices(totals).where("avg_nprice != 0")
+    units = means.groupBy(UNIT).agg(F.collect_set("bundle").alias("priced_bundles"))
+    rows = join_lookup(matcher.assign(rows), units, [UNIT], "left", summary)
+    rows = join_lookup(rows, study.state_income.select("zipcode", "n_records"), ["zipcode"], "left", summary)
     later_outcome = F.expr(f"""
         CASE WHEN loc_lat IS NULL OR loc_long IS NULL THEN 'no_coordinates'
              WHEN zipcode IS NULL THEN 'no_zone'
@@ -172,9 +174,11 @@ def boundary_ring_faults(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def centroid_offsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each listed ZIP's gazetteer centroid beside the centre of its polygons, and how far apart they are.
 
-    A large ``offset_km`` points to a wrong centroid, and the centre can stand in for a missing one.
+    A large ``offset_km`` points to a wrong centroid, and the centre can stand in for a missing one. A polygon
+    that several sheets hold counts once.
     """
-    polygons = measure_polygons(Boundaries(spark, inputs).zone_pieces, ["zipcode"]).where("area_km2 > 0")
+    pieces = Boundaries(spark, inputs).zone_pieces
+    polygons = measure_polygons(pieces).where("area_km2 > 0").join(distinct_polygons(pieces, ["zipcode"]), POLYGON)
     centres = polygons.groupBy("zipcode").agg(
         weighted_mean("centroid_lat", "area_km2").alias("polygon_lat"),
         weighted_mean("centroid_lon", "area_km2").alias("polygon_lon"),

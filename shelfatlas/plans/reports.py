@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.calendar import month_start
+from shelfatlas.functions.coordinates import on_globe
 from shelfatlas.functions.statistics import weighted_mean
 from shelfatlas.functions.text import number
-from shelfatlas.operators import prices, text_match
+from shelfatlas.operators import access, prices, text_match
+from shelfatlas.operators.cleaning import with_position
 from shelfatlas.operators.correlation import INCOME_DECIMALS, METRIC_DECIMALS
 from shelfatlas.operators.joins import join_lookup
 from shelfatlas.operators.ordering import first_in_order, ordered_values
@@ -62,6 +64,16 @@ def food_affordability(spark: SparkSession, inputs: Inputs, state: str = DEFAULT
     )
 
 
+def food_access(spark: SparkSession, inputs: Inputs, reach_km: float = 5.0, state: str = DEFAULT_STATE) -> DataFrame:
+    """The food deserts: per ZIP and bundle, the shops in reach of its centroid and the nearest, beside income."""
+    study = Study(spark, inputs, state)
+    visits = with_position(study.priced.where("place_id IS NOT NULL")).where(on_globe("lon", "lat"))
+    zones = study.centroids.select("zipcode", "longitude", "latitude").dropna()
+    zones = zones.join(study.state_income.select("zipcode", "weighted_agi"), "zipcode", "left")
+    served = access.with_access(zones, access.shop_offers(visits, study.bundles), reach_km)
+    return served.select("zipcode", "bundle", "n_shops", "place_id", "distance_km", "weighted_agi")
+
+
 def zone_price_extremes(spark: SparkSession, inputs: Inputs, k: int = 10, min_prices: int = 5) -> DataFrame:
     """The ``k`` dearest and ``k`` cheapest ZIPs of each bundle, among those with at least ``min_prices`` prices."""
     candidates = Study(spark, inputs).price_index.where(F.col("n_prices") >= min_prices)
@@ -124,6 +136,8 @@ def bundle_inflation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     Only shelves, one product in one shop, that were priced in both months are compared, so a change in what was
     observed is not mistaken for a change in prices. The change is the geometric mean of their price ratios.
+    Nothing is known of a month without such shelves, so a new chain starts after it: the level is relative to the
+    chain's ``base_month``.
     """
     study = Study(spark, inputs)
     shelf = ["place_id", *ITEM]
@@ -133,13 +147,17 @@ def bundle_inflation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
     earlier = F.lag(F.struct("month_start", "log_price")).over(Window.partitionBy(*shelf).orderBy("month_start"))
     pairs = months.withColumn("earlier", earlier).where("add_months(earlier.month_start, 1) = month_start")
+    bundles = prices.product_bundles(study.table("taxonomy").select("uuid", "bundle").dropna().distinct())
     changes = (
-        prices.attach_bundle(pairs, study.bundles)
+        prices.attach_bundle(pairs, bundles)
         .groupBy("bundle", "month_start")
         .agg(F.count("*").alias("n_shelves"), F.expr("exp(avg(log_price - earlier.log_price)) AS price_change"))
     )
-    so_far = Window.partitionBy("bundle").orderBy("month_start")
-    return changes.withColumn("price_level", F.product("price_change").over(so_far))
+    so_far, month_before = Window.partitionBy("bundle").orderBy("month_start"), F.add_months("month_start", -1)
+    starts_chain = ~F.lag("month_start").over(so_far).eqNullSafe(month_before)
+    chains = changes.withColumn("base_month", F.max(F.when(starts_chain, month_before)).over(so_far))
+    in_chain = Window.partitionBy("bundle", "base_month").orderBy("month_start")
+    return chains.withColumn("price_level", F.product("price_change").over(in_chain))
 
 
 def approx_price_quantiles(
@@ -147,8 +165,8 @@ def approx_price_quantiles(
 ) -> DataFrame:
     """Percentiles of the located prices of each bundle and unit, from a mergeable sketch."""
     quantiles = F.percentile_approx("price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    bundled = Study(spark, inputs).bundled
-    groups = bundled.groupBy(*PRICE_GROUP).agg(F.count("*").alias("n_prices"), quantiles.alias("prices"))
+    located = Study(spark, inputs).located_prices.rows
+    groups = located.groupBy(*PRICE_GROUP).agg(F.count("*").alias("n_prices"), quantiles.alias("prices"))
     rows = groups.select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "prices")).alias("pct", "price"))
     return rows.select(*PRICE_GROUP, "pct", "n_prices", "price")
 
@@ -171,5 +189,5 @@ def approx_zone_variety(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def balanced_zone_sample(spark: SparkSession, inputs: Inputs, size: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``size`` random observations of every ZIP and bundle, for plots that busy ZIPs do not swamp."""
     members = Study(spark, inputs).relative_prices.select("zipcode", "bundle", "obs_id", "demeaned_price").distinct()
-    sample = stratified_sample(members, ["zipcode", "bundle"], "obs_id", size, seed)
+    sample = stratified_sample(store(members), ["zipcode", "bundle"], "obs_id", size, seed)
     return sample.select("zipcode", "bundle", "draw_no", "obs_id", "demeaned_price", "n_members", "sample_weight")

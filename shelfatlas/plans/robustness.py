@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.calendar import month_start
+from shelfatlas.functions.text import padded_zipcode
 from shelfatlas.models.robust_lines import huber_lines
 from shelfatlas.operators import correlation, prices
 from shelfatlas.operators.bootstrap import bootstrap_interval
@@ -13,6 +14,7 @@ from shelfatlas.operators.joins import join_lookup, labelled_union
 from shelfatlas.operators.prices import ITEM
 from shelfatlas.operators.robust_prices import MAX_SCORE, median_price_index, outlying_prices
 from shelfatlas.operators.sampling import sample_by_id
+from shelfatlas.plans.loading import zone_values
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
 from shelfatlas.sources.tables import Inputs
 from shelfatlas.storage.scratch import checkpoint, store
@@ -69,8 +71,8 @@ def product_correlation(spark: SparkSession, inputs: Inputs, state: str = DEFAUL
     """The correlation of income with the mean price of each single product and unit, free of any product mix."""
     study = Study(spark, inputs, state)
     totals = prices.zone_totals(study.priced.dropna(subset=ITEM), study.centroids, ITEM)
-    points = study.with_income(totals.withColumn("food_metric", prices.mean_price()))
-    coefficients = correlate(points, ITEM, F.sum("n_prices").alias("n_prices"))
+    points = study.with_income(totals.withColumn("mean_price", prices.mean_price()))
+    coefficients = correlate(points, ITEM, F.sum("n_prices").alias("n_prices"), y="mean_price")
     return coefficients.select(*ITEM, "n_prices", "n_zones", "pearson_r")
 
 
@@ -82,7 +84,7 @@ def rank_correlation(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_S
 def median_price_correlation(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
     """The study with exact medians in place of mean prices, which mistyped prices cannot sway."""
     study = Study(spark, inputs, state)
-    return correlate(study.with_income(median_price_index(study.bundled)))
+    return correlate(study.with_income(median_price_index(study.located_prices.rows)))
 
 
 def correlation_sensitivity(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
@@ -90,8 +92,24 @@ def correlation_sensitivity(spark: SparkSession, inputs: Inputs, state: str = DE
     incomes = "map('weighted_agi', weighted_agi, 'agi_per_return', sum_agi / sum_returns)"
     weights = "map('equal', 1D, 'prices', double(n_prices), 'returns', sum_returns)"
     weighted = Study(spark, inputs, state).points.selectExpr("*", f"explode({weights}) AS (weighting, weight)")
-    variants = weighted.selectExpr("* EXCEPT (weighted_agi)", f"explode({incomes}) AS (income_measure, weighted_agi)")
-    return correlation.correlate_weighted(variants, ["bundle", "income_measure", "weighting"])
+    variants = weighted.selectExpr("*", f"explode({incomes}) AS (income_measure, income)")
+    return correlation.correlate_weighted(variants, ["bundle", "income_measure", "weighting"], x="income")
+
+
+def column_correlations(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
+    """Per bundle, how its prices, their number, income, tax returns and the outside income estimate go together.
+
+    A ZIP that lacks one figure still counts for the pairs of the others.
+    """
+    study = Study(spark, inputs, state)
+    estimates = zone_values(spark, inputs).selectExpr("zipcode AS name", "zone_value")
+    figures = (
+        study.price_index.join(study.state_income, "zipcode", "left")
+        .withColumn("name", padded_zipcode("zipcode"))
+        .join(estimates, "name", "left")
+    )
+    columns = ["food_metric", "n_prices", "weighted_agi", "sum_returns", "zone_value"]
+    return correlation.correlate_columns(figures, ["bundle"], columns)
 
 
 def zone_influence(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT bundle, normalized_size_units, count(*) AS n_prices, avg(price) AS avg_nprice
-FROM bundled_observations
+FROM grouped_observations
 GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH relative AS (
     SELECT zipcode, bundle, price / nullif(median(price) OVER (PARTITION BY bundle, normalized_size_units), 0) AS ratio
-    FROM bundled_observations
+    FROM grouped_observations
 ), metrics AS (
     SELECT zipcode, bundle, median(ratio) AS food_metric FROM relative WHERE ratio IS NOT NULL GROUP BY ALL
 )

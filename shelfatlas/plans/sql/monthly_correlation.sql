@@ -1,7 +1,7 @@
 WITH relative AS (
     SELECT date_trunc('month', observed_at)::DATE AS month_start, zipcode, bundle,
            price / nullif(avg(price) OVER (PARTITION BY month_start, bundle, normalized_size_units), 0) AS ratio
-    FROM bundled_observations
+    FROM grouped_observations
     WHERE observed_at IS NOT NULL
 ), metrics AS (
     SELECT month_start, zipcode, bundle, avg(ratio) AS food_metric FROM relative WHERE ratio IS NOT NULL GROUP BY ALL

@@ -94,17 +94,27 @@ class Study:
 
     @cached_property
     def bundled(self) -> DataFrame:
-        """The located observations, once for each taxonomy row that gives them a ``bundle``."""
+        """The located observations, once for each taxonomy row of their product, with its ``bundle``."""
         return prices.attach_bundle(self.located, self.bundles)
 
+    @cached_property
+    def located_prices(self) -> prices.LocatedPrices:
+        """The bundled observations that have a bundle and a unit, together with their totals."""
+        return prices.LocatedPrices(prices.in_price_groups(self.priced, self.bundles), self.centroids)
+
     @cached_property
     def relative_prices(self) -> DataFrame:
-        return prices.relative_prices(self.bundled, prices.totals_by(self.bundled, prices.PRICE_GROUP))
+        return prices.relative_prices(self.located_prices)
+
+    @cached_property
+    def income_price_pairs(self) -> DataFrame:
+        counts = prices.row_counts(self.located_prices.totals)
+        return income.pair_with_prices(self.state_records, self.relative_prices, counts)
 
     def totals_of(self, priced: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Price totals of the given observations per ZIP, bundle, unit and any further ``keys``."""
-        bundled = prices.attach_bundle(priced, self.bundles)
-        return prices.zone_totals(bundled, self.centroids, [*prices.PRICE_GROUP, *keys])
+        grouped = prices.in_price_groups(priced, self.bundles)
+        return prices.zone_totals(grouped, self.centroids, [*prices.PRICE_GROUP, *keys])
 
     def index_of(self, priced: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The price index of the given observations, with mean prices of its own for each value of ``scope``."""

@@ -18,6 +18,8 @@ from shelfatlas.sources import zones as zone_files
 from shelfatlas.sources.delimited import is_header
 from shelfatlas.sources.tables import Inputs, load
 
+_BUNDLED = ["obs_id", "zipcode", "spec_uuid", *PRICE_GROUP, "price"]
+
 
 def _marked_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     markers = {"income_lines": income_files.HEADER_MARKER, "zone_lines": zone_files.HEADER_MARKER}
@@ -63,15 +65,16 @@ def located_observations(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def observation_bundles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The located observations that have a unit, once for each taxonomy row that gives them a bundle."""
-    return Study(spark, inputs).bundled.select("obs_id", "zipcode", "spec_uuid", *PRICE_GROUP, "price")
+    """The located observations, once for each taxonomy row of their product; null bundles and units stay."""
+    return Study(spark, inputs).bundled.select(*_BUNDLED)
 
 
 def prices_beside_means(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each price beside the mean of its bundle and unit, also where that mean is zero and the price is dropped."""
-    rows = observation_bundles(spark, inputs)
-    means = prices.mean_prices(prices.totals_by(rows, PRICE_GROUP))
-    return join_lookup(rows, means, PRICE_GROUP).select(*rows.columns, "avg_nprice")
+    located = Study(spark, inputs).located_prices
+    means = prices.mean_prices(located.totals)
+    rows = join_lookup(located.rows, means, PRICE_GROUP, counts=prices.row_counts(means))
+    return rows.select(*_BUNDLED, "avg_nprice")
 
 
 def income_pair_sums(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:

@@ -1,18 +1,19 @@
 """The study itself: for each food bundle, how do prices go with income across ZIP codes?"""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfatlas.operators import income, prices
+from shelfatlas.operators import prices
 from shelfatlas.operators.correlation import correlate, count_signs
 from shelfatlas.operators.ordering import with_position_in_order
 from shelfatlas.operators.prices import UNIT
-from shelfatlas.plans.loading import clean_observations
+from shelfatlas.plans.loading import clean_observations, observation_csv_load
 from shelfatlas.plans.stages import DEFAULT_STATE, Study
-from shelfatlas.sources.files import read_csv, read_csv_table, read_text
+from shelfatlas.sources.files import RawFiles
 from shelfatlas.sources.sinks import publish, save_csv, save_table
 from shelfatlas.sources.tables import Inputs
 
@@ -20,6 +21,27 @@ _POINT = ["zipcode", "weighted_agi", "food_metric"]
 _FINAL_TABLE = ["zipcode", "bundle", "weighted_agi", "food_metric"]
 _ASSIGNED = ["obs_id", "loc_lat", "loc_long", "spec_uuid", UNIT, "price", "zipcode"]
 _RELATIVE_PRICES = ["obs_id", "zipcode", "spec_uuid", "bundle", UNIT, "price", "avg_nprice", "demeaned_price"]
+_PAIRS = ["obs_id", "zipcode", "bundle", "returns", "agi", "agi_x_returns", "demeaned_price"]
+
+# The tables that SQL can read: the stages of the study, and the records before and between them.
+_STAGE_TABLES: dict[str, Callable[[Study], DataFrame]] = {
+    "income_records": lambda study: study.income_records,
+    "zone_centroids": lambda study: study.centroids,
+    "clean_observations": lambda study: clean_observations(study.spark, study.inputs),
+    "assign_zone": lambda study: study.assigned.select(*_ASSIGNED),
+    "bundle_unit_mean_price": lambda study: prices.mean_prices(study.totals),
+    "relative_prices": lambda study: study.relative_prices.select(*_RELATIVE_PRICES),
+    "zone_weighted_income": lambda study: study.zone_income,
+    "zone_price_index": lambda study: study.price_index,
+    "zone_bundle_table": lambda study: study.points.select(*_FINAL_TABLE),
+}
+_TABLES = _STAGE_TABLES | {
+    "taxonomy": lambda study: study.table("taxonomy"),
+    "observation_csv_load": lambda study: observation_csv_load(study.spark, study.inputs),
+    "bundled_observations": lambda study: study.bundled.select(*_ASSIGNED, "bundle"),
+    "income_price_pairs": lambda study: study.income_price_pairs.select(*_PAIRS),
+    "observations": lambda study: study.table("observations"),
+}
 
 
 def price_income_correlation(
@@ -48,14 +70,8 @@ def correlation_from_files(
     ``observations`` and ``taxonomy`` are paths of CSV files with headers, ``zones`` and ``income`` of text files,
     and ``gazetteer`` of a Parquet table.
     """
-    inputs = {
-        "observations": read_csv(spark, observations, ["loc_lat", "loc_long", "normalized_price", UNIT, "spec_uuid"]),
-        "taxonomy": read_csv_table(spark, taxonomy),
-        "zone_lines": read_text(spark, zones),
-        "income_lines": read_text(spark, income),
-        "gazetteer": gazetteer,
-    }
-    return price_income_correlation(spark, inputs, state, output)
+    paths = {"observations": observations, "taxonomy": taxonomy, "zones": zones, "income": income}
+    return price_income_correlation(spark, RawFiles(spark, numbered=False, gazetteer=gazetteer, **paths), state, output)
 
 
 def correlation_signs(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
@@ -129,40 +145,54 @@ def zone_price_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def income_price_pairs(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
     """Every income record of a ZIP beside every relative price observed there, for record-level exports."""
-    study = Study(spark, inputs, state)
-    pairs = income.pair_with_prices(study.state_records, study.relative_prices)
-    return pairs.select("obs_id", "zipcode", "bundle", "returns", "agi", "agi_x_returns", "demeaned_price")
-
-
-def _publish_stages(study: Study) -> list[str]:
-    stages = {
-        "income_records": study.income_records,
-        "zone_centroids": study.centroids,
-        "clean_observations": clean_observations(study.spark, study.inputs),
-        "assign_zone": study.assigned.select(*_ASSIGNED),
-        "bundle_unit_mean_price": prices.mean_prices(study.totals),
-        "relative_prices": prices.relative_prices(study.bundled, study.totals).select(*_RELATIVE_PRICES),
-        "zone_weighted_income": study.zone_income,
-        "zone_price_index": study.price_index,
-        "zone_bundle_table": study.points.select(*_FINAL_TABLE),
-    }
-    for name, rows in stages.items():
-        publish(rows, name)
-    return list(stages)
+    return Study(spark, inputs, state).income_price_pairs.select(*_PAIRS)
+
+
+def _publish_tables(study: Study, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {name: publish(_TABLES[name](study), name) for name in names}
 
 
 def named_stage_tables(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:
     """Publish the nine stages of the study as tables named after their jobs, and count the rows of each."""
-    count = "SELECT :name AS table_name, count(*) AS n_rows FROM IDENTIFIER(:name)"
-    names = _publish_stages(Study(spark, inputs, state))
-    return reduce(DataFrame.union, (spark.sql(count, args={"name": name}) for name in names))
+    tables = _publish_tables(Study(spark, inputs, state), _STAGE_TABLES)
+    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
+    return reduce(DataFrame.union, counts)
+
+
+def bundle_trace(
+    spark: SparkSession, inputs: Inputs, bundle: str = "vegetables", state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Publish thirteen tables of the study, and count in each the rows, the ZIPs and the rows of one bundle.
+
+    They are the nine stages, ``taxonomy``, ``observation_csv_load``, ``bundled_observations`` and
+    ``income_price_pairs``. A count is null where the table has no such column.
+    """
+    figures = {
+        "n_zones": ("zipcode", F.count_distinct("zipcode")),
+        "n_bundle_rows": ("bundle", F.count_if(F.col("bundle") == bundle)),
+    }
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        counts = {label: count if of in rows.columns else F.lit(None) for label, (of, count) in figures.items()}
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            *(count.cast("bigint").alias(label) for label, count in counts.items()),
+        )
+
+    tables = _publish_tables(Study(spark, inputs, state), (name for name in _TABLES if name != "observations"))
+    return reduce(DataFrame.union, map(describe, tables, tables.values()))
 
 
 def query_stages(
     spark: SparkSession, inputs: Inputs, sql: str, args: Mapping[str, object] | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Answer SQL over the tables of :func:`named_stage_tables`. ``args`` binds its ``:name`` parameters."""
-    _publish_stages(Study(spark, inputs, state))
+    """Answer SQL over ``observations`` and the tables of :func:`bundle_trace`; only those that it names are built.
+
+    ``args`` binds its ``:name`` parameters.
+    """
+    mentioned = set(re.findall(r"\w+", f"{sql} {args}".lower()))
+    _publish_tables(Study(spark, inputs, state), mentioned & _TABLES.keys())
     return spark.sql(sql, args=dict(args or {}))
 
 

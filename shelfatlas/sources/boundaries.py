@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import evaluated_once
 from shelfatlas.functions.text import number, strip_quotes, words
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import Lookup
 from shelfatlas.operators.rings import POLYGON, RING
 from shelfatlas.settings import BLOCK_LINES
 from shelfatlas.storage.scratch import store
@@ -58,7 +58,7 @@ def ring_pieces(ring_lines: DataFrame, names: DataFrame | None = None) -> DataFr
     if names is not None:
         labels = labels.join(names, POLYGON)
     # The vertices stay out of every step that groups by sheet or ring, and return here on a unique key.
-    return join_lookup(pieces.select("piece_id", "vertices"), _link(labels), ["piece_id"]).drop("piece_id")
+    return Lookup(_link(labels), ["piece_id"]).join_even(pieces.select("piece_id", "vertices")).drop("piece_id")
 
 
 def _cut_at_markers(ring_lines: DataFrame) -> DataFrame:

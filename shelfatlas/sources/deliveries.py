@@ -18,10 +18,15 @@ def delivered_records(observation_lines: DataFrame) -> DataFrame:
     return named_fields(observation_lines, headers, list(OBSERVATION_COLUMNS))
 
 
-def typed_records(records: DataFrame) -> DataFrame:
+def with_types(records: DataFrame) -> DataFrame:
     """Delivered records with the column types of the observations table; a bad id or time is null."""
     parsed = {name: _PARSERS[kind](name) for name, kind in OBSERVATION_COLUMNS.items() if kind in _PARSERS}
-    return records.withColumns(parsed).select(evaluated_once(F.struct("*")).alias("record")).select("record.*")
+    return records.withColumns(parsed)
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """:func:`with_types`, for records that are then filtered on ids and times: each is parsed once."""
+    return with_types(records).select(evaluated_once(F.struct("*")).alias("record")).select("record.*")
 
 
 def unseen_lines(lines: DataFrame) -> DataFrame:

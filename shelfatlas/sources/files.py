@@ -1,69 +1,109 @@
-"""Reading the inputs as they are delivered: plain text and CSV files."""
+"""Reading the inputs as they are delivered: plain text and CSV files.
 
-from collections.abc import Sequence
+A path may be a file, a folder or a glob. A file's name is its path below that folder, or below the last folder
+before the glob. The parts that Spark writes into a folder ``file_name=<name>`` are read as one file of that name.
+"""
+
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count, takewhile
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfatlas.operators.joins import join_lookup
+from shelfatlas.operators.joins import Lookup
 from shelfatlas.sources.delimited import named_fields
-from shelfatlas.sources.sinks import CSV_DIALECT
+from shelfatlas.sources.deliveries import with_types
+from shelfatlas.sources.sinks import CSV_DIALECT, UNUSED_NULL_MARKER
+from shelfatlas.sources.tables import OBSERVATION_COLUMNS
+from shelfatlas.storage.folders import HIDDEN_PREFIXES, Folder
 from shelfatlas.storage.scratch import store
 
 # A map sheet is two files: <stem>a.dat names its polygons and <stem>.dat outlines them.
 _NAMES_SUFFIX = "a.dat"
 _RINGS_SUFFIX = ".dat"
 
+# Hidden files that hold no data: the marks of finished writes, checksums, and a file browser's notes.
+_MARKER_FILES = re.compile(r"_SUCCESS|_(started|committed)_.*|\..*\.crc|\.DS_Store")
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, the split of it that they were read from, and a counter that runs through the split."""
+    _refuse_hidden_files(Folder(spark, path))
     return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line"),
     )
 
 
+def _refuse_hidden_files(source: Folder) -> None:
+    """Spark skips hidden files without a word, which would lose their lines."""
+    levels = (Folder(source.spark, source.path + "/*" * depth).matches() for depth in count())
+    for paths in takewhile(bool, levels):
+        for path in paths:
+            name = path.rpartition("/")[2]
+            if name.startswith(HIDDEN_PREFIXES) and not _MARKER_FILES.fullmatch(name):
+                raise ValueError(f"Spark cannot read {path}, as its name starts with '{name[0]}'; rename or move it.")
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """The name of the file at ``uri``."""
+    fixed = re.split(r"[*?\[{]", path)[0]
+    is_folder = fixed == path and not Folder(spark, path).is_file()
+    root = Folder(spark, path if is_folder else dirname(fixed) or ".").absolute_path().rstrip("/")
+    below_root = F.substr(_unquoted(F.regexp_replace("uri", "^[^:/]+:(//[^/]*)?", "")), F.lit(len(root) + 2))
+    written_as = F.regexp_extract(below_root, r"\Afile_name=([^/]+)/part-[^/]+\z", 1)
+    return F.when(written_as != "", _unquoted(written_as)).otherwise(below_root).alias("file_name")
+
+
+def _unquoted(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under a path or glob as ``(file_name, line)``, for formats whose line order means nothing."""
-    return _scan(spark, path).select("file_name", "line")
+    """Every ``line`` of the text files, for formats in which neither a line's file nor its place means anything."""
+    return _scan(spark, path).select("line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under a path or glob as ``(file_name, line_no, line)``; ``file_name`` is the full path.
+    """The text files as ``(file_name, line_no, line)``.
 
     A large file is read by many tasks. Each numbers its own split, and the splits' lengths give the offsets.
     """
-    lines = store(_scan(spark, path))
-    splits = lines.groupBy("file_name", "split").agg(F.min("counter").alias("first"), F.count("*").alias("n_lines"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = splits.select("file_name", "split", (lines_so_far - F.col("n_lines") - F.col("first")).alias("shift"))
-    numbered = join_lookup(lines, offsets, ["file_name", "split"])
-    return numbered.selectExpr("file_name", "counter + shift AS line_no", "line")
+    lines, split = store(_scan(spark, path)), ["uri", "split"]
+    splits = lines.groupBy(*split).agg(F.min("counter").alias("first"), F.count("*").alias("n_rows"))
+    lines_so_far = F.sum("n_rows").over(Window.partitionBy("file_name").orderBy(F.length("uri"), *split))
+    shift = lines_so_far - F.col("n_rows") - F.col("first")
+    offsets = Lookup(splits.select("*", _file_name(spark, path)).withColumn("shift", shift), split)
+    return offsets.join(lines, counts=offsets.rows).selectExpr("file_name", "counter + shift AS line_no", "line")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The named columns of the CSV files under a path or glob, as text; an empty field is null.
+    """The named columns of the CSV files, as text; an empty field is null.
 
-    Each file is read by its own header, where Spark's CSV reader would apply one file's field order to all.
-    Each line is one record, so large files are split over tasks, and a stray quote spoils no other record.
+    Each file, and each part, is read by its own header, where Spark's CSV reader would apply one field order to
+    all. Each line is one record, so large files are split over tasks, and a stray quote spoils no other record.
     """
-    first_splits = _scan(spark, path).where("split = 0")
-    headers = first_splits.groupBy("file_name").agg(F.min_by("line", "counter").alias("header"))
-    return named_fields(read_text(spark, path), headers, columns).drop("file_name")
+    lines = _scan(spark, path).withColumnRenamed("uri", "file_name")
+    headers = lines.where("split = 0").groupBy("file_name").agg(F.min_by("line", "counter").alias("header"))
+    return named_fields(lines.select("file_name", "line"), headers, columns).drop("file_name")
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """A well-formed CSV table as text columns; an empty field is null, and a quoted one may span lines.
+    """A well-formed CSV table as text columns. An empty field is null unless it is quoted, and quotes may span lines.
 
     Files whose headers disagree are an error.
     """
-    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    _refuse_hidden_files(Folder(spark, path))
+    reader = spark.read.options(**CSV_DIALECT)
+    return reader.csv(path, multiLine=True, enforceSchema=False, nullValue=UNUSED_NULL_MARKER)
 
 
 def read_boundary_files(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The map sheets under a path or glob as the inputs ``boundary_name_lines`` and ``boundary_ring_lines``.
+    """The map sheets as the inputs ``boundary_name_lines`` and ``boundary_ring_lines``.
 
     A file's name alone does not tell its part, as a stem may itself end in "a". Only complete pairs count.
     """
@@ -74,8 +114,62 @@ def read_boundary_files(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         return F.when(name.endswith(suffix), F.left(name, F.length(name) - len(suffix))).alias("stem")
 
     files = lines.where("line_no = 0")
-    sheets = files.select(stem(_NAMES_SUFFIX)).join(files.select(stem(_RINGS_SUFFIX)), "stem")
+    sheets = Lookup(files.select(stem(_NAMES_SUFFIX)).join(files.select(stem(_RINGS_SUFFIX)), "stem"), ["stem"])
     return {
-        table: join_lookup(lines.select(stem(suffix), "line_no", "line"), sheets, ["stem"], "left_semi")
+        table: sheets.join(lines.select(stem(suffix), "line_no", "line"), "left_semi")
         for table, suffix in [("boundary_name_lines", _NAMES_SUFFIX), ("boundary_ring_lines", _RINGS_SUFFIX)]
     }
+
+
+class RawFiles(Mapping):
+    """The inputs of any job, from the files as they are delivered. Each is opened when a job first asks for it.
+
+    ``observations`` and ``taxonomy`` are paths of CSV files with headers, ``zones``, ``income``, ``values`` and
+    ``boundaries`` of text files, and ``gazetteer`` of a Parquet table; give those that the job needs. Without
+    ``numbered``, the income and zone-list lines have no file name and line number, which spares a pass over them.
+    """
+
+    # The path from which each table is read.
+    SOURCES = {
+        "observations": "observations",
+        "observation_lines": "observations",
+        "taxonomy": "taxonomy",
+        "zone_lines": "zones",
+        "income_lines": "income",
+        "gazetteer": "gazetteer",
+        "zone_value_lines": "values",
+        "boundary_name_lines": "boundaries",
+        "boundary_ring_lines": "boundaries",
+    }
+
+    def __init__(self, spark: SparkSession, numbered: bool = True, **paths: str | None):
+        if unknown := paths.keys() - self.SOURCES.values():
+            raise TypeError(f"Unknown inputs: {sorted(unknown)}.")
+        self._spark, self._numbered = spark, numbered
+        self._paths = {table: str(paths[source]) for table, source in self.SOURCES.items() if paths.get(source)}
+        self._opened: dict[str, DataFrame | str] = {}
+
+    def __getitem__(self, table: str) -> DataFrame | str:
+        if table not in self._opened:
+            self._opened |= self._open(table, self._paths[table])
+        return self._opened[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._paths)
+
+    def __len__(self) -> int:
+        return len(self._paths)
+
+    def _open(self, table: str, path: str) -> dict[str, DataFrame | str]:
+        match table:
+            case "observations":
+                return {table: with_types(read_csv(self._spark, path, list(OBSERVATION_COLUMNS)))}
+            case "taxonomy":
+                return {table: read_csv_table(self._spark, path)}
+            case "gazetteer":
+                return {table: path}
+            case "boundary_name_lines" | "boundary_ring_lines":
+                return read_boundary_files(self._spark, path)
+            case "zone_lines" | "income_lines" if not self._numbered:
+                return {table: read_text(self._spark, path)}
+        return {table: read_lines(self._spark, path)}

@@ -8,7 +8,7 @@ from shelfatlas.storage.scratch import scratch_path
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # By default Spark reads a quoted empty field as null, too. Naming another null marker keeps it as empty text.
-_UNUSED_NULL_MARKER = "\0null\0"
+UNUSED_NULL_MARKER = "\0null\0"
 
 
 def save_csv(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def save_csv(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "csv")
     rows.write.options(**CSV_DIALECT).csv(path)
     reader = spark.read.schema(rows.schema).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(path, multiLine=True, nullValue=UNUSED_NULL_MARKER)
 
 
 def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -28,7 +28,13 @@ def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_lines(lines: DataFrame, path: str) -> None:
+    """Write ``(file_name, line_no, line)`` as text that the file readers read back; a large file in ordered parts."""
+    ordered = lines.orderBy("file_name", "line_no").select("file_name", "line")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(path)
+
+
 def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Make the rows available to the session's SQL under ``name``, and return that table."""
+    """Make the rows available to the session's SQL under ``name``, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

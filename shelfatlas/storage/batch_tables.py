@@ -5,14 +5,17 @@ same number; if that folder is there already, the repeat is skipped. Nothing is
 """
 
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfatlas.storage.folders import Folder
 
+# About the most ranges into which a set of keys is gathered.
+_KEY_RANGES = 128
+
 
 class _BatchTable:
     def __init__(self, folder: Folder, schema: str):
@@ -34,21 +37,21 @@ class AppendTable(_BatchTable):
     """A table to which each batch adds rows. Any Parquet reader can open its folder."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        name = f"batch={batch_id:010d}"
-        if not (self.folder / name).exists():
-            self._write(name, rows)
-
-    def is_empty(self) -> bool:
-        """Whether no batch has been appended yet."""
-        return not self.folder.names()
+        if not (self.folder / self._name(batch_id)).exists():
+            self._write(self._name(batch_id), rows)
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder.names())
+    def read(self, first_batch: int = 0) -> DataFrame:
+        """The rows of all batches from ``first_batch`` on."""
+        return self._read([name for name in self.folder.names() if name >= self._name(first_batch)])
 
     def read_latest(self) -> DataFrame:
         """The rows of the last batch alone."""
         return self._read(self.folder.names()[-1:])
 
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"batch={batch_id:010d}"
+
 
 class _Span(NamedTuple):
     """The batches from ``first`` to ``last``, merged in one folder."""
@@ -64,35 +67,66 @@ class _Span(NamedTuple):
 class MergeTable(_BatchTable):
     """A table with one row per key, into which each batch is upserted. Open it through :meth:`read`.
 
-    ``merge`` reduces rows to one per key, with the same result however they are grouped or ordered. A batch
-    is merged with the latest folders only while these hold no more batches than it does by then. So after n
-    batches a row has been rewritten, and a reader merges, no more than log2(n) + 1 times.
+    ``merge`` reduces rows to one per key, with the same result however they are grouped or ordered. Folders are
+    compacted once the newer ones have grown to half the size of an older one. So a small batch does not rewrite a
+    large folder, and both the folders to read and the rewrites of a row grow with the logarithm of the table's size.
+
+    With ``sorted_by``, a whole-number key, rows are stored in its order for :meth:`read_keys`.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, folder: Folder, schema: str, merge: Callable[[DataFrame], DataFrame], sorted_by: str | None = None
+    ):
         super().__init__(folder, schema)
         self._merge = merge
+        self._sorted_by = sorted_by
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch, or 0."""
+        return max((span.last + 1 for span in self._live_spans()), default=0)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        live = self._live_spans()
-        if live and live[-1].last >= batch_id:
+        if batch_id < self.next_batch():
             return
-        span, parts = _Span(batch_id, batch_id), [rows.to(self.schema)]
-        while live and live[-1].last - live[-1].first <= span.last - span.first:
-            absorbed = live.pop()
-            span = _Span(absorbed.first, batch_id)
-            parts.append(self._read([absorbed.name]))
-        self._write(span.name, self._merge(reduce(DataFrame.union, parts)))
-
-    def read(self) -> DataFrame:
+        absorbed = self._due_for_compaction()
+        merged = self._merge(rows.to(self.schema).union(self._read([span.name for span in absorbed])))
+        span = _Span(absorbed[0].first if absorbed else batch_id, batch_id)
+        self._write(span.name, merged.orderBy(self._sorted_by) if self._sorted_by else merged)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table. ``where`` selects among the stored rows before they are merged, so it reaches the files."""
         names = [span.name for span in self._live_spans()]
-        return self._merge(self._read(names)).to(self.schema) if len(names) > 1 else self._read(names)
+        rows = self._read(names) if where is None else self._read(names).where(where)
+        return self._merge(rows).to(self.schema) if len(names) > 1 else rows
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys, and some with keys between them. ``keys`` is read twice.
+
+        The keys are covered by a bounded number of tight ranges, and Parquet's statistics skip all else.
+        """
+        key = self._sorted_by
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        if lowest is None:
+            return self._read([])
+        stretch = F.expr(f"`{key}` div {(highest - lowest) // _KEY_RANGES + 1}L")
+        ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return self.read(F.expr(" OR ".join(f"(`{key}` >= {a}L AND `{key}` <= {b}L)" for _, a, b in ranges)))
 
     def superseded(self) -> list[str]:
         """The paths of folders that later ones have absorbed, which a retention job may remove."""
         live = {span.name for span in self._live_spans()}
         return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in live]
 
+    def _due_for_compaction(self) -> list[_Span]:
+        """The latest folders, if there are several of which none is over twice as large as all those after it."""
+        due, n_bytes = [], 0
+        for span in reversed(self._live_spans()):
+            size = (self.folder / span.name).n_bytes()
+            if due and size > 2 * n_bytes:
+                break
+            due, n_bytes = [span, *due], n_bytes + size
+        return due if len(due) > 1 else []
+
     def _live_spans(self) -> list[_Span]:
         """The folders that make up the table now, oldest first."""
         spans = (_Span(*map(int, name.split("-")[1:])) for name in self.folder.names())

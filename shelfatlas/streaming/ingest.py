@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfatlas.operators.cleaning import price_fault, priced
-from shelfatlas.operators.joins import join_lookup
-from shelfatlas.operators.prices import ITEM
+from shelfatlas.operators.prices import ITEM, attach_bundle
 from shelfatlas.operators.text_match import assign_zone
 from shelfatlas.plans.stages import Study
 from shelfatlas.sources.deliveries import delivered_records
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS, Inputs
-from shelfatlas.storage.batch_tables import AppendTable
+from shelfatlas.storage.batch_tables import AppendTable, MergeTable
 from shelfatlas.storage.scratch import checkpoint
 from shelfatlas.streaming.workspace import Pace, Workspace
 
@@ -60,27 +59,24 @@ def stream_enrich_observations(
 ) -> DataFrame:
     """Append each observation once, with its ZIP and bundles, to the workspace's ``enriched`` table; return that.
 
-    A copy may be re-sent at any time, so no watermark could bound a store of seen ids. The table itself is
-    that store: each batch is checked against the range of its ids there.
+    A copy may be re-sent at any time, so no watermark could bound a store of seen ids. They are kept sorted and
+    compacted in the table ``seen``, of which a batch reads only the ranges that its own ids fall in.
     """
     study = Study(spark, inputs)
     centroids = checkpoint(study.centroids)
     space = Workspace(spark, workspace, pace)
     enriched = AppendTable(space / "enriched", _ENRICHED)
+    seen = MergeTable(space / "seen", "obs_id bigint", DataFrame.distinct, sorted_by="obs_id")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         located = assign_zone(batch, centroids).where("zipcode IS NOT NULL")
-        rows = study.bundles.join(located).to(enriched.schema).distinct()
-        enriched.append(batch_id, rows if enriched.is_empty() else _without_stored(checkpoint(rows), enriched.read()))
+        rows = attach_bundle(located, study.bundles).where("bundle IS NOT NULL").to(enriched.schema).distinct()
+        if batch_id:
+            seen.upsert(batch_id - 1, enriched.read(first_batch=seen.next_batch()))
+            rows = checkpoint(rows)
+            rows = rows.join(seen.read_keys(rows), "obs_id", "left_anti")
+        enriched.append(batch_id, rows)
 
     stream = priced(space.read(inputs, "observations"))
     space.run(stream.select("obs_id", "loc_lat", "loc_long", *ITEM, "price"), enrich)
     return enriched.read()
-
-
-def _without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose id is not stored. The large table is only scanned: the batch's ids are brought to it."""
-    lowest, highest = rows.agg(F.min("obs_id"), F.max("obs_id")).first()
-    in_range = stored.select("obs_id").where(F.col("obs_id").between(F.lit(lowest), F.lit(highest)))
-    resent = join_lookup(in_range, rows.select("obs_id"), ["obs_id"], "left_semi")
-    return join_lookup(rows, resent, ["obs_id"], "left_anti")

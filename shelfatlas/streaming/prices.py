@@ -67,7 +67,7 @@ def stream_weekly_prices(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         figures = aggregate_by_position(
-            prices.attach_bundle(batch, study.bundles),
+            prices.in_price_groups(batch, study.bundles),
             centroids,
             ["week_start", *PRICE_GROUP],
             F.count("*").alias("n_prices"),

@@ -4,10 +4,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfatlas.session import build_session
 from shelfatlas.settings import BLOCK_LINES, BROADCAST_BYTES, TASK_ROWS
+from shelfatlas.storage.batch_tables import MergeTable
 from tests.helpers import settings, write_tables
 from tests.odd_rows import ODD_ROWS
 
@@ -33,19 +34,25 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +68,19 @@ def no_broadcast(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def key_reads(monkeypatch) -> list[DataFrame]:
+    """What each lookup by keys in a merged table returned."""
+    reads, read_keys = [], MergeTable.read_keys
+
+    def recording(table: MergeTable, keys: DataFrame) -> DataFrame:
+        reads.append(read_keys(table, keys))
+        return reads[-1]
+
+    monkeypatch.setattr(MergeTable, "read_keys", recording)
+    return reads
+
+
 @pytest.fixture(params=["whole", "split"])
 def any_split(request, spark) -> Iterator[None]:
     """Run the test as usual, and again with limits so low that sheets, rings and graphs span many tasks."""

@@ -36,6 +36,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Spark takes from the files to compute these, after skipping what their statistics rule out."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = rows.select("*")
+        fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
@@ -123,6 +132,11 @@ def observation(obs_id: int, **values) -> tuple:
     return tuple({"obs_id": obs_id, **values}.get(name) for name in OBSERVATION_COLUMNS)
 
 
+def with_ids(observations: DataFrame, ids: str) -> DataFrame:
+    """Each observation once for every id of an SQL array."""
+    return observations.selectExpr(f"explode({ids}) AS obs_id", "* EXCEPT (obs_id)")
+
+
 def sheet(stem: str, polygons: Iterable[tuple]) -> dict[str, list[tuple]]:
     """The rows of both boundary tables for polygons given as ``(name, outer ring, hole, ...)``, with ids from 1."""
     names, outlines = [], []

@@ -8,11 +8,12 @@ import pytest
 
 from shelfatlas.catalog import JOBS
 from shelfatlas.cli import main
-from shelfatlas.sources.files import read_csv, read_lines
-from shelfatlas.sources.sinks import save_csv
+from shelfatlas.plans.maps import zone_value_map, zone_value_map_from_files
+from shelfatlas.sources.files import read_csv, read_csv_table, read_lines
+from shelfatlas.sources.sinks import save_csv, save_lines
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS
-from tests.helpers import assert_rows, box, frame, settings, sheet, write_tables
-from tests.worked_example import COEFFICIENTS, ROWS
+from tests.helpers import assert_rows, box, frame, inputs_of, numbered, settings, sheet, table, write_tables
+from tests.worked_example import COEFFICIENTS, MAP_ROWS, POLYGONS, ROWS
 
 
 @pytest.fixture
@@ -37,8 +38,36 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_s
     (tmp_path / "long.txt").write_text("\n".join(files["long.txt"]), encoding="utf-8")
     (tmp_path / "crlf.txt").write_bytes(b"a\r\n\r\nb\r\n")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"x\ny\n"))
-    lines = [(Path(row.file_name).name, row.line_no, row.line) for row in read_lines(spark, str(tmp_path)).collect()]
-    assert_rows(lines, [(name, n, line) for name, content in files.items() for n, line in enumerate(content)])
+    assert_rows(read_lines(spark, str(tmp_path)), numbered(files))
+
+
+def test_a_file_is_named_by_its_path_below_the_folder_that_was_given(spark, tmp_path):
+    (tmp_path / "in put" / "deep").mkdir(parents=True)
+    name = "é 100%+.txt"
+    (tmp_path / "in put" / "deep" / name).write_text("x")
+    for path, folders in {"in put": "deep/", "in put/d*/*": "deep/", f"in put/deep/{name}": ""}.items():
+        assert_rows(read_lines(spark, f"{tmp_path}/{path}"), [(folders + name, 0, "x")])
+
+
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    for name in ("_SUCCESS", "south.dat", "sheets/_north.dat"):
+        (tmp_path / name).write_text("x")
+    with pytest.raises(ValueError, match="_north.dat"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_lines_saved_in_parts_read_back_as_their_files(spark, tmp_path):
+    rows = numbered({"_big a/b%20:c.txt": [str(n) * (n % 3) for n in range(500)], "small": ["", "x"]})
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        save_lines(table(spark, "income_lines", rows).repartition(3), f"{tmp_path}/lines")
+    assert len(list(tmp_path.glob("lines/*big*/part-*"))) > 4
+    assert_rows(read_lines(spark, f"{tmp_path}/lines"), rows)
+
+
+def test_only_an_unquoted_empty_field_of_a_csv_table_is_null(spark, tmp_path):
+    (tmp_path / "products.csv").write_text('uuid,bundle\na,\nb,""\nc," x, ""y"" "\n')
+    assert_rows(read_csv_table(spark, str(tmp_path)), [("a", None), ("b", ""), ("c", ' x, "y" ')])
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, small_splits):
@@ -55,32 +84,88 @@ def test_saved_csv_reads_back_unchanged(spark):
     assert_rows(save_csv(frame(spark, "label string, n bigint, r double", rows)), rows, tolerance=0)
 
 
-def test_study_command_goes_from_raw_files_to_saved_coefficients(spark, tmp_path):
+@pytest.fixture
+def raw_files(tmp_path) -> list[str]:
+    """The worked example as files, and the options that name them."""
     paths = {
         "observations": write_csv(tmp_path / "prices.csv", OBSERVATION_COLUMNS, ROWS["observations"]),
         "taxonomy": write_csv(tmp_path / "products.csv", ["uuid", "product", "bundle"], ROWS["taxonomy"]),
         "zones": write_lines(tmp_path / "zones.csv", ROWS["zone_lines"]),
         "income": write_lines(tmp_path / "income.csv", ROWS["income_lines"]),
         "gazetteer": f"{write_tables(tmp_path, ROWS)}/gazetteer.parquet",
-        "output": tmp_path / "out",
     }
-    main(["study", *(f"--{name}={path}" for name, path in paths.items())])
-    saved = spark.read.csv(str(paths["output"]), "bundle string, n bigint, r double", header=True, escape='"')
-    assert_rows(saved, COEFFICIENTS)
+    return [f"--{name}={path}" for name, path in paths.items()]
+
+
+def write_sheet(folder: Path, rows: dict) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, suffix in {"boundary_name_lines": "a.dat", "boundary_ring_lines": ".dat"}.items():
+        write_lines(folder / f"{rows[name][0][0]}{suffix}", rows[name])
+    return str(folder)
+
+
+def saved_csv(spark, folder: Path, schema: str):
+    return spark.read.csv(str(folder), schema, header=True, escape='"')
+
+
+def test_study_command_goes_from_raw_files_to_saved_coefficients(spark, tmp_path, raw_files):
+    main(["study", *raw_files, f"--output={tmp_path}/out"])
+    assert_rows(saved_csv(spark, tmp_path / "out", "bundle string, n bigint, r double"), COEFFICIENTS)
+
+
+def test_report_command_saves_all_outputs_of_the_study(spark, tmp_path, raw_files):
+    sheets, out = write_sheet(tmp_path / "sheets", MAP_ROWS), tmp_path / "out"
+    main(["report", *raw_files, f"--boundaries={sheets}", "--bundle=fruit", f"--output={out}"])
+    assert_rows(saved_csv(spark, out / "coefficients", "bundle string, n bigint, r double"), COEFFICIENTS)
+    points = saved_csv(spark, out / "points", "z int, x double, y double")
+    assert_rows(points, [(92101, 100.0, 1.0), (92103, 300.0, 1.0)])
+    assert_rows(saved_csv(spark, out / "values", "z string, x double"), [("92101", 100.0), ("92103", 300.0)])
+    shades = spark.read.parquet(str(out / "map")).select("zipcode", "shade")
+    assert_rows(shades, [("92101", 1 / 3), ("92103", 1.0), ("92105", 0.0)])
+
+
+def test_any_job_and_any_sql_run_from_raw_files(spark, tmp_path, raw_files):
+    main(["run", "bundle_scatter_points", *raw_files, "--set", "bundle=dairy", f"--output={tmp_path}/points"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/points"), [(92101, 100.0, 1.0)])
+    sizes = {"taxonomy": 4, "observation_csv_load": 17, "bundled_observations": 12, "income_price_pairs": 17}
+    statement = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in sizes)
+    main(["sql", statement, *raw_files, f"--output={tmp_path}/sizes"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/sizes"), sizes.items())
+    with pytest.raises(SystemExit, match="either --inputs"):
+        main(["sql", statement])
+
+
+def test_lasting_results_need_a_folder_and_land_in_it(spark, tmp_path, raw_files):
+    options = {
+        "stream_weekly_prices": "workspace",
+        "incremental_zone_price_index": "folder",
+        "rejected_input_lines": "quarantine",
+        "sorted_bundle_table": "--output",
+    }
+    for job, option in options.items():
+        with pytest.raises(SystemExit, match=f"{option}.FOLDER"):
+            main(["run", job, *raw_files])
+    main(["run", "sorted_bundle_table", *raw_files, f"--output={tmp_path}/sorted"])
+    assert spark.read.parquet(f"{tmp_path}/sorted").columns == ["sort_position", "bundle", "zone"]
+
+
+def test_map_from_files_equals_the_map_from_tables(spark, tmp_path):
+    rows = {**MAP_ROWS, **sheet("san diego", [(name, box(*sides)) for name, sides in POLYGONS.items()])}
+    values = write_lines(tmp_path / "values.csv", rows["zone_value_lines"])
+    from_files = zone_value_map_from_files(spark, boundaries=write_sheet(tmp_path / "my sheets", rows), values=values)
+    assert_rows(from_files, zone_value_map(spark, inputs_of(spark, rows)))
+    assert {row.stem for row in from_files.collect()} == {"san diego"}
 
 
 def test_map_command_pairs_the_files_of_a_sheet_even_if_its_stem_ends_in_a(spark, tmp_path):
-    (tmp_path / "sheets").mkdir()
     sheets = {"sierra": [("1", box(0, 0, 1, 1)), ("3", box(8, 8, 9, 9))], "coast": [("2", box(2, 2, 3, 3))]}
     for stem, polygons in sheets.items():
-        rows = sheet(stem, polygons)
-        write_lines(tmp_path / "sheets" / f"{stem}a.dat", rows["boundary_name_lines"])
-        write_lines(tmp_path / "sheets" / f"{stem}.dat", rows["boundary_ring_lines"])
+        write_sheet(tmp_path / "sheets", sheet(stem, polygons))
     values = write_csv(tmp_path / "values.csv", ["zip", "value"], [(1, 10), (1, 20), (99, 40)])
     viewport = ["--viewport", "-1", "2", "-1", "2"]
     main(["map", f"--boundaries={tmp_path}/sheets", f"--values={values}", *viewport, f"--output={tmp_path}/map"])
     saved = spark.read.parquet(f"{tmp_path}/map")
-    shaded = saved.selectExpr("substring_index(stem, '/', -1)", "zipcode", "size(polygon)", "shade")
+    shaded = saved.selectExpr("stem", "zipcode", "size(polygon)", "shade")
     assert_rows(shaded, [("sierra", "1", 5, 0.5), ("coast", "2", 5, 0.0)])
 
 

@@ -6,10 +6,11 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
+from shelfatlas.operators import gaps
 from shelfatlas.operators.components import with_components
-from shelfatlas.operators.neighbourhood import fill_gaps
 from shelfatlas.plans.maps import fill_map_gaps
-from tests.helpers import assert_rows, box, frame, inputs_of, numbered, sheet
+from shelfatlas.settings import TASK_ROWS
+from tests.helpers import assert_rows, box, frame, inputs_of, numbered, settings, sheet
 
 
 def adjacency(edges) -> dict[int, set[int]]:
@@ -56,7 +57,9 @@ def test_gaps_are_filled_from_the_outside_in(spark, any_split):
     lattice = [(n, n + step) for n in range(16) for step in (1, 4) if n + step < 16 and (step == 4 or n % 4 < 3)]
     chain = [(n, n + 1) for n in range(20, 28)]
     cut_off = [(40, 41)]
-    edges = lattice + chain + cut_off
+    draw = random.Random(3)
+    tangle = {tuple(sorted(draw.sample([13, 28, *range(60, 100)], 2))) for _ in range(55)}
+    edges = [*lattice, *chain, *cut_off, *tangle]
     neighbours = adjacency(edges)
     zones = [*neighbours, 50, 51]
     known = {0: 8.0, 3: 0.0, 13: -3.0, 20: 1.0, 28: 2.0, 50: 5.0}
@@ -67,7 +70,7 @@ def test_gaps_are_filled_from_the_outside_in(spark, any_split):
         offers = {zone: [layer[n] for n in neighbours[zone] if n in layer] for zone in zones if zone not in filled}
         layer, hops = {zone: fmean(values) for zone, values in offers.items() if values}, hops + 1
 
-    result = fill_gaps(
+    result = gaps.fill_gaps(
         frame(spark, "zipcode bigint, zone_value double", [(zone, known.get(zone)) for zone in zones]),
         frame(spark, "zipcode_a bigint, zipcode_b bigint", edges),
     )
@@ -80,3 +83,14 @@ def test_a_value_travels_along_a_strip_of_any_length(spark):
     rows["zone_value_lines"] = numbered({"values.csv": ["zip,value", "1,3", "01,4", "002,9", "lake,9"]})
     expected = [(n, n - 1, 4.0) for n in range(1, 301)] + [(500, None, None)]
     assert_rows(fill_map_gaps(spark, inputs_of(spark, rows)), expected)
+
+
+def test_passes_follow_the_slices_crossed_and_not_the_hops(spark, monkeypatch):
+    zipcodes = random.Random(5).sample(range(1000), 300)
+    rows = sheet("s", [(zipcode, box(n / 4, 0, (n + 1) / 4, 1)) for n, zipcode in enumerate(zipcodes)])
+    rows["zone_value_lines"] = numbered({"values.csv": ["zip,value", f"{zipcodes[0]},3"]})
+    sizes, fill_slices = [], gaps._fill_slices
+    monkeypatch.setattr(gaps, "_fill_slices", lambda links: sizes.append(links.count()) or fill_slices(links))
+    with settings(spark, {TASK_ROWS.key: 100}):
+        assert_rows(fill_map_gaps(spark, inputs_of(spark, rows)), [(z, n, 3.0) for n, z in enumerate(zipcodes)])
+    assert len(sizes) == 6 and max(sizes[1:]) <= 100

@@ -6,7 +6,7 @@ from shelfatlas.operators import prices
 from shelfatlas.plans.maintenance import StoredPriceIndex, merge_observation_deliveries
 from shelfatlas.plans.study import zone_price_index
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS, location
-from tests.helpers import assert_rows, inputs_of, numbered, table
+from tests.helpers import assert_rows, inputs_of, numbered, rows_scanned, table, with_ids
 from tests.worked_example import ROWS
 
 HEADER = "obs_id,received_at,loc_lat,loc_long,normalized_price,normalized_size_units,spec_uuid"
@@ -57,6 +57,18 @@ def test_stored_index_follows_corrections_of_corrections_through_a_failed_run(sp
     assert_rows(index().read(), zone_price_index(spark, {**inputs, "observations": merged}))
 
 
+def test_a_correction_reads_only_the_part_of_the_ledger_that_it_touches(spark, tmp_path, key_reads):
+    inputs = inputs_of(spark, ROWS)
+    index = StoredPriceIndex(spark, inputs, str(tmp_path))
+    index.build(with_ids(table(spark, "observations", ROWS["observations"][:1]), "sequence(0L, 399999)"))
+    lines = [HEADER, *(f"{obs_id},2025-01-02 00:00:00,32.7811,-117.1633,1,g,v" for obs_id in (77, 400_000))]
+    index.apply(table(spark, "observation_lines", numbered({"late": lines})))
+    assert_rows(index.read(), [(92101, "vegetables", 399_999, 1.0), (92102, "vegetables", 2, 1.0)])
+    (stored,) = key_reads
+    assert rows_scanned(stored) <= 400_000 / 10
+    assert [len(spark.read.parquet(str(folder)).head(3)) for folder in sorted(tmp_path.glob("ledger/*"))] == [3, 2]
+
+
 def test_deliveries_need_an_index_to_apply_to(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredPriceIndex(spark, inputs_of(spark, ROWS), str(tmp_path)).apply(table(spark, "observation_lines", []))

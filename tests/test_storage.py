@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.storage.batch_tables import AppendTable, MergeTable
 from shelfatlas.storage.folders import Folder
-from shelfatlas.storage.scratch import scratch_root
+from shelfatlas.storage.scratch import LoopTable, scratch_root
 from tests.helpers import assert_rows, frame
 
 
@@ -64,5 +65,29 @@ def test_upserts_count_once_and_leave_few_folders_to_read(spark, tmp_path):
         sums.upsert(batch_id, frame(spark, schema, [("all", 1), ("all", 1), (str(batch_id % 2), batch_id)]))
     assert_rows(sums.read(), [("all", 14), ("0", 12), ("1", 9)])
     read = {str(Path(file.removeprefix("file://")).parent) for file in sums.read().inputFiles()}
-    assert len(read) == 3
-    assert len(sums.superseded()) == 4 and read.isdisjoint(sums.superseded())
+    assert len(read) <= 3
+    assert len(sums.superseded()) == 7 - len(read) and read.isdisjoint(sums.superseded())
+
+
+def test_small_batches_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
+    ids = MergeTable(Folder(spark, tmp_path), "id bigint", DataFrame.distinct, sorted_by="id")
+    ids.upsert(0, spark.range(200_000))
+    for batch_id, key in enumerate([-(2**63), 2**63 - 1, -7, -7], start=1):
+        ids.upsert(batch_id, frame(spark, "id bigint", [(key,)]))
+    folders = {Path(file).parent.name for file in ids.read().inputFiles()}
+    assert "batches-0000000000-0000000000" in folders and len(folders) <= 3
+
+    keys = [(-(2**63),), (-7,), (2**63 - 1,)]
+    assert_rows(ids.read_keys(frame(spark, "id bigint", keys)), keys)
+    assert_rows(ids.read_keys(spark.range(0)), [])
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    def tables() -> set[str]:
+        return {name for name in Folder(spark, scratch_root(spark)).names() if name.startswith("loop")}
+
+    before, table, rows = tables(), LoopTable(), spark.range(1)
+    for _ in range(4):
+        rows = table.replace(rows.selectExpr("id + 1 AS id"))
+    assert_rows(rows, [(4,)])
+    assert before < tables() and len(tables() - before) == 1

@@ -13,7 +13,8 @@ from shelfatlas.catalog import JOBS
 from shelfatlas.definitions import definition
 from shelfatlas.sources.tables import SCHEMAS, location
 from shelfatlas.streaming.workspace import Pace, Workspace
-from tests.helpers import assert_matches_sql, assert_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_rows, inputs_of, rows_scanned, with_ids, write_tables
+from tests.worked_example import ROWS
 
 STREAMED_TABLE = {
     "stream_delivery_ingest": "observation_lines",
@@ -71,6 +72,17 @@ def test_ingested_tables_are_plain_parquet_and_a_run_without_news_adds_nothing(s
     assert_rows(reasons, [(reason, sum(row[f"n_{reason}"] for row in first)) for reason in ("shifted", "bad_price")])
 
 
+def test_an_old_copy_is_dropped_without_reading_all_ids_since(spark, tmp_path, key_reads):
+    inbox, price = str(tmp_path / "inbox"), inputs_of(spark, ROWS)["observations"].where("obs_id = 0")
+    inputs = {**inputs_of(spark, ROWS), "observations": inbox}
+    for ids in ("sequence(0L, 399999)", "array(77L, 400000, 400001)"):
+        with_ids(price, ids).write.mode("append").parquet(inbox)
+        enriched = JOBS["stream_enrich_observations"](spark, inputs, workspace=str(tmp_path / "work"))
+    assert enriched.count() == 400_002
+    (seen,) = key_reads
+    assert rows_scanned(seen) <= 400_000 / 10
+
+
 def test_a_delivery_without_its_header_stops_the_stream_instead_of_being_lost(spark, tmp_path):
     inputs = write_tables(tmp_path, {"observation_lines": [("torn.csv", 7, "1,2")]})
     with pytest.raises(StreamingQueryException, match="torn.csv arrived without its header"):

@@ -4,7 +4,7 @@ Weighted income is 100, 200 and 300 in ZIPs 92101, 92102 and 92103. ZIP 92105 ha
 lifts the mean price of vegetables from 2 to 4. The last six observations are dropped, each for another reason.
 """
 
-from tests.helpers import numbered, observation
+from tests.helpers import box, numbered, observation, sheet
 
 _PRICES = [
     ("32.7211", "-117.1633", "1", "g", "v"),
@@ -56,3 +56,30 @@ ROWS = {
 }
 
 COEFFICIENTS = [("vegetables", 3, 0.5), (MEAT, 3, -1.0), ("dairy", 1, None), ("fruit", 2, None)]
+
+# Each ZIP and bundle with its number of prices and its food metric.
+INDEX = [
+    (92101, "vegetables", 1, 0.25),
+    (92102, "vegetables", 1, 0.75),
+    (92103, "vegetables", 1, 0.5),
+    (92105, "vegetables", 1, 2.5),
+    (92101, MEAT, 1, 1.5),
+    (92102, MEAT, 2, 1.0),
+    (92103, MEAT, 1, 0.5),
+    (92101, "dairy", 1, 1.0),
+    (92101, "fruit", 1, 1.0),
+    (92103, "fruit", 1, 1.0),
+]
+WEIGHTED_INCOME = {92101: 100.0, 92102: 200.0, 92103: 300.0}
+
+# Three ZIPs in a row from south to north. The first also covers the shop that text matching gives to 92102.
+POLYGONS = {
+    "92101": (-117.25, 32.7, -117.0, 32.8),
+    "92103": (-117.25, 32.8, -117.0, 32.9),
+    "92105": (-117.25, 32.9, -117.0, 33.0),
+    "lake": (0.0, 0.0, 1.0, 1.0),
+}
+MAP_ROWS = {
+    **sheet("bay", [(name, box(*sides)) for name, sides in POLYGONS.items()]),
+    "zone_value_lines": numbered({"values.csv": ["zip,value", "92101,10", "92103,30", "92105,20", "99999,40"]}),
+}
