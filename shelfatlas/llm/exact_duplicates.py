@@ -44,20 +44,14 @@ def exact_duplicate_groups(
     ``group_size``, and is marked like its twin; :func:`drop_exact_duplicates` keeps only one of them. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    alone, suspects = _split(docs, F.col(doc_id), content, preference, doc_id, content_hash)
+    rows = docs.select(F.col(doc_id), _rank(preference, doc_id), or_empty(content)).toDF("doc_id", "rank", "content")
+    rows = rows.withColumns({name: figure(F.col("content")) for name, figure in figures.items()})
+    alone, suspects = _split(rows, "content", content_hash)
     suspects = store(suspects)
-    groups = suspects.groupBy("hash", "content").agg(
-        F.min("rank")["id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
-    placed = salted_join(suspects, groups, ["hash", "content"])
-    alone = alone.withColumns({"keep_id": F.col("row"), "group_size": F.lit(1)})
-    return placed.unionByName(alone).select(
-        F.col("row").alias("doc_id"),
-        "keep_id",
-        "group_size",
-        F.col("row").eqNullSafe(F.col("keep_id")).alias("kept"),
-        *(figure(F.col("content")).alias(name) for name, figure in figures.items()),
-    )
+    groups = suspects.groupBy("content").agg(F.min("rank")["id"].alias("keep_id"), F.count("*").alias("group_size"))
+    alone = alone.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
+    placed = salted_join(suspects, groups, ["content"]).unionByName(alone)
+    return placed.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id AS kept"), *figures)
 
 
 def drop_exact_duplicates(
@@ -68,30 +62,20 @@ def drop_exact_duplicates(
     content_hash: ContentHash = hash_128,
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`exact_duplicate_groups`."""
-    alone, suspects = _split(docs, F.struct("*"), content, preference, doc_id, content_hash)
-    firsts = suspects.groupBy("hash", "content").agg(F.min_by("row", "rank").alias("row"))
-    return alone.select("row.*").union(firsts.select("row.*"))
+    alone, suspects = _split(docs, content, content_hash)
+    ranked = suspects.select(F.struct("*"), _rank(preference, doc_id), or_empty(content)).toDF("row", "rank", "content")
+    return alone.union(ranked.groupBy("content").agg(F.min_by("row", "rank").alias("row")).select("row.*"))
 
 
-def _split(
-    docs: DataFrame,
-    row: Column,
-    content: ColumnOrName,
-    preference: Column | None,
-    doc_id: str,
-    content_hash: ContentHash,
-) -> tuple[DataFrame, DataFrame]:
-    """The documents whose hash occurs once, and the others, as ``row``, ``rank``, ``content`` and ``hash``."""
+def _rank(preference: Column | None, doc_id: str) -> Column:
+    """The order in which the rows of a group have a claim to stay."""
     preference = F.lit(0) if preference is None else preference
-    rank = F.struct(
-        preference.isNull().alias("no_preference"),
-        preference.alias("preference"),
-        F.isnull(doc_id).alias("no_id"),
-        F.col(doc_id).alias("id"),
-    )
-    rows = docs.select(row.alias("row"), rank.alias("rank"), or_empty(content).alias("content"))
-    rows = rows.withColumn("hash", content_hash(F.col("content")))
-    counts = rows.groupBy("hash").agg(F.count("*").alias("n_rows"))
-    shared = Lookup(counts.where("n_rows > 1"), ["hash"])
+    return F.struct(preference.isNull(), preference.alias("preference"), F.isnull(doc_id), F.col(doc_id).alias("id"))
+
+
+def _split(docs: DataFrame, content: ColumnOrName, content_hash: ContentHash) -> tuple[DataFrame, DataFrame]:
+    """The documents whose hash occurs once, and the others, whose bytes have yet to be compared."""
+    rows = docs.select(F.struct("*").alias("row"), content_hash(or_empty(content)).alias("hash"))
+    shared = Lookup(rows.groupBy("hash").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), ["hash"])
     rows = shared.join(rows, "left", counts=shared.rows)
-    return rows.where("n_rows IS NULL").drop("n_rows"), rows.where("n_rows IS NOT NULL").drop("n_rows")
+    return rows.where("n_rows IS NULL").select("row.*"), rows.where("n_rows IS NOT NULL").select("row.*")
