@@ -24,7 +24,7 @@ RULES = {
 _CANDIDATE_CHARS = 20
 
 _FOUND = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint, score: double>>"
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,10 @@ def scan_secrets(
     without a digit are the examples of ordinary text. Then every long string that no rule covers is scored, and
     becomes a span of kind ``like_<kind>`` from ``min_score`` bits on. The rules' spans stay whatever their score.
 
-    Positions count code points. Spans are ordered by start and then as the rules are, learned ones last. A text
-    of any length is scanned whole, and a null text is empty. Repeated rows and rows with a null id are each
+    Positions count code points. The span of an assignment includes its name; the secret itself runs from
+    ``secret_start``. Spans are ordered by start, and then as the rules are, learned ones last.
+
+    A text of any length is scanned whole, and a null text is empty. Repeated rows and rows with a null id are each
     scanned. Other columns are ignored, and an empty table gives an empty result.
     """
     found = map_values(utf8(text), lambda: _find, _FOUND)
@@ -89,10 +91,10 @@ def scan_secrets(
 
     def judge(candidates: list[dict]) -> list[tuple]:
         spans = []
-        for candidate in candidates:
-            score, kind = formats.best_format(candidate["value"])
-            if candidate["kind"] or (score is not None and score >= min_score):
-                spans.append((candidate["kind"] or f"like_{kind}", candidate["start"], candidate["end"], score))
+        for kind, start, end, value in map(dict.values, candidates):
+            score, likeliest = formats.best_format(value)
+            if kind or (score is not None and score >= min_score):
+                spans.append((kind or f"like_{likeliest}", start, end, end - len(value), score))
         return spans
 
     return found.select("doc_id", map_values(F.col("found"), lambda: judge, _SPANS).alias("spans"))
@@ -102,7 +104,7 @@ def _find(data: bytes) -> list[tuple[str | None, int, int, str]]:
     """The rules' matches and, without a kind, the candidates that they do not cover, in the order of the spans."""
     text = data.decode(errors="replace")
     found = [
-        (kind, *match.span(1), match[1])
+        (kind, *match.span(), match[1])
         for kind, (pattern, min_chars) in RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= min_chars

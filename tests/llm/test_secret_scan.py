@@ -22,7 +22,7 @@ def made_up(rng, prefix, alphabet, length):
 
 
 def spans_of(scanned):
-    return [(row.doc_id, [span[:3] for span in row.spans]) for row in scanned.collect()]
+    return [(row.doc_id, [span[:4] for span in row.spans]) for row in scanned.collect()]
 
 
 def test_merging_recovers_a_known_automaton():
@@ -41,13 +41,13 @@ def test_rules_on_odd_documents(spark):
     rows = {
         None: [],
         "": [],
-        f'😀 API_Key" :  "{digits}"': [("assign", 15, 39), ("hex", 15, 39)],
-        f"token={key}": [("assign", 6, 26), ("access", 6, 26)],
+        f'😀 API_Key" :  "{digits}"': [("assign", 2, 39, 15), ("hex", 15, 39, 15)],
+        f"token={key}": [("assign", 0, 26, 6), ("access", 6, 26, 6)],
         f"passwd=short {key[:-1]}": [],
-        "token=token=abcdef": [("assign", 6, 18)],
+        "token=token=abcdef": [("assign", 0, 18, 6)],
         "token=token: abcdefgh": [],
         "ſecret=abcdefgh toKen=abcdefgh secret\t=abcdefgh": [],
-        f"{filler}{key}": [("access", 150_000, 150_020)],
+        f"{filler}{key}": [("access", 150_000, 150_020, 150_000)],
     }
     docs = with_clashing_columns(documents(spark, [(n or None, text) for n, text in enumerate(rows)] * 2))
     assert_rows(spans_of(scan_secrets(docs)), [(n or None, spans) for n, spans in enumerate(rows.values())] * 2)
@@ -66,7 +66,7 @@ def test_formats_find_unlabelled_credentials_and_leave_other_strings(spark):
     rows = [(0, text) for text in texts] + [(-1, f"see {text} here") for text in harmless]
     rows += [(n, f"use {value}.") for n, (value, _) in enumerate(hidden, start=1)]
     found = spans_of(scan_secrets(documents(spark, rows), known).where("doc_id != 0"))
-    expected = [(n, [(kind, 4, 4 + len(value))]) for n, (value, kind) in enumerate(hidden, start=1)]
+    expected = [(n, [(kind, 4, 4 + len(value), 4)]) for n, (value, kind) in enumerate(hidden, start=1)]
     assert_rows(found, expected + [(-1, [])] * len(harmless))
 
 
@@ -79,7 +79,7 @@ def test_report_on_the_sample_equals_a_direct_search(spark, sample):
     def figures(text):
         assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
         kinds = {
-            "assign": [m.span(2) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6],
+            "assign": [m.span() for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
             "hex": [m.span() for m in re.finditer(f"[{HEX}]+", text) if len(m[0]) >= 24],
         }
