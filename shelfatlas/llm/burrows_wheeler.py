@@ -5,7 +5,8 @@ The text is read as a circle, so it needs no terminator and may hold any byte.
 
 import numpy as np
 
-from shelfatlas.llm.batches import ranges, run_starts
+from shelfatlas.functions.arrays import ranges
+from shelfatlas.llm.batches import run_starts
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:

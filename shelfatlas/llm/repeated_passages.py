@@ -26,9 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfatlas.llm.batches import ranges, run_starts, scramble, utf8
+from shelfatlas.functions.arrays import ranges
+from shelfatlas.llm.batches import flatten, run_starts, scramble, utf8
 from shelfatlas.llm.burrows_wheeler import least_among_equals
-from shelfatlas.llm.text_blocks import Runs, TextBlock, flatten
+from shelfatlas.llm.text_blocks import Runs, TextBlock
 from shelfatlas.settings import SHUFFLE_PARTITIONS
 
 _PIECE_BYTES = 8192

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfatlas.llm.batches import fold_windows, run_starts, scramble, window_hashes
+from shelfatlas.llm.batches import flatten, fold_windows, run_starts, scramble, window_hashes
 
 # Hashing a chunk of this size stays within the processor's cache.
 _CHUNK_BYTES = 1 << 15
@@ -19,14 +19,6 @@ class Runs(NamedTuple):
     anchor: np.ndarray
 
 
-def flatten(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of binary values end to end, and the offsets at which each begins and the last one ends."""
-    values = values.cast(pa.large_binary()).combine_chunks()
-    _, offsets, content = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 class TextBlock:
     """The rows (``doc_id``, ``data``) of one block, laid end to end in an order that every task finds alike."""
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import ColumnOrName
-from shelfatlas.llm.batches import map_values, slices, utf8
-from shelfatlas.llm.text_blocks import flatten
+from shelfatlas.llm.batches import flatten, map_values, slices, utf8
 from shelfatlas.llm.transducer import MergeTransducer, Utf8Stream
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
