@@ -4,11 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
@@ -43,12 +48,31 @@ def store(rows: DataFrame) -> DataFrame:
     This takes longer to set up than :func:`checkpoint`, but many rows are read faster, and the size estimate
     starts afresh. Loops need that: a checkpoint inherits its plan's estimate, which each join squares.
     """
-    return _write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return _Table(rows, "table").rows
+
+
+class _Table:
+    """Rows written to a new folder of the table's own making, which is all that it can remove."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, label)
+        rows.write.parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+        if cleanup := _cleanup.get():
+            cleanup.callback(self.remove)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that the block stores when it ends. What must outlive it has to be a :func:`checkpoint`."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
@@ -67,18 +91,14 @@ class LoopTable:
     """A table that a loop writes anew in each pass. Only its latest version is kept, and may be read."""
 
     def __init__(self):
-        self._path: str | None = None
+        self._latest: _Table | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """:func:`store` the rows, and then remove the version that this table stored before them."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, "loop")
-        stored = _write_table(rows, path)
-        if self._path:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._path)
-            superseded.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(superseded, True)
-        self._path = path
-        return stored
+        superseded, self._latest = self._latest, _Table(rows, "loop")
+        if superseded:
+            superseded.remove()
+        return self._latest.rows
 
     def replace_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """:meth:`replace` the table, and return it with the values of the aggregates."""

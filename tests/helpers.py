@@ -45,6 +45,10 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()

@@ -11,7 +11,17 @@ from shelfatlas.operators.ring_faults import nearby_edges
 from shelfatlas.plans import loading, maps, quality
 from shelfatlas.plans.stages import Boundaries
 from shelfatlas.settings import BLOCK_LINES
-from tests.helpers import assert_matches_sql, assert_rows, box, inputs_of, numbered, settings, sheet, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    box,
+    inputs_of,
+    numbered,
+    rows_per_task,
+    settings,
+    sheet,
+    write_tables,
+)
 
 
 def test_a_polygon_keeps_its_vertices_and_holes_in_file_order(spark, any_split):
@@ -100,8 +110,7 @@ def test_simplified_rings_equal_those_of_the_recursive_rule(spark, any_split):
 
 
 def pairs_per_task(spark, ring) -> list[int]:
-    pairs = nearby_edges(Boundaries(spark, inputs_of(spark, sheet("s", [("ring", ring)]))).pieces)
-    return [row["count"] for row in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return rows_per_task(nearby_edges(Boundaries(spark, inputs_of(spark, sheet("s", [("ring", ring)]))).pieces))
 
 
 def test_one_crossing_is_found_among_long_thin_teeth_without_pairing_them_all(spark):

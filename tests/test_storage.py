@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.storage.batch_tables import AppendTable, MergeTable
 from shelfatlas.storage.folders import Folder
-from shelfatlas.storage.scratch import LoopTable, scratch_root
+from shelfatlas.storage.scratch import LoopTable, checkpoint, scratch_root, store, temporary_tables
 from tests.helpers import assert_rows, frame
 
 
@@ -91,3 +91,12 @@ def test_a_loop_keeps_only_its_latest_table(spark):
         rows = table.replace(rows.selectExpr("id + 1 AS id"))
     assert_rows(rows, [(4,)])
     assert before < tables() and len(tables() - before) == 1
+
+
+def test_temporary_tables_go_when_their_block_ends_and_no_others(spark):
+    earlier = store(spark.range(3))
+    with temporary_tables():
+        doubled = store(earlier.selectExpr("2 * id AS id"))
+        result = checkpoint(doubled)
+    assert not any(Folder(spark, file).exists() for file in doubled.inputFiles())
+    assert_rows(result.union(earlier).union(store(spark.range(1))), [(n,) for n in (0, 2, 4, 0, 1, 2, 0)])

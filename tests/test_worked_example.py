@@ -262,7 +262,8 @@ REPORTS = {
     ),
     "zone_price_extremes": Case(
         [(VEGETABLES, "dearest", 92105), (VEGETABLES, "cheapest", 92101), (MEAT, "cheapest", 92103)]
-        + [(MEAT, "dearest", 92101), *((b, side, 92101) for b in ("dairy", "fruit") for side in ("dearest", "cheapest"))],
+        + [(MEAT, "dearest", 92101)]
+        + [(bundle, side, 92101) for bundle in ("dairy", "fruit") for side in ("dearest", "cheapest")],
         "bundle side zipcode",
         parameters={"k": 1, "min_prices": 1},
     ),
