@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfatlas.settings import BROADCAST_BYTES
 from shelfatlas.storage.scratch import checkpoint
 
 # With this many hashes a filter lets through one in 16 of the keys that it should not.
@@ -29,10 +28,8 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> "BloomFilter":
-        """The filter of the column ``key``. Its size is checked before anything is brought together."""
+        """The filter of the column ``key``. Executors set the bits; only the finished words are brought together."""
         n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
-        if 8 * n_words > max(BROADCAST_BYTES.value(keys.sparkSession), BROADCAST_BYTES.default):
-            raise ValueError(f"A filter of {n_keys} keys takes {8 * n_words} bytes; raise {BROADCAST_BYTES.key}.")
         bits = keys.select(F.explode(_bits(F.col("key"), seed, n_hashes, n_words)).alias("bit"))
         words = dict(bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).collect())
         # One string crosses to the JVM, where Catalyst folds it into an array constant.
@@ -61,7 +58,8 @@ class BloomCascade:
 
         Keys may repeat on both sides. The first filter is sized to let through no more strangers than there are
         listed keys, so the cascade grows with the list and only with the logarithm of the universe, and only
-        keys that pass that filter are ever shuffled.
+        keys that pass that filter are ever shuffled. Every task gets the cascade, which takes under ten bytes
+        per listed key for a universe of trillions, so the caller must bound the list.
         """
         members = checkpoint(listed.select("key").distinct())
         n_members = members.count()

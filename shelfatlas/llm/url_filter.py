@@ -1,6 +1,7 @@
 """Allow and block lists for URLs, applied through a Bloom filter cascade: pages are neither joined nor shuffled."""
 
 import json
+import math
 import string
 from collections.abc import Iterable
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.llm.batches import or_empty
 from shelfatlas.llm.bloom_cascade import BloomCascade
+from shelfatlas.storage.scratch import LoopTable
 
 VERDICTS = ("allow", "block")
 
@@ -26,13 +28,16 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(listing))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow", cascade_rules: int = 4_000_000
+) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, and the ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from
     there to a ``?`` or ``#``. ``rules`` has the columns ``verdict`` (allow or block), ``host`` and ``path``. A rule
     fits its host and all subdomains if the URL's path starts with its own. The longest fitting rule wins, then
     the one with the longer host, then the one that blocks. Without one, ``rule`` is null and ``default`` holds.
+    A list of more than ``cascade_rules`` is applied in parts of that size, each in a pass of its own.
 
     A URL that is null or has no ``://`` has an empty host and path. A rule's null path is empty, and a rule
     without a host is ignored; an unknown verdict is an error. Repeated rules count once, and repeated pages are
@@ -47,17 +52,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     pages = pages.withColumns({"host": _ascii_lower(host), "path": path})
 
     possible = _possible_rules(rules)
-    cascade = BloomCascade.of(
-        listed=rules.select(_key(F.struct("*")).alias("key")),
-        universe=pages.select(F.explode(F.transform(possible, _key)).alias("key")),
-    )
-    fitting = F.filter(possible, lambda rule: cascade.contains(_key(rule)))
-    winner = F.col("rule")
-    return pages.withColumn("rule", F.array_max(F.transform(fitting, _ranked))).withColumns(
+    listed = rules.select(_key(F.struct("*")).alias("key"))
+    universe = pages.select(F.explode(F.transform(possible, _key)).alias("key"))
+    n_parts, passes = max(1, math.ceil(rules.count() / cascade_rules)), LoopTable()
+    pages, winner = pages.withColumn("rule", F.lit(None)), F.col("rule")
+    for part in range(n_parts):
+        cascade = BloomCascade.of(listed.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part), universe)
+        pages = passes.replace(pages) if part else pages
+        pages = pages.withColumn("rule", F.greatest(winner, _best_listed(possible, cascade)))
+    return pages.withColumns(
         {"rule": F.concat(winner["host"], winner["path"]), "verdict": F.coalesce(winner["verdict"], F.lit(default))}
     )
 
 
+def _best_listed(rules: Column, cascade: BloomCascade) -> Column:
+    return F.array_max(F.transform(F.filter(rules, lambda rule: cascade.contains(_key(rule))), _ranked))
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

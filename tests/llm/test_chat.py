@@ -4,7 +4,7 @@ import random
 
 from shelfatlas.llm.chat import TURN_START, parse_turns, prefix_examples, trained_text
 from shelfatlas.llm.tables import SCHEMAS
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_per_task
 from tests.llm.corpus import assert_runs_no_python, with_clashing_columns
 
 
@@ -59,7 +59,7 @@ def test_odd_rows(spark):
 
 def test_examples_of_a_long_conversation_are_written_by_several_tasks(spark):
     examples = prefix_examples(conversations(spark, [(1, n, "assistant", "yes") for n in range(600)]))
-    sizes = [row["count"] for row in examples.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = rows_per_task(examples)
     assert sum(sizes) == 600 and max(sizes) < 300
 
 

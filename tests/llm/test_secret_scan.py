@@ -58,7 +58,8 @@ def test_formats_find_unlabelled_credentials_and_leave_other_strings(spark):
     letters = string.ascii_letters + string.digits
     texts = [f"{prose(rng, 5)} secret: {made_up(rng, 'demo_live_', letters, 24)}" for _ in range(300)]
     texts += ["".join(words(rng, 12)) + " " + "/".join(words(rng, 8)) for _ in range(300)]
-    known = frame(spark, "kind string, value string", [("vault", made_up(rng, "VT-", "ABCDEFGH2345", 25)) for _ in range(300)])
+    vault_keys = [("vault", made_up(rng, "VT-", "ABCDEFGH2345", 25)) for _ in range(300)]
+    known = frame(spark, "kind string, value string", vault_keys)
     hidden = [(made_up(rng, "demo_live_", letters, 23) + "7", "like_assign") for _ in range(50)]
     hidden += [(made_up(rng, "VT-", "ABCDEFGH2345", 25), "like_vault") for _ in range(50)]
     harmless = ["".join(words(rng, 12)) + "2024" for _ in range(50)] + [made_up(rng, "", string.digits, 22)]

@@ -41,15 +41,15 @@ def test_likeness_falls_as_more_is_rewritten(spark):
         rows += [(doc_id, n, " ".join(words(rng, n) + text[n:])) for n in (0, 2, 100, 200)]
     prints = fingerprints(frame(spark, "doc_id bigint, n_new bigint, text string", rows), ["doc_id", "n_new"])
     beside = prints.join(prints.where("n_new = 0").selectExpr("doc_id", "fingerprint AS original"), "doc_id")
-    means = dict(beside.withColumn("alike", likeness("fingerprint", "original")).groupBy("n_new").avg("alike").collect())
-    assert means == pytest.approx({0: 1, 2: 0.955, 100: 0.667, 200: 0.5}, abs=0.04)
+    means = beside.withColumn("alike", likeness("fingerprint", "original")).groupBy("n_new").avg("alike")
+    assert dict(means.collect()) == pytest.approx({0: 1, 2: 0.955, 100: 0.667, 200: 0.5}, abs=0.04)
 
 
 @pytest.mark.parametrize(("radius", "n_blocks", "tile_size"), [(3, 6, 512), (3, 4, 16), (5, 7, 40), (0, 1, 4)])
 def test_search_finds_exactly_the_fingerprints_within_the_radius(spark, radius, n_blocks, tile_size):
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
-    values = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(500)]
+    values = [rng.choice(centres) ^ sum(1 << n for n in rng.sample(range(64), rng.randrange(5))) for _ in range(500)]
     counts = Counter(values)
     expected = [
         (signed(value), n_rows, sorted(signed(other) for other in counts if 0 < (value ^ other).bit_count() <= radius))

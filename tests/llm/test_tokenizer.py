@@ -18,6 +18,9 @@ from tests.llm.corpus import documents, prose, sample_texts, with_clashing_colum
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
+# Bytes at the borders of the ranges that UTF-8 tells apart.
+BORDER_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -54,7 +57,7 @@ def test_lookahead_does_not_grow_with_the_piece(tokenizer):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"), max_size=5)))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES), max_size=5)))
 def test_stream_in_any_chunks_equals_decoding_whole(chunks):
     stream = Utf8Stream()
     streamed = "".join(stream.feed(bytes(chunk)) for chunk in chunks) + stream.finish()

@@ -44,7 +44,8 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     assert_rows(judged.select("url", "key", "host", "path", "rule", "verdict"), expected)
 
 
-def test_many_rules_with_ties_equal_a_direct_search(spark):
+@pytest.mark.parametrize("cascade_rules", [1000, 200])
+def test_many_rules_with_ties_equal_a_direct_search(spark, cascade_rules):
     rng = random.Random(3)
 
     def place():
@@ -55,11 +56,16 @@ def test_many_rules_with_ties_equal_a_direct_search(spark):
 
     def outcome(url):
         host, path = re.fullmatch("http://([^/]*)(.*)", url).groups()
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         return (url, *max(fitting)[2:]) if fitting else (url, "block", None)
 
     pages = frame(spark, "url string", [(url,) for url in urls])
-    judged = judge_urls(pages, rule_table(spark, [*rules, ("allow", None, "/")]), default="block")
+    listed = rule_table(spark, [*rules, ("allow", None, "/")])
+    judged = judge_urls(pages, listed, default="block", cascade_rules=cascade_rules)
     assert_rows(judged.select("url", "verdict", "rule"), map(outcome, urls))
 
 
