@@ -45,7 +45,8 @@ def _refuse_hidden_files(source: Folder) -> None:
     for paths in takewhile(bool, levels):
         for path in paths:
             name = path.rpartition("/")[2]
-            if name.startswith(HIDDEN_PREFIXES) and not _MARKER_FILES.fullmatch(name):
+            is_skipped = name.startswith(HIDDEN_PREFIXES) and not _MARKER_FILES.fullmatch(name)
+            if is_skipped and Folder(source.spark, path).n_bytes():
                 raise ValueError(f"Spark cannot read {path}, as its name starts with '{name[0]}'; rename or move it.")
 
 

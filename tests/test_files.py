@@ -53,6 +53,7 @@ def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
     (tmp_path / "sheets").mkdir()
     for name in ("_SUCCESS", "south.dat", "sheets/_north.dat"):
         (tmp_path / name).write_text("x")
+    (tmp_path / ".keep").touch()
     with pytest.raises(ValueError, match="_north.dat"):
         read_lines(spark, str(tmp_path))
 
