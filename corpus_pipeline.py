@@ -3,7 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return rows of their input unchanged, with whatever columns it has. An empty table stays empty.
+All but the last return rows of their input unchanged, with all their columns, whatever these are named. Texts of
+any length are read whole, a null in a column that a stage does not mention is passed on, and an empty table stays
+empty.
 """
 
 import argparse
@@ -23,28 +25,45 @@ from shelfatlas.storage.scratch import store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no language clearly. Rows without a label are judged too."""
+    """Drop the texts that fit none of the labelled languages clearly, a tie between two included.
+
+    Null and empty texts and those without a letter go too. A row with a null ``lang`` teaches nothing but is judged
+    like the others, and repeated rows stay or go together. If no row has a label, all texts with a letter stay.
+    """
     return docs.where(~LanguageModel.fit(docs).predict("text")["rejected"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows whose texts differ only in white space, keep the longest, then the least id. A null text is empty."""
+    """Of rows whose texts differ only in white space keep one: the longest, then the least id, a null id last.
+
+    A null text is empty, so one of the null, empty and blank texts stays. So does one of a repeated row.
+    """
     return drop_exact_duplicates(docs, without_white_space("text"), preference=-F.length(or_empty("text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of similar texts. Rows without words or without an id stay."""
+    """Keep the least id of each group of texts that share 80% of their five-word shingles.
+
+    Rows whose text is null or has no word stay, and so do those with a null id. Rows that share an id are one
+    document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources and put the rest in training order. A null source is a source of its own."""
+    """Thin out the largest sources and interleave them all, so that every file written holds the target mix.
+
+    A null source is a source of its own. Repeated rows and rows with a null id or text count like any other.
+    """
     placed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("document")))
     return placed.where("position IS NOT NULL").orderBy("position").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``, also if there are such columns. A null text has none."""
+    """Replace the text of every row by ``token_ids`` and ``n_tokens``, and any earlier columns of these names too.
+
+    A null or empty text has no tokens.
+    """
     encoded = docs.withColumn("token_ids", Tokenizer.from_file().encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
