@@ -66,18 +66,17 @@ def token_round_trip(spark: SparkSession, inputs: Inputs, ranks: str | None = No
     """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
     tokenizer = Tokenizer.from_file(ranks)
 
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch])
+    def figures(ids: pa.ListScalar, text: str) -> dict:
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids.values.to_numpy().astype("<u4"), text.encode()))
+        return dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), (len(ids), *digests)))
 
-    encoded = load(spark, inputs, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = tokenizer.decoder()
+        return (pa.array(map(figures, rows, decode(rows))) for rows in batches)
+
+    docs = load(spark, inputs, "documents")
+    return docs.select("doc_id", describe(tokenizer.encode("text")).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def language_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:

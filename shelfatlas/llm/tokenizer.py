@@ -4,14 +4,13 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import ColumnOrName
@@ -23,8 +22,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pieces that merges never cross: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 1 << 17
-_CACHED_PIECE_CHARS = 64
+_CACHED_PIECES = 170_000
+_CACHED_PIECE_BYTES = 64
 _DECODE_TOKENS = 4096
 
 
@@ -46,40 +45,58 @@ class Tokenizer:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text, of any length, without special tokens. A null or empty text has none."""
-        return map_values(utf8(text), self._encoder, "array<int>")
+        # A worker holds on to a broadcast value, so its later tasks find the transitions that earlier ones built.
+        shared = SparkSession.active().sparkContext.broadcast({"ranks": self.ranks, "pattern": self.pattern})
+
+        def prepare() -> Callable[[bytes], np.ndarray]:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(**shared.value)
+            return shared.value["encoder"].encode
+
+        return map_values(utf8(text), prepare, "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of the ids. Null is empty; ill-formed bytes and null or unknown ids become U+FFFD."""
-        n_ids = max(self.ranks.values()) + 1
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in self.ranks.items()}
-            vocabulary = pa.chunked_array([[tokens.get(rank, "�".encode()) for rank in range(n_ids + 1)]])
-            for rows in slices(batches):
-                flat = rows.flatten().fill_null(n_ids).to_numpy()
-                content, offsets = flatten(vocabulary.take(np.where((flat < 0) | (flat > n_ids), n_ids, flat)))
-                firsts = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
-                yield pa.array([_stream_text(content, offsets[a : b + 1]) for a, b in pairwise(firsts)], pa.string())
+            return (pa.array(texts, pa.string()) for texts in map(self.decoder(), slices(batches)))
 
         return decode(ids)
 
-    def _encoder(self) -> Callable[[bytes], np.ndarray]:
-        transducer, split = MergeTransducer(self.ranks), regex.compile(self.pattern).findall
+    def decoder(self) -> Callable[[pa.ListArray], list[str]]:
+        """:meth:`decode` for Arrow lists of ids, for code that runs in a task already."""
+        tokens, unknown = {rank: token for token, rank in self.ranks.items()}, max(self.ranks.values()) + 1
+        vocabulary = pa.chunked_array([[tokens.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)]])
+
+        def decode(rows: pa.ListArray) -> list[str]:
+            ids = rows.flatten().fill_null(unknown).to_numpy()
+            content, offsets = flatten(vocabulary.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+            firsts = np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))
+            return [_stream_text(content, offsets[first : after + 1]) for first, after in pairwise(firsts)]
+
+        return decode
+
 
-        def packed_ids(piece: str) -> bytes:
-            data = piece.encode()
-            # A piece that is a token stays whole, even if no order of merges leads to it.
-            return array("i", [self.ranks[data]] if data in self.ranks else transducer.encode(data)).tobytes()
+class _Encoder(dict):
+    """Splits texts into pieces and runs these through the transducer. It maps recent pieces to their packed ids."""
 
-        cached = lru_cache(_CACHED_PIECES)(packed_ids)
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+        self._ranks, self._transducer, self._pattern = ranks, MergeTransducer(ranks), regex.compile(pattern)
 
-        def encode(text: bytes) -> np.ndarray:
-            pieces = split(text.decode(errors="replace"))
-            packed = [cached(piece) if len(piece) <= _CACHED_PIECE_CHARS else packed_ids(piece) for piece in pieces]
-            return np.frombuffer(b"".join(packed), np.int32)
+    def encode(self, text: bytes) -> np.ndarray:
+        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
-        return encode
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode()
+        # A piece that is a token stays whole, even if no order of merges leads to it.
+        packed = array("i", [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)).tobytes()
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        if len(data) <= _CACHED_PIECE_BYTES:
+            self[piece] = packed
+        return packed
 
 
 def _stream_text(content: np.ndarray, offsets: np.ndarray) -> str:

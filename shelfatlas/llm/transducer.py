@@ -2,15 +2,9 @@
 
 from collections.abc import Mapping
 
-# One way in which the bytes read so far may turn out to be split: the tokens not yet written, and the
-# beginning of the token after them.
-_Reading = tuple[tuple[bytes, ...], bytes]
-
-
-class _State(dict):
-    """The readings that are still possible; maps each byte seen here so far to the next state and its output."""
-
-    __slots__ = ("readings", "final_ids")
+# One way in which the bytes read so far may turn out to be split: the ids of the tokens not yet written, and
+# last the bytes that begin the token after them.
+_Reading = tuple[*tuple[int, ...], bytes]
 
 
 class MergeTransducer:
@@ -24,62 +18,52 @@ class MergeTransducer:
     all are forgotten once there are ``max_transitions``.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 300_000):
-        self._ranks = ranks
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
+        self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_transitions = max_transitions
-        self._states: dict[tuple[_Reading, ...], _State] = {}
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
-        if self._n_transitions >= self._max_transitions:
+        if len(self._transitions) >= self._max_transitions:
             self._forget()
-        state, ids = self._start, []
+        state, ids, known = 0, [], self._transitions.get
         for byte in piece:
-            state, written = state.get(byte) or self._build(state, byte)
+            state, written = known(state << 8 | byte) or self._build(state, byte)
             ids += written
-        ids += state.final_ids
+        ids += self._readings[state][-1][:-1]
         return ids
 
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(sum(map(len, readings[-1][0])) for readings in self._states)
+        return max(sum(len(self._tokens[rank]) for rank in readings[-1][:-1]) for readings in self._readings)
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states, self._n_transitions = {}, 0
-        self._stable: dict[tuple[bytes, ...], bool] = {}
-        self._start = self._state((((), b""),))
-
-    def _state(self, readings: tuple[_Reading, ...]) -> _State:
-        """The state of these readings, of which the last one ends a token."""
-        state = self._states.get(readings)
-        if state is None:
-            state = self._states[readings] = _State()
-            state.readings, state.final_ids = readings, self._ids(readings[-1][0])
-        return state
-
-    def _build(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        grown = [(tokens, begun + bytes((byte,))) for tokens, begun in state.readings]
-        ended = next(
-            (*tokens, last) for tokens, last in grown if last in self._ranks and self._is_stable((*tokens[-1:], last))
-        )
-        readings = [reading for reading in grown if reading[1] in self._prefixes] + [(ended, b"")]
-        agreed = len(ended)
-        while any(tokens[:agreed] != ended[:agreed] for tokens, _ in readings):
-            agreed -= 1
-        following = self._state(tuple((tokens[agreed:], begun) for tokens, begun in readings))
-        state[byte] = following, self._ids(ended[:agreed])
-        self._n_transitions += 1
-        return state[byte]
-
-    def _ids(self, tokens: tuple[bytes, ...]) -> tuple[int, ...]:
-        return tuple(self._ranks[token] for token in tokens)
-
-    def _is_stable(self, tokens: tuple[bytes, ...]) -> bool:
+        """Keep only the start state, 0. In every state the last reading is the one that has just ended a token."""
+        self._readings: list[tuple[_Reading, ...]] = [((b"",),)]
+        self._states = {self._readings[0]: 0}
+        self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._stable: dict[tuple[int, ...], bool] = {}
+
+    def _build(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        grown = [(reading[:-1], reading[-1] + bytes((byte,))) for reading in self._readings[state]]
+        endings = ((*ids, self._ranks[token]) for ids, token in grown if token in self._ranks)
+        ended = next(ids for ids in endings if self._is_stable(ids[-2:]))
+        possible = [(ids, begun) for ids, begun in grown if begun in self._prefixes] + [(ended, b"")]
+        agreed = ended
+        for ids, _ in possible:
+            while ids[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        readings = tuple([(*ids[len(agreed) :], begun) for ids, begun in possible])
+        following = self._states.setdefault(readings, len(self._readings))
+        if following == len(self._readings):
+            self._readings.append(readings)
+        return self._transitions.setdefault(state << 8 | byte, (following, agreed))
+
+    def _is_stable(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the bytes of these one or two tokens gives them back."""
-        if tokens not in self._stable:
+        if ids not in self._stable:
+            tokens = [self._tokens[rank] for rank in ids]
             parts = [bytes((byte,)) for byte in b"".join(tokens)]
             while merges := [
                 (self._ranks[left + right], place)
@@ -88,8 +72,8 @@ class MergeTransducer:
             ]:
                 place = min(merges)[1]
                 parts[place : place + 2] = [parts[place] + parts[place + 1]]
-            self._stable[tokens] = tuple(parts) == tokens
-        return self._stable[tokens]
+            self._stable[ids] = parts == tokens
+        return self._stable[ids]
 
 
 # Well-formed UTF-8: for each first byte of a longer character, the ranges that its further bytes lie in.
