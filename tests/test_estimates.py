@@ -99,7 +99,7 @@ def test_a_preview_of_everything_is_the_study(spark, odd_sample):
 
 
 def test_quantiles_are_prices_near_their_rank(spark, sample):
-    sql = "SELECT bundle, normalized_size_units, list(price ORDER BY price) FROM bundled_observations GROUP BY ALL"
+    sql = "SELECT bundle, normalized_size_units, list(price ORDER BY price) FROM grouped_observations GROUP BY ALL"
     groups = {(bundle, unit): prices for bundle, unit, prices in connect(sample).sql(expand(sql)).fetchall()}
     quantiles = reports.approx_price_quantiles(spark, sample).collect()
     assert len(quantiles) == 7 * len(groups)
