@@ -43,14 +43,14 @@ def _leaders(edges: DataFrame, keys: list[str]) -> DataFrame:
     working = LoopTable()
     while True:
         edges, size = working.replace_measured(edges.where("a != b"), n_edges=F.count("*"))
-        n_slices = max(1, math.ceil(size["n_edges"] / task_rows))
-        offers = _offer_leaders(edges.repartitionByRange(n_slices, *keys, "a", "b"), keys, salt=len(merges))
-        if n_slices == 1:
+        if size["n_edges"] <= task_rows:
             break
+        slices = edges.repartitionByRange(math.ceil(size["n_edges"] / task_rows), *keys, "a", "b")
+        offers = _offer_leaders(slices, keys, salt=len(merges))
         merges.append(store(offers.groupBy(*keys, "node").agg(F.min_by("leader", "priority").alias("leader"))))
         edges = _contract(edges, Lookup(merges[-1], [*keys, "node"]), keys)
 
-    leaders = offers.drop("priority")
+    leaders = _offer_leaders(edges.coalesce(1), keys, salt=len(merges)).drop("priority")
     for merge in reversed(merges):
         steps = merge.selectExpr(*keys, "node AS origin", "leader AS node")
         followed = join_lookup(steps, leaders, [*keys, "node"], "left")

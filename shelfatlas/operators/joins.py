@@ -1,15 +1,17 @@
 """Combining tables when neither their sizes nor the skew of their keys is known beforehand."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from copy import copy
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfatlas.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from shelfatlas.storage.scratch import checkpoint, measure
+from shelfatlas.storage.scratch import checkpoint, measure, store_measured
 
 _HASH_ENTRY_BYTES = 32
 
@@ -83,26 +85,56 @@ def salted_join(
     ``counts`` has the key columns and ``n_rows``, which add up to about the number of facts of each key. They
     only steer the spreading. Without them the facts are computed once more to count them.
     """
-    key_hash = F.xxhash64(*(F.col(name).cast(lookup.schema[name].dataType) for name in on))
     counts = facts.select(*on, F.lit(1).alias("n_rows")) if counts is None else counts
-    hot = F.broadcast(_hot_keys(counts.select(key_hash.alias("_key"), "n_rows")))
-    facts, lookup = (side.withColumn("_key", key_hash).join(hot, "_key", "left") for side in (facts, lookup))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    counts = counts.groupBy(_key_hash(lookup, on).alias("key")).agg(F.sum("n_rows").alias("n_rows"))
+    counts, figures = measure(counts, total=F.sum("n_rows"))
+    largest = counts.orderBy(F.desc("n_rows"), "key").head(_n_parts(facts))
+    return _spread_join(facts, lookup, on, how, largest, _part_rows(facts, figures.get["total"] if largest else 0))
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column, having: str = "true") -> DataFrame:
+    """Add its group's ``n_rows`` and other aggregates to each row; groups that fail ``having`` drop, as do null keys.
+
+    A window would bring each group into one task. This aggregates first, and spreads the rows of large groups
+    when it joins the figures back. ``rows`` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *figures).where(having)
+    groups, sizes = store_measured(groups, total=F.sum("n_rows"))
+    part_rows = _part_rows(rows, sizes["total"] or 0)
+    largest = groups.where(F.col("n_rows") > part_rows).select(_key_hash(groups, keys), "n_rows").collect()
+    return _spread_join(rows, groups, keys, "inner", largest, part_rows)
+
+
+def _n_parts(facts: DataFrame) -> int:
+    return _PARTS_PER_TASK * SHUFFLE_PARTITIONS.value(facts.sparkSession)
+
+
+def _part_rows(facts: DataFrame, n_rows: int) -> float:
+    """A key with more rows than this is hot, so there are fewer hot keys than parts."""
+    return max(1, n_rows / _n_parts(facts))
+
+
+def _key_hash(lookup: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(lookup.schema[name].dataType) for name in on))
+
+
+def _spread_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, largest: Sequence[Row], part_rows: float
+) -> DataFrame:
+    """The join, given the hashes of the ``largest`` keys with their numbers of rows.
+
+    A hot key's number of salts is a power of two, so a row finds it with a few lookups in constant sets.
+    """
+    hot = defaultdict(list)
+    for key, n_rows in largest:
+        if n_rows > part_rows:
+            hot[2 ** math.ceil(math.log2(n_rows / part_rows))].append(f"{key}L")
+    if not hot:
+        return facts.join(lookup.hint("merge"), list(on), how)
+    cases = (f"WHEN _key IN ({', '.join(keys)}) THEN {n_salts}" for n_salts, keys in hot.items())
+    n_salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    facts, lookup = (side.withColumn("_key", _key_hash(lookup, on)) for side in (facts, lookup))
     # The input partition is the salt: it tells exact copies apart, and a retried task repeats it.
-    facts = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return (
-        facts.drop("_key", "_n_salts")
-        .join(lookup.drop("_key", "_n_salts").hint("merge"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def _hot_keys(counts: DataFrame) -> DataFrame:
-    """The keys that hold more than one part of the rows, and so are fewer than the parts, with their ``_n_salts``."""
-    n_parts = _PARTS_PER_TASK * SHUFFLE_PARTITIONS.value(counts.sparkSession)
-    counts, figures = measure(counts.groupBy("_key").agg(F.sum("n_rows").alias("n_rows")), total=F.sum("n_rows"))
-    largest = checkpoint(counts.orderBy(F.desc("n_rows"), "_key").limit(n_parts))
-    part_rows = max(1, (figures.get["total"] or 0) / n_parts)
-    hot = largest.where(F.col("n_rows") > part_rows)
-    return hot.select("_key", F.ceil(F.col("n_rows") / part_rows).cast("int").alias("_n_salts"))
+    facts = facts.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_key")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_key")
+    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")

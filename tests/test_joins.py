@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfatlas.catalog import JOBS
 from shelfatlas.definitions import definition
-from shelfatlas.operators.joins import Lookup, join_lookup
+from shelfatlas.operators.joins import Lookup, join_lookup, with_group_figures
 from shelfatlas.settings import BROADCAST_BYTES
-from tests.helpers import assert_matches_sql, assert_rows, frame, settings
+from tests.helpers import assert_matches_sql, assert_rows, frame, rows_per_task, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -40,7 +40,7 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, no_broadcast):
     facts = spark.range(0, 64_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS key")
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}):
         joined = join_lookup(facts, spark.range(64_000).selectExpr("id AS key", "id AS value"), ["key"])
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = rows_per_task(joined)
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 6
 
@@ -48,3 +48,12 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, no_broadcast):
 @pytest.mark.parametrize("name", ["price_income_correlation", "assign_zone", "zone_value_map", "observation_csv_load"])
 def test_job_matches_its_definition_when_nothing_can_be_broadcast(spark, sample, no_broadcast, name):
     assert_matches_sql(JOBS[name](spark, sample), sample, definition(name))
+
+
+def test_group_figures_equal_a_window_but_spread_a_large_group(spark, no_broadcast):
+    rows = spark.range(0, 6400, numPartitions=32).selectExpr("id", "if(id % 2 = 0, 0, id div 3) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}):
+        result = with_group_figures(rows, ["key"], F.max("id").alias("last"), having="n_rows > 1")
+        assert max(rows_per_task(result)) < 6400 / 6
+    windowed = rows.selectExpr("key", "id", *(f"{f} OVER (PARTITION BY key) AS `{f}`" for f in ("count(*)", "max(id)")))
+    assert_rows(result, windowed.where("`count(*)` > 1"))
