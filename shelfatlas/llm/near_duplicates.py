@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfatlas.llm.batches import map_values, utf8
 from shelfatlas.llm.minhash import Sketcher, shingle_hashes, shingles
 from shelfatlas.operators.components import with_components
-from shelfatlas.operators.joins import Lookup, salted_join
-from shelfatlas.storage.scratch import store
+from shelfatlas.operators.joins import Lookup, salted_join, with_group_figures
+from shelfatlas.storage.scratch import checkpoint, store, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -57,19 +57,11 @@ def near_duplicate_groups(
         lambda: Sketcher(similarity.shingle_words, similarity.n_bands, similarity.band_rows).sketch,
         "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>",
     )
-    sketches = store(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-
-    copies = _copies(linkable)
-    members = _bucket_members(linkable.join(copies.selectExpr("a AS doc_id", "digest"), ["doc_id", "digest"], "anti"))
-    candidates = store(Lookup(members.select("doc_id").distinct(), ["doc_id"]).join_even(texts, "left_semi"))
-    spokes = _spokes(members)
-    links = store(_confirmed(spokes.selectExpr("doc_id AS a", "centre AS b"), candidates, similarity))
-    missed = _confirmed(_pairs_across_groups(_unsettled(spokes, links, candidates), similarity), candidates, similarity)
-
-    sizes = sketches.select("doc_id", "n_shingles")
-    edges = copies.select("a", "b").union(links).union(missed)
-    grouped = with_components(sizes.where("doc_id IS NOT NULL"), edges, "doc_id")
+    with temporary_tables():
+        sketches = store(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+        links = _links(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), texts, similarity)
+        sizes = checkpoint(sketches.select("doc_id", "n_shingles"))
+        grouped = with_components(sizes.where("doc_id IS NOT NULL"), links, "doc_id")
     return grouped.unionByName(sizes.where("doc_id IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -84,19 +76,27 @@ def drop_near_duplicates(
     return dropped.join_even(docs, "left_anti").to(docs.schema)
 
 
+def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges ``a``, ``b`` between similar documents, enough to connect any two that share a bucket and are similar."""
+    copies = _copies(sketches)
+    members = _bucket_members(sketches.join(copies.selectExpr("a AS doc_id", "digest"), ["doc_id", "digest"], "anti"))
+    texts = store(Lookup(members.select("doc_id").distinct(), ["doc_id"]).join_even(texts, "left_semi"))
+    spokes = _spokes(members)
+    stars = store(_confirmed(spokes.selectExpr("doc_id AS a", "centre AS b"), texts, similarity))
+    others = _confirmed(_pairs_across_groups(_unsettled(spokes, stars, texts), similarity), texts, similarity)
+    return copies.select("a", "b").union(stars).union(others)
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """Edges from each document ``a`` to the first document ``b`` with the same shingles, and their ``digest``."""
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n_rows"))
-    firsts = store(firsts.where("n_rows > 1"))
-    edges = salted_join(sketches.selectExpr("doc_id AS a", "digest"), firsts, ["digest"], counts=firsts)
-    return store(edges.where("a != b").drop("n_rows"))
+    members = sketches.selectExpr("doc_id AS a", "digest")
+    return store(with_group_figures(members, ["digest"], F.min("a").alias("b"), having="n_rows > 1").where("a != b"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The documents in each ``bucket`` of several, with their ``company``: how many they meet in all bands."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    members = salted_join(entries, sizes, ["bucket"], counts=sizes)
+    members = with_group_figures(entries, ["bucket"], having="n_rows > 1")
     company = F.sum("n_rows").over(Window.partitionBy("doc_id"))
     return store(members.select("bucket", "doc_id", company.alias("company")))
 
@@ -107,9 +107,7 @@ def _spokes(members: DataFrame) -> DataFrame:
     The centre is the member with the most company. That tends to be the original among its edited copies, which is
     like more of them than they are like each other, and it is the same in most bands, so most edges coincide.
     """
-    centre = F.max(F.struct("company", "doc_id"))["doc_id"]
-    centres = store(members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("n_rows")))
-    stars = salted_join(members, centres, ["bucket"], counts=centres)
+    stars = with_group_figures(members, ["bucket"], F.max(F.struct("company", "doc_id"))["doc_id"].alias("centre"))
     return store(stars.where("doc_id != centre").select("bucket", "doc_id", "centre"))
 
 
@@ -132,51 +130,56 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _unsettled(spokes: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts, with their ``component``, that share a bucket with another component and were not compared to it."""
     placed = spokes.join(with_components(texts.select("doc_id").distinct(), links, "doc_id"), "doc_id")
-    mixed = placed.groupBy("bucket").agg(
-        F.count("*").alias("n_rows"), (F.min("component") != F.max("component")).alias("is_mixed")
-    )
-    mixed = store(mixed.where("is_mixed"))
-    open_docs = salted_join(placed, mixed, ["bucket"], "left_semi", counts=mixed).select("doc_id", "component")
-    return store(texts.join(open_docs.distinct(), "doc_id"))
+    mixed = with_group_figures(placed, ["bucket"], _is_mixed(), having="is_mixed")
+    return store(texts.join(mixed.select("doc_id", "component").distinct(), "doc_id"))
+
+
+def _is_mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("is_mixed")
 
 
 def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs ``a``, ``b`` from different components, among them all that are alike.
 
     Only shingles that occur in several components can be common to such a pair. Put a document's in order from the
-    rarest. At the first one that two documents share, each must have enough left to reach the threshold (Xiao et
-    al., 2008). Within a shingle, edges run only from the documents outside its largest component, so a large group
-    is never paired with itself.
+    rarest. At the first one that two documents share, each must have enough left to reach the threshold, which limits
+    the other's size (Xiao et al., 2008). So documents meet by shingle and size. Only those outside a shingle's
+    largest component look for partners, so a large group is never paired with itself.
     """
     numerator, denominator = similarity.ratio
-    hashes = map_values(
-        F.col("data"),
-        lambda: lambda data: shingle_hashes(data, similarity.shingle_words).astype(np.int64),
-        "array<bigint>",
-    )
-    sizes = store(texts.groupBy("component").agg(F.count("*").alias("n_rows")))
-    sets = salted_join(texts, sizes, ["component"], counts=sizes).withColumn("shingles", hashes)
-    entries = store(sets.drop("data")).selectExpr(
-        "doc_id", "component", "n_rows AS n_members", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
-    )
-    shared = entries.groupBy("shingle").agg(
-        F.count("*").alias("n_rows"),
-        F.max_by("component", "n_members").alias("largest"),
-        (F.min("component") != F.max("component")).alias("is_shared"),
-    )
-    shared = store(shared.where("is_shared"))
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
     rarest = store(
-        salted_join(entries, shared, ["shingle"], counts=shared)
+        _shared_shingles(texts, similarity.shingle_words)
         .withColumn("n_left", F.count("*").over(from_the_end))
-        .where(denominator * F.col("n_left") >= numerator * F.col("size"))
-        .selectExpr("shingle", "component != largest AS is_outside", "struct(doc_id, component, size, n_left) AS doc")
+        .withColumn("max_size", F.expr(f"n_left * {numerator + denominator} div {numerator} - size"))
+        .where("max_size >= n_left")
+        .selectExpr("shingle", "doc_id", "component", "size", "max_size", "component != largest AS seeks")
+    )
+    sizes = rarest.groupBy("shingle").agg(F.collect_set("size").alias("sizes"))
+    seekers = store(
+        salted_join(rarest.where("seeks"), sizes, ["shingle"]).selectExpr(
+            "shingle",
+            "(doc_id, component, size) AS seeker",
+            f"explode(filter(sizes, n -> n <= max_size AND n * {denominator} >= size * {numerator})) AS size",
+        )
     )
-    outside = rarest.where("is_outside").selectExpr("shingle", "doc AS other")
-    most_common = F.least("doc.n_left", "other.n_left")
     return (
-        salted_join(rarest, outside, ["shingle"])
-        .where("doc.component != other.component AND (NOT is_outside OR doc.doc_id < other.doc_id)")
-        .where(denominator * most_common >= numerator * (F.col("doc.size") + F.col("other.size") - most_common))
-        .selectExpr("doc.doc_id AS a", "other.doc_id AS b")
+        salted_join(rarest, seekers, ["shingle", "size"])
+        .where("seeker.size <= max_size AND component != seeker.component AND (NOT seeks OR doc_id < seeker.doc_id)")
+        .selectExpr("doc_id AS a", "seeker.doc_id AS b")
+    )
+
+
+def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Each document, with its ``size``, beside each ``shingle`` of it that occurs in another component too."""
+
+    def signed_hashes(data: bytes) -> np.ndarray:
+        return shingle_hashes(data, width).astype(np.int64)
+
+    hashes = map_values(F.col("data"), lambda: signed_hashes, "array<bigint>")
+    sets = store(with_group_figures(texts, ["component"]).withColumn("shingles", hashes).drop("data"))
+    entries = sets.selectExpr(
+        "doc_id", "component", "n_rows AS n_members", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
+    largest = F.max_by("component", "n_members").alias("largest")
+    return with_group_figures(entries, ["shingle"], largest, _is_mixed(), having="is_mixed")

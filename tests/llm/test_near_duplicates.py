@@ -86,13 +86,13 @@ def test_families_around_the_threshold_equal_brute_force(spark, comparisons):
     assert comparisons[1] > 0
 
 
-def test_pair_is_found_that_is_unlike_the_centre_of_all_its_buckets(spark):
+def test_pair_is_found_that_is_unlike_the_centre_of_its_only_bucket(spark, comparisons):
     rng = random.Random(3)
     common, own = prose(rng, 300), prose(rng, 90)
     rows = [(1, f"{common} {own} x"), (2, f"{common} {own} y"), (3, common)]
-    for n_bands in (1, 2):
-        similarity = Similarity(1, n_bands=n_bands, band_rows=1)
-        assert_rows(near_duplicate_groups(documents(spark, rows), similarity), brute_force(rows, 1))
+    one_bucket = Similarity(1, n_bands=1, band_rows=1)
+    assert_rows(near_duplicate_groups(documents(spark, rows), one_bucket), brute_force(rows, 1))
+    assert comparisons == [2, 1]
 
 
 def test_large_groups_cost_comparisons_in_proportion_to_their_size(spark, comparisons):
