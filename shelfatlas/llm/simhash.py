@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import ColumnOrName, as_column
 from shelfatlas.llm.batches import or_empty
-from shelfatlas.operators.joins import salted_join
+from shelfatlas.operators.joins import with_group_figures
 from shelfatlas.storage.scratch import store
 
 BITS = 64
@@ -78,9 +78,8 @@ def neighbours(prints: DataFrame, radius: int = 3, n_blocks: int = 6, tile_size:
         "fingerprint", "table", "fingerprint & mask AS bucket"
     )
     bucket = ["table", "bucket"]
-    sizes = store(entries.groupBy(*bucket).agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     tiles = (
-        salted_join(entries, sizes, bucket, counts=sizes)
+        with_group_figures(entries, bucket, having="n_rows > 1")
         .withColumn("n_tiles", F.ceil(F.col("n_rows") / tile_size))
         .groupBy(*bucket, "n_tiles", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
