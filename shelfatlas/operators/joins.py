@@ -129,10 +129,8 @@ def _spread_join(
     for key, n_rows in largest:
         if n_rows > part_rows:
             hot[2 ** math.ceil(math.log2(n_rows / part_rows))].append(f"{key}L")
-    if not hot:
-        return facts.join(lookup.hint("merge"), list(on), how)
-    cases = (f"WHEN _key IN ({', '.join(keys)}) THEN {n_salts}" for n_salts, keys in hot.items())
-    n_salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    cases = [f"if(_key IN ({', '.join(keys)}), {n_salts}, NULL)" for n_salts, keys in hot.items()]
+    n_salts = F.coalesce(*map(F.expr, cases), F.lit(1))
     facts, lookup = (side.withColumn("_key", _key_hash(lookup, on)) for side in (facts, lookup))
     # The input partition is the salt: it tells exact copies apart, and a retried task repeats it.
     facts = facts.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_key")
