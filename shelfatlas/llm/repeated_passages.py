@@ -32,7 +32,9 @@ from shelfatlas.llm.burrows_wheeler import least_among_equals
 from shelfatlas.llm.text_blocks import Runs, TextBlock
 from shelfatlas.settings import SHUFFLE_PARTITIONS
 
-_PIECE_BYTES = 8192
+# A home can draw all copies of each of its hundred or so anchors, and a shard takes about 100 bytes per byte.
+_PIECE_BYTES = 1024
+
 _HALF = np.uint64(32)
 
 # The distinct anchors that one block has in one bucket. An anchor is its bucket and a 32-bit code.
@@ -53,7 +55,7 @@ class Sharding:
     are set against each other. So no shard grows with the number of copies.
     """
 
-    block_bytes: int = 12 << 20
+    block_bytes: int = 6 << 20
     shard_bytes: int = 1 << 18
     home_copies: int = 128
     route_copies: int = 8192

@@ -52,7 +52,8 @@ class TextBlock:
 
     def cut(self, start: np.ndarray, end: np.ndarray) -> pa.Array:
         """The bytes of each span."""
-        content = memoryview(self.text)
+        # PyArrow never lets go of a memoryview that it converts, which would keep every block in memory.
+        content = self.text.tobytes()
         return pa.array((content[a:b] for a, b in zip(start.tolist(), end.tolist())), pa.binary())
 
     def without(self, start: np.ndarray, end: np.ndarray) -> pa.Table:
