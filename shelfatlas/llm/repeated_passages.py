@@ -78,7 +78,8 @@ def remove_repeated_passages(
         raise ValueError("min_length must be at least 2.")
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), utf8(text).alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / sharding.block_bytes), SHUFFLE_PARTITIONS.value(docs.sparkSession))
+    n_tasks = SHUFFLE_PARTITIONS.value(docs.sparkSession)
+    n_blocks = max(math.ceil(n_bytes / sharding.block_bytes), n_tasks)
     steps = _Steps(min_length, n_blocks, sharding)
 
     # All three uses of the blocks read the same shuffle.
@@ -88,7 +89,7 @@ def remove_repeated_passages(
     passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(
         lambda rows, found: steps.cut_passages(rows, found), _PASSAGES
     )
-    matched = passages.repartition(n_blocks, "route").sortWithinPartitions("route").mapInArrow(steps.match, _PASSAGES)
+    matched = passages.repartition(n_tasks, "route").sortWithinPartitions("route").mapInArrow(steps.match, _PASSAGES)
     repeats = _merge_salted_parts(matched, min_length)
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(_cut_out, _RESULT)
 
