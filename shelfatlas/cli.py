@@ -134,7 +134,7 @@ def _report(arguments: argparse.Namespace) -> None:
     """Save the coefficients and one bundle's scatter points and income map, from the raw files."""
     spark = _session(arguments)
     choices = {name: getattr(arguments, name) for name in ("bundle", "state", "viewport", "output")}
-    study_report(spark, RawFiles(spark, numbered=False, **_raw_paths(arguments)), **choices).show(_SHOWN_ROWS)
+    study_report(spark, RawFiles(spark, staged=False, **_raw_paths(arguments)), **choices).show(_SHOWN_ROWS)
 
 
 def _map(arguments: argparse.Namespace) -> None:

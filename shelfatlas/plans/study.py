@@ -71,7 +71,7 @@ def correlation_from_files(
     and ``gazetteer`` of a Parquet table.
     """
     paths = {"observations": observations, "taxonomy": taxonomy, "zones": zones, "income": income}
-    return price_income_correlation(spark, RawFiles(spark, numbered=False, gazetteer=gazetteer, **paths), state, output)
+    return price_income_correlation(spark, RawFiles(spark, staged=False, gazetteer=gazetteer, **paths), state, output)
 
 
 def correlation_signs(spark: SparkSession, inputs: Inputs, state: str = DEFAULT_STATE) -> DataFrame:

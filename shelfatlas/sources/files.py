@@ -126,8 +126,10 @@ class RawFiles(Mapping):
     """The inputs of any job, from the files as they are delivered. Each is opened when a job first asks for it.
 
     ``observations`` and ``taxonomy`` are paths of CSV files with headers, ``zones``, ``income``, ``values`` and
-    ``boundaries`` of text files, and ``gazetteer`` of a Parquet table; give those that the job needs. Without
-    ``numbered``, the income and zone-list lines have no file name and line number, which spares a pass over them.
+    ``boundaries`` of text files, and ``gazetteer`` of a Parquet table; give those that the job needs.
+
+    Files are ``staged`` in scratch tables, so that their lines are numbered and parsed once however often a job
+    reads them. Turn that off for a job such as the study, which reads each once and needs no line's number.
     """
 
     # The path from which each table is read.
@@ -143,10 +145,10 @@ class RawFiles(Mapping):
         "boundary_ring_lines": "boundaries",
     }
 
-    def __init__(self, spark: SparkSession, numbered: bool = True, **paths: str | None):
+    def __init__(self, spark: SparkSession, staged: bool = True, **paths: str | None):
         if unknown := paths.keys() - self.SOURCES.values():
             raise TypeError(f"Unknown inputs: {sorted(unknown)}.")
-        self._spark, self._numbered = spark, numbered
+        self._spark, self._staged = spark, staged
         self._paths = {table: str(paths[source]) for table, source in self.SOURCES.items() if paths.get(source)}
         self._opened: dict[str, DataFrame | str] = {}
 
@@ -164,13 +166,14 @@ class RawFiles(Mapping):
     def _open(self, table: str, path: str) -> dict[str, DataFrame | str]:
         match table:
             case "observations":
-                return {table: with_types(read_csv(self._spark, path, list(OBSERVATION_COLUMNS)))}
+                records = with_types(read_csv(self._spark, path, list(OBSERVATION_COLUMNS)))
+                return {table: store(records) if self._staged else records}
             case "taxonomy":
                 return {table: read_csv_table(self._spark, path)}
             case "gazetteer":
                 return {table: path}
             case "boundary_name_lines" | "boundary_ring_lines":
                 return read_boundary_files(self._spark, path)
-            case "zone_lines" | "income_lines" if not self._numbered:
+            case "zone_lines" | "income_lines" if not self._staged:
                 return {table: read_text(self._spark, path)}
         return {table: read_lines(self._spark, path)}
