@@ -26,7 +26,7 @@ from shelfatlas.storage.scratch import checkpoint, store, temporary_tables
 class Similarity:
     """Which documents are linked: those whose sets of ``shingle_words`` words have ``threshold`` Jaccard similarity.
 
-    A pair of similarity s shares no bucket with probability (1 - s ** band_rows) ** n_bands. With the defaults that
+    A pair of similarity s shares no bucket with probability about (1 - s ** band_rows) ** n_bands. By default that
     is three in a million at the threshold, and two in a billion at 0.85. A lower threshold needs shorter bands.
     """
 

@@ -11,11 +11,11 @@ class MergeTransducer:
     """Splits bytes into the tokens that merging by rank gives, reading each byte once.
 
     A sequence of tokens is the result of merging exactly if every two neighbours, merged by themselves, come out
-    as those two (Berglund and van der Merwe, 2023). That is a finite automaton which guesses where tokens end. It
-    is made deterministic by the subset construction with delayed output: a state is the set of readings still
-    possible, and a token is written as soon as all of them agree on it, which takes a lookahead that the
-    vocabulary bounds. The full transducer is far too large, so a transition is built when it is first taken, and
-    all are forgotten once there are ``max_transitions``.
+    as those two. That is a finite automaton which guesses where tokens end. It is made deterministic by the subset
+    construction with delayed output: a state is the set of readings still possible, and a token is written as soon
+    as all of them agree on it. The vocabulary bounds the lookahead that this takes (Berglund and van der Merwe,
+    2023). The full transducer is far too large, so a transition is built when it is first taken, and all are
+    forgotten once there are ``max_transitions``.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
