@@ -1,5 +1,7 @@
 """The pipeline's stages on the sample with planted cases, on odd rows and on an empty table."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,25 +19,25 @@ def ids(docs):
     return {row.doc_id for row in docs.select("doc_id").collect()}
 
 
-def test_each_stage_drops_what_was_planted_for_it(spark, small_sample):
+def test_each_stage_drops_what_was_planted_for_it(spark, small_sample, monkeypatch):
     docs = load(spark, small_sample, "documents").withColumn("source", F.expr("if(doc_id % 2 = 0, 'hot', source)"))
     text = docs.where("lang = 'en' AND n_chars > 3000").orderBy("doc_id").first().text
     # Made-up rows: one without a language, a copy and a near copy.
     planted = {1001: "12345 67890", 1002: text.replace(" ", "", 1), 1003: f"{text} and one more"}
     rows = [(doc_id, content, "en", "hot", len(content)) for doc_id, content in planted.items()]
-    docs = original = docs.union(frame(spark, SCHEMAS["documents"], rows))
-    dropped = {}
-    for name in list(STAGES)[:-1]:
-        kept = store(STAGES[name](spark, docs, small_sample))
-        assert kept.dtypes == original.dtypes
-        dropped[name], docs = ids(docs) - ids(kept), kept
+    tables = [docs.union(frame(spark, SCHEMAS["documents"], rows))]
+    monkeypatch.setattr(corpus_pipeline, "store", lambda result: tables.append(store(result)) or tables[-1])
+    tokens = corpus_pipeline.run(spark, {"documents": tables[0]})
+
+    *filtered, _ = tables
+    assert all(kept.dtypes == docs.dtypes for kept in filtered)
+    dropped = dict(zip(STAGES, (before - after for before, after in pairwise(map(ids, filtered)))))
     assert [lost & planted.keys() for lost in dropped.values()] == [{1001}, {1002}, {1003}, set()]
     assert len(dropped["language_id"]) < 5
     assert dropped["mix_sources"] and all(doc_id % 2 == 0 for doc_id in dropped["mix_sources"])
-    assert docs.exceptAll(original).count() == 0
-
-    tokens = corpus_pipeline.run(spark, {"documents": original})
-    assert_rows(tokens.select("doc_id", Tokenizer.from_file().decode("token_ids")), docs.select("doc_id", "text"))
+    assert filtered[-1].exceptAll(filtered[0]).count() == 0
+    decoded = tokens.select("doc_id", Tokenizer.from_file().decode("token_ids"))
+    assert_rows(decoded, filtered[-1].select("doc_id", "text"))
 
 
 @pytest.mark.parametrize(
