@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.functions.columns import ColumnOrName
 from shelfatlas.llm.batches import map_values, utf8
-from shelfatlas.operators.ordering import first_in_order
+from shelfatlas.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
 
@@ -19,6 +19,9 @@ _LEVEL = 6
 # A long text would soon be its own best dictionary, so it is compressed in chunks that each start afresh.
 _CHUNK_BYTES = 2048
 
+# zstandard stores a text as it is when it gains little, which would hide the differences between short texts.
+_EASY_GAIN = bytes(64)
+
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 
 
@@ -29,7 +32,7 @@ def _words(text: str) -> bytes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One zstandard raw-content dictionary per language."""
+    """One zstandard raw-content dictionary per language, the most common language first."""
 
     dictionaries: Mapping[str, bytes]
 
@@ -50,20 +53,16 @@ class LanguageModel:
         which bounds the model's size.
         """
         start = F.greatest(F.lit(1), ((F.length(text) - sample_chars) / 2).cast("int"))
-        excerpts = labelled.select(F.col(lang).alias("lang"), F.substring(text, start, sample_chars).alias("excerpt"))
-        excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}")).distinct()
-        sample = first_in_order(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], n_samples)
-        ordered = F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]
-        contents = sample.groupBy("lang").agg(F.array_join(ordered, " ")).limit(max_languages + 1).collect()
-        if len(contents) > max_languages:
-            raise ValueError(f"The column {lang} holds more than {max_languages} languages.")
-        return cls({language: _words(content) for language, content in sorted(contents)})
+        excerpts = labelled.select(F.col(lang).alias("label"), F.substring(text, start, sample_chars).alias("value"))
+        excerpts = excerpts.where(F.col("label").isNotNull() & F.col("value").rlike(r"\p{L}"))
+        sample = sample_per_label(excerpts, n_samples, max_languages)
+        return cls({language: _words(" ".join(texts)) for language, texts in sample.items()})
 
     def predict(self, text: ColumnOrName, min_margin: float = 0.02) -> Column:
         """A struct of the language ``lang_pred``, its ``score``, and whether the guess is ``rejected``.
 
         The whole text, of any length, is compressed with each dictionary, and the smallest size wins; of equal
-        sizes the first language by name. The score is the share of bytes that it saves against the next best
+        sizes the more common language. The score is the share of bytes that it saves against the next best
         choice, no dictionary included. A score below ``min_margin`` rejects the guess.
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that has learned no
@@ -80,8 +79,9 @@ class LanguageModel:
                 if not (has_letter and coders):
                     return UNDETERMINED, 0.0, not has_letter
                 words = _words(content)
-                (least, language), *others = sorted((size(words), language) for language, size in coders.items())
-                margin = max(0.0, 1 - least / min([unaided(words), *(size for size, _ in others)]))
+                sizes = {language: size(words) for language, size in coders.items()}
+                language = min(sizes, key=sizes.get)
+                margin = max(0.0, 1 - sizes.pop(language) / min([unaided(words), *sizes.values()]))
                 return language, margin, margin < min_margin
 
             return classify
@@ -96,4 +96,8 @@ def _coder(content: bytes | None) -> Callable[[bytes], int]:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_LEVEL)
     compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False).compress
-    return lambda text: sum(len(compress(text[at : at + _CHUNK_BYTES])) for at in range(0, len(text), _CHUNK_BYTES))
+
+    def size(text: bytes) -> int:
+        return sum(len(compress(text[at : at + _CHUNK_BYTES] + _EASY_GAIN)) for at in range(0, len(text), _CHUNK_BYTES))
+
+    return size

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfatlas.llm.automata import ALPHABET, Automaton
 from shelfatlas.llm.batches import map_values, utf8
-from shelfatlas.operators.ordering import first_in_order
+from shelfatlas.llm.sampling import sample_per_label
 from shelfatlas.storage.scratch import store
 
 # The rules by kind: a pattern whose group is the secret, and the fewest characters that the secret has.
@@ -44,12 +44,8 @@ class SecretFormats:
         ``max_chars`` or not of the credentials' alphabet teach nothing. More than ``max_kinds`` kinds are an error.
         """
         usable = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{max_chars}}}\z")
-        distinct = examples.select("kind", "value").where(usable).distinct()
-        sample = first_in_order(distinct, ["kind"], [F.xxhash64("value"), "value"], n_samples)
-        values = dict(sample.groupBy("kind").agg(F.collect_list("value")).limit(max_kinds + 2).collect())
+        values = sample_per_label(examples.selectExpr("kind AS label", "value").where(usable), n_samples, max_kinds + 1)
         ordinary = values.pop(None, [])
-        if len(values) > max_kinds:
-            raise ValueError(f"The examples are of more than {max_kinds} kinds.")
         return cls({kind: Automaton.infer(values[kind]) for kind in sorted(values)}, Automaton.infer(ordinary))
 
     def best_format(self, value: str) -> tuple[float | None, str | None]:

@@ -46,7 +46,7 @@ def test_held_out_labels_are_never_read(spark, small_sample):
 
 def test_odd_texts(spark):
     model = LanguageModel.fit(with_clashing_columns(labelled(spark, [(None, "north"), ("123", "east"), ("ab", None)])))
-    assert list(model.dictionaries) == ["north", "south"]
+    assert sorted(model.dictionaries) == ["north", "south"]
     turning = speak("north", 3000) + " " + speak("south", 60_000)
     shouted, foreign = speak("north", 40).upper().replace(" ", "!! "), prose(random.Random(1), 300, "αβγδεζηθ")
     *letterless, turning, shouted, foreign = guesses(spark, model, [None, "", "12 + 3", turning, shouted, foreign])
@@ -56,9 +56,10 @@ def test_odd_texts(spark):
     assert foreign.rejected and foreign.lang_pred in VOCABULARY
 
 
-def test_tie_goes_to_the_first_name_and_is_rejected(spark):
-    content = speak("north", 500).encode()
-    assert guesses(spark, LanguageModel({"b": content, "a": content}), [speak("north", 50, 1)]) == [("a", 0.0, True)]
+def test_tie_goes_to_the_more_common_language_and_is_rejected(spark):
+    model = LanguageModel.fit(labelled(spark, [(speak("south", 80, seed), "south") for seed in range(40, 80)]))
+    alike = LanguageModel(dict.fromkeys(model.dictionaries, model.dictionaries["north"]))
+    assert guesses(spark, alike, [speak("north", 50)]) == [("south", 0.0, True)]
 
 
 def test_model_is_bounded_and_ignores_order_and_repeats(spark):
@@ -66,7 +67,7 @@ def test_model_is_bounded_and_ignores_order_and_repeats(spark):
     model = LanguageModel.fit(rows, n_samples=5, sample_chars=100)
     assert all(len(content) <= 5 * 101 for content in model.dictionaries.values())
     assert LanguageModel.fit(rows.union(rows).repartition(5), n_samples=5, sample_chars=100) == model
-    with pytest.raises(ValueError, match="more than 1 languages"):
+    with pytest.raises(ValueError, match="more than 1 labels"):
         LanguageModel.fit(rows, max_languages=1)
 
 
