@@ -1,12 +1,9 @@
 """Mixing sources into one training order that holds their target weights at every point, by Pfair scheduling.
 
-Each source is shuffled and cut into blocks, and the order is a row of slots for one block each. Block k, from 0,
-of a source with share w is released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes
-to the released block with the earliest deadline. After any t slots, each source has then had w * t of them, give
-or take less than one (Baruah et al., 1996).
-
-With whole-number weights the schedule repeats after as many slots as they add up to. One period is worked out,
-and every block finds its slot from that by arithmetic, so the documents are placed in parallel.
+Each source is shuffled and cut into blocks, and the order is a row of slots for one block each, which
+:mod:`~shelfatlas.llm.pfair` gives to the sources. With whole-number weights that timetable repeats after as many
+slots as they add up to. So it is worked out for one such period, or for the whole mix if that is shorter, and every
+block looks up its slot in it.
 """
 
 import json
@@ -17,53 +14,36 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfatlas.llm.pfair import deadline_sql, pfair_slots, release_sql
+from shelfatlas.operators.joins import Lookup
 from shelfatlas.settings import SHUFFLE_PARTITIONS, TASK_ROWS
-from shelfatlas.storage.scratch import checkpoint
 
-# The most slots in a period, and so the most sources and the finest share. It bounds all that is broadcast.
-MAX_PERIOD = 10_000
+# Weights are a mapping that every task gets, so the number of sources is bounded.
+MAX_SOURCES = 10_000
 
-Weights = Mapping[str | None, float]
+# The longest period. One slot in it is a finer step than a floating-point weight can express.
+_MAX_PERIOD = 10**18
 
-# The sources of one period's slots. The state is the number of blocks that each source has been given.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, period - 1),
-    named_struct('given', transform(weights, weight -> 0), 'slots', cast(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(weights, (weight, source) -> if(
-            state.given[source] * period div weight <= slot,
-            named_struct('deadline', ((state.given[source] + 1) * period + weight - 1) div weight, 'source', source),
-            NULL
-        ))).source),
-        chosen -> named_struct(
-            'given', transform(state.given, (given, source) -> given + int(source = chosen)),
-            'slots', concat(state.slots, array(chosen))
-        )
-    )[0],
-    state -> state.slots
-)"""
+Weights = Mapping[str | None, float]
 
 
 def source_sizes(docs: DataFrame, source: str = "source") -> dict[str | None, int]:
-    """The number of rows of each source, null included. More than ``MAX_PERIOD`` sources are an error."""
-    sizes = dict(docs.groupBy(F.col(source).cast("string").alias("source")).count().limit(MAX_PERIOD + 1).collect())
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"The column {source} holds more than {MAX_PERIOD} sources; group them first.")
+    """The number of rows of each source, null included. More than ``MAX_SOURCES`` are an error."""
+    sizes = dict(docs.groupBy(F.col(source).cast("string").alias("source")).count().head(MAX_SOURCES + 1))
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"The column {source} holds more than {MAX_SOURCES} sources; group them first.")
     return sizes
 
 
 def tempered_weights(sizes: Mapping[str | None, int], exponent: float = 0.5, block_rows: int = 4) -> Weights:
     """Weights that hold back large sources and ask no source for more than it has.
 
-    A source's target is its share of the corpus by ``size ** exponent``, or all of it if that is less. Weights
-    count its blocks per period, so one with less than a block per period, 1 in ``MAX_PERIOD``, gets weight 0.
+    A source's target is its share of the corpus by ``size ** exponent``, or all of it if that is less. Its weight
+    is the number of blocks that this fills, so even a single row beside billions has a place.
     """
     n_rows, scale = sum(sizes.values()), math.fsum(size**exponent for size in sizes.values())
     targets = {name: min(size, round(n_rows * size**exponent / scale)) for name, size in sizes.items()}
-    blocks = {name: math.ceil(target / block_rows) for name, target in targets.items()}
-    n_periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
-    return {name: n_blocks // n_periods for name, n_blocks in blocks.items()}
+    return {name: math.ceil(target / block_rows) for name, target in targets.items()}
 
 
 def mix_sources(
@@ -79,7 +59,7 @@ def mix_sources(
     The new columns are the source's ``target_share``, the row's ``block`` in its source, the block's ``release``,
     ``deadline`` and ``slot``, and the row's ``position`` in the order. The mix ends at the first slot whose source
     has run out, as the shares could not hold beyond it. Rows that it does not reach, and those of sources without
-    a weight, have a null slot and position. A source's last block may be short, which leaves positions unused.
+    a weight, have null in the last four. A source's last block may be short, which leaves positions unused.
 
     A null source is a source of its own, named by None. The weights of absent sources are ignored. Equal deadlines
     go to the first source by name. Repeated rows and rows with null ids each get a place. Texts are never read,
@@ -89,6 +69,7 @@ def mix_sources(
     weights = tempered_weights(sizes, block_rows=block_rows) if weights is None else weights
     names = sorted(sizes, key=lambda name: (name is None, name))
     parts = _whole_parts([weights.get(name, 0) for name in names])
+    n_blocks = [math.ceil(sizes[name] / block_rows) for name in names]
     period = max(1, sum(parts))
     bucket_rows = min(TASK_ROWS.value(spark), math.ceil(sum(sizes.values()) / (8 * SHUFFLE_PARTITIONS.value(spark))))
     sources = _constants(
@@ -99,17 +80,19 @@ def mix_sources(
                 "name": name,
                 "number": number,
                 "weight": parts[number] or None,
-                "n_blocks": math.ceil(sizes[name] / block_rows),
+                "n_blocks": n_blocks[number],
                 "n_buckets": math.ceil(sizes[name] / bucket_rows),
             }
             for number, name in enumerate(names)
         ],
     )
-    timetable = F.broadcast(checkpoint(pfair_period(spark, parts)))
+    first_period = pfair_slots(spark, parts, min(period, sum(n_blocks) + 1))
+    timetable = Lookup(first_period.withColumnRenamed("block", "turn"), ["number", "turn"])
 
     def with_slot(blocks: DataFrame, block: str) -> DataFrame:
-        turns = blocks.withColumn("turn", F.expr(f"{block} % weight")).join(timetable, ["number", "turn"], "left")
-        return turns.withColumn("slot", F.expr(f"{block} div weight * {period} + slot"))
+        """A timetable that is too long to broadcast has no hot key, as all its turns come round equally often."""
+        turns = timetable.join_even(blocks.withColumn("turn", F.expr(f"nvl({block} % weight, {block})")), "left")
+        return turns.withColumn("slot", F.expr(f"try_add(try_multiply({block} div weight, {period}), slot)"))
 
     n_slots = with_slot(sources, "n_blocks").agg(F.min("slot")).first()[0] or 0
     rows = docs.select(
@@ -117,34 +100,26 @@ def mix_sources(
     )
     rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     placed = with_slot(_with_rank(rows, seed).withColumn("block", F.expr(f"rank div {block_rows}")), "block")
-    added = {
-        "target_share": f"nvl(weight, 0) / {period}",
-        "block": "block",
-        "release": f"block * {period} div weight",
-        "deadline": f"((block + 1) * {period} + weight - 1) div weight",
-        "slot": f"if(slot < {n_slots}, slot, NULL)",
-        "position": f"if(slot < {n_slots}, slot * {block_rows} + rank % {block_rows}, NULL)",
+    timing = {
+        "release": release_sql("block", "weight", period),
+        "deadline": deadline_sql("block", "weight", period),
+        "slot": "slot",
+        "position": f"slot * {block_rows} + rank % {block_rows}",
     }
+    added = {"target_share": f"nvl(weight, 0) / {period}", "block": "block"}
+    added |= {name: f"if(slot < {n_slots}, {value}, NULL)" for name, value in timing.items()}
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*kept, *(F.expr(value).alias(name) for name, value in added.items()))
 
 
-def pfair_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """One period of the schedule: each ``slot``, the ``number`` of its source, and which ``turn`` of it that is."""
-    given = _constants(spark, "weights: array<int>", [{"weights": [w or None for w in weights]}])
-    given = given.withColumn("period", F.lit(sum(weights))).where("period > 0")
-    slots = given.select(F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot", "number"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1)
-
-
 def _whole_parts(weights: list[float]) -> list[int]:
-    """The least whole numbers in the proportions of the weights, or the nearest that fit in a period."""
+    """The least whole numbers in the proportions of the weights as they are written. No positive weight gives 0."""
     if any(weight < 0 for weight in weights):
         raise ValueError("Weights cannot be negative.")
-    exact = [Fraction(weight).limit_denominator() for weight in weights]
+    exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     period = math.lcm(*((weight / total).denominator for weight in exact))
-    return [int(weight / total * min(period, MAX_PERIOD)) for weight in exact]
+    return [math.ceil(weight / total * min(period, _MAX_PERIOD)) for weight in exact]
 
 
 def _constants(spark: SparkSession, fields: str, records: list[dict]) -> DataFrame:

@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import count
+from itertools import count, islice
 
 import pytest
 
-from shelfatlas.llm.mixing import MAX_PERIOD, mix_sources, pfair_period, tempered_weights
-from tests.helpers import assert_rows, frame
+from shelfatlas.llm.mixing import mix_sources, tempered_weights
+from shelfatlas.llm.pfair import pfair_slots
+from shelfatlas.settings import BROADCAST_BYTES
+from tests.helpers import assert_rows, frame, settings
 from tests.llm.corpus import assert_runs_no_python, with_clashing_columns
 
 
@@ -32,14 +34,40 @@ def slot_by_slot(weights, n_blocks):
 
 @pytest.mark.parametrize("weights", [[90, *[1] * 10], [1, 0, 1], random.Random(1).choices(range(1, 200), k=25)])
 def test_no_source_is_ever_a_whole_block_off_its_share(spark, weights):
-    slots, period, given = sorted(pfair_period(spark, weights).collect()), sum(weights), Counter()
+    slots, period, given = sorted(pfair_slots(spark, weights, sum(weights)).collect()), sum(weights), Counter()
     assert [row.slot for row in slots] == list(range(period))
     for row in slots:
-        assert row.turn == given[row.number]
+        assert row.block == given[row.number]
         given[row.number] += 1
         assert all(abs(given[n] * period - weight * (row.slot + 1)) < period for n, weight in enumerate(weights))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_stretches_of_any_length_equal_one_pass_through_all_slots(spark, seed):
+    rng = random.Random(seed)
+    weights = [rng.randrange(1, 10 ** rng.randrange(1, 4) * 311**seed) for _ in range(rng.randrange(2, 14))]
+    expected = islice(slot_by_slot(dict(enumerate(weights)), [math.inf] * len(weights)), 1500)
+    assert_rows(pfair_slots(spark, weights, 1500, stretch_slots=1 + 5 * seed), (row[:3] for row in expected))
+
+
+@pytest.mark.parametrize("timetable_bytes", [2**20, -1])
+def test_weights_of_many_digits_are_not_rounded(spark, timetable_bytes):
+    weights = {"a": math.pi, "b": math.e, "c": 1 / 7, "rare": 3e-7}
+    sizes = {"a": 900, "b": 900, "c": 50, "rare": 40}
+    with settings(spark, {BROADCAST_BYTES.key: timetable_bytes}):
+        rows = mix_sources(corpus(spark, sizes), weights, block_rows=1).collect()
+    placed = [(row.slot, row.source, row.block) for row in rows if row.slot is not None]
+    expected = slot_by_slot({name: Fraction(weight) for name, weight in weights.items()}, sizes)
+    assert_rows(placed, (row[:3] for row in expected))
+    assert all(row.target_share == pytest.approx(weights[row.source] / sum(weights.values())) for row in rows)
+
+
+def test_a_single_row_beside_a_large_corpus_is_mixed_in(spark):
+    docs = spark.range(60_001).selectExpr("id AS doc_id", "if(id = 0, 'rare', string(id % 3)) AS source")
+    mixed = mix_sources(docs).where("source = 'rare'")
+    assert mixed.first().position is not None
+
+
 def test_mix_equals_earliest_deadline_first_until_a_source_runs_out(spark):
     sizes = {"books": 101, "code": 90, "web": 700, "unwanted": 5}
     mixed = mix_sources(corpus(spark, sizes), {"books": 0.2, "code": 0.1, "web": 0.7, "absent": 1}, block_rows=3)
@@ -74,9 +102,9 @@ def test_default_weights_thin_out_only_the_largest_source(spark):
     assert_rows(mixed.where("slot IS NOT NULL").groupBy("source").count(), expected.items())
 
 
-def test_default_weights_fit_in_a_period_at_any_size():
-    weights = tempered_weights({"hot": 9 * 10**10, "a": 10**10, "b": 10**10})
-    assert sum(weights.values()) <= MAX_PERIOD
+def test_default_weights_leave_no_source_out_at_any_size():
+    weights = tempered_weights({"hot": 9 * 10**10, "a": 10**10, "b": 10**10, "tiny": 1})
+    assert weights["tiny"] == 1
     assert weights["hot"] / weights["a"] == pytest.approx(6.6, rel=0.01)
 
 
