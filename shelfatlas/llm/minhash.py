@@ -1,7 +1,9 @@
 """Word shingles and their MinHash signatures, by one-permutation hashing with optimal densification."""
 
+from hashlib import sha256
+
 import numpy as np
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from shelfatlas.llm.batches import run_starts, scramble, window_hashes
 
@@ -14,8 +16,11 @@ def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """The 64-bit hashes of the :func:`shingles`, in ascending order."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    hashes = np.sort(window_hashes(words, min(width, len(words))))
+    return _hashes_of(text.lower().split(), width)
+
+
+def _hashes_of(words: list[bytes], width: int) -> np.ndarray:
+    hashes = np.sort(window_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), min(width, len(words))))
     return hashes[run_starts(hashes)]
 
 
@@ -43,9 +48,10 @@ class Sketcher:
         return hashes[firsts]
 
     def sketch(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None]:
-        """The number of a text's shingles and, if it has any, a 128-bit digest of them and its bucket in each band."""
-        hashes = shingle_hashes(text, self._width)
-        if not len(hashes):
+        """The number of a text's shingles and, if it has any, the SHA-256 of its words and its bucket in each band."""
+        words = text.lower().split()
+        if not words:
             return 0, None, None
+        hashes = _hashes_of(words, self._width)
         bands = window_hashes(self.signature(hashes) + self._bin_starts, self._band_rows)[:: self._band_rows]
-        return len(hashes), xxh3_128_digest(hashes), bands.astype(np.int64)
+        return len(hashes), sha256(b" ".join(words)).digest(), bands.astype(np.int64)

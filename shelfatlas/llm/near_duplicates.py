@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by MinHash buckets and star-shaped candidate edges.
 
-1. One pass sketches every text. Documents with equal sets of shingles go on as one representative.
+1. One pass sketches every text. Documents with the same words in the same order go on as one representative.
 2. Representatives that agree in a band of their signatures share a bucket. Each is compared with the bucket's
    centre only, so a bucket of n documents costs n - 1 comparisons, on the full sets.
 3. Two members may be alike although neither is like the centre. Where a bucket's members are still in different
@@ -88,7 +88,7 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
-    """Edges from each document ``a`` to the first document ``b`` with the same shingles, and their ``digest``."""
+    """Edges from each document ``a`` to the first document ``b`` with the same words, and their ``digest``."""
     members = sketches.selectExpr("doc_id AS a", "digest")
     return store(with_group_figures(members, ["digest"], F.min("a").alias("b"), having="n_rows > 1").where("a != b"))
 

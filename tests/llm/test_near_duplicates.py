@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfatlas.llm import near_duplicates
+from shelfatlas.llm import minhash, near_duplicates
 from shelfatlas.llm.jobs import near_duplicate_report
 from shelfatlas.llm.minhash import Sketcher
 from shelfatlas.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -120,3 +120,16 @@ def test_empty_table_gives_no_rows(spark):
 
 def test_report_on_the_sample_equals_brute_force(spark, small_sample):
     assert_rows(near_duplicate_report(spark, small_sample), brute_force(sample_texts(small_sample), 2))
+
+
+def test_texts_whose_shingle_hashes_collide_do_not_pass_for_copies(monkeypatch):
+    monkeypatch.setattr(minhash, "xxh3_64_intdigest", len)
+    first, copy, other = map(Sketcher(2, 42, 6).sketch, [b"one red hat", b" One RED\that", b"two old men"])
+    assert (first[2] == other[2]).all()
+    assert first[1] == copy[1] != other[1]
+
+
+def test_different_texts_with_equal_sets_are_linked(spark):
+    texts = ["tick tock " * n for n in range(2, 40)] + ["tick tock"]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(2))
+    assert_rows(groups.select("doc_id", "component_id"), [*((n, 0) for n in range(38)), (38, 38)])
