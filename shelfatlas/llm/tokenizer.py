@@ -2,8 +2,9 @@
 
 import base64
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +23,18 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pieces that merges never cross: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16.0, as ranges of code points. tiktoken's tables end there, so to it
+# they are unassigned signs, and they must be split as such to get the same ids.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_RANGES) + "]")
+_NEVER_ASSIGNED = "\uffff"
+
 _CACHED_PIECES = 170_000
 _CACHED_PIECE_BYTES = 64
 _DECODE_TOKENS = 4096
@@ -83,9 +96,18 @@ class _Encoder(dict):
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._ranks, self._transducer, self._pattern = ranks, MergeTransducer(ranks), regex.compile(pattern)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        self._met_newer = False
+
+    def encode(self, data: bytes) -> np.ndarray:
+        """Only pieces that are not in the cache are searched for newer letters; a text with one is split again."""
+        text, self._met_newer = data.decode(errors="replace"), False
+        ids = self._ids(self._pattern.findall(text, concurrent=False))
+        if self._met_newer:
+            matches = self._pattern.finditer(_NEWER.sub(_NEVER_ASSIGNED, text))
+            ids = self._ids(text[match.start() : match.end()] for match in matches)
+        return ids
+
+    def _ids(self, pieces: Iterable[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
     def __missing__(self, piece: str) -> bytes:
@@ -94,7 +116,9 @@ class _Encoder(dict):
         packed = array("i", [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        if len(data) <= _CACHED_PIECE_BYTES:
+        if not piece.isascii() and _NEWER.search(piece):
+            self._met_newer = True
+        elif len(data) <= _CACHED_PIECE_BYTES:
             self[piece] = packed
         return packed
 

@@ -4,8 +4,10 @@ import hashlib
 import random
 import struct
 import unicodedata
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,3 +99,11 @@ def test_report_on_the_sample(spark, small_sample, expected_ids):
 
     assert_rows(token_round_trip(spark, small_sample), [(n, *digests(text)) for n, text in sample_texts(small_sample)])
     assert token_round_trip(spark, {"documents": documents(spark, [])}).collect() == []
+
+
+def test_letters_newer_than_the_interpreter_split_as_in_tiktoken(spark, tokenizer, expected_ids):
+    unknown = "".join(sign for sign in map(chr, range(0x110000)) if unicodedata.category(sign) == "Cn")
+    signs = regex.findall(r"[\p{L}\p{N}]", unknown) * 2
+    texts = ["".join(f"a{sign}'s 1{sign}.'t {sign}" for sign in batch) for batch in batched(signs, 500)]
+    encoded = documents(spark, enumerate(texts)).coalesce(1).select("doc_id", tokenizer.encode("text"))
+    assert dict(encoded.collect()) == dict(enumerate(map(expected_ids, texts)))
