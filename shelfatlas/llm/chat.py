@@ -45,52 +45,65 @@ def prefix_examples(
     row is a further turn. Rows with a null ``conv_id`` belong to no conversation and are left out. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    written = turns.where("conv_id IS NOT NULL").select(
+    short, long = examples_by_length(turns, target_role, keep_unanswered, task_examples)
+    return short.unionByName(long)
+
+
+def examples_by_length(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False, task_examples: int = 32
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`prefix_examples` of the conversations that have up to ``task_examples``, and those of the others.
+
+    The first table is partitioned by ``conv_id``, so a step that works on each conversation needs no further shuffle.
+    """
+    conversations = _transcripts(turns, target_role, keep_unanswered)
+    is_long = F.size("cuts") > task_examples
+    short = conversations.where(~is_long).withColumn("first_no", F.lit(0))
+    return _examples(short), _examples(_shares(conversations.where(is_long), task_examples))
+
+
+def _transcripts(turns: DataFrame, target_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's ``transcript``, with the ``cuts`` at which its examples end. Only bare turns are shuffled."""
+    bare = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", or_empty("role").alias("role"), escape(or_empty("text")).alias("text")
     )
-    written = written.withColumn(
-        "marked", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
-    )
+    marked = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = written.withColumns(
+    placed = bare.repartition("conv_id").withColumns(
         {
-            "n_turns": F.row_number().over(in_order).cast("bigint"),
-            "length": F.sum(F.length("marked")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "n_turns": F.row_number().over(in_order),
+            "length": F.sum(F.length(marked)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
             "is_last": F.lead(F.lit(False), 1, True).over(in_order),
         }
     )
-    is_target, loss_end = F.col("role") == target_role, F.col("length") - len(TURN_END)
-    loss_start = loss_end - F.when(is_target, F.length("text")).otherwise(0)
-    cut = F.struct("n_turns", "length", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
-    conversations = placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "marked")))["marked"], "").alias("transcript"),
+    is_target = F.col("role") == target_role
+    cut = F.struct("n_turns", "length", F.when(is_target, F.length("text")).otherwise(0).alias("n_trained"))
+    written = F.sort_array(F.collect_list(F.struct("n_turns", marked.alias("marked"))))
+    return placed.groupBy("conv_id").agg(
+        F.array_join(written["marked"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(is_target | F.col("is_last") & keep_unanswered, cut))).alias("cuts"),
     )
-    return (
-        _shares(conversations, task_examples)
-        .select("conv_id", "transcript", "first_no", F.posexplode("cuts").alias("place", "cut"))
-        .selectExpr(
-            "conv_id",
-            "bigint(first_no + place) AS example_no",
-            "cut.n_turns",
-            "left(transcript, int(cut.length)) AS formatted",
-            "cut.loss_start",
-            "cut.loss_end",
-        )
-    )
 
 
 def _shares(conversations: DataFrame, n_cuts: int) -> DataFrame:
-    """The conversations in rows of at most ``n_cuts`` cuts from ``first_no`` on. Only long ones are shuffled again."""
-    is_long = F.size("cuts") > n_cuts
-    dealt = (
-        conversations.where(is_long)
-        .withColumn("first_no", F.expr(f"explode(sequence(0, greatest(size(cuts) - 1, 0), {n_cuts}))"))
+    """The conversations dealt over tasks, in rows of at most ``n_cuts`` cuts from ``first_no`` on."""
+    return (
+        conversations.withColumn("first_no", F.expr(f"explode(sequence(0, greatest(size(cuts) - 1, 0), {n_cuts}))"))
         .withColumn("cuts", F.slice("cuts", F.col("first_no") + 1, n_cuts))
-        .withColumn("transcript", F.left("transcript", F.array_max("cuts.length").cast("int")))
+        .withColumn("transcript", F.left("transcript", F.array_max("cuts.length")))
         .repartition(SHUFFLE_PARTITIONS.value(conversations.sparkSession), "conv_id", "first_no")
     )
-    return conversations.where(~is_long).withColumn("first_no", F.lit(0)).unionByName(dealt)
+
+
+def _examples(shares: DataFrame) -> DataFrame:
+    return shares.select("conv_id", "transcript", "first_no", F.posexplode("cuts").alias("place", "cut")).selectExpr(
+        "conv_id",
+        "bigint(first_no + place) AS example_no",
+        "bigint(cut.n_turns) AS n_turns",
+        "left(transcript, cut.length) AS formatted",
+        f"bigint(cut.length - {len(TURN_END)} - cut.n_trained) AS loss_start",
+        f"bigint(cut.length - {len(TURN_END)}) AS loss_end",
+    )
 
 
 def parse_turns(formatted: ColumnOrName = "formatted") -> Column:
