@@ -24,6 +24,9 @@ MAX_SOURCES = 10_000
 # The longest period. One slot in it is a finer step than a floating-point weight can express.
 _MAX_PERIOD = 10**18
 
+# How many consecutive slots of one source share a row of the timetable.
+_PAGE_SLOTS = 64
+
 Weights = Mapping[str | None, float]
 
 
@@ -87,12 +90,15 @@ def mix_sources(
         ],
     )
     first_period = pfair_slots(spark, parts, min(period, sum(n_blocks) + 1))
-    timetable = Lookup(first_period.withColumnRenamed("block", "turn"), ["number", "turn"])
+    pages = first_period.groupBy("number", F.expr(f"block div {_PAGE_SLOTS} AS page"))
+    timetable = Lookup(pages.agg(F.sort_array(F.collect_list("slot")).alias("slots")), ["number", "page"])
 
     def with_slot(blocks: DataFrame, block: str) -> DataFrame:
-        """A timetable that is too long to broadcast has no hot key, as all its turns come round equally often."""
-        turns = timetable.join_even(blocks.withColumn("turn", F.expr(f"nvl({block} % weight, {block})")), "left")
-        return turns.withColumn("slot", F.expr(f"try_add(try_multiply({block} div weight, {period}), slot)"))
+        """A timetable that is too long to broadcast has no hot key, as all its pages come round equally often."""
+        turn = f"nvl({block} % weight, {block})"
+        paged = timetable.join_even(blocks.withColumn("page", F.expr(f"{turn} div {_PAGE_SLOTS}")), "left")
+        in_period = f"get(slots, int({turn} % {_PAGE_SLOTS}))"
+        return paged.withColumn("slot", F.expr(f"try_add(try_multiply({block} div weight, {period}), {in_period})"))
 
     n_slots = with_slot(sources, "n_blocks").agg(F.min("slot")).first()[0] or 0
     rows = docs.select(
