@@ -35,8 +35,8 @@ def prefix_examples(
 
     An example has ``conv_id``, ``example_no`` from 0, its ``n_turns``, the ``formatted`` turns up to its target,
     and the code points from ``loss_start`` to before ``loss_end`` that are trained on: the target's text and nothing
-    else. With ``keep_unanswered``, a conversation that does not end in a target gets a last example that holds all
-    of it, with an empty loss span.
+    else. ``n_examples`` counts those of its conversation. With ``keep_unanswered``, a conversation that does not end
+    in a target gets a last example that holds all of it, with an empty loss span.
 
     A conversation is gathered into one row, as its last example holds it whole. The examples of a long one are
     far larger than that, so they are written by several tasks, ``task_examples`` each.
@@ -56,8 +56,8 @@ def examples_by_length(
 
     The first table is partitioned by ``conv_id``, so a step that works on each conversation needs no further shuffle.
     """
-    conversations = _transcripts(turns, target_role, keep_unanswered)
-    is_long = F.size("cuts") > task_examples
+    conversations = _transcripts(turns, target_role, keep_unanswered).withColumn("n_examples", F.size("cuts"))
+    is_long = F.col("n_examples") > task_examples
     short = conversations.where(~is_long).withColumn("first_no", F.lit(0))
     return _examples(short), _examples(_shares(conversations.where(is_long), task_examples))
 
@@ -96,13 +96,14 @@ def _shares(conversations: DataFrame, n_cuts: int) -> DataFrame:
 
 
 def _examples(shares: DataFrame) -> DataFrame:
-    return shares.select("conv_id", "transcript", "first_no", F.posexplode("cuts").alias("place", "cut")).selectExpr(
+    return shares.select("*", F.posexplode("cuts").alias("place", "cut")).selectExpr(
         "conv_id",
         "bigint(first_no + place) AS example_no",
         "bigint(cut.n_turns) AS n_turns",
         "left(transcript, cut.length) AS formatted",
         f"bigint(cut.length - {len(TURN_END)} - cut.n_trained) AS loss_start",
         f"bigint(cut.length - {len(TURN_END)}) AS loss_end",
+        "bigint(n_examples) AS n_examples",
     )
 
 

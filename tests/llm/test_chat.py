@@ -21,7 +21,7 @@ def test_each_reply_is_an_example_that_trains_on_it_alone(spark):
     examples = prefix_examples(conversations(spark, [(7, n, *turn) for n, turn in enumerate(turns)]))
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHéllo<|im_end|>\n"
     second = first + "<|im_start|>user\n2+2?<|im_end|>\n<|im_start|>assistant\n4<|im_end|>\n"
-    assert_rows(examples, [(7, 0, 2, first, 52, 57), (7, 1, 4, second, 122, 123)])
+    assert_rows(examples, [(7, 0, 2, first, 52, 57, 2), (7, 1, 4, second, 122, 123, 2)])
     assert_runs_no_python(examples)
 
 
