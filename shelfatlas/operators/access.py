@@ -3,36 +3,70 @@
 *Sites* are rows of ``longitude`` and ``latitude``. *Offers* are rows of a shop's ``place_id``, ``lon`` and ``lat``
 and one ``bundle`` that it sells. They meet through grids of cubes in space, which have no special cases at the poles
 or the date line; straight lines through the Earth order the shops as distances along it do.
+
+There are far more pairs of a site and an offer than there are of either. So pairs are filtered and aggregated in the
+task that makes them, and are never sorted or shuffled.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfatlas.functions.coordinates import cartesian_km, great_circle_km
+from shelfatlas.functions.columns import ColumnOrName, as_column
+from shelfatlas.functions.coordinates import EARTH_RADIUS_KM, cartesian_km, great_circle_km, z_order
 from shelfatlas.operators.joins import Lookup, join_lookup
 from shelfatlas.operators.nearest import STEPS_PER_KM
 from shelfatlas.operators.ordering import exact_median
+from shelfatlas.operators.partitioning import split_crowded
 from shelfatlas.operators.prices import attach_bundle
 from shelfatlas.storage.scratch import LoopTable, store
 
 _SITE = ["longitude", "latitude"]
 _NEED = [*_SITE, "bundle"]
+_SHOP = ["place_id", "lon", "lat"]
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
+# Points in space, and bounding boxes as their low and high end on each axis.
+_SITE_AT, _SHOP_AT, _RIVAL_AT = ([f"{name}_{axis}" for axis in "xyz"] for name in ("site", "shop", "rival"))
+_SITE_BOX, _SHOP_BOX = ([(f"{axis}_low", f"{axis}_high") for axis in point] for point in (_SITE_AT, _SHOP_AT))
+
+# An *area* is the sites of one cube that lack a bundle. A *search* is an area with one cube of shops to look in.
+_AREA = ["bundle", "area"]
+_STOCK = ["bundle", "cube"]
+_SEARCH = [*_AREA, "cube", *(end for ends in _SITE_BOX for end in ends)]
+
 # The sides of the nested cubes in which the search for a far shop narrows down. The first holds the whole Earth.
-_SIDES_KM = (32768, 2048, 256, 32, 4)
+_SIDES_KM = (32768, 1024, 128, 32)
 _ROUNDING_KM = 1e-6
+_ROUNDING_SQUARE_KM = 4 * EARTH_RADIUS_KM * _ROUNDING_KM
 
 
 def shop_offers(rows: DataFrame, bundles: Lookup) -> DataFrame:
     """The offers of observations with ``lon`` and ``lat``. A shop stands at their medians, each id counting once."""
-    visits = store(rows.select("obs_id", "place_id", "lon", "lat", "spec_uuid").distinct())
+    quiet, busy = split_crowded(store(rows.select("obs_id", *_SHOP, "spec_uuid")), "place_id")
+    sold = _products_of_quiet_shops(quiet.distinct())
+    if busy is not None:
+        sold = sold.unionByName(_products_of_busy_shops(store(busy.distinct())))
+    return attach_bundle(sold, bundles).select("place_id", "bundle", "lon", "lat").dropna().distinct()
+
+
+def _products_of_quiet_shops(visits: DataFrame) -> DataFrame:
+    """For shops whose visits are a small part of one task's rows, which bounds the arrays."""
+    axes = ("lon", "lat")
+    ordered = (F.sort_array(F.collect_list(axis)).alias(axis) for axis in axes)
+    shops = visits.groupBy("place_id").agg(*ordered, F.collect_set("spec_uuid").alias("products"))
+    median = "(get({0}, int((size({0}) - 1) div 2)) + get({0}, int(size({0}) div 2))) / 2"
+    shops = shops.withColumns({axis: F.expr(median.format(axis)) for axis in axes})
+    return shops.select(*_SHOP, F.explode("products").alias("spec_uuid"))
+
+
+def _products_of_busy_shops(visits: DataFrame) -> DataFrame:
+    """For shops whose visits are too many for one task."""
     medians = exact_median(visits.unpivot("place_id", ["lon", "lat"], "axis", "value"), ["place_id", "axis"], "value")
     shops = medians.groupBy("place_id").pivot("axis", ["lon", "lat"]).agg(F.first("median"))
-    sold = attach_bundle(visits.select("place_id", "spec_uuid").distinct(), bundles)
-    return sold.select("place_id", "bundle").dropna().distinct().join(shops, "place_id")
+    return visits.select("place_id", "spec_uuid").distinct().join(shops, "place_id")
 
 
 def with_access(zones: DataFrame, offers: DataFrame, reach_km: float) -> DataFrame:
@@ -40,14 +74,26 @@ def with_access(zones: DataFrame, offers: DataFrame, reach_km: float) -> DataFra
 
     ``place_id`` and ``distance_km`` are those of the nearest shop; of equally near ones the lowest id wins.
     """
-    zones, offers = store(zones), store(offers)
+    zones, shops = store(zones), _shops(offers)
     sites = zones.select(*_SITE).distinct()
-    served = store(_nearest(_within_reach(sites, offers, reach_km)))
+    served = store(_nearest(_within_reach(sites, shops.drop(*_SHOP_AT), reach_km)))
     # The taxonomy bounds this array.
-    on_offer = offers.agg(F.collect_set("bundle")).scalar()
-    needs = sites.withColumn("bundles", on_offer).select(*_SITE, F.explode("bundles").alias("bundle"))
-    unserved = _nearest(_far_contenders(needs.join(served, _NEED, "left_anti"), offers))
-    return join_lookup(zones, served.unionByName(unserved.withColumn("n_shops", F.lit(0))), _SITE)
+    on_offer = shops.select(F.explode("bundles").alias("bundle")).agg(F.collect_set("bundle")).scalar()
+    # Only the needs are shuffled as rows of their own; what a site has in reach travels as one array.
+    in_reach = served.groupBy(*_SITE).agg(F.collect_list("bundle").alias("in_reach"))
+    lacking = F.array_except("on_offer", F.coalesce("in_reach", F.array()))
+    needs = sites.join(in_reach, _SITE, "left").withColumn("on_offer", on_offer)
+    unserved = _nearest(_far_contenders(needs.select(*_SITE, F.explode(lacking).alias("bundle")), shops))
+    return join_lookup(served.unionByName(store(unserved.withColumn("n_shops", F.lit(0)))), zones, _SITE).select(
+        *_SITE, *zones.drop(*_SITE).columns, *served.drop(*_SITE).columns
+    )
+
+
+def _shops(offers: DataFrame) -> DataFrame:
+    """Each shop with its ``bundles`` and its point in space. Neighbours are stored together, so they combine early."""
+    shops = store(offers.groupBy(*_SHOP).agg(F.collect_list("bundle").alias("bundles")))
+    ordered = shops.repartitionByRange(z_order("lon", "lat"), "place_id")
+    return store(ordered.withColumns(dict(zip(_SHOP_AT, cartesian_km("lon", "lat")))))
 
 
 def _distance_km() -> Column:
@@ -55,47 +101,101 @@ def _distance_km() -> Column:
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
-    ranked = F.struct(F.rint(_distance_km() * STEPS_PER_KM), "place_id", _distance_km().alias("distance_km"))
-    best = pairs.groupBy(*_NEED).agg(F.count("*").alias("n_shops"), F.min(ranked).alias("best"))
-    return best.select(*_NEED, "n_shops", "best.place_id", "best.distance_km")
+    """Per site and bundle, the number and the nearest of the shops that the site is paired with, by their ``bundles``.
+
+    Distance and id are ranked as one exact number, since Spark would sort all the pairs to find the least struct.
+    """
+    rank = F.expr(f"cast(rint(distance_km * {STEPS_PER_KM}D) AS bigint)::decimal(14, 0) * {2**64} + place_id")
+    ranked = pairs.withColumn("distance_km", _distance_km()).withColumn("rank", rank)
+    best = (F.min_by(name, "rank").alias(name) for name in ("place_id", "distance_km"))
+    return ranked.withColumn("bundle", F.explode("bundles")).groupBy(*_NEED).agg(F.count("*").alias("n_shops"), *best)
 
 
 def _cube_number(coordinate: Column, side: float) -> Column:
     return F.floor((coordinate + _SIDES_KM[0] / 2) / side)
 
 
-def _cube(point: tuple[Column, ...], side: float, names: list[str] = _CUBE) -> list[Column]:
-    return [_cube_number(coordinate, side).alias(name) for name, coordinate in zip(names, point)]
+def _cube(point: tuple[Column, ...], side: float) -> list[Column]:
+    return [_cube_number(coordinate, side).alias(name) for name, coordinate in zip(_CUBE, point)]
+
+
+def _cube_id(point: Sequence[str], side: int) -> Column:
+    x, y, z = (_cube_number(F.col(axis), side) for axis in point)
+    return (x * _SIDES_KM[0] + y) * _SIDES_KM[0] + z
 
 
-def _within_reach(sites: DataFrame, offers: DataFrame, reach_km: float) -> DataFrame:
-    """Each site with the offers within reach. A site is filed under the eight cubes that its reach can touch."""
+def _within_reach(sites: DataFrame, shops: DataFrame, reach_km: float) -> DataFrame:
+    """Each site with the shops within reach. A site is filed under the eight cubes that its reach can touch."""
     reach = reach_km + _ROUNDING_KM
     for name, coordinate in zip(_CUBE, cartesian_km(*_SITE)):
         ends = (_cube_number(coordinate + offset, 2 * reach) for offset in (-reach, reach))
         sites = sites.withColumn(name, F.explode(F.sequence(*ends)))
-    filed = offers.select("*", *_cube(cartesian_km("lon", "lat"), 2 * reach))
-    return join_lookup(filed, sites, _CUBE).where(_distance_km() <= reach_km)
+    filed = shops.select("*", *_cube(cartesian_km("lon", "lat"), 2 * reach))
+    return join_lookup(sites, filed, _CUBE).where(_distance_km() <= reach_km)
 
 
-def _far_contenders(needs: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each site and bundle with a few of its offers, among them the nearest: a branch and bound over nested cubes.
+def _far_contenders(needs: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each site with a few shops for each bundle that it needs, among them the nearest.
 
-    A cube is given up if the bounding box of its shops is farther away than some shop of another cube.
+    This is a branch and bound over nested cubes of both sites and shops, so neighbours share one search.
     """
-    shop, site, inner = cartesian_km("lon", "lat"), cartesian_km(*_SITE), [f"inner_{axis}" for axis in "xyz"]
-    figures = [F.min(F.array(*shop)).alias("sample")]
-    to_sample = to_box = F.lit(0.0)
-    for axis in range(3):
-        figures += [F.min(shop[axis]).alias(f"low_{axis}"), F.max(shop[axis]).alias(f"high_{axis}")]
-        beyond = F.greatest(F.col(f"low_{axis}") - site[axis], site[axis] - F.col(f"high_{axis}"), F.lit(0.0))
-        to_sample, to_box = F.hypot(to_sample, F.col("sample")[axis] - site[axis]), F.hypot(to_box, beyond)
-    contends = to_box <= F.min(to_sample).over(Window.partitionBy(*_NEED)) + _ROUNDING_KM
+    needs = store(needs).withColumns(dict(zip(_SITE_AT, cartesian_km(*_SITE))))
+    offers = shops.select(*_SHOP, *_SHOP_AT, F.explode("bundles").alias("bundle"))
 
     contenders = LoopTable()
-    needs = contenders.replace(needs.select("*", *_cube(site, _SIDES_KM[0])))
-    for side, inner_side in pairwise(_SIDES_KM):
-        cubes = offers.groupBy("bundle", *_cube(shop, side), *_cube(shop, inner_side, inner)).agg(*figures)
-        kept = join_lookup(needs, cubes, ["bundle", *_CUBE]).withColumn("contends", contends).where("contends")
-        needs = contenders.replace(kept.select(*_NEED, *inner).toDF(*_NEED, *_CUBE))
-    return join_lookup(needs, offers.select("*", *_cube(shop, _SIDES_KM[-1])), ["bundle", *_CUBE])
+    searches = needs.selectExpr("bundle", "0L AS area", "0L AS cube").distinct()
+    for sides in pairwise(_SIDES_KM):
+        areas = _inner_boxes(needs, _SITE_AT, _SITE_BOX, sides, "area")
+        cubes = _inner_boxes(offers, _SHOP_AT, _SHOP_BOX, sides, "cube", F.min("place_id").alias("place_id"))
+        searches = searches.select(*_AREA, "cube").join(areas, _AREA).withColumn("area", F.col("inner"))
+        kept = _contending(searches.select(*_SEARCH), cubes, _SHOP_BOX, shops)
+        searches = contenders.replace(kept.withColumn("cube", F.col("inner")).select(*_SEARCH))
+
+    offers = offers.withColumn("cube", _cube_id(_SHOP_AT, _SIDES_KM[-1]))
+    offers = join_lookup(offers, searches.select(*_STOCK).distinct(), _STOCK, "left_semi")
+    shortlists = _contending(searches, offers, list(zip(_SHOP_AT, _SHOP_AT)), shops)
+    needs = needs.withColumn("area", _cube_id(_SITE_AT, _SIDES_KM[-1]))
+    pairs = join_lookup(needs, shortlists.select(*_AREA, *_SHOP, *_SHOP_AT, *_RIVAL_AT), _AREA)
+    lead = _square_distance(_SITE_AT, _SHOP_AT) - _square_distance(_SITE_AT, _RIVAL_AT)
+    return pairs.where(lead <= _ROUNDING_SQUARE_KM).select(*_SITE, *_SHOP, F.array("bundle").alias("bundles"))
+
+
+def _inner_boxes(
+    rows: DataFrame, point: list[str], box: list[tuple[str, str]], sides: tuple[int, int], outer: str, *figures: Column
+) -> DataFrame:
+    """Per bundle, the bounding ``box`` of the points in each ``inner`` cube, beside the id of its ``outer`` cube."""
+    ends = [end(axis).alias(name) for axis, names in zip(point, box) for end, name in zip((F.min, F.max), names)]
+    cubes = (_cube_id(point, side).alias(name) for side, name in zip(sides, (outer, "inner")))
+    return rows.groupBy("bundle", *cubes).agg(*ends, *figures)
+
+
+def _contending(searches: DataFrame, stock: DataFrame, box: list[tuple[str, str]], shops: DataFrame) -> DataFrame:
+    """Each search with those boxes of shops in its cube that may hold the nearest shop of one of its sites.
+
+    ``stock`` has a row per ``box``, with the ``place_id`` of one shop in it. An area's *rival* is that shop of the box
+    nearest its middle. A box is given up if the rival is nearer than the box to every point of the area's own box.
+    The rival's lead in square distance is a sum over the axes, and on each it is least at one of the area's ends.
+    """
+    boxes = Lookup(stock, _STOCK)
+    middles = ([(F.col(low) + F.col(high)) / 2 for low, high in ends] for ends in (_SITE_BOX, box))
+    rival_id = F.min_by("place_id", _square_distance(*middles)).alias("rival_id")
+    positions = shops.select("place_id", *_SHOP_AT).toDF("rival_id", *_RIVAL_AT)
+    rivals = boxes.join(searches).groupBy(*_AREA).agg(rival_id).join(positions, "rival_id")
+
+    def lead(site: Column, low: str, high: str, rival: str) -> Column:
+        return _square(F.greatest(F.col(low) - site, site - F.col(high), F.lit(0.0))) - _square(F.col(rival) - site)
+
+    least_lead = sum(
+        F.least(*(lead(F.col(site), *ends, rival) for site in site_ends))
+        for site_ends, ends, rival in zip(_SITE_BOX, box, _RIVAL_AT)
+    )
+    counts = searches.withColumn("n_rows", F.lit(1))
+    return boxes.join(searches.join(rivals, _AREA), counts=counts).where(least_lead <= _ROUNDING_SQUARE_KM)
+
+
+def _square(value: Column) -> Column:
+    return value * value
+
+
+def _square_distance(a: Sequence[ColumnOrName], b: Sequence[ColumnOrName]) -> Column:
+    return sum(_square(as_column(p) - as_column(q)) for p, q in zip(a, b))

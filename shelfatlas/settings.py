@@ -27,3 +27,6 @@ BLOCK_LINES = Setting("spark.shelfatlas.blockLines", 16_384)
 
 # How many graph edges or ring vertices one NumPy task is given.
 TASK_ROWS = Setting("spark.shelfatlas.taskRows", 200_000)
+
+# About how many rows one task sorts, where a whole table is grouped by a key.
+SORT_ROWS = Setting("spark.shelfatlas.sortRows", 1_000_000)
