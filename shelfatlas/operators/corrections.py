@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfatlas.functions.text import is_number
+from shelfatlas.operators.partitioning import split_crowded
+from shelfatlas.storage.scratch import store
 
 
 def valid_changes(records: DataFrame) -> DataFrame:
@@ -20,12 +22,21 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per id with its ``merge_action``. A change replaces a stored row that was received earlier, or never.
 
-    Stored rows and changes compete in one aggregation, which also removes copies: one shuffle and no join.
+    Stored rows and changes compete in one aggregation, which also removes copies: one shuffle and no join. It sorts
+    whole rows, so they are first dealt to as many tasks as their number calls for. Only ids with very many rows are
+    combined before the shuffle.
     """
     columns = stored.columns
+    changes = store(changes.select(*columns, "file_name", "line_no"))
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        changes.select(*columns, "file_name", "line_no", F.lit(False).alias("is_stored")), allowMissingColumns=True
+        changes.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
+    ordinary, crowded = split_crowded(versions, "obs_id")
+    merged = _winners(ordinary, columns)
+    return merged if crowded is None else merged.unionByName(_winners(crowded.distinct(), columns))
+
+
+def _winners(versions: DataFrame, columns: list[str]) -> DataFrame:
     precedence = F.struct("received_at", "is_stored", "file_name", "line_no")
     merged = versions.groupBy("obs_id").agg(
         F.max_by(F.struct(*columns, "is_stored"), precedence).alias("winner"), F.bool_or("is_stored").alias("existed")

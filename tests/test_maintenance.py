@@ -1,12 +1,25 @@
 """Merging deliveries into the observations and into a stored index."""
 
+from datetime import datetime
+
 import pytest
 
 from shelfatlas.operators import prices
+from shelfatlas.operators.corrections import merge_changes
 from shelfatlas.plans.maintenance import StoredPriceIndex, merge_observation_deliveries
 from shelfatlas.plans.study import zone_price_index
 from shelfatlas.sources.tables import OBSERVATION_COLUMNS, location
-from tests.helpers import assert_rows, inputs_of, numbered, rows_scanned, table, with_ids
+from tests.helpers import (
+    assert_rows,
+    inputs_of,
+    numbered,
+    observation,
+    rows_per_task,
+    rows_scanned,
+    settings,
+    table,
+    with_ids,
+)
 from tests.worked_example import ROWS
 
 HEADER = "obs_id,received_at,loc_lat,loc_long,normalized_price,normalized_size_units,spec_uuid"
@@ -22,6 +35,24 @@ def test_merging_the_same_deliveries_again_leaves_the_table_as_it_is(spark, odd_
     assert_rows(second, first)
 
 
+def test_a_merge_takes_more_tasks_for_more_rows_and_combines_a_much_copied_id(spark):
+    def received(day: int, ids: str):
+        row = observation(0, received_at=datetime(2025, 1, day), normalized_price=str(day))
+        return with_ids(table(spark, "observations", [row]), ids)
+
+    stored = received(2, "concat(sequence(0L, 19999), array_repeat(7L, 5000), array_repeat(8L, 5000))")
+    changes = received(3, "array(6L, 7L, 20000L)").union(received(1, "array(8L, 9L)"))
+    with settings(spark, {"spark.shelfatlas.sortRows": 1000}):
+        merged = merge_changes(stored, changes.selectExpr("*", "'late' AS file_name", "obs_id AS line_no"))
+        sizes = rows_per_task(merged)
+    assert sum(sizes) == 20_001
+    assert max(sizes) <= 1000
+    assert_rows(
+        merged.where("obs_id IN (6, 7, 8, 9, 20000)").select("obs_id", "merge_action", "normalized_price"),
+        [(6, "updated", "3"), (7, "updated", "3"), (8, "kept", "2"), (9, "kept", "2"), (20000, "inserted", "3")],
+    )
+
+
 def test_stored_index_follows_corrections_of_corrections_through_a_failed_run(spark, tmp_path, monkeypatch):
     first = [
         HEADER,
